@@ -1,6 +1,6 @@
 """Indicators over minute closes and over trades."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barhouse.functions.times import epoch_micros, epoch_seconds
@@ -9,48 +9,51 @@ from barhouse.operators import series
 from barhouse.operators.daily import KEY_AND_DAY, priced_facts
 from barhouse.operators.ticks import priced_ticks
 
+BLOCK = ["instrument_key", "block"]
 HOUR_MICROS = 3_600_000_000
 
 
-def minute_closes(facts: DataFrame, block_rows: int = series.BLOCK_ROWS) -> DataFrame:
+def minute_closes(
+    facts: DataFrame, block_rows: int = series.BLOCK_ROWS, lead_in: int = 0
+) -> DataFrame:
     """One `close` per instrument and time, the greatest, with long histories cut into blocks."""
     closes = priced_facts(facts).select("instrument_key", "datetime", "close")
     hour = F.floor(epoch_seconds("datetime") / 3_600)
-    blocked = series.with_blocks(closes, ["instrument_key"], hour, block_rows)
-    return blocked.groupBy("instrument_key", "block", "datetime").agg(F.max("close").alias("close"))
+    return (
+        series.with_blocks(closes, ["instrument_key"], hour, "datetime", block_rows, lead_in)
+        .groupBy(*BLOCK, "is_lead_in", "datetime")
+        .agg(F.max("close").alias("close"))
+    )
 
 
 def trailing_averages(facts: DataFrame, block_rows: int = series.BLOCK_ROWS) -> DataFrame:
     """Means of the last 5 and 20 closes, bands two deviations wide, and the last hour's range."""
+    in_order = Window.partitionBy(*BLOCK).orderBy("datetime")
 
-    def measures(in_order: WindowSpec) -> dict[str, Column]:
-        def of_last(n_closes: int, aggregate: Column) -> Column:
-            has_enough = F.row_number().over(in_order) >= n_closes
-            return F.when(has_enough, aggregate.over(in_order.rowsBetween(1 - n_closes, 0)))
+    def of_last(n_closes: int, aggregate: Column) -> Column:
+        has_enough = F.row_number().over(in_order) >= n_closes
+        return F.when(has_enough, aggregate.over(in_order.rowsBetween(1 - n_closes, 0)))
 
-        last_hour = in_order.rangeBetween(-HOUR_MICROS, 0)
-        return {
+    # A lead-in is made of whole hours, so it also covers the hour before the block.
+    averaged = minute_closes(facts, block_rows, lead_in=19).withColumns(
+        {
             "sma_5": of_last(5, F.avg("close")),
             "sma_20": of_last(20, F.avg("close")),
-            "deviation": of_last(20, F.stddev_pop("close")),
-            "hour_high": F.max("close").over(last_hour),
-            "hour_low": F.min("close").over(last_hour),
+            "band": 2 * of_last(20, F.stddev_pop("close")),
+            "micros": epoch_micros("datetime"),
         }
-
-    closes = minute_closes(facts, block_rows).withColumn("at", epoch_micros("datetime"))
-    measured = series.with_trailing_measures(
-        closes, ["instrument_key"], "at", measures, rows_back=19, range_back=HOUR_MICROS
     )
-    return measured.select(
+    ranged = series.with_trailing_extremes(averaged, BLOCK, "close", "micros", HOUR_MICROS)
+    return ranged.where(~F.col("is_lead_in")).select(
         "instrument_key",
         "datetime",
         "close",
         "sma_5",
         "sma_20",
-        (F.col("sma_20") + 2 * F.col("deviation")).alias("upper_band"),
-        (F.col("sma_20") - 2 * F.col("deviation")).alias("lower_band"),
-        "hour_high",
-        "hour_low",
+        (F.col("sma_20") + F.col("band")).alias("upper_band"),
+        (F.col("sma_20") - F.col("band")).alias("lower_band"),
+        F.col("highest").alias("hour_high"),
+        F.col("lowest").alias("hour_low"),
     )
 
 
@@ -74,7 +77,7 @@ def vwap_so_far(ticks: DataFrame, block_rows: int = series.BLOCK_ROWS) -> DataFr
     symbol_day = ["symbol", "trade_date"]
     traded = ticks.where(is_price("price") & (F.col("size") > 0))
     traded = traded.withColumn("trade_date", F.to_date("ts"))
-    blocked = series.with_blocks(traded, symbol_day, epoch_seconds("ts"), block_rows)
+    blocked = series.with_blocks(traded, symbol_day, epoch_seconds("ts"), "tick_id", block_rows)
     running = series.with_running_sums(
         priced_ticks(blocked, "size", "trade_date", "block"),
         symbol_day,

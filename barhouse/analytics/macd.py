@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.analytics.intraday import minute_closes
+from barhouse.analytics.intraday import BLOCK, minute_closes
 from barhouse.operators import series
 
 # Weight of the newest value in the fast, the slow and the signal average: 2 / (span + 1).
@@ -27,7 +27,6 @@ DECAY = np.array(
     ]
 )
 
-BLOCK = ["instrument_key", "block"]
 EFFECTS = "instrument_key bigint, block bigint, n_closes bigint, first double, effect array<double>"
 STARTS = "instrument_key bigint, block bigint, start array<double>"
 AVERAGES = (

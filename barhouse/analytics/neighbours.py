@@ -41,7 +41,7 @@ def nearest_stocks(
     vectors = _unit_vectors(facts, min_days)
     n_cells = min(ceil(vectors.count() / cell_size), MAX_CELLS)
     if n_cells <= 1:
-        return _search_everywhere(vectors, vectors, n_neighbours)
+        return _search(vectors, vectors, n_neighbours)
 
     kmeans = KMeans(k=n_cells, initMode="random", maxIter=8, seed=0)
     model = kmeans.fit(vectors.select(array_to_vector("vector").alias("features")))
@@ -50,7 +50,7 @@ def nearest_stocks(
     n_probes = _probes_needed(vectors, members, centres, n_neighbours, recall)
     log.info("searching %d of %d cells for a recall of %s", n_probes, len(centres), recall)
     probes = materialize(_in_nearest_cells(vectors, centres, n_probes), "cell-probes")
-    found = materialize(_search(probes, members, n_neighbours), "neighbours")
+    found = materialize(_search(probes, members, n_neighbours, "cell"), "neighbours")
 
     # A stock whose cells hold too few others is searched exactly, so that no list comes short.
     served = found.where(F.col("rank") == n_neighbours).select("instrument_key")
@@ -58,7 +58,7 @@ def nearest_stocks(
     if others.isEmpty():
         return found
     complete = found.join(served, "instrument_key", "left_semi")
-    return complete.unionByName(_search_everywhere(others, vectors, n_neighbours))
+    return complete.unionByName(_search(others, vectors, n_neighbours))
 
 
 def _unit_vectors(facts: DataFrame, min_days: int) -> DataFrame:
@@ -95,20 +95,15 @@ def _probes_needed(
     sample = vectors.orderBy(F.xxhash64("instrument_key")).limit(CALIBRATION_STOCKS)
     sample = materialize(sample, "calibration-sample")
     homes = members.select(F.col("instrument_key").alias("neighbour_key"), "cell")
-    true_neighbours = _search_everywhere(sample, vectors, n_neighbours).join(homes, "neighbour_key")
+    true_neighbours = _search(sample, vectors, n_neighbours).join(homes, "neighbour_key")
     probes = _in_nearest_cells(sample, centres, len(centres))
     needed = true_neighbours.join(probes, ["instrument_key", "cell"])
     return ceil(needed.agg(F.percentile("probe", recall)).first()[0])
 
 
-def _search_everywhere(stocks: DataFrame, vectors: DataFrame, n_neighbours: int) -> DataFrame:
-    one_cell = F.lit(0)
-    return _search(
-        stocks.withColumn("cell", one_cell), vectors.withColumn("cell", one_cell), n_neighbours
-    )
-
+def _search(probes: DataFrame, members: DataFrame, n_neighbours: int, *within: str) -> DataFrame:
+    """The best members for each probe: among all, or among those that agree on `within`."""
 
-def _search(probes: DataFrame, members: DataFrame, n_neighbours: int) -> DataFrame:
     def best_in_tile(stocks: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
         others = others.sort_values("instrument_key")
         keys, other_keys = stocks["instrument_key"].to_numpy(), others["instrument_key"].to_numpy()
@@ -125,7 +120,7 @@ def _search(probes: DataFrame, members: DataFrame, n_neighbours: int) -> DataFra
         return found[found["similarity"] > -np.inf]
 
     schema = "instrument_key bigint, neighbour_key bigint, similarity double"
-    candidates = compare_across(probes, members, ["cell"], best_in_tile, schema, CELL_SIZE)
+    candidates = compare_across(probes, members, within, best_in_tile, schema, CELL_SIZE)
     best_first = Window.partitionBy("instrument_key").orderBy(F.desc("similarity"), "neighbour_key")
     return (
         candidates.withColumn("rank", F.row_number().over(best_first))

@@ -1,5 +1,6 @@
 """From raw bars to rows of the fact table."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -26,19 +27,24 @@ def bar_counts(raw: DataFrame) -> DataFrame:
 
 
 def build_facts(
-    raw: DataFrame, dim_instrument: DataFrame, dim_date: DataFrame, load_time: datetime
+    raw: DataFrame,
+    dim_instrument: DataFrame,
+    dim_date: DataFrame,
+    load_time: datetime,
+    match: Sequence[str] = INSTRUMENT,
 ) -> DataFrame:
     """A fact for each bar and matching row of both dimensions, in the partition of its raw folder.
 
-    Bars that a dimension does not know give no fact; `with_mismatch` says which.
+    An instrument row must agree with the bar in the `match` columns. Bars that a dimension does not
+    know give no fact; `with_mismatch` says which.
     """
-    instruments = dim_instrument.select(*INSTRUMENT, "instrument_key")
+    instruments = dim_instrument.select(*match, "instrument_key")
     # Matching the date as text spares parsing it for every bar.
     days = dim_date.select(F.col("full_date").cast("string").alias("date_str"), "date_key")
     bars = raw.withColumn("date_str", F.left("date_str", F.lit(10)))
     derived = {name: F.col(name).try_cast("int") for name in schemas.DAY_FOLDER}
     derived |= {"datetime": leading_time("datetime_str"), "load_timestamp": time_literal(load_time)}
-    keyed = bars.join(days, "date_str").join(instruments, INSTRUMENT)
+    keyed = bars.join(days, "date_str").join(instruments, list(match))
     return keyed.withColumns(derived).select(*schemas.FACTS.names)
 
 

@@ -1,42 +1,59 @@
 """Ordered computations over series that may be too long for one task.
 
 A plain window sends a whole series to one task, and a single symbol can hold a third of all rows.
-Here a long series is cut into blocks of consecutive rows. The blocks are computed side by side, and
-only what crosses their edges is brought together per series. Results equal the plain window's.
+Here a long series is cut into blocks of consecutive rows, which are computed side by side. A block
+learns what came before it from a few repeated rows or from one carried total. Results equal those
+of the plain window.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barhouse.sources.storage import materialize
 
-BLOCK_ROWS = 200_000
+BLOCK_ROWS = 100_000
 
 
 def with_blocks(
-    rows: DataFrame, keys: Sequence[str], slot: Column, block_rows: int = BLOCK_ROWS
+    rows: DataFrame,
+    keys: Sequence[str],
+    slot: Column,
+    identity: str,
+    block_rows: int = BLOCK_ROWS,
+    lead_in: int = 0,
 ) -> DataFrame:
     """Add `block`, which rises along a long series and is null throughout a short one.
 
-    `slot` is a coarse time, such as the day or the second, that never falls along a series.
-    Consecutive slots are packed into blocks of about `block_rows` rows; a slot is never divided.
-    Only counts are shuffled here, and the join back has rows for the long series alone.
+    `slot` is a coarse time, such as the hour or the second, that never falls along a series. Whole
+    slots are packed into blocks of about `block_rows` distinct values of `identity`. Slots are also
+    repeated in later blocks, marked `is_lead_in`, until each block starts with `lead_in` earlier
+    values. Only counts are shuffled here, and the join back has rows for the long series alone.
     """
     keys = list(keys)
     long_series = rows.groupBy(*keys).count().where(F.col("count") > block_rows).drop("count")
     if long_series.isEmpty():
-        return rows.withColumn("block", F.lit(None).cast("bigint"))
-    slotted = rows.withColumn("slot", slot)
-    sizes = (
+        return rows.withColumns({"block": F.lit(None).cast("bigint"), "is_lead_in": F.lit(False)})
+
+    def block_at(position: Column) -> Column:
+        return F.floor(position / block_rows)
+
+    slotted, end = rows.withColumn("slot", slot), F.col("end")
+    blocks = F.array("home")
+    if lead_in:
+        blocks = F.array_union(blocks, F.sequence(block_at(end), block_at(end + lead_in - 1)))
+    placements = (
         slotted.join(materialize(long_series, "long-series"), keys, "left_semi")
         .groupBy(*keys, "slot")
-        .count()
+        .agg(F.count_distinct(identity).alias("size"))
+        .withColumn("end", F.sum("size").over(Window.partitionBy(*keys).orderBy("slot")))
+        .withColumn("home", block_at(end - F.col("size")))
+        .select(*keys, "slot", "home", F.explode(blocks).alias("block"))
     )
-    rows_before = F.sum("count").over(Window.partitionBy(*keys).orderBy("slot")) - F.col("count")
-    blocks = sizes.select(*keys, "slot", F.floor(rows_before / block_rows).alias("block"))
-    return slotted.join(materialize(blocks, "blocks"), [*keys, "slot"], "left").drop("slot")
+    placed = slotted.join(materialize(placements, "blocks"), [*keys, "slot"], "left")
+    is_lead_in = ~F.col("block").eqNullSafe(F.col("home"))
+    return placed.withColumn("is_lead_in", is_lead_in).drop("slot", "home")
 
 
 def split_series(blocked: DataFrame) -> DataFrame:
@@ -44,52 +61,48 @@ def split_series(blocked: DataFrame) -> DataFrame:
     return blocked.where(F.col("block").isNotNull())
 
 
-def join_per_block(blocked: DataFrame, per_block: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Attach a table with one row per block; rows of short series get nulls."""
-    return blocked.join(per_block, [*keys, "block"], "left")
-
-
 def with_running_sums(
     blocked: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Mapping[str, Column]
 ) -> DataFrame:
     """Add the sums of the given values from the start of each series up to each row."""
-    totals = split_series(blocked).groupBy(*keys, "block")
-    totals = totals.agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+    block = [*keys, "block"]
     earlier = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = totals.select(
-        *keys, "block", *(F.sum(name).over(earlier).alias(f"carried_{name}") for name in sums)
+    carried = (
+        split_series(blocked)
+        .groupBy(*block)
+        .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+        .select(*block, *(F.sum(name).over(earlier).alias(f"carried_{name}") for name in sums))
     )
-    so_far = Window.partitionBy(*keys, "block").orderBy(*order)
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = Window.partitionBy(*block).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     within = blocked.withColumns({name: F.sum(value).over(so_far) for name, value in sums.items()})
     whole = {name: F.col(name) + F.coalesce(f"carried_{name}", F.lit(0)) for name in sums}
-    return join_per_block(within, carried, keys).withColumns(whole).select(*within.columns)
+    return within.join(carried, block, "left").withColumns(whole).select(*within.columns)
 
 
-def with_trailing_measures(
-    blocked: DataFrame,
-    keys: Sequence[str],
-    position: str,
-    measures: Callable[[WindowSpec], Mapping[str, Column]],
-    rows_back: int,
-    range_back: int = 0,
+def with_trailing_extremes(
+    rows: DataFrame, keys: Sequence[str], value: str, position: str, span: int
 ) -> DataFrame:
-    """Add window measures that look back at most `rows_back` rows or `range_back` in `position`.
+    """Add the `highest` and `lowest` value from `span` before each row's `position` up to it.
 
-    `position` is a number, unique within a series. `measures` builds the columns from a window that
-    is already partitioned and ordered. The first rows of a block cannot see far enough back, so they
-    are computed again in a window that holds just the first and last rows of every block.
+    A range frame would go through all its rows again for every row, which is quadratic in a dense
+    series. Instead the axis is cut into periods of length `span`. The range is then the start of
+    the row's own period plus the end of the one before, and both are running extremes.
     """
-    block = Window.partitionBy(*keys, "block").orderBy(position)
-    at = F.col(position)
-    is_head = F.col("block").isNotNull() & (
-        (F.row_number().over(block) <= rows_back) | (at - F.first(at).over(block) <= range_back)
+    at, own = F.col(position), F.col(value)
+    offset = F.pmod(at, F.lit(span))
+    in_period = Window.partitionBy("period", *keys).orderBy(position)
+    ranged = rows.withColumn("period", at - offset).withColumns(
+        {"highest": F.max(own).over(in_period), "lowest": F.min(own).over(in_period)}
     )
-    block_end = F.last(at).over(block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    is_tail = F.lead(at, rows_back).over(block).isNull() | (block_end - at <= range_back)
-
-    inner = blocked.withColumns({"is_head": is_head, **measures(block)}).where(~F.col("is_head"))
-    edges = split_series(blocked).withColumns({"is_head": is_head, "is_tail": is_tail})
-    edges = edges.where(F.col("is_head") | F.col("is_tail")).drop("is_tail")
-    heads = edges.withColumns(dict(measures(Window.partitionBy(*keys).orderBy(position))))
-    return inner.unionByName(heads.where("is_head")).drop("is_head")
+    # Of the two ways to pair up neighbouring periods, one puts each period after its predecessor.
+    for shifted in (at, at + span):
+        in_pair = F.pmod(shifted, F.lit(2 * span))
+        paired = ranged.withColumns(
+            {"period": shifted - in_pair, "offset": offset, "earlier": F.when(in_pair < span, own)}
+        )
+        backward = Window.partitionBy("period", *keys).orderBy(F.desc("offset"))
+        high, low = (F.when(in_pair >= span, f("earlier").over(backward)) for f in (F.max, F.min))
+        ranged = paired.withColumns(
+            {"highest": F.greatest("highest", high), "lowest": F.least("lowest", low)}
+        )
+    return ranged.drop("period", "offset", "earlier")

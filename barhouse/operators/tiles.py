@@ -54,7 +54,7 @@ def compare_across(
 
     def placed(side: DataFrame, opposite: DataFrame, own: str, other: str) -> DataFrame:
         dealt = _dealt(side, group, part_size).drop("n_parts").withColumnRenamed("part", own)
-        facing = dealt.join(_part_counts(opposite, group, part_size), group)
+        facing = _with_part_count(dealt, opposite, group, part_size)
         return facing.withColumn(other, _each_part()).withColumn("is_left", F.lit(own == "row"))
 
     def in_tile(tile: pd.DataFrame) -> pd.DataFrame:
@@ -64,13 +64,16 @@ def compare_across(
     return _per_tile(both, group, in_tile, schema)
 
 
-def _part_counts(members: DataFrame, group: list[str], part_size: int) -> DataFrame:
-    return members.groupBy(*group).agg(F.ceil(F.count("*") / part_size).alias("n_parts"))
+def _with_part_count(
+    rows: DataFrame, members: DataFrame, group: list[str], part_size: int
+) -> DataFrame:
+    """Add `n_parts`: into how many parts the `members` of each row's group are dealt."""
+    counts = members.groupBy(*group).agg(F.ceil(F.count("*") / part_size).alias("n_parts"))
+    return rows.join(counts, group) if group else rows.withColumn("n_parts", counts.scalar())
 
 
 def _dealt(members: DataFrame, group: list[str], part_size: int) -> DataFrame:
-    counts = _part_counts(members, group, part_size)
-    sized = members.join(counts, group) if group else members.withColumn("n_parts", counts.scalar())
+    sized = _with_part_count(members, members, group, part_size)
     return sized.withColumn("part", F.pmod(F.xxhash64("instrument_key"), "n_parts"))
 
 

@@ -7,7 +7,7 @@ that stopped anywhere is finished by running it again.
 """
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from functools import partial
@@ -22,7 +22,7 @@ from barhouse.operators.dimensions import new_dates, new_instruments, shared_key
 from barhouse.operators.facts import MULTIPLIED, bar_counts, build_facts, with_mismatch
 from barhouse.session import run_together
 from barhouse.sources.landed import LandedFiles
-from barhouse.sources.storage import materialize
+from barhouse.sources.storage import WriteMode, materialize
 from barhouse.sources.warehouse import Warehouse
 from barhouse.weeks import DateRange, load_week, monday_of
 
@@ -93,7 +93,7 @@ def load_facts(
 ) -> LoadReport:
     """Rebuild last week's fact partitions against the dimensions as they stand."""
     bars = bars_of_week(raw, run_date)
-    return _write_facts(bars, bar_counts(bars), warehouse, load_time, warehouse.facts.write)
+    return _write_facts(bars, bar_counts(bars), warehouse, load_time)
 
 
 def weekly_load(
@@ -108,9 +108,7 @@ def weekly_load(
     bars = bars_of_week(raw, run_date, max_days_late)
     counts = _prepare_dimensions(bars, warehouse)
     wanted = F.col("instrument_type").isin(list(fact_types))
-    return _write_facts(
-        bars.where(wanted), counts.where(wanted), warehouse, load_time, warehouse.facts.write
-    )
+    return _write_facts(bars.where(wanted), counts.where(wanted), warehouse, load_time)
 
 
 def backfill(
@@ -127,7 +125,7 @@ def backfill(
         touched = bars.where(dated_within("date_str", days)).select(*partition).distinct()
         bars = bars.join(materialize(touched, "touched-folders"), partition, "left_semi")
     warehouse.create()
-    return load_bars(bars, warehouse, load_time, warehouse.facts.write)
+    return load_bars(bars, warehouse, load_time)
 
 
 def load_files(
@@ -135,21 +133,19 @@ def load_files(
 ) -> FileLoadReport:
     """Load last week from CSV files of any root and layout. They are parsed only once."""
     warehouse.create()
-    bars = materialize(bars_of_week(files.raw_bars(), run_date).drop("path"), "parsed-bars")
-    load, totals = run_together(
-        warehouse.spark,
-        [partial(load_bars, bars, warehouse, load_time, warehouse.facts.write), files.totals],
-    )
-    n_dropped = totals.n_records - load.n_bars + load.n_unmatched
-    log.info("skipped %d files and dropped %d records", totals.n_skipped_files, n_dropped)
-    return FileLoadReport(load, files.skipped_files(), n_dropped)
+    bars = materialize(bars_of_week(files.raw_bars(), run_date), "parsed-bars")
+    skipped = files.skipped_files()
+    store = partial(load_bars, bars, warehouse, load_time)
+    steps = [store, files.n_records, skipped.count]
+    load, n_records, n_skipped = run_together(warehouse.spark, steps)
+    n_dropped = n_records - load.n_bars + load.n_unmatched
+    log.info("skipped %d files and dropped %d of %d records", n_skipped, n_dropped, n_records)
+    return FileLoadReport(load, skipped, n_dropped)
 
 
-def load_bars(
-    bars: DataFrame, warehouse: Warehouse, load_time: datetime, write: Callable[[DataFrame], None]
-) -> LoadReport:
-    """Extend both dimensions by all dated `bars`, then hand their facts to `write`."""
-    return _write_facts(bars, _prepare_dimensions(bars, warehouse), warehouse, load_time, write)
+def load_bars(bars: DataFrame, warehouse: Warehouse, load_time: datetime) -> LoadReport:
+    """Extend both dimensions by all dated `bars`, then replace the partitions that they fall in."""
+    return _write_facts(bars, _prepare_dimensions(bars, warehouse), warehouse, load_time)
 
 
 def catch_up(raw: DataFrame, warehouse: Warehouse, run_date: date, load_time: datetime) -> DataFrame:
@@ -170,8 +166,7 @@ def catch_up(raw: DataFrame, warehouse: Warehouse, run_date: date, load_time: da
     days = missed.select("instrument_type", F.col("full_date").cast("string").alias("date_str"))
     bars = raw.where(due).withColumn("date_str", F.left("date_str", F.lit(10)))
     bars = bars.join(days, ["instrument_type", "date_str"], "left_semi")
-    append = partial(warehouse.facts.write, mode="append")
-    _write_facts(bars, counts.drop("date_key"), warehouse, load_time, append)
+    _write_facts(bars, counts.drop("date_key"), warehouse, load_time, "append")
 
     stored = warehouse.facts.read().groupBy(*type_and_day)
     stored = stored.agg(F.count("*").alias("n_facts"), F.sum("volume").alias("volume"))
@@ -189,14 +184,14 @@ def _write_facts(
     counts: DataFrame,
     warehouse: Warehouse,
     load_time: datetime,
-    write: Callable[[DataFrame], None],
+    mode: WriteMode = "overwrite",
 ) -> LoadReport:
     dimensions = warehouse.dim_instrument.read(), warehouse.dim_date.read()
     totals = total("n_bars"), total_where(F.col("reason") != MULTIPLIED, "n_bars")
     _, (n_bars, n_unmatched), n_shared_keys = run_together(
         warehouse.spark,
         [
-            lambda: write(build_facts(bars, *dimensions, load_time)),
+            lambda: warehouse.facts.write(build_facts(bars, *dimensions, load_time), mode),
             lambda: with_mismatch(counts, *dimensions).agg(*totals).first(),
             lambda: _count_shared_keys(warehouse),
         ],

@@ -7,114 +7,114 @@ parses nothing, finds each file's header; the second splits every record by its
 from collections.abc import Iterable
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from barhouse import schemas
-from barhouse.functions.values import first_that_applies, lookup, total
+from barhouse.functions.values import lookup, total
 from barhouse.markets import MARKETS, Market
 from barhouse.sources import layouts, storage
 
 
-def read_lines(
-    spark: SparkSession, area: str, reader: DataFrameReader | DataStreamReader | None = None
-) -> DataFrame:
-    """Every line of every file under `area`, with the file's `path` inside the area.
-
-    As everywhere in Spark, empty files and names that start with `_` or `.` are passed over.
-    """
-    reader = spark.read if reader is None else reader
-    text = reader.schema("value string").options(recursiveFileLookup=True, lineSep="\n").text(area)
-    depth = urlsplit(storage.as_uri(spark, area)).path.rstrip("/").count("/")
-    area_prefix = rf"^[^:]+:(//[^/]*)?(/[^/]+){{{depth}}}/"
-    return text.select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.regexp_replace("_metadata.file_path", area_prefix, "").alias("path"),
-        F.col("_metadata.file_size").alias("file_size"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.octet_length("value").alias("line_size"),
-        F.when(F.col("value").endswith("\r"), F.left("value", F.length("value") - 1))
-        .otherwise(F.col("value"))
-        .alias("line"),
-    )
-
-
-def _describe_files(lines: DataFrame) -> DataFrame:
-    numbered = list(enumerate(layouts.LAYOUTS))
-    header = lookup(F.col("line"), {layout.header: number for number, layout in numbered})
-    marked = lines.withColumns({"header": header, "position": F.monotonically_increasing_id()})
-    in_first_block = F.when(F.col("block_start") == 0, F.col("position"))
-    files = marked.groupBy("uri", "path", "file_size").agg(
-        F.min_by("header", in_first_block).alias("header"),
-        F.array(*(F.count_if(F.col("header") == number) for number, _ in numbered)).alias("headers"),
-        F.count_if(F.col("line") != "").alias("n_lines"),
-        F.sum(F.col("line_size") + 1).alias("bytes_read"),
-    )
-    # The line reader hides a byte-order mark, which makes the first line another text.
-    has_mark = F.col("bytes_read") < F.col("file_size")
-    skipped = {
-        "bad_path": ~F.col("is_data_path"),
-        "unknown_header": F.col("header").isNull() | has_mark,
-    }
-    return layouts.with_folder(files).select(
-        "uri",
-        "path",
-        *layouts.FOLDER,
-        lookup(F.col("header"), {number: layout.name for number, layout in numbered}).alias("layout"),
-        (F.col("n_lines") - 1).alias("n_records"),
-        (F.get("headers", "header") - 1).alias("n_repeated_headers"),
-        first_that_applies(skipped).alias("reason"),
+def read_lines(reader: DataFrameReader | DataStreamReader, area: str) -> DataFrame:
+    """Every line of every CSV file under `area`, as a table or as a stream."""
+    reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.csv", lineSep="\n")
+    text = F.col("value")
+    return (
+        reader.schema("value string")
+        .text(area)
+        .select(
+            F.col("_metadata.file_path").alias("uri"),
+            F.col("_metadata.file_size").alias("file_size"),
+            F.col("_metadata.file_block_start").alias("block_start"),
+            F.octet_length(text).alias("line_size"),
+            F.when(text.endswith("\r"), F.left(text, F.length(text) - 1))
+            .otherwise(text)
+            .alias("line"),
+        )
     )
 
 
 class LandedFiles:
-    """The data files among some `lines` that `read_lines` read from `area`, and their records."""
+    """The data files among some `lines` that `read_lines` read from `area`, and their records.
+
+    A data file lies in a day folder of a known root and starts with a known header. `data_files`
+    has a row for each, with its folder, `layout` and `n_records`.
+    """
 
     def __init__(self, area: str, lines: DataFrame) -> None:
         self.area = area
         self._lines = lines
-        self._files = storage.materialize(_describe_files(lines), "landed-files")
+        data_files = self._located(_files_with_headers(lines)).where("is_data_path")
+        self.data_files = storage.materialize(data_files, "data-files")
 
     @classmethod
     def under(cls, spark: SparkSession, area: str) -> "LandedFiles":
         """Look at everything that lies in the folder `area` now."""
-        return cls(area, read_lines(spark, area))
+        return cls(area, read_lines(spark.read, area))
 
-    def data_files(self) -> DataFrame:
-        """One row per data file, with its folder, `layout` and `n_records`."""
-        return self._files.where(F.col("reason").isNull()).drop("reason")
+    def n_records(self) -> int:
+        """The number of records in all data files."""
+        return self.data_files.agg(total("n_records")).first()[0]
 
     def skipped_files(self) -> DataFrame:
-        """The `path` of every other file, and the `reason` why it is not read."""
-        return self._files.where(F.col("reason").isNotNull()).select("path", "reason")
-
-    def totals(self) -> Row:
-        """`n_records` in all data files, and `n_skipped_files`."""
-        in_data_file = F.when(F.col("reason").isNull(), F.col("n_records"))
-        counts = total(in_data_file).alias("n_records"), F.count("reason").alias("n_skipped_files")
-        return self._files.agg(*counts).first()
-
-    def records(self, root: str | None = None) -> DataFrame:
-        """The non-empty lines after the first, split into text fields; of one root if given."""
-        files, lines = self.data_files(), self._lines
-        if root is not None:
-            files = files.where(F.col("root") == root)
-            lines = lines.where(F.col("uri").contains(f"/{root}/"))
+        """The `path` of the area's other files, and the `reason` why they are not read.
+
+        As everywhere in Spark, empty files and names that start with `_` or `.` are not listed.
+        """
+        reader = self._lines.sparkSession.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load(self.area).select(F.col("_metadata.file_path").alias("uri"))
+        others = self._located(files.join(self.data_files, "uri", "left_anti"))
+        reason = F.when(F.col("is_data_path"), "unknown_header").otherwise("bad_path")
+        return others.select("path", reason.alias("reason"))
+
+    def records(self) -> DataFrame:
+        """The data files' non-empty lines after the first, split into text fields."""
         columns = ["path", *layouts.FOLDER, "layout", "line"]
         header = layouts.header_of(F.col("layout"))
         # Lines do not know their number. All copies of the header go, and all but one come back.
-        body = lines.select("uri", "line").where(F.col("line") != "").join(files, "uri")
-        body = body.where(F.col("line") != header)
-        repeats = files.where(F.col("n_repeated_headers") > 0).select(
-            "*", header.alias("line"), F.explode(F.sequence(F.lit(1), "n_repeated_headers"))
+        lines = self._lines.select("uri", "line").where(F.col("line") != "")
+        body = lines.join(self.data_files, "uri").where(F.col("line") != header)
+        repeats = self.data_files.where(F.col("n_headers") > 1).select(
+            "*", header.alias("line"), F.explode(F.sequence(F.lit(2), "n_headers"))
         )
         return layouts.split_fields(body.select(*columns).union(repeats.select(*columns)))
 
+    def scan(self) -> DataFrame:
+        """The records in the raw schema, each with the `path` of its file."""
+        return layouts.with_numbers(self.records()).select("path", *schemas.RAW.names)
+
     def raw_bars(self, markets: Iterable[Market] = MARKETS) -> DataFrame:
-        """Some markets' records in the raw schema, with their `path` and `instrument_type`."""
+        """Some markets' records as raw bars with an `instrument_type`. Daily bars have no time."""
         types = {market.root: market.instrument_type for market in markets}
         records = self.records().where(F.col("root").isin(list(types)))
-        return layouts.with_numbers(records).select(
-            "path", *schemas.RAW.names, lookup(F.col("root"), types).alias("instrument_type")
-        )
+        time = F.when(F.col("layout") != layouts.DAILY.name, F.col("datetime_str"))
+        bars = layouts.with_numbers(records).withColumn("datetime_str", time)
+        return bars.select(*schemas.RAW.names, lookup(F.col("root"), types).alias("instrument_type"))
+
+    def _located(self, files: DataFrame) -> DataFrame:
+        """Add the `path` inside the area that each `uri` ends in, and the folder that it names."""
+        depth = urlsplit(storage.as_uri(files.sparkSession, self.area)).path.rstrip("/").count("/")
+        path = F.regexp_replace("uri", rf"^[^:]+:(//[^/]*)?(/[^/]+){{{depth}}}/", "")
+        return layouts.with_folder(files.withColumn("path", path))
+
+
+def _files_with_headers(lines: DataFrame) -> DataFrame:
+    numbers = range(len(layouts.LAYOUTS))
+    header = lookup(F.col("line"), {layouts.LAYOUTS[number].header: number for number in numbers})
+    marked = lines.withColumns({"header": header, "position": F.monotonically_increasing_id()})
+    files = marked.groupBy("uri", "file_size").agg(
+        F.min_by("header", F.when(F.col("block_start") == 0, F.col("position"))).alias("header"),
+        F.array(*(F.count_if(F.col("header") == number) for number in numbers)).alias("copies"),
+        F.count_if(F.col("line") != "").alias("n_lines"),
+        F.sum(F.col("line_size") + 1).alias("bytes_read"),
+    )
+    # The line reader hides a byte-order mark, which makes the first line another text.
+    has_mark = F.col("bytes_read") < F.col("file_size")
+    return files.where(F.col("header").isNotNull() & ~has_mark).select(
+        "uri",
+        F.get(F.lit([layout.name for layout in layouts.LAYOUTS]), "header").alias("layout"),
+        (F.col("n_lines") - 1).alias("n_records"),
+        F.get("copies", "header").alias("n_headers"),
+    )

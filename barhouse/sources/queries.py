@@ -57,7 +57,7 @@ def flatten_frames(spark: SparkSession, sf_dir: str) -> DataFrame:
 def raw_csv_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every record of the archived lake files, whatever their layout, in the raw schema."""
     area = Snapshot(spark, sf_dir).unpacked_files()
-    return LandedFiles.under(spark, area).raw_bars().drop("instrument_type")
+    return LandedFiles.under(spark, area).scan()
 
 
 def recover_partitions(spark: SparkSession, sf_dir: str, run_date: date = RUN_DATE) -> DataFrame:

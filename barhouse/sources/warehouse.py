@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -112,7 +112,7 @@ class PartitionedTable(StoredTable):
 
     def write(self, rows: DataFrame, mode: storage.WriteMode = "overwrite") -> None:
         """Replace, or append to, the partitions that `rows` fall in. The others stay."""
-        self._write_to(self.location(), rows, mode)
+        self._writer(rows, mode).save(self.location())
         self.register()
 
     def write_empty(self, paths: Iterable[str]) -> None:
@@ -130,16 +130,17 @@ class PartitionedTable(StoredTable):
         """
         staging = f"{self.location()}/_batches/{token}"
         if not storage.is_complete(self.spark, staging):
-            self._write_to(staging, rows, "overwrite")
+            # Only a static overwrite leaves the marker of a complete write.
+            self._writer(rows, "overwrite").options(partitionOverwriteMode="static").save(staging)
         depth = len(self.partition_columns)
         for staged in storage.glob(self.spark, f"{staging}/{'[a-z]*=*/' * depth}part-*"):
             inside_table = "/".join(staged.split("/")[-depth - 1 :])
             storage.publish(self.spark, staged, f"{self.location()}/{inside_table}")
         self.register()
 
-    def _write_to(self, folder: str, rows: DataFrame, mode: storage.WriteMode) -> None:
+    def _writer(self, rows: DataFrame, mode: storage.WriteMode) -> DataFrameWriter:
         arranged = rows.select(*self.schema.names)
-        storage.partitioned_writer(arranged, self.partition_columns, mode).parquet(folder)
+        return storage.partitioned_writer(arranged, self.partition_columns, mode).format("parquet")
 
 
 class Warehouse:

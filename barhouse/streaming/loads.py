@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from barhouse import schemas
 from barhouse.functions.times import day_folder, leading_date
 from barhouse.operators.bars import as_raw_bars
+from barhouse.operators.facts import bar_counts, build_facts
 from barhouse.operators.frames import flatten
-from barhouse.plans.load import add_instruments, load_bars
+from barhouse.plans.load import add_instruments, extend_dimensions
 from barhouse.sources import lake, layouts, storage
 from barhouse.sources.landed import LandedFiles, read_lines
 from barhouse.sources.warehouse import Warehouse
@@ -48,20 +48,27 @@ def load_arriving_files(
     clock: Callable[[], datetime] = datetime.now,
     max_batch_bytes: int = 2**40,
 ) -> StreamingQuery:
-    """Append the facts of each data file that lands under `area`, once and however late it is."""
+    """Append the facts of each data file that lands under `area`, once and however late it is.
+
+    Which type of a symbol arrives first is chance here, so a record is matched by its symbol alone
+    and keeps the type of its root.
+    """
     spark = warehouse.spark
 
     def store(lines: DataFrame, batch_id: int) -> None:
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        append = partial(warehouse.facts.append_once, token=f"{query_id}-{batch_id}")
         with storage.temporary_work():
-            bars = LandedFiles(area, lines).raw_bars().drop("path")
-            load_bars(storage.materialize(bars, "parsed-bars"), warehouse, clock(), append)
+            bars = storage.materialize(LandedFiles(area, lines).raw_bars(), "parsed-bars")
+            extend_dimensions(bar_counts(bars), warehouse)
+            key = F.min("instrument_key").alias("instrument_key")
+            keys = warehouse.dim_instrument.read().groupBy("symbol").agg(key)
+            facts = build_facts(bars, keys, warehouse.dim_date.read(), clock(), match=["symbol"])
+            warehouse.facts.append_once(facts, token=f"{query_id}-{batch_id}")
 
     storage.make_folder(spark, area)
     warehouse.create()
     reader = spark.readStream.options(maxFileAge=ANY_FILE_AGE, maxBytesPerTrigger=max_batch_bytes)
-    return run.for_each_batch(read_lines(spark, area, reader), store)
+    return run.for_each_batch(read_lines(reader, area), store)
 
 
 def add_arriving_instruments(
