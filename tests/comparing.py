@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterable
-from itertools import zip_longest
+from itertools import compress, zip_longest
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -50,9 +50,9 @@ def assert_matches_sql(result: DataFrame, folder: str, statement: str):
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) if not isinstance(value, float) else "" for value in row]
-    doubles = [math.inf if value != value else value for value in row if isinstance(value, float)]
-    return exact, doubles
+    is_inexact = [isinstance(value, float) and math.isfinite(value) for value in row]
+    exact = ["" if inexact else repr(value) for value, inexact in zip(row, is_inexact)]
+    return exact, list(compress(row, is_inexact))
 
 
 def _same_value(left: object, right: object) -> bool:
