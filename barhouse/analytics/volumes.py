@@ -14,8 +14,9 @@ def rollup_by_market(facts: DataFrame, dim_instrument: DataFrame, dim_date: Data
     """Facts, instruments and volume by type, market and month; `level` counts columns summed."""
     levels = ["instrument_type", "market", "year_month"]
     months = dim_date.select("date_key", (F.col("year") * 100 + F.col("month")).alias("year_month"))
+    # One row per day, so the calendar bounds this broadcast.
     return (
-        facts.join(months, "date_key")
+        facts.join(F.broadcast(months), "date_key")
         .groupBy("instrument_type", "instrument_key", "year_month")
         .agg(
             F.count("*").alias("n_facts"),

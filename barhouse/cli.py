@@ -21,7 +21,8 @@ from barhouse.session import start_session
 from barhouse.sources import catalog, listing
 from barhouse.sources.lake import Lake
 from barhouse.sources.landed import LandedFiles
-from barhouse.sources.providers import LiveProvider, QuoteProvider, TickArchive
+from barhouse.sources.live import LiveProvider
+from barhouse.sources.providers import QuoteProvider, TickArchive
 from barhouse.sources.warehouse import Warehouse
 from barhouse.streaming.loads import load_arriving_files
 from barhouse.streaming.runner import StreamRun

@@ -7,6 +7,9 @@ from barhouse import markets
 from barhouse.functions.values import first_that_applies, lookup
 
 PAIR_PATTERN = r"^([A-Z]{3})?([A-Z]{3})=X\z"
+# The space and the printable ASCII characters, and their full-width forms in the same order.
+HALF_WIDTH = "".join(map(chr, range(0x20, 0x7F)))
+FULL_WIDTH = "\N{IDEOGRAPHIC SPACE}" + "".join(map(chr, range(0xFF01, 0xFF5F)))
 
 
 def stock_symbol(code: Column) -> Column:
@@ -14,6 +17,11 @@ def stock_symbol(code: Column) -> Column:
     return F.concat(code.cast("string"), F.lit(markets.STOCK_SUFFIX))
 
 
+def usual_spelling(symbol: Column) -> Column:
+    """A symbol in capitals, without padding, and with ASCII in place of full-width characters."""
+    return F.upper(F.trim(F.translate(symbol, FULL_WIDTH, HALF_WIDTH)))
+
+
 def segment_market(segment: Column) -> Column:
     """The market for an exact segment label of the exchange listing, else null."""
     return lookup(segment, {market.segment: market.name for market in markets.STOCK_MARKETS})

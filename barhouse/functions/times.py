@@ -45,6 +45,12 @@ def timed_within(time: ColumnOrName, days: DateRange) -> Column:
     return (time >= time_literal(days.start)) & (time < time_literal(days.end))
 
 
+def keyed_within(key: ColumnOrName, days: DateRange) -> Column:
+    """Whether the integer yyyyMMdd stands for one of `days`."""
+    key = _column(key)
+    return (key >= date_key(F.lit(days.start))) & (key < date_key(F.lit(days.end)))
+
+
 def time_literal(moment: date | datetime) -> Column:
     """A constant wall-clock time; a date stands for its midnight."""
     return F.lit(moment.isoformat()).cast(TIME)

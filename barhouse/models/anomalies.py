@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from barhouse import schemas
 from barhouse.functions.values import first_that_applies, is_price
 from barhouse.operators.dimensions import INSTRUMENT
+from barhouse.operators.joins import join_lookup
 from barhouse.sources.storage import materialize
 
 # The least spread assumed for each measure, so that a flat series does not flag its every tick.
@@ -47,7 +48,7 @@ def score_bars(raw: DataFrame, threshold: float = 6.0) -> DataFrame:
         "range": top - bottom,
         "volume": F.log("volume"),
     }
-    measured = bars.join(levels, INSTRUMENT_DAY, "left")
+    measured = join_lookup(bars, levels, INSTRUMENT_DAY, "datetime_str", "left")
     profiles = _profiles(measured, measures)
     scores = {
         f"{name}_score": F.abs(value - F.col(f"{name}_median")) / F.col(f"{name}_spread")
@@ -55,7 +56,7 @@ def score_bars(raw: DataFrame, threshold: float = 6.0) -> DataFrame:
     }
     score = F.col("score")
     suspect = first_that_applies({name: F.col(f"{name}_score") == score for name in measures})
-    scored = measured.join(profiles, INSTRUMENT, "left").withColumns(scores)
+    scored = join_lookup(measured, profiles, INSTRUMENT, "datetime_str", "left").withColumns(scores)
     return scored.withColumn("score", F.greatest(*scores)).select(
         "instrument_type",
         *schemas.RAW.names,

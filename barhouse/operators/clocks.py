@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barhouse.functions.times import DATE_PATTERN, to_utc
 from barhouse.operators.dimensions import INSTRUMENT
+from barhouse.operators.joins import join_lookup
 from barhouse.schemas import TIME
 from barhouse.sources.storage import materialize
 
@@ -36,7 +37,7 @@ def with_utc_times(raw: DataFrame) -> DataFrame:
     favour = F.when(F.col("offset").isNotNull(), F.struct(-F.col("count"), "offset"))
     usual = votes.groupBy(*INSTRUMENT).agg(F.min_by("offset", favour).alias("usual_offset"))
     return (
-        read.join(materialize(usual, "usual-offsets"), INSTRUMENT, "left")
+        join_lookup(read, materialize(usual, "usual-offsets"), INSTRUMENT, "datetime_str", "left")
         .withColumn("offset_min", F.when(zone == "", F.col("usual_offset")).otherwise(written))
         .withColumn("utc_time", to_utc("local_time", "offset_min"))
         .select(*raw.columns, "local_time", "offset_min", "utc_time")

@@ -10,6 +10,7 @@ from barhouse import schemas
 from barhouse.functions.times import leading_date, leading_time, time_literal
 from barhouse.functions.values import first_that_applies
 from barhouse.operators.dimensions import INSTRUMENT
+from barhouse.operators.joins import join_lookup
 
 MULTIPLIED = "multiplied"
 
@@ -39,12 +40,12 @@ def build_facts(
     know give no fact; `with_mismatch` says which.
     """
     instruments = dim_instrument.select(*match, "instrument_key")
-    # Matching the date as text spares parsing it for every bar.
+    # Matching the date as text spares parsing it for every bar. The calendar bounds the broadcast.
     days = dim_date.select(F.col("full_date").cast("string").alias("date_str"), "date_key")
     bars = raw.withColumn("date_str", F.left("date_str", F.lit(10)))
     derived = {name: F.col(name).try_cast("int") for name in schemas.DAY_FOLDER}
     derived |= {"datetime": leading_time("datetime_str"), "load_timestamp": time_literal(load_time)}
-    keyed = bars.join(days, "date_str").join(instruments, list(match))
+    keyed = join_lookup(bars.join(F.broadcast(days), "date_str"), instruments, match, "datetime_str")
     return keyed.withColumns(derived).select(*schemas.FACTS.names)
 
 

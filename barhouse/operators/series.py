@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barhouse.operators.joins import join_lookup
 from barhouse.sources.storage import materialize
 
 BLOCK_ROWS = 100_000
@@ -44,7 +45,7 @@ def with_blocks(
     if lead_in:
         blocks = F.array_union(blocks, F.sequence(block_at(end), block_at(end + lead_in - 1)))
     placements = (
-        slotted.join(materialize(long_series, "long-series"), keys, "left_semi")
+        join_lookup(slotted, materialize(long_series, "long-series"), keys, "slot", "left_semi")
         .groupBy(*keys, "slot")
         .agg(F.count_distinct(identity).alias("size"))
         .withColumn("end", F.sum("size").over(Window.partitionBy(*keys).orderBy("slot")))

@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barhouse.operators.joins import join_lookup
+
 PART_SIZE = 1_000
 
 Comparison = Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]
@@ -69,7 +71,9 @@ def _with_part_count(
 ) -> DataFrame:
     """Add `n_parts`: into how many parts the `members` of each row's group are dealt."""
     counts = members.groupBy(*group).agg(F.ceil(F.count("*") / part_size).alias("n_parts"))
-    return rows.join(counts, group) if group else rows.withColumn("n_parts", counts.scalar())
+    if not group:
+        return rows.withColumn("n_parts", counts.scalar())
+    return join_lookup(rows, counts, group, spread_by="instrument_key")
 
 
 def _dealt(members: DataFrame, group: list[str], part_size: int) -> DataFrame:

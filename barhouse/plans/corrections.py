@@ -10,6 +10,7 @@ from barhouse.functions.times import date_key, time_literal
 from barhouse.functions.values import is_price
 from barhouse.operators.bars import latest_revisions, timed_bars
 from barhouse.operators.dimensions import INSTRUMENT
+from barhouse.operators.joins import join_lookup
 from barhouse.plans.load import add_dates
 from barhouse.session import run_together
 from barhouse.sources.storage import materialize
@@ -50,7 +51,8 @@ def merge_corrections(raw: DataFrame, warehouse: Warehouse, load_time: datetime)
 
 def _winners(raw: DataFrame, dim_instrument: DataFrame, load_time: datetime) -> DataFrame:
     keys = dim_instrument.groupBy(*INSTRUMENT).agg(F.min("instrument_key").alias("instrument_key"))
-    sources = timed_bars(raw.where(is_price(*schemas.PRICES))).join(keys, INSTRUMENT)
+    sources = timed_bars(raw.where(is_price(*schemas.PRICES)))
+    keyed = join_lookup(sources, keys, INSTRUMENT, spread_by="datetime")
     day = F.to_date("datetime")
     placement = {
         "date_key": date_key(day),
@@ -59,7 +61,7 @@ def _winners(raw: DataFrame, dim_instrument: DataFrame, load_time: datetime) ->
         "day": F.dayofmonth(day),
         "load_timestamp": time_literal(load_time),
     }
-    return latest_revisions(sources, BAR_KEY).withColumns(placement)
+    return latest_revisions(keyed, BAR_KEY).withColumns(placement)
 
 
 def _compared_with_stored(winners: DataFrame, table: PartitionedTable) -> DataFrame:

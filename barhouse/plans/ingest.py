@@ -21,6 +21,7 @@ from barhouse.markets import (
     market_named,
 )
 from barhouse.operators.bars import as_raw_bars
+from barhouse.operators.joins import join_lookup
 from barhouse.operators.ticks import priced_ticks, ticks_to_bars
 from barhouse.operators.universe import (
     full_universe,
@@ -32,11 +33,13 @@ from barhouse.session import run_together
 from barhouse.sources.lake import Lake, LakeRoot
 from barhouse.sources.listing import watchlist_of
 from barhouse.sources.providers import REQUEST, Fetch, QuoteProvider
-from barhouse.sources.storage import materialize
+from barhouse.sources.storage import cached, materialize
 from barhouse.weeks import DateRange, fetch_week
 
 log = logging.getLogger(__name__)
 
+STATUSES = ("ok", "empty", "error")
+
 
 @dataclass(frozen=True)
 class IngestReport:
@@ -63,23 +66,25 @@ def ingest(
 ) -> IngestReport:
     """Fetch the markets in `intervals` together, and replace the fetched days in each one's root.
 
-    A symbol's failure is reported and stops no other. A failed write fails the job.
+    A symbol's failure stops no other. Every symbol's status is kept in the lake, by week and market.
+    A failed write fails the job.
     """
     roots = {market.name: lake.root(market, interval) for market, interval in intervals.items()}
-    by_name = {market.name: interval for market, interval in intervals.items()}
-    requests = in_markets(universe, intervals)
-    requests = requests.withColumn("bar_interval", lookup(F.col("market"), by_name))
-    requests = materialize(requests, "requests")
-    fetch = provider.fetch(requests, days)
-    fetch = Fetch(materialize(fetch.bars, "fetched-bars"), fetch.failures)
-    status = fetch.status(requests)
+    interval = lookup(F.col("market"), {market.name: each for market, each in intervals.items()})
+    fetch = provider.fetch(in_markets(universe, intervals).withColumn("bar_interval", interval), days)
+    fetch = Fetch(materialize(fetch.bars, "fetched-bars"), fetch.outcomes)
+    raw_bars, status = as_raw_bars(fetch.bars), fetch.status()
 
     def land(name: str) -> None:
-        bars = fetch.bars.join(requests.where(F.col("market") == name), REQUEST, "left_semi")
-        roots[name].write(as_raw_bars(bars))
+        requested = fetch.outcomes.where(F.col("market") == name).select(*REQUEST)
+        roots[name].write(join_lookup(raw_bars, requested, REQUEST, "bar_start", "left_semi"))
+
+    def report() -> dict[str, int]:
+        with cached(status):
+            lake.fetch_log.write(status.withColumn("since", F.lit(days.start)))
+            return dict.fromkeys(STATUSES, 0) | dict(status.groupBy("status").count().collect())
 
-    steps = [status.groupBy("status").count().collect, *(partial(land, name) for name in roots)]
-    counts = {"ok": 0, "empty": 0, "error": 0} | dict(run_together(lake.spark, steps)[0])
+    counts, *_ = run_together(lake.spark, [report, *(partial(land, name) for name in roots)])
     level = logging.WARNING if counts["error"] or counts["empty"] else logging.INFO
     log.log(level, "symbols fetched for %s, by status: %s", ", ".join(roots), counts)
     return IngestReport(status, counts)
@@ -135,17 +140,17 @@ def fill_gaps(ticks: DataFrame, root: LakeRoot, symbols: DataFrame) -> DataFrame
     """
     symbol_day = ["symbol", "tick_date"]
     ticks = ticks.withColumn("tick_date", F.to_date("ts"))
-    offered = (
-        ticks.join(symbols, "symbol", "left_semi")
-        .groupBy(*symbol_day)
-        .agg((F.count("error") == 0).alias("is_whole"), F.bool_or(is_price("price")).alias("traded"))
-        .where(F.col("is_whole") & F.col("traded"))
-        .withColumn("date_str", F.col("tick_date").cast("string"))
-    )
+    is_usable = (F.count("error") == 0) & F.bool_or(is_price("price"))
+    offered = ticks.groupBy(*symbol_day).agg(is_usable.alias("is_usable")).where("is_usable")
     held = root.read().select("symbol", F.left("date_str", F.lit(10)).alias("date_str")).distinct()
-    missing = offered.join(held, ["symbol", "date_str"], "left_anti").select(*symbol_day)
-    wanted = ticks.join(materialize(missing, "missing-days"), symbol_day, "left_semi")
-    bars = ticks_to_bars(priced_ticks(wanted, "size").withColumn("bar_interval", F.lit(MINUTE_BARS)))
+    missing = (
+        offered.withColumn("date_str", F.col("tick_date").cast("string"))
+        .join(held, ["symbol", "date_str"], "left_anti")
+        .join(symbols.select("symbol").distinct(), "symbol")
+    )
+    missing = materialize(missing.select(*symbol_day), "missing-days")
+    wanted = priced_ticks(join_lookup(ticks, missing, symbol_day, "tick_id", "left_semi"), "size")
+    bars = ticks_to_bars(wanted.withColumn("bar_interval", F.lit(MINUTE_BARS)))
     filed = as_raw_bars(bars).withColumns(day_folder("date_str")).select(*schemas.RAW.names)
     appended = materialize(filed, "refetched-bars")
     root.write_filed(appended, "append")

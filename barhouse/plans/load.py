@@ -22,8 +22,8 @@ from barhouse.operators.dimensions import new_dates, new_instruments, shared_key
 from barhouse.operators.facts import MULTIPLIED, bar_counts, build_facts, with_mismatch
 from barhouse.session import run_together
 from barhouse.sources.landed import LandedFiles
-from barhouse.sources.storage import WriteMode, materialize
-from barhouse.sources.warehouse import Warehouse
+from barhouse.sources.storage import WriteMode, cached, materialize
+from barhouse.sources.warehouse import Dimension, Warehouse
 from barhouse.weeks import DateRange, load_week, monday_of
 
 log = logging.getLogger(__name__)
@@ -62,12 +62,12 @@ def bars_of_week(raw: DataFrame, run_date: date, max_days_late: int | None = Non
 
 def add_dates(seen: DataFrame, warehouse: Warehouse) -> None:
     """Append the values of `full_date` in `seen` that the date dimension lacks."""
-    warehouse.dim_date.append(new_dates(seen, warehouse.dim_date.read()))
+    _append_any(warehouse.dim_date, new_dates(seen, warehouse.dim_date.read()))
 
 
 def add_instruments(seen: DataFrame, warehouse: Warehouse) -> None:
     """Append the symbols in `seen` that the instrument dimension lacks."""
-    warehouse.dim_instrument.append(new_instruments(seen, warehouse.dim_instrument.read()))
+    _append_any(warehouse.dim_instrument, new_instruments(seen, warehouse.dim_instrument.read()))
 
 
 def extend_dimensions(seen: DataFrame, warehouse: Warehouse) -> None:
@@ -123,7 +123,8 @@ def backfill(
     if days is not None:
         partition = list(warehouse.facts.partition_columns)
         touched = bars.where(dated_within("date_str", days)).select(*partition).distinct()
-        bars = bars.join(materialize(touched, "touched-folders"), partition, "left_semi")
+        # One row per type and day, so the calendar bounds this broadcast.
+        bars = bars.join(F.broadcast(touched), partition, "left_semi")
     warehouse.create()
     return load_bars(bars, warehouse, load_time)
 
@@ -165,7 +166,8 @@ def catch_up(raw: DataFrame, warehouse: Warehouse, run_date: date, load_time: da
     extend_dimensions(counts, warehouse)
     days = missed.select("instrument_type", F.col("full_date").cast("string").alias("date_str"))
     bars = raw.where(due).withColumn("date_str", F.left("date_str", F.lit(10)))
-    bars = bars.join(days, ["instrument_type", "date_str"], "left_semi")
+    # One row per type and day, so the calendar bounds this broadcast.
+    bars = bars.join(F.broadcast(days), ["instrument_type", "date_str"], "left_semi")
     _write_facts(bars, counts.drop("date_key"), warehouse, load_time, "append")
 
     stored = warehouse.facts.read().groupBy(*type_and_day)
@@ -173,6 +175,14 @@ def catch_up(raw: DataFrame, warehouse: Warehouse, run_date: date, load_time: da
     return missed.drop("full_date").join(stored, type_and_day, "left").fillna(0)
 
 
+def _append_any(dimension: Dimension, rows: DataFrame) -> None:
+    """Most runs bring nothing new, and should not leave an empty file each."""
+    with cached(rows) as n_rows:
+        if n_rows:
+            dimension.append(rows)
+    log.info("added %d rows to %s", n_rows, dimension.name)
+
+
 def _prepare_dimensions(bars: DataFrame, warehouse: Warehouse) -> DataFrame:
     counts = materialize(bar_counts(bars), "bar-counts")
     extend_dimensions(counts, warehouse)

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barhouse import schemas
-from barhouse.functions.times import date_key, folder_date
+from barhouse.functions.times import folder_date, keyed_within
 from barhouse.markets import HOME_EXCHANGE
 from barhouse.operators import dimensions
 from barhouse.operators.daily import daily_bars
 from barhouse.operators.history import extend_history
+from barhouse.operators.joins import join_lookup
 from barhouse.sources import storage
 from barhouse.sources.warehouse import Warehouse
 from barhouse.weeks import DateRange
@@ -51,8 +52,9 @@ def merge_duplicate_keys(warehouse: Warehouse) -> DataFrame:
     key_map = storage.store(dimensions.surviving_keys(dimension.read()), f"{repair}/key_map")
     if not storage.is_complete(spark, f"{repair}/facts"):
         facts = table.read().withColumnRenamed("instrument_key", "old_key")
-        affected = table.partitions_of(facts.join(key_map, "old_key", "left_semi"))
-        mapped = facts.where(table.partition_path().isin(affected)).join(key_map, "old_key", "left")
+        moving = join_lookup(facts, key_map, ["old_key"], "date_key", "left_semi")
+        affected = facts.where(table.partition_path().isin(table.partitions_of(moving)))
+        mapped = join_lookup(affected, key_map, ["old_key"], "datetime", "left")
         rekeyed = mapped.withColumn("instrument_key", F.coalesce("new_key", "old_key"))
         storage.store(rekeyed.drop("new_key"), f"{repair}/facts")
     schema = schemas.extended(schemas.FACTS, old_key=schemas.BIGINT)
@@ -95,10 +97,7 @@ def refresh_daily_bars(facts: DataFrame, warehouse: Warehouse, days: DateRange |
     A refreshed day that no longer has any sound fact loses its bars.
     """
     table = warehouse.daily_bars
-    refreshed = F.lit(True)
-    if days is not None:
-        start, end = date_key(F.lit(days.start)), date_key(F.lit(days.end))
-        refreshed = (F.col("date_key") >= start) & (F.col("date_key") < end)
+    refreshed = F.lit(True) if days is None else keyed_within("date_key", days)
     bars = daily_bars(facts.where(refreshed))
     stale = table.partitions_of(table.read().where(refreshed))
     if stale:

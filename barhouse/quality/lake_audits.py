@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barhouse import schemas
-from barhouse.functions.symbols import instrument_key
+from barhouse.functions.symbols import instrument_key, usual_spelling
 from barhouse.functions.times import (
     dated_within,
     folder_date,
+    keyed_within,
     leading_date,
     leading_time,
     minute_of_day,
@@ -19,7 +20,7 @@ from barhouse.functions.times import (
 from barhouse.functions.values import total_where
 from barhouse.markets import LUNCH_BREAK
 from barhouse.operators.bars import timed_bars
-from barhouse.operators.dimensions import shared_keys
+from barhouse.operators.dimensions import INSTRUMENT, new_instruments, shared_keys
 from barhouse.operators.facts import bar_counts, with_mismatch
 from barhouse.sources.storage import materialize
 from barhouse.weeks import load_week
@@ -94,16 +95,72 @@ def mismatches(
     )
 
 
+def load_preview(
+    raw: DataFrame, facts: DataFrame, dim_instrument: DataFrame, run_date: date
+) -> DataFrame:
+    """Per partition that the weekly load would replace: its facts now and afterwards.
+
+    `n_lost` counts the stored facts there that belong to another week. The load would not write
+    them again, so where there are any, merge corrections or backfill instead.
+    """
+    week, partition = load_week(run_date), list(schemas.FACT_PARTITION)
+    folder = {name: F.col(name).cast("int") for name in schemas.DAY_FOLDER}
+    counts = raw.where(dated_within("date_str", week)).groupBy(*partition, "symbol").count()
+    counts = materialize(counts.withColumns(folder), "bar-counts")
+    instruments = dim_instrument.unionByName(new_instruments(counts, dim_instrument))
+    new = counts.join(instruments, INSTRUMENT).groupBy(*partition).agg(F.sum("count").alias("n_new"))
+    stored = facts.groupBy(*partition).agg(
+        F.count("*").alias("n_stored"), F.count_if(~keyed_within("date_key", week)).alias("n_lost")
+    )
+    return new.join(stored, partition, "left").fillna(0)
+
+
+def filing_delays(raw: DataFrame) -> DataFrame:
+    """Per type: the bars filed so many days after their date, and the share filed by then.
+
+    This tells how many folders after its week a load has to open.
+    """
+    days_late = F.datediff(folder_date(), leading_date("date_str")).alias("days_late")
+    delays = (
+        raw.groupBy("instrument_type", *schemas.DAY_FOLDER, "date_str")
+        .count()
+        .groupBy("instrument_type", days_late)
+        .agg(F.sum("count").alias("n_bars"))
+        .dropna()
+    )
+    of_type = Window.partitionBy("instrument_type")
+    so_far = F.sum("n_bars").over(of_type.orderBy("days_late"))
+    return delays.withColumn("share_filed", so_far / F.sum("n_bars").over(of_type))
+
+
+def misspelled_symbols(raw: DataFrame, dim_instrument: DataFrame) -> DataFrame:
+    """Symbols that differ from a known one only in case, padding or the width of their characters.
+
+    A load compares symbols exactly, so each of them would become an instrument of its own.
+    """
+    known = dim_instrument.select(F.col("symbol").alias("usual_symbol"))
+    return (
+        _bars_per_symbol(raw)
+        .withColumn("usual_symbol", usual_spelling(F.col("symbol")))
+        .where(F.col("symbol") != F.col("usual_symbol"))
+        .join(known, "usual_symbol", "left_semi")
+        .select("symbol", "usual_symbol", "n_bars")
+    )
+
+
 def key_collisions(raw: DataFrame) -> DataFrame:
     """The symbols that would share their hashed key with another, with their number of bars."""
-    symbols = raw.where(F.col("symbol").isNotNull()).groupBy("symbol")
-    symbols = symbols.agg(F.count("*").alias("n_bars"))
-    keyed = symbols.withColumn("instrument_key", instrument_key(F.col("symbol")))
-    keyed = materialize(keyed, "keyed-symbols")
+    keyed = _bars_per_symbol(raw).withColumn("instrument_key", instrument_key(F.col("symbol")))
     colliding = keyed.join(shared_keys(keyed), "instrument_key")
     return colliding.select("symbol", "instrument_key", "n_symbols", "n_bars")
 
 
+def _bars_per_symbol(raw: DataFrame) -> DataFrame:
+    """Stored, so that Spark cannot push costly conditions on the symbol down to every bar."""
+    symbols = raw.where(F.col("symbol").isNotNull()).groupBy("symbol")
+    return materialize(symbols.agg(F.count("*").alias("n_bars")), "symbols")
+
+
 def silences(raw: DataFrame, min_minutes: int = 30) -> DataFrame:
     """Stretches of at least `min_minutes` within a day without a bar; a stock's lunch is none."""
     series = ["instrument_type", "symbol"]

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barhouse.quality import lake_audits, validation, warehouse_audits
+from barhouse.quality import feed_audits, lake_audits, validation, warehouse_audits
 from barhouse.sources.snapshot import RUN_DATE, Snapshot
 from barhouse.sources.storage import work_folder
 
@@ -38,6 +38,29 @@ def unmatched_bars(spark: SparkSession, sf_dir: str, run_date: date = RUN_DATE)
     return lake_audits.mismatches(tables.raw_bars(), *dimensions, run_date)
 
 
+def weekly_load_preview(spark: SparkSession, sf_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The partitions that the weekly load would replace, and the facts that it would wipe there."""
+    tables = Snapshot(spark, sf_dir)
+    facts, dim_instrument = tables["fact_market_data"], tables["dim_instrument"]
+    return lake_audits.load_preview(tables.raw_bars(), facts, dim_instrument, run_date)
+
+
+def late_bar_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many days after their date the lake's bars were filed."""
+    return lake_audits.filing_delays(Snapshot(spark, sf_dir).raw_bars())
+
+
+def feed_lateness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How late each day's ticks arrived."""
+    return feed_audits.arrival_delays(Snapshot(spark, sf_dir)["quote_ticks"])
+
+
+def symbol_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The lake's symbols that are only another spelling of a known instrument's."""
+    tables = Snapshot(spark, sf_dir)
+    return lake_audits.misspelled_symbols(tables.raw_bars(), tables["dim_instrument"])
+
+
 def instrument_key_collisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The lake's symbols whose hashed key another symbol would get too."""
     return lake_audits.key_collisions(Snapshot(spark, sf_dir).raw_bars())

@@ -10,6 +10,7 @@ from barhouse.functions.sql import (
     instrument_key,
     key_date,
 )
+from barhouse.plans.sql import WEEKLY_LOAD
 
 CSV_LINE_QUARANTINE = f"""
 WITH {RECORDS},
@@ -86,6 +87,47 @@ SELECT instrument_type, symbol, reason, count(*) AS n_bars, min(bar_date) AS fir
 FROM explained WHERE reason IS NOT NULL GROUP BY ALL
 """
 
+WEEKLY_LOAD_PREVIEW = f"""
+SELECT instrument_type, year, month, day, n_new, count(date_key) AS n_stored,
+       count(*) FILTER (date_key NOT BETWEEN 20250106 AND 20250110) AS n_lost
+FROM (
+    SELECT instrument_type, year, month, day, count(*) AS n_new
+    FROM ({WEEKLY_LOAD}) WHERE load_timestamp = TIMESTAMP '2025-01-15 14:40:00' GROUP BY ALL
+) LEFT JOIN fact_market_data USING (instrument_type, year, month, day)
+GROUP BY ALL
+"""
+
+LATE_BAR_PROFILE = f"""
+WITH {RAW}
+SELECT *, sum(n_bars) OVER (of_type ORDER BY days_late) / sum(n_bars) OVER of_type AS share_filed
+FROM (
+    SELECT instrument_type, (folder_date - bar_date)::INTEGER AS days_late, count(*) AS n_bars
+    FROM raw WHERE bar_date IS NOT NULL GROUP BY ALL
+)
+WINDOW of_type AS (PARTITION BY instrument_type)
+"""
+
+FEED_LATENESS = """
+SELECT ts::DATE AS feed_date, count(*) AS n_messages, count(*) FILTER (received_at < ts) AS n_early,
+       count(*) FILTER (received_at > ts + INTERVAL 1 MINUTE) AS n_over_minute,
+       count(*) FILTER (received_at > ts + INTERVAL 1 HOUR) AS n_over_hour,
+       count(*) FILTER (received_at > ts + INTERVAL 1 DAY) AS n_over_day,
+       max(epoch_us(received_at) - epoch_us(ts)) / 1e6 AS max_delay
+FROM quote_ticks GROUP BY ALL
+"""
+
+SYMBOL_VARIANTS = f"""
+WITH {RAW}
+SELECT symbol, upper(trim(array_to_string([
+           CASE WHEN unicode(letter) = 12288 THEN ' '
+                WHEN letter BETWEEN '！' AND '～' THEN chr(unicode(letter) - unicode('！') + 33)
+                ELSE letter END
+           FOR letter IN string_split(symbol, '')
+       ], ''), ' ')) AS usual_symbol, n_bars
+FROM (SELECT symbol, count(*) AS n_bars FROM raw GROUP BY symbol)
+WHERE usual_symbol <> symbol AND usual_symbol IN (SELECT d.symbol FROM dim_instrument d)
+"""
+
 INSTRUMENT_KEY_COLLISIONS = f"""
 WITH {RAW},
 symbols AS (

@@ -8,6 +8,7 @@ from barhouse.functions.values import total, total_where
 from barhouse.operators.daily import KEY_AND_DAY, day_by_day
 from barhouse.operators.dimensions import describe_keys
 from barhouse.schemas import FACT_PARTITION
+from barhouse.sources.storage import materialize
 
 
 def partition_integrity(
@@ -42,15 +43,17 @@ def reconcile(raw: DataFrame, facts: DataFrame, dim_instrument: DataFrame) -> Da
     """Compare rows and volume per instrument and day, on the weekdays that the lake covers."""
     series = ["instrument_type", "symbol", "date_key"]
     day = leading_date("date_str")
-    raw = raw.where(F.col("symbol").isNotNull())
-
-    def on_weekdays(rows: DataFrame) -> DataFrame:
-        return rows.where(is_weekday(day)).withColumn("date_key", date_key(day)).drop("date_str")
-
-    in_lake = raw.groupBy("instrument_type", "symbol", "date_str")
-    in_lake = in_lake.agg(F.count("*").alias("lake_rows"), F.sum("volume").alias("lake_volume"))
+    by_text = (
+        raw.where(F.col("symbol").isNotNull())
+        .groupBy("instrument_type", "symbol", "date_str")
+        .agg(F.count("*").alias("lake_rows"), F.sum("volume").alias("lake_volume"))
+    )
+    in_lake = materialize(by_text, "lake-totals").where(is_weekday(day))
+    in_lake = in_lake.withColumn("date_key", date_key(day))
+    # One row per day, so the calendar bounds this broadcast.
+    lake_days = in_lake.select("date_key").distinct()
     in_warehouse = (
-        facts.join(on_weekdays(raw.select("date_str").distinct()), "date_key", "left_semi")
+        facts.join(F.broadcast(lake_days), "date_key", "left_semi")
         .groupBy("instrument_type", *KEY_AND_DAY)
         .agg(F.count("*").alias("fact_rows"), F.sum("volume").alias("fact_volume"))
         .join(describe_keys(dim_instrument, "symbol").dropna(), "instrument_key")
@@ -63,7 +66,7 @@ def reconcile(raw: DataFrame, facts: DataFrame, dim_instrument: DataFrame) -> Da
         .when((lake_rows == fact_rows) & (lake_volume == fact_volume), "match")
         .otherwise("differs")
     )
-    both = on_weekdays(in_lake).unionByName(in_warehouse, allowMissingColumns=True)
+    both = in_lake.unionByName(in_warehouse, allowMissingColumns=True)
     compared = both.groupBy(*series).agg(*(total(name).alias(name) for name in measures))
     return compared.withColumn("status", status)
 

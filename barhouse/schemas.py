@@ -72,6 +72,17 @@ RAW = extended(RAW_FILE, year=STRING, month=STRING, day=STRING)
 
 FILE_ARCHIVE = table(path=STRING, modified_at=TIME, content=STRING)
 
+FETCH_LOG = table(
+    symbol=STRING,
+    instrument_type=STRING,
+    status=STRING,
+    n_bars=BIGINT,
+    error=STRING,
+    since=DATE,
+    market=STRING,
+    bar_interval=STRING,
+)
+
 # The warehouse.
 
 DIM_DATE = table(

@@ -7,8 +7,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results do not depend on these. The library gives no broadcast hints for data that grows: Spark
-# broadcasts a side only below the threshold, and otherwise shuffles and splits skewed partitions.
+# No result depends on these settings.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

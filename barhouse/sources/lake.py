@@ -15,11 +15,14 @@ from barhouse.markets import MARKETS, MINUTE_BARS, WEEKLY_MARKETS, Market, check
 from barhouse.session import run_together
 from barhouse.sources import layouts, storage
 from barhouse.sources.catalog import ExternalTable
+from barhouse.sources.warehouse import PartitionedTable
 
 WRITE_OPTIONS = layouts.DIALECT | {"header": "true"}
 # Text may hold line breaks, so a file is read by one task. Writes keep files small in return.
 READ_OPTIONS = WRITE_OPTIONS | {"multiLine": "true"}
 MAX_BARS_PER_FILE = 2_000_000
+# The underscore hides this folder from readers of the bars.
+REPORTS = "_reports"
 
 
 def read_canonical(spark: SparkSession, path: str, folders: Iterable[str]) -> DataFrame:
@@ -99,6 +102,13 @@ class Lake:
     path: str
     database: str | None = None
 
+    @property
+    def fetch_log(self) -> PartitionedTable:
+        """The status of each symbol in the latest fetch of a market for the days `since` a date."""
+        partition = ("since", "market", "bar_interval")
+        reports = f"{self.path}/{REPORTS}"
+        return PartitionedTable(self.spark, reports, "fetch_log", schemas.FETCH_LOG, partition)
+
     def root(self, market: Market, interval: str = MINUTE_BARS) -> LakeRoot:
         """A market's root. Bars coarser than a minute lie apart, so no interval replaces another."""
         if checked_interval(interval) == MINUTE_BARS:

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 from barhouse import schemas
 from barhouse.functions.values import lookup, total
 from barhouse.markets import MARKETS, Market
+from barhouse.operators.joins import join_lookup
 from barhouse.sources import layouts, storage
 
 
@@ -75,7 +76,7 @@ class LandedFiles:
         header = layouts.header_of(F.col("layout"))
         # Lines do not know their number. All copies of the header go, and all but one come back.
         lines = self._lines.select("uri", "line").where(F.col("line") != "")
-        body = lines.join(self.data_files, "uri").where(F.col("line") != header)
+        body = join_lookup(lines, self.data_files, ["uri"], "line").where(F.col("line") != header)
         repeats = self.data_files.where(F.col("n_headers") > 1).select(
             "*", header.alias("line"), F.explode(F.sequence(F.lit(2), "n_headers"))
         )

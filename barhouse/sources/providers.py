@@ -1,23 +1,16 @@
-"""Where bars come from: a recorded tick feed, or a live quote service called by the executors."""
+"""What a source of bars must offer, and the one that serves them from a recorded tick feed."""
 
-import time
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from barhouse import schemas
 from barhouse.functions.times import timed_within
 from barhouse.markets import DAILY_BARS, checked_interval
-from barhouse.operators.frames import FIELDS
+from barhouse.operators.joins import join_lookup
 from barhouse.operators.ticks import priced_ticks, tick_order, ticks_to_bars
 from barhouse.sources import storage
 from barhouse.weeks import DateRange
@@ -28,23 +21,27 @@ BAR_COLUMNS = [*REQUEST, "bar_start", *schemas.OHLCV]
 
 @dataclass(frozen=True)
 class Fetch:
-    """The outcome of a fetch. A request that failed has a row in `failures` and none in `bars`."""
+    """What a fetch gave: `bars`, and `outcomes`, each distinct request with its `error` or null.
+
+    A request that failed has no bars.
+    """
 
     bars: DataFrame
-    failures: DataFrame
+    outcomes: DataFrame
 
-    def status(self, requests: DataFrame) -> DataFrame:
+    def status(self) -> DataFrame:
         """Each request with its `status` (ok, empty or error), `n_bars` and `error`."""
-        counts = self.bars.groupBy(*REQUEST).agg(F.count("*").alias("n_bars"))
-        outcomes = requests.join(counts, REQUEST, "left").join(self.failures, REQUEST, "left")
+        counts = self.bars.groupBy(*REQUEST).count()
         status = (
             F.when(F.col("error").isNotNull(), "error")
-            .when(F.col("n_bars").isNotNull(), "ok")
+            .when(F.col("count").isNotNull(), "ok")
             .otherwise("empty")
         )
-        n_bars = F.coalesce("n_bars", F.lit(0))
-        return outcomes.select(
-            *requests.columns, status.alias("status"), n_bars.alias("n_bars"), "error"
+        return self.outcomes.join(counts, REQUEST, "left").select(
+            *self.outcomes.drop("error").columns,
+            status.alias("status"),
+            F.coalesce("count", F.lit(0)).alias("n_bars"),
+            "error",
         )
 
 
@@ -52,7 +49,10 @@ class QuoteProvider(Protocol):
     """A source of bars."""
 
     def fetch(self, requests: DataFrame, days: DateRange) -> Fetch:
-        """Get the bars of `days` for each `symbol` and `bar_interval`; repeats count once."""
+        """Get the bars of `days` once for each `symbol` and `bar_interval` among the requests.
+
+        Other columns of the requests are passed on to the outcomes.
+        """
 
 
 def extract(
@@ -67,9 +67,8 @@ def fetch_universe(
     provider: QuoteProvider, universe: DataFrame, days: DateRange, interval: str = DAILY_BARS
 ) -> DataFrame:
     """Fetch a universe into one table: its entries with their status and, if ok, their bars."""
-    requests = universe.withColumn("bar_interval", F.lit(checked_interval(interval)))
-    fetch = provider.fetch(requests, days)
-    return fetch.status(requests).join(fetch.bars, REQUEST, "left")
+    fetch = extract(provider, universe, days.start, days.end, interval)
+    return fetch.status().join(fetch.bars, REQUEST, "left")
 
 
 @dataclass(frozen=True)
@@ -79,117 +78,15 @@ class TickArchive:
     ticks: DataFrame
 
     def fetch(self, requests: DataFrame, days: DateRange) -> Fetch:
-        """Roll up the requested symbols' ticks, each at its own interval, in a single pass."""
-        requests = requests.select(*REQUEST).distinct()
+        """Find the failed symbols, then roll up the others' ticks, each at its own interval."""
         ticks = self.ticks.where(timed_within("ts", days))
         errors = (
             ticks.where(F.col("error").isNotNull())
             .groupBy("symbol")
             .agg(F.min_by("error", tick_order()).alias("error"))
         )
-        served = ticks.join(requests.join(errors, "symbol", "left_anti"), "symbol")
-        bars = ticks_to_bars(priced_ticks(served, "size", "bar_interval"))
-        return Fetch(bars.select(*BAR_COLUMNS), requests.join(errors, "symbol"))
-
-
-ANSWERS = schemas.table(
-    symbol=schemas.STRING,
-    bar_interval=schemas.STRING,
-    bar_start=schemas.TIME,
-    open=schemas.DOUBLE,
-    high=schemas.DOUBLE,
-    low=schemas.DOUBLE,
-    close=schemas.DOUBLE,
-    volume=schemas.BIGINT,
-    error=schemas.STRING,
-)
-
-
-@dataclass(frozen=True)
-class LiveProvider:
-    """Calls a quote service from the executors, once per request.
-
-    `download(symbol, start=..., end=..., interval=...)` returns a pandas frame with a time index
-    and the columns Open, High, Low, Close and Volume, possibly above a second level of tickers.
-    It may return nothing or raise; either affects that symbol alone.
-
-    `connections` tasks share `requests_per_second` evenly, so the limit holds for the whole
-    cluster while slow answers overlap. Further `attempts` after a failure count against it too.
-    """
-
-    download: Callable[..., pd.DataFrame | None]
-    requests_per_second: float = 1.0
-    connections: int = 4
-    attempts: int = 2
-
-    def __post_init__(self) -> None:
-        if min(self.requests_per_second, self.connections, self.attempts) <= 0:
-            raise ValueError("requests_per_second, connections and attempts must be positive")
-
-    def fetch(self, requests: DataFrame, days: DateRange) -> Fetch:
-        """Download now and store the answers, so that later actions do not ask again."""
-        n_tasks = min(self.connections, requests.sparkSession.sparkContext.defaultParallelism)
-        download, attempts, pause = self.download, self.attempts, 1 / self.requests_per_second
-        start, end = days.start, days.end
-
-        def download_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            turns = _turns(TaskContext.get().partitionId() * pause, every=n_tasks * pause)
-
-            def paced(symbol: str, interval: str) -> pd.DataFrame | None:
-                next(turns)
-                return download(symbol, start=start, end=end, interval=interval)
-
-            for batch in batches:
-                for request in batch.to_pylist():
-                    yield _answer(paced, request, attempts)
-
-        shares = requests.select(*REQUEST).distinct().repartition(n_tasks)
-        answers = storage.materialize(shares.mapInArrow(download_all, ANSWERS), "downloads")
-        failed = F.col("error").isNotNull()
-        return Fetch(
-            answers.where(~failed).select(*BAR_COLUMNS),
-            answers.where(failed).select(*REQUEST, "error"),
-        )
-
-
-def _answer(
-    download: Callable[[str, str], pd.DataFrame | None], request: dict[str, str], attempts: int
-) -> pa.RecordBatch:
-    """A request's bars, or a single row with its last error."""
-    schema = to_arrow_schema(ANSWERS)
-    for _ in range(attempts):
-        try:
-            frame = download(request["symbol"], request["bar_interval"])
-            if frame is None or frame.empty:
-                return pa.RecordBatch.from_pylist([], schema)
-            tags = {name: [value] * len(frame) for name, value in (request | {"error": None}).items()}
-            return pa.RecordBatch.from_pydict(tags | _bar_columns(frame), schema)
-        except Exception as failure:
-            error = f"{type(failure).__name__}: {failure}"
-    return pa.RecordBatch.from_pylist([request | {"error": error}], schema)
-
-
-def _turns(first_after: float, every: float) -> Iterator[None]:
-    """Yield whenever the task may send its next request. Time spent waiting is never made up."""
-    due = time.monotonic() + first_after
-    while True:
-        time.sleep(max(0.0, due - time.monotonic()))
-        due = time.monotonic() + every
-        yield
-
-
-def _bar_columns(frame: pd.DataFrame) -> dict[str, pa.Array]:
-    if not isinstance(frame.index, pd.DatetimeIndex) or frame.index.hasnans:
-        raise ValueError("the answer has no complete time index")
-    fields = frame.columns.get_level_values(0)
-    if not fields.is_unique or FIELDS["close"] not in fields:
-        raise ValueError(f"the answer's columns are not the fields of one symbol: {list(fields)}")
-    columns = {"bar_start": pa.array(frame.index.tz_localize(None).as_unit("us"))}
-    for name, field in FIELDS.items():
-        if field in fields:
-            cells = frame.iloc[:, fields.get_loc(field)].to_numpy(float, na_value=np.nan)
-            cells = np.trunc(cells) if name == "volume" else cells
-            columns[name] = pa.array(cells, mask=~np.isfinite(cells))
-        else:
-            columns[name] = pa.nulls(len(frame))
-    return columns
+        outcomes = storage.materialize(requests.distinct().join(errors, "symbol", "left"), "outcomes")
+        served = outcomes.where(F.col("error").isNull()).select(*REQUEST)
+        wanted = join_lookup(ticks, served, ["symbol"], spread_by="tick_id")
+        bars = ticks_to_bars(priced_ticks(wanted, "size", "bar_interval"))
+        return Fetch(bars.select(*BAR_COLUMNS), outcomes)

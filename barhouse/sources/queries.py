@@ -10,11 +10,12 @@ from barhouse import schemas
 from barhouse.functions.times import time_literal
 from barhouse.markets import DAILY_BARS, MINUTE_BARS, WEEKLY_MARKETS
 from barhouse.operators.frames import flatten
-from barhouse.operators.universe import full_universe, listed_stocks
+from barhouse.operators.universe import full_universe, listed_stocks, watched_universe
 from barhouse.session import run_together
 from barhouse.sources import layouts
 from barhouse.sources.archive import unpack_files
 from barhouse.sources.landed import LandedFiles
+from barhouse.sources.listing import default_watchlist
 from barhouse.sources.providers import TickArchive, extract
 from barhouse.sources.snapshot import RUN_DATE, Snapshot
 from barhouse.weeks import fetch_week, monday_of
@@ -44,9 +45,19 @@ def fetch_status(spark: SparkSession, sf_dir: str, run_date: date = RUN_DATE) ->
     """For each symbol of the weekly run, whether last week gave bars, nothing or an error."""
     tables = Snapshot(spark, sf_dir)
     universe = full_universe(tables["exchange_listing"], tables["watchlist"], WEEKLY_MARKETS)
-    requests = universe.withColumn("bar_interval", F.lit(MINUTE_BARS))
-    fetch = TickArchive(tables["quote_ticks"]).fetch(requests, fetch_week(run_date))
-    return fetch.status(requests).drop("market", "bar_interval")
+    return _status_of_week(tables, universe, run_date)
+
+
+def builtin_symbol_status(spark: SparkSession, sf_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """What last week gave for each built-in currency pair and index, fetched without a watchlist."""
+    universe = watched_universe(default_watchlist(spark))
+    return _status_of_week(Snapshot(spark, sf_dir), universe, run_date)
+
+
+def _status_of_week(tables: Snapshot, universe: DataFrame, run_date: date) -> DataFrame:
+    week = fetch_week(run_date)
+    fetch = extract(TickArchive(tables["quote_ticks"]), universe, week.start, week.end, MINUTE_BARS)
+    return fetch.status().drop("market", "bar_interval")
 
 
 def flatten_frames(spark: SparkSession, sf_dir: str) -> DataFrame:

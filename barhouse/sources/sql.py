@@ -8,6 +8,7 @@ from barhouse.functions.sql import (
     TICKS,
     UNIVERSE,
 )
+from barhouse.markets import DEFAULT_SYMBOLS
 
 SYMBOL_UNIVERSE = f"WITH {UNIVERSE} SELECT symbol, instrument_type, market FROM universe"
 
@@ -23,8 +24,10 @@ WHERE {_IN_RANGE}
 GROUP BY symbol, bar_date
 """
 
-FETCH_STATUS = f"""
-WITH {TICKS}, {UNIVERSE},
+
+def _fetch_status(universe: str) -> str:
+    return f"""
+WITH {TICKS}, {universe},
 errors AS (
     SELECT symbol, first(error ORDER BY ts, tick_id) AS error
     FROM quote_ticks WHERE error IS NOT NULL AND {IN_FETCH_WEEK} GROUP BY symbol
@@ -40,6 +43,15 @@ FROM universe LEFT JOIN errors USING (symbol) LEFT JOIN minutes USING (symbol)
 WHERE market IN ('prime', 'forex', 'index')
 """
 
+
+FETCH_STATUS = _fetch_status(UNIVERSE)
+
+BUILTIN_SYMBOL_STATUS = _fetch_status(f"""
+universe (symbol, instrument_type, market) AS (
+    SELECT unnest({DEFAULT_SYMBOLS["forex"]}), 'forex', 'forex'
+    UNION SELECT unnest({DEFAULT_SYMBOLS["index"]}), 'index', 'index'
+)""")
+
 FLATTEN_FRAMES = f"WITH {FRAME_BARS} SELECT * EXCLUDE (bar_interval) FROM frame_bars"
 
 RAW_CSV_SCAN = f"""

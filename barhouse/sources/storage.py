@@ -136,6 +136,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[int]:
+    """Compute `rows` once for all their uses in a block, which is told their number."""
+    try:
+        yield rows.persist().count()
+    finally:
+        rows.unpersist()
+
+
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer recognises as such."""
     columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
@@ -171,5 +180,11 @@ def partitioned_writer(rows: DataFrame, columns: Sequence[str], mode: WriteMode)
     return writer(rows, mode).option("partitionOverwriteMode", "dynamic").partitionBy(*columns)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the size of `rows` is within the session's broadcast threshold."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return _estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -55,13 +55,3 @@ def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     finally:
         for key in unset:
             spark.conf.unset(key)
-
-
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch while it is used several times, so that its stateful steps run only once."""
-    try:
-        batch.persist().count()
-        yield batch
-    finally:
-        batch.unpersist()

@@ -13,8 +13,9 @@ from barhouse.functions.times import as_instant, as_wall_clock, period_start, ti
 from barhouse.functions.values import is_price, total
 from barhouse.operators.ticks import bar_of_ticks, tick_order
 from barhouse.schemas import BIGINT, DOUBLE, STRING, TIME, table
+from barhouse.sources.storage import cached
 from barhouse.streaming.revisions import RevisedTable
-from barhouse.streaming.runner import StreamRun, cached
+from barhouse.streaming.runner import StreamRun
 
 MINUTE_BARS = table(
     symbol=STRING,
@@ -147,11 +148,11 @@ def keep_sessions(
             F.count("*").alias("n_ticks"),
             total("size").alias("volume"),
         )
-        with cached(periods.select(*SESSIONS.names)) as fresh:
-            earliest = fresh.agg(F.min("first_ts") - gap).first()[0]
-            if earliest is not None:
-                in_reach = F.col("last_ts") >= time_literal(earliest)
-                stored = sessions.read(before=batch_id, where=in_reach)
+        fresh = periods.select(*SESSIONS.names)
+        with cached(fresh) as n_periods:
+            if n_periods:
+                earliest = time_literal(fresh.agg(F.min("first_ts")).first()[0])
+                stored = sessions.read(before=batch_id, where=F.col("last_ts") >= earliest - gap)
                 sessions.upsert(_session_changes(stored, fresh, gap), batch_id)
 
     return run.for_each_batch(_once(_priced(ticks, max_lateness)), store)
@@ -187,11 +188,12 @@ def keep_usd_turnover(
 ) -> StreamingQuery:
     """Keep each stock's hourly turnover, converted at the last yen rate of that UTC hour.
 
-    Both feeds are reduced to hours before they meet. A late rate converts its stored hour anew.
+    Both feeds are reduced to hours before they meet, so the calendar bounds the rates that are
+    broadcast. A late rate converts its stored hour anew.
     """
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as hours:
+    def store(hours: DataFrame, batch_id: int) -> None:
+        with cached(hours):
             new_rates = hours.where(~F.col("is_trade")).select(*HOURLY_RATES.names)
             tables.hourly_rates.upsert(new_rates, batch_id)
             key = list(tables.turnover.key)
@@ -199,11 +201,11 @@ def keep_usd_turnover(
             traded = hours.where("is_trade").select(*in_yen)
             repriced = (
                 tables.turnover.read(before=batch_id)
-                .join(new_rates, "utc_hour", "left_semi")
+                .join(F.broadcast(new_rates), "utc_hour", "left_semi")
                 .join(traded, key, "left_anti")
             )
             revised = traded.unionByName(repriced.select(*in_yen))
-            revised = revised.join(tables.hourly_rates.read(), "utc_hour", "left")
+            revised = revised.join(F.broadcast(tables.hourly_rates.read()), "utc_hour", "left")
             in_dollars = F.col("turnover_jpy") / F.col("rate")
             tables.turnover.upsert(revised.withColumn("turnover_usd", in_dollars), batch_id)
 

@@ -14,7 +14,8 @@ from barhouse.operators.universe import stock_universe
 from barhouse.plans import ingest
 from barhouse.plans.weekly import run_week
 from barhouse.sources.listing import default_watchlist, read_listing_csv, symbol_table, watchlist_of
-from barhouse.sources.providers import LiveProvider, TickArchive, extract
+from barhouse.sources.live import LiveProvider
+from barhouse.sources.providers import TickArchive, extract
 from tests.building import LOAD_TIME, RUN_DATE, at, files_under, frame, listed, raw_bar, tick
 from tests.comparing import assert_same_rows, rows_of
 
@@ -85,6 +86,7 @@ def test_one_symbols_failure_stops_no_other_and_a_rerun_changes_nothing(ticks, l
     assert report.counts == {"ok": 1, "empty": 1, "error": 1}
     without_bars = report.without_bars().select("symbol", "status", "error")
     assert_same_rows(without_bars, [("2.T", "error", "timed out"), ("3.T", "empty", None)])
+    assert_same_rows(lake.fetch_log.read().select(*report.status.columns), report.status)
 
 
 def test_funds_go_to_their_own_root_and_unknown_segments_nowhere(ticks, listing, lake):
@@ -92,12 +94,12 @@ def test_funds_go_to_their_own_root_and_unknown_segments_nowhere(ticks, listing,
     for segment in ("premium", "forex"):
         with pytest.raises(ValueError, match="unknown market"):
             ingest.ingest_stocks(TickArchive(ticks), lake, listing, RUN_DATE, segment)
-    assert [path.split("/year=")[0] for path in files_under(lake.path)] == [ETF.root]
+    assert [path.split("/year=")[0] for path in files_under(lake.path, "*.csv")] == [ETF.root]
 
 
 def test_pairs_and_indices_default_to_the_built_in_symbols_and_their_own_intervals(ticks, lake):
     ingest.ingest_watched(TickArchive(ticks), lake, "forex", RUN_DATE, symbols=[])
-    assert not files_under(lake.path)
+    assert not files_under(lake.path, "*.csv")
     for instrument_type in ("forex", "index"):
         ingest.ingest_watched(TickArchive(ticks), lake, instrument_type, RUN_DATE)
     assert lake.root(FOREX, "1h").read().first().datetime_str == "2025-01-11 09:00:00"
@@ -147,8 +149,9 @@ def test_live_answers_of_every_shape_become_bars_or_failures(spark, tmp_path):
     outcomes = {"flat": "ok", "levels": "ok", "flaky": "ok", "none": "empty", "empty": "empty"}
     outcomes |= {"broken": "error", "untimed": "error"}
     symbols = symbol_table(spark, [*outcomes, "flat"])
-    fetch = extract(LiveProvider(download, requests_per_second=1_000), symbols, *WEEK, "1h")
-    status = fetch.status(symbols.selectExpr("symbol", "'1h' AS bar_interval"))
+    provider = LiveProvider(download, requests_per_second=1_000, wave_seconds=0.004)
+    fetch = extract(provider, symbols, *WEEK, "1h")
+    status = fetch.status()
     assert dict(status.select("symbol", "status").collect()) == outcomes
     assert status.where("symbol = 'broken'").first().error == "ConnectionError: refused"
     bar = ("1h", at("2025-01-06 09:00"), None, None, None, 2.0, 7)
