@@ -19,7 +19,7 @@ def trades_in_dollars(ticks: DataFrame) -> DataFrame:
     ticks = ticks.withColumn("ts", to_utc("ts", "utc_offset_min"))
     stocks = priced_ticks(ticks.where(F.col("symbol").endswith(STOCK_SUFFIX)))
     rates = priced_ticks(ticks.where(F.col("symbol") == YEN_PER_DOLLAR))
-    rates = rates.withColumn("quote", F.struct("ts", "tick_id", "price"))
+    rates = materialize(rates, "yen-rates").withColumn("quote", F.struct("ts", "tick_id", "price"))
     return with_latest_quote(stocks, rates, "ts").select(
         "tick_id",
         "symbol",

@@ -237,7 +237,8 @@ FROM rates JOIN days USING (rate_date) WHERE 'USD' NOT IN (base, quote) AND impl
 FX_CONVERSION_PATHS = f"""
 WITH RECURSIVE {_PAIR_TICKS},
 rates AS (
-    SELECT symbol, base, quote, last(price ORDER BY ts, tick_id) AS rate FROM pair_ticks GROUP BY ALL
+    SELECT symbol, base, quote, last(price ORDER BY ts, tick_id) AS rate
+    FROM pair_ticks GROUP BY ALL
 ),
 links AS (
     SELECT symbol, base AS source, quote AS target, rate FROM rates

@@ -190,13 +190,13 @@ def _provider_options() -> argparse.ArgumentParser:
 def build_parser() -> argparse.ArgumentParser:
     """The commands and their options. The clock is read here, once, and nowhere else."""
     now = datetime.now().replace(microsecond=0)
-    day = date.fromisoformat
+    day, moment = date.fromisoformat, datetime.fromisoformat
     database = _option("--database", help="database in which to keep the tables registered")
     lake = _option("--lake", required=True, help="base folder of the CSV lake")
     warehouse = _option("--warehouse", required=True, help="base folder of the star schema")
     target = _option("--target", required=True, help="base folder of the new lake")
     run_date = _option("--run-date", type=day, default=now.date(), help="default: today")
-    load_time = _option("--load-time", type=datetime.fromisoformat, default=now, help="default: now")
+    load_time = _option("--load-time", type=moment, default=now, help="default: now")
     days = _option("--days", type=day, nargs=2, metavar=("FIRST", "LAST"))
     late = _option("--max-days-late", type=int, help="open only folders this soon after the week")
     markets = _option("--markets", type=market_named, nargs="+", default=list(WEEKLY_MARKETS))

@@ -188,7 +188,8 @@ records AS (
     SELECT *, split_part(path, '/', 1) AS instrument_type, fields[1] AS datetime_str,
            {_number("fields[2]")} AS close, {_number("fields[3]")} AS high,
            {_number("fields[4]")} AS low, {_number("fields[5]")} AS open,
-           CASE WHEN {_number("fields[6]")} % 1 = 0 THEN try_cast(fields[6] AS BIGINT) END AS volume,
+           CASE WHEN {_number("fields[6]")} % 1 = 0
+                THEN try_cast(fields[6] AS BIGINT) END AS volume,
            fields[7] AS symbol,
            fields[list_position(string_split(header, ','), 'Date')] AS date_str,
            {leading_date("date_str")} AS bar_date,

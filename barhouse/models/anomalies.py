@@ -5,10 +5,11 @@ the bar is, and its volume. Medians and quartiles describe the ordinary, so the
 for do not distort it. An instrument with few bars borrows the spread that is usual for its type.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barhouse import schemas
+from barhouse.functions.times import folder_date, leading_date
 from barhouse.functions.values import first_that_applies, is_price
 from barhouse.operators.dimensions import INSTRUMENT
 from barhouse.operators.joins import join_lookup
@@ -20,6 +21,8 @@ MIN_SPREAD = {"price": 0.005, "range": 0.002, "volume": 0.5}
 TRUSTED_BARS = 20
 # With fewer bars, one bad print could be a day's median; the instrument's own is used instead.
 MIN_BARS_PER_DAY = 3
+# The least that such a day is assumed to stray from that median.
+MIN_DRIFT = 0.03
 # The distance between the quartiles of a normal distribution, in standard deviations.
 NORMAL_QUARTILE_RANGE = 1.349
 ACCURACY = 1_000
@@ -36,7 +39,7 @@ def score_bars(raw: DataFrame, threshold: float = 6.0) -> DataFrame:
     logs = [F.when(is_price(name), F.log(name)) for name in schemas.PRICES]
     bars = raw.withColumns(
         {
-            "bar_day": F.coalesce(F.left("datetime_str", F.lit(10)), F.lit("")),
+            "bar_day": F.coalesce(leading_date("datetime_str"), folder_date()),
             "top": F.greatest(*logs),
             "bottom": F.least(*logs),
         }
@@ -56,7 +59,11 @@ def score_bars(raw: DataFrame, threshold: float = 6.0) -> DataFrame:
     }
     score = F.col("score")
     suspect = first_that_applies({name: F.col(f"{name}_score") == score for name in measures})
-    scored = join_lookup(measured, profiles, INSTRUMENT, "datetime_str", "left").withColumns(scores)
+    scored = (
+        join_lookup(measured, profiles, INSTRUMENT, "datetime_str", "left")
+        .withColumn("price_spread", F.col("price_spread") + F.col("drift"))
+        .withColumns(scores)
+    )
     return scored.withColumn("score", F.greatest(*scores)).select(
         "instrument_type",
         *schemas.RAW.names,
@@ -71,25 +78,38 @@ def _median(value: Column | str) -> Column:
     return F.percentile_approx(value, 0.5, ACCURACY)
 
 
+def _quartiles(value: Column | str) -> Column:
+    return F.percentile_approx(value, [0.25, 0.5, 0.75], ACCURACY)
+
+
+def _spread(quartiles: Column) -> Column:
+    return (quartiles[2] - quartiles[0]) / NORMAL_QUARTILE_RANGE
+
+
 def _price_levels(bars: DataFrame) -> DataFrame:
+    """Each day's `level`, and where it is borrowed, how far days usually `drift` from it."""
     middle = (F.col("top") + F.col("bottom")) / 2
     days = bars.groupBy(*INSTRUMENT_DAY).agg(
         _median(middle).alias("day_level"), F.count(middle).alias("n_bars")
     )
-    usual = days.groupBy(*INSTRUMENT).agg(_median("day_level").alias("usual_level"))
-    level = F.when(F.col("n_bars") >= MIN_BARS_PER_DAY, F.col("day_level"))
-    level = F.coalesce(level, "usual_level").alias("level")
-    return days.join(usual, INSTRUMENT).select(*INSTRUMENT_DAY, level)
+    # One row per day, so the calendar bounds this window.
+    quartiles = _quartiles("day_level").over(Window.partitionBy(*INSTRUMENT))
+    is_thin, usual = F.col("n_bars") < MIN_BARS_PER_DAY, F.col("usual")
+    return days.withColumn("usual", quartiles).select(
+        *INSTRUMENT_DAY,
+        F.when(is_thin, usual[1]).otherwise(F.col("day_level")).alias("level"),
+        F.when(is_thin, F.greatest(_spread(usual), F.lit(MIN_DRIFT))).otherwise(0).alias("drift"),
+    )
 
 
 def _profiles(measured: DataFrame, measures: dict[str, Column]) -> DataFrame:
     """Per instrument, the median and the spread of each measure."""
     summaries = []
     for name, value in measures.items():
-        quartiles = F.percentile_approx(value, [0.25, 0.5, 0.75], ACCURACY)
+        quartiles = _quartiles(value)
         summaries += [
             quartiles[1].alias(f"{name}_median"),
-            ((quartiles[2] - quartiles[0]) / NORMAL_QUARTILE_RANGE).alias(f"{name}_own"),
+            _spread(quartiles).alias(f"{name}_own"),
             (F.count(value) / (F.count(value) + TRUSTED_BARS)).alias(f"{name}_trust"),
         ]
     own = materialize(measured.groupBy(*INSTRUMENT).agg(*summaries), "bar-profiles")

@@ -49,8 +49,8 @@ def new_instruments(seen: DataFrame, dim_instrument: DataFrame) -> DataFrame:
 
 def shared_keys(instruments: DataFrame) -> DataFrame:
     """The values of `instrument_key` that stand for several symbols, with `n_symbols`."""
-    counts = instruments.groupBy("instrument_key").agg(F.count_distinct("symbol").alias("n_symbols"))
-    return counts.where(F.col("n_symbols") > 1)
+    n_symbols = F.count_distinct("symbol").alias("n_symbols")
+    return instruments.groupBy("instrument_key").agg(n_symbols).where(F.col("n_symbols") > 1)
 
 
 def describe_keys(dim_instrument: DataFrame, *attributes: str) -> DataFrame:
@@ -106,5 +106,9 @@ def surviving_keys(dim_instrument: DataFrame) -> DataFrame:
     """Each `old_key` that gives way to a `new_key`: the least key of an instrument that has it."""
     keys = dim_instrument.select(*INSTRUMENT, F.col("instrument_key").alias("old_key")).distinct()
     survivors = keys.groupBy(*INSTRUMENT).agg(F.min("old_key").alias("new_key"))
-    moves = keys.join(survivors, INSTRUMENT).groupBy("old_key").agg(F.min("new_key").alias("new_key"))
-    return moves.where(F.col("new_key") != F.col("old_key"))
+    return (
+        keys.join(survivors, INSTRUMENT)
+        .groupBy("old_key")
+        .agg(F.min("new_key").alias("new_key"))
+        .where(F.col("new_key") != F.col("old_key"))
+    )

@@ -45,7 +45,8 @@ def build_facts(
     bars = raw.withColumn("date_str", F.left("date_str", F.lit(10)))
     derived = {name: F.col(name).try_cast("int") for name in schemas.DAY_FOLDER}
     derived |= {"datetime": leading_time("datetime_str"), "load_timestamp": time_literal(load_time)}
-    keyed = join_lookup(bars.join(F.broadcast(days), "date_str"), instruments, match, "datetime_str")
+    dated = bars.join(F.broadcast(days), "date_str")
+    keyed = join_lookup(dated, instruments, match, spread_by="datetime_str")
     return keyed.withColumns(derived).select(*schemas.FACTS.names)
 
 

@@ -59,9 +59,10 @@ def _one_row_per_symbol(frames: DataFrame) -> DataFrame:
             )
         )
 
-    runs = F.zip_with(
-        run_edges(-1), run_edges(1), lambda first, last: F.slice("series", first + 1, last - first + 1)
-    )
+    def run(first: Column, last: Column) -> Column:
+        return F.slice("series", first + 1, last - first + 1)
+
+    runs = F.zip_with(run_edges(-1), run_edges(1), run)
     symbols = ordered.withColumn("series", F.explode(runs))
     return symbols.withColumn("symbol", F.col("series")[0].symbol)
 

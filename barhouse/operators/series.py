@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barhouse.operators.joins import join_lookup
-from barhouse.sources.storage import materialize
+from barhouse.sources.storage import cached, materialize
 
 BLOCK_ROWS = 100_000
 
@@ -32,29 +32,34 @@ def with_blocks(
     repeated in later blocks, marked `is_lead_in`, until each block starts with `lead_in` earlier
     values. Only counts are shuffled here, and the join back has rows for the long series alone.
     """
-    keys = list(keys)
+    slotted = rows.withColumn("slot", slot)
     long_series = rows.groupBy(*keys).count().where(F.col("count") > block_rows).drop("count")
-    if long_series.isEmpty():
-        return rows.withColumns({"block": F.lit(None).cast("bigint"), "is_lead_in": F.lit(False)})
+    with cached(long_series) as n_long_series:
+        if not n_long_series:
+            no_block = F.lit(None).cast("bigint")
+            return rows.withColumns({"block": no_block, "is_lead_in": F.lit(False)})
+        long_rows = join_lookup(slotted, long_series, keys, "slot", "left_semi")
+        sizes = long_rows.groupBy(*keys, "slot").agg(F.count_distinct(identity).alias("size"))
+        placements = materialize(_packed(sizes, keys, block_rows, lead_in), "blocks")
+    placed = join_lookup(slotted, placements, [*keys, "slot"], identity, "left")
+    is_lead_in = ~F.col("block").eqNullSafe(F.col("home"))
+    return placed.withColumn("is_lead_in", is_lead_in).drop("slot", "home")
+
+
+def _packed(sizes: DataFrame, keys: Sequence[str], block_rows: int, lead_in: int) -> DataFrame:
+    """A row for each slot and `block` that needs it; `home` is the block that it belongs to."""
 
     def block_at(position: Column) -> Column:
         return F.floor(position / block_rows)
 
-    slotted, end = rows.withColumn("slot", slot), F.col("end")
-    blocks = F.array("home")
+    end, blocks = F.col("end"), F.array("home")
     if lead_in:
         blocks = F.array_union(blocks, F.sequence(block_at(end), block_at(end + lead_in - 1)))
-    placements = (
-        join_lookup(slotted, materialize(long_series, "long-series"), keys, "slot", "left_semi")
-        .groupBy(*keys, "slot")
-        .agg(F.count_distinct(identity).alias("size"))
-        .withColumn("end", F.sum("size").over(Window.partitionBy(*keys).orderBy("slot")))
+    return (
+        sizes.withColumn("end", F.sum("size").over(Window.partitionBy(*keys).orderBy("slot")))
         .withColumn("home", block_at(end - F.col("size")))
         .select(*keys, "slot", "home", F.explode(blocks).alias("block"))
     )
-    placed = slotted.join(materialize(placements, "blocks"), [*keys, "slot"], "left")
-    is_lead_in = ~F.col("block").eqNullSafe(F.col("home"))
-    return placed.withColumn("is_lead_in", is_lead_in).drop("slot", "home")
 
 
 def split_series(blocked: DataFrame) -> DataFrame:

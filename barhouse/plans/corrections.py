@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barhouse import schemas
-from barhouse.functions.times import date_key, time_literal
+from barhouse.functions.times import date_key, leading_time, time_literal
 from barhouse.functions.values import is_price
 from barhouse.operators.bars import latest_revisions, timed_bars
 from barhouse.operators.dimensions import INSTRUMENT
@@ -14,9 +14,9 @@ from barhouse.operators.joins import join_lookup
 from barhouse.plans.load import add_dates
 from barhouse.session import run_together
 from barhouse.sources.storage import materialize
-from barhouse.sources.warehouse import PartitionedTable, Warehouse
+from barhouse.sources.warehouse import Warehouse
 
-BAR_KEY = ["instrument_key", "datetime", "instrument_type"]
+BAR_KEY = ["datetime", "instrument_key", "instrument_type"]
 
 
 def merge_corrections(raw: DataFrame, warehouse: Warehouse, load_time: datetime) -> DataFrame:
@@ -27,13 +27,16 @@ def merge_corrections(raw: DataFrame, warehouse: Warehouse, load_time: datetime)
     each bar's key with its `action`: replaced or inserted.
     """
     table = warehouse.facts
-    winners = materialize(_winners(raw, warehouse.dim_instrument.read(), load_time), "winners")
-    plan = materialize(_compared_with_stored(winners, table), "merge-plan")
+    sources = timed_bars(raw.where(is_price(*schemas.PRICES)))
+    winners = _winners(sources, warehouse.dim_instrument.read(), load_time)
+    earliest = raw.agg(F.min(leading_time("datetime_str"))).scalar()
+    in_reach = table.read().where(F.col("datetime") >= earliest)
+    plan = materialize(_compared_with(in_reach, winners), "merge-plan")
     changes = plan.where(~F.col("is_stored"))
     _, receiving, losing = run_together(
         warehouse.spark,
         [
-            lambda: add_dates(winners.select(F.to_date("datetime").alias("full_date")), warehouse),
+            lambda: add_dates(plan.select(F.to_date("datetime").alias("full_date")), warehouse),
             lambda: table.partitions_of(changes),
             lambda: table.partitions_of(changes.select(F.inline("held_in"))),
         ],
@@ -49,9 +52,8 @@ def merge_corrections(raw: DataFrame, warehouse: Warehouse, load_time: datetime)
     return plan.select(*BAR_KEY, action.alias("action"))
 
 
-def _winners(raw: DataFrame, dim_instrument: DataFrame, load_time: datetime) -> DataFrame:
+def _winners(sources: DataFrame, dim_instrument: DataFrame, load_time: datetime) -> DataFrame:
     keys = dim_instrument.groupBy(*INSTRUMENT).agg(F.min("instrument_key").alias("instrument_key"))
-    sources = timed_bars(raw.where(is_price(*schemas.PRICES)))
     keyed = join_lookup(sources, keys, INSTRUMENT, spread_by="datetime")
     day = F.to_date("datetime")
     placement = {
@@ -64,18 +66,12 @@ def _winners(raw: DataFrame, dim_instrument: DataFrame, load_time: datetime) ->
     return latest_revisions(keyed, BAR_KEY).withColumns(placement)
 
 
-def _compared_with_stored(winners: DataFrame, table: PartitionedTable) -> DataFrame:
+def _compared_with(facts: DataFrame, winners: DataFrame) -> DataFrame:
     """Add the partitions that a winner's bar is `held_in`, and whether it `is_stored` already."""
     content = F.struct("date_key", *schemas.OHLCV, *schemas.DAY_FOLDER)
-    earliest = winners.agg(F.min("datetime")).scalar()
-    stored = (
-        table.read()
-        .where(F.col("datetime") >= earliest)
-        .groupBy(*BAR_KEY)
-        .agg(
-            F.collect_set(F.struct(*table.partition_columns)).alias("held_in"),
-            F.when(F.count("*") == 1, F.first(content)).alias("only_fact"),
-        )
+    stored = facts.groupBy(*BAR_KEY).agg(
+        F.collect_set(F.struct(*schemas.FACT_PARTITION)).alias("held_in"),
+        F.when(F.count("*") == 1, F.first(content)).alias("only_fact"),
     )
-    compared = winners.join(stored, BAR_KEY, "left")
-    return compared.withColumn("is_stored", content.eqNullSafe(F.col("only_fact"))).drop("only_fact")
+    is_stored = content.eqNullSafe(F.col("only_fact")).alias("is_stored")
+    return winners.join(stored, BAR_KEY, "left").select(*winners.columns, "held_in", is_stored)

@@ -66,12 +66,13 @@ def ingest(
 ) -> IngestReport:
     """Fetch the markets in `intervals` together, and replace the fetched days in each one's root.
 
-    A symbol's failure stops no other. Every symbol's status is kept in the lake, by week and market.
+    A symbol's failure stops no other. Every symbol's status is kept in the lake's fetch log.
     A failed write fails the job.
     """
     roots = {market.name: lake.root(market, interval) for market, interval in intervals.items()}
     interval = lookup(F.col("market"), {market.name: each for market, each in intervals.items()})
-    fetch = provider.fetch(in_markets(universe, intervals).withColumn("bar_interval", interval), days)
+    requests = in_markets(universe, intervals).withColumn("bar_interval", interval)
+    fetch = provider.fetch(requests, days)
     fetch = Fetch(materialize(fetch.bars, "fetched-bars"), fetch.outcomes)
     raw_bars, status = as_raw_bars(fetch.bars), fetch.status()
 
@@ -114,7 +115,7 @@ def ingest_watched(
 ) -> IngestReport:
     """Land last week's bars of currency pairs or of indices, by default at their usual interval.
 
-    `symbols`, even an empty list, replaces the watchlist. Without either, the built-in list is used.
+    `symbols`, even an empty list, replaces the watchlist. With neither, the built-in list serves.
     """
     market = market_named(instrument_type, WATCHED_MARKETS)
     if symbols is not None or watchlist is None:

@@ -149,7 +149,9 @@ def load_bars(bars: DataFrame, warehouse: Warehouse, load_time: datetime) -> Loa
     return _write_facts(bars, _prepare_dimensions(bars, warehouse), warehouse, load_time)
 
 
-def catch_up(raw: DataFrame, warehouse: Warehouse, run_date: date, load_time: datetime) -> DataFrame:
+def catch_up(
+    raw: DataFrame, warehouse: Warehouse, run_date: date, load_time: datetime
+) -> DataFrame:
     """Load the weekdays before this week that have raw bars of a type but no fact of that type.
 
     The facts are appended, since their folders may hold other days too. Returns the missed types

@@ -30,7 +30,9 @@ def _landed_minutes(ticks: str) -> str:
 SELECT strftime(bar_start, '%Y-%m-%d %H:%M:%S') AS datetime_str, close, high, low, open, volume,
        symbol, strftime(bar_start, '%Y-%m-%d') AS date_str, strftime(bar_start, '%Y') AS year,
        strftime(bar_start, '%m') AS month, strftime(bar_start, '%d') AS day
-FROM (SELECT symbol, date_trunc('minute', ts) AS bar_start, {BAR_OF_TICKS} FROM {ticks} GROUP BY ALL)
+FROM (
+    SELECT symbol, date_trunc('minute', ts) AS bar_start, {BAR_OF_TICKS} FROM {ticks} GROUP BY ALL
+)
 """
 
 
@@ -98,7 +100,8 @@ known AS (SELECT full_date FROM dim_date UNION SELECT folder_date FROM raw),
 closed AS (SELECT holiday_date FROM market_holidays WHERE exchange = 'TSE')
 SELECT {_calendar_row("full_date IN (FROM closed)")}
 FROM (
-    SELECT unnest(generate_series(min(full_date), max(full_date), INTERVAL 1 DAY))::DATE AS full_date
+    SELECT unnest(generate_series(min(full_date), max(full_date), INTERVAL 1 DAY))::DATE
+           AS full_date
     FROM known
 )
 """

@@ -24,7 +24,8 @@ def update_stock_history(listing: DataFrame, warehouse: Warehouse) -> None:
 def enrich_instruments(listing: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store the latest listing's names and markets. Returns the new rows, flagged if `changed`."""
     table = warehouse.dim_instrument
-    enriched = storage.materialize(dimensions.with_listed_details(table.read(), listing), "enriched")
+    detailed = dimensions.with_listed_details(table.read(), listing)
+    enriched = storage.materialize(detailed, "enriched-instruments")
     table.replace(enriched)
     return enriched
 
@@ -91,7 +92,9 @@ def facts_per_key(facts: DataFrame, moves: DataFrame) -> DataFrame:
     )
 
 
-def refresh_daily_bars(facts: DataFrame, warehouse: Warehouse, days: DateRange | None = None) -> None:
+def refresh_daily_bars(
+    facts: DataFrame, warehouse: Warehouse, days: DateRange | None = None
+) -> None:
     """Rebuild the stored daily bars of `days`, or of all days; the others stay.
 
     A refreshed day that no longer has any sound fact loses its bars.

@@ -108,7 +108,8 @@ def load_preview(
     counts = raw.where(dated_within("date_str", week)).groupBy(*partition, "symbol").count()
     counts = materialize(counts.withColumns(folder), "bar-counts")
     instruments = dim_instrument.unionByName(new_instruments(counts, dim_instrument))
-    new = counts.join(instruments, INSTRUMENT).groupBy(*partition).agg(F.sum("count").alias("n_new"))
+    matched = counts.join(instruments, INSTRUMENT)
+    new = matched.groupBy(*partition).agg(F.sum("count").alias("n_new"))
     stored = facts.groupBy(*partition).agg(
         F.count("*").alias("n_stored"), F.count_if(~keyed_within("date_key", week)).alias("n_lost")
     )

@@ -1,5 +1,6 @@
 """Unpacking a table of whole files, as backups and exports hold them, into a folder."""
 
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -22,7 +23,8 @@ def unpack_files(files: DataFrame, folder: str) -> None:
     """
     spark = files.sparkSession
     storage.make_folder(spark, folder)
-    uri = storage.as_uri(spark, folder)
+    # Arrow knows Hadoop's S3 connector by another name.
+    uri = re.sub("^s3a:", "s3:", storage.as_uri(spark, folder))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = fs.FileSystem.from_uri(uri)

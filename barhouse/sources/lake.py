@@ -26,12 +26,15 @@ REPORTS = "_reports"
 
 
 def read_canonical(spark: SparkSession, path: str, folders: Iterable[str]) -> DataFrame:
-    """Read canonical files in the declared raw schema, with the named folder levels as text."""
+    """Read canonical files in the declared raw schema, with the named folder levels as text.
+
+    A file of another layout fails the read, since by position its bars would silently go missing.
+    """
     levels = dict.fromkeys(folders, schemas.STRING)
     if not storage.exists(spark, path):
         return storage.empty(spark, schemas.extended(schemas.RAW_FILE, **levels))
     file_schema = schemas.extended(layouts.CANONICAL.schema, **levels)
-    text = spark.read.schema(file_schema).options(**READ_OPTIONS).csv(path)
+    text = spark.read.schema(file_schema).options(enforceSchema=False, **READ_OPTIONS).csv(path)
     text = text.select(*file_schema.names).toDF(*schemas.RAW_FILE.names, *levels)
     # A plain cast, so that NaN and infinite prices read back as they were written.
     prices = {name: F.col(name).try_cast("double") for name in schemas.PRICES}
@@ -110,7 +113,7 @@ class Lake:
         return PartitionedTable(self.spark, reports, "fetch_log", schemas.FETCH_LOG, partition)
 
     def root(self, market: Market, interval: str = MINUTE_BARS) -> LakeRoot:
-        """A market's root. Bars coarser than a minute lie apart, so no interval replaces another."""
+        """A market's root. Coarser bars lie apart, so that no interval replaces another."""
         if checked_interval(interval) == MINUTE_BARS:
             path, name = f"{self.path}/{market.root}", market.raw_table
         else:

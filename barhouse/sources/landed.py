@@ -64,8 +64,9 @@ class LandedFiles:
 
         As everywhere in Spark, empty files and names that start with `_` or `.` are not listed.
         """
-        reader = self._lines.sparkSession.read.format("binaryFile").option("recursiveFileLookup", True)
-        files = reader.load(self.area).select(F.col("_metadata.file_path").alias("uri"))
+        reader = self._lines.sparkSession.read.format("binaryFile")
+        listed = reader.load(self.area, recursiveFileLookup=True)
+        files = listed.select(F.col("_metadata.file_path").alias("uri"))
         others = self._located(files.join(self.data_files, "uri", "left_anti"))
         reason = F.when(F.col("is_data_path"), "unknown_header").otherwise("bad_path")
         return others.select("path", reason.alias("reason"))
@@ -91,8 +92,9 @@ class LandedFiles:
         types = {market.root: market.instrument_type for market in markets}
         records = self.records().where(F.col("root").isin(list(types)))
         time = F.when(F.col("layout") != layouts.DAILY.name, F.col("datetime_str"))
-        bars = layouts.with_numbers(records).withColumn("datetime_str", time)
-        return bars.select(*schemas.RAW.names, lookup(F.col("root"), types).alias("instrument_type"))
+        derived = {"datetime_str": time, "instrument_type": lookup(F.col("root"), types)}
+        bars = layouts.with_numbers(records).withColumns(derived)
+        return bars.select(*schemas.RAW.names, "instrument_type")
 
     def _located(self, files: DataFrame) -> DataFrame:
         """Add the `path` inside the area that each `uri` ends in, and the folder that it names."""

@@ -44,7 +44,7 @@ def symbol_table(spark: SparkSession, symbols: Sequence[str]) -> DataFrame:
 def watchlist_of(
     spark: SparkSession, instrument_type: str, symbols: Sequence[str] | None = None
 ) -> DataFrame:
-    """A watchlist of one type: the default symbols, or exactly `symbols`, even if there are none."""
+    """A watchlist of one type: the default symbols, or exactly `symbols`, which may be empty."""
     chosen = DEFAULT_SYMBOLS[instrument_type] if symbols is None else symbols
     return symbol_table(spark, chosen).withColumn("instrument_type", F.lit(instrument_type))
 

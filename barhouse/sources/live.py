@@ -98,7 +98,7 @@ def _answer(
             frame = download(request["symbol"], request["bar_interval"])
             if frame is None or frame.empty:
                 return pa.RecordBatch.from_pylist([], schema)
-            tags = {name: [value] * len(frame) for name, value in (request | {"error": None}).items()}
+            tags = {name: [request.get(name)] * len(frame) for name in (*REQUEST, "error")}
             return pa.RecordBatch.from_pydict(tags | _bar_columns(frame), schema)
         except Exception as failure:
             error = f"{type(failure).__name__}: {failure}"

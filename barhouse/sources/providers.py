@@ -12,7 +12,7 @@ from barhouse.functions.times import timed_within
 from barhouse.markets import DAILY_BARS, checked_interval
 from barhouse.operators.joins import join_lookup
 from barhouse.operators.ticks import priced_ticks, tick_order, ticks_to_bars
-from barhouse.sources import storage
+from barhouse.sources.storage import materialize
 from barhouse.weeks import DateRange
 
 REQUEST = ["symbol", "bar_interval"]
@@ -85,7 +85,7 @@ class TickArchive:
             .groupBy("symbol")
             .agg(F.min_by("error", tick_order()).alias("error"))
         )
-        outcomes = storage.materialize(requests.distinct().join(errors, "symbol", "left"), "outcomes")
+        outcomes = materialize(requests.distinct().join(errors, "symbol", "left"), "outcomes")
         served = outcomes.where(F.col("error").isNull()).select(*REQUEST)
         wanted = join_lookup(ticks, served, ["symbol"], spread_by="tick_id")
         bars = ticks_to_bars(priced_ticks(wanted, "size", "bar_interval"))

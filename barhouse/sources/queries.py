@@ -49,7 +49,7 @@ def fetch_status(spark: SparkSession, sf_dir: str, run_date: date = RUN_DATE) ->
 
 
 def builtin_symbol_status(spark: SparkSession, sf_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """What last week gave for each built-in currency pair and index, fetched without a watchlist."""
+    """What last week gave for each of the built-in currency pairs and indices."""
     universe = watched_universe(default_watchlist(spark))
     return _status_of_week(Snapshot(spark, sf_dir), universe, run_date)
 

@@ -181,7 +181,7 @@ def partitioned_writer(rows: DataFrame, columns: Sequence[str], mode: WriteMode)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the size of `rows` is within the session's broadcast threshold."""
+    """Whether the estimated size of `rows` is within the session's broadcast threshold."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     return _estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 

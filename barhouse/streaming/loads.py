@@ -32,7 +32,8 @@ def land_frames(frames: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     bars = flatten(frames).where(F.col("close").isNotNull()).withColumnRenamed("ts", "bar_start")
     filed = as_raw_bars(bars).withColumns(day_folder("bar_date"))
     writer = filed.select(*layouts.file_columns(), *FRAME_FOLDERS).writeStream.format("csv")
-    return run.start(writer.options(path=path, **lake.WRITE_OPTIONS).partitionBy(*FRAME_FOLDERS))
+    writer = writer.options(path=path, **lake.WRITE_OPTIONS).partitionBy(*FRAME_FOLDERS)
+    return run.start(frames.sparkSession, writer)
 
 
 def read_landed_frames(spark: SparkSession, path: str) -> DataFrame:

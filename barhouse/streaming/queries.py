@@ -64,7 +64,7 @@ def _play_ticks(
 ) -> LiveTables:
     feed = RecordedFeed(Snapshot(spark, sf_dir)["quote_ticks"], F.col("received_at"))
     tables = LiveTables(spark, work_folder(spark, "live-tables"))
-    play(partial(keep, feed.stream, tables, _new_run(spark)), [feed.deliver])
+    play(spark, partial(keep, feed.stream, tables, _new_run(spark)), feed.deliver)
     return tables
 
 
@@ -72,7 +72,7 @@ def stream_frames_to_lake(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A new lake after appending each of the provider's downloads as it arrives."""
     feed = RecordedFeed(Snapshot(spark, sf_dir)["provider_frames"], F.col("fetched_at"))
     lake = work_folder(spark, "lake")
-    play(partial(loads.land_frames, feed.stream, lake, _new_run(spark)), [feed.deliver])
+    play(spark, partial(loads.land_frames, feed.stream, lake, _new_run(spark)), feed.deliver)
     return loads.read_landed_frames(spark, lake)
 
 
@@ -81,10 +81,8 @@ def stream_late_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables = Snapshot(spark, sf_dir)
     files, warehouse = tables["lake_files"], tables.new_warehouse()
     area, delivery = work_folder(spark, "lake"), delivery_number(files, F.col("modified_at"))
-    play(
-        partial(loads.load_arriving_files, area, warehouse, _new_run(spark), lambda: LOAD_TIME),
-        [lambda number: unpack_files(files.where(delivery == number), area)],
-    )
+    start = partial(loads.load_arriving_files, area, warehouse, _new_run(spark), lambda: LOAD_TIME)
+    play(spark, start, lambda number: unpack_files(files.where(delivery == number), area))
     facts = warehouse.facts.read().withColumn("folder_date", folder_date())
     return facts.groupBy("instrument_type", "folder_date", "date_key").agg(
         F.count("*").alias("n_facts"),
@@ -103,7 +101,7 @@ def stream_new_instruments(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     raw = union_feeds(*(feed.stream for feed in feeds))
     start = partial(loads.add_arriving_instruments, raw, warehouse, _new_run(spark))
-    play(start, [feed.deliver for feed in feeds])
+    play(spark, start, *(feed.deliver for feed in feeds))
     added = warehouse.dim_instrument.read().exceptAll(tables["dim_instrument"])
     return added.select("symbol", "instrument_key", "instrument_type")
 

@@ -1,12 +1,13 @@
 """Playing a recorded table back as a stream, to rebuild what a live job would have stored."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barhouse.functions.times import epoch_seconds
+from barhouse.session import FEW_LISTING_TASKS, default_settings
 from barhouse.sources import storage
 
 N_DELIVERIES = 3
@@ -41,12 +42,14 @@ class RecordedFeed:
 
 
 def play(
+    spark: SparkSession,
     start: Callable[[], StreamingQuery],
-    deliverers: Sequence[Callable[[int], None]],
+    *deliverers: Callable[[int], None],
     n_deliveries: int = N_DELIVERIES,
 ) -> None:
     """After each delivery, resume a stream from its checkpoint and wait until it stops again."""
-    for number in range(n_deliveries):
-        for deliver in deliverers:
-            deliver(number)
-        start().awaitTermination()
+    with default_settings(spark, FEW_LISTING_TASKS):
+        for number in range(n_deliveries):
+            for deliver in deliverers:
+                deliver(number)
+            start().awaitTermination()

@@ -1,12 +1,13 @@
 """Starting streaming queries."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from barhouse.session import default_settings
+
 # State lives on the executors' disks, not their heaps, and each batch uploads only its changes.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -28,10 +29,11 @@ class StreamRun:
     checkpoint: str
     every: str | None = None
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query that has its own sink."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        with default_settings(spark, STATE_SETTINGS):
+            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def for_each_batch(
         self, stream: DataFrame, store: Callable[[DataFrame, int], None]
@@ -40,18 +42,5 @@ class StreamRun:
 
         After a stop the last batch may come again under the same id, which `store` must tolerate.
         """
-        with _defaults(stream.sparkSession, STATE_SETTINGS):
-            return self.start(stream.writeStream.outputMode("update").foreachBatch(store))
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+        writer = stream.writeStream.outputMode("update").foreachBatch(store)
+        return self.start(stream.sparkSession, writer)

@@ -4,6 +4,10 @@ By default no tick is too late, and state is kept for good. `max_lateness`, such
 the state instead; it must also cover the difference between the venues' clocks.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -69,7 +73,7 @@ def keep_minute_bars(
     ticks: DataFrame, tables: LiveTables, run: StreamRun, max_lateness: str | None = None
 ) -> StreamingQuery:
     """Keep a bar per symbol and minute, revising it when late ticks arrive."""
-    minutes = _once(_priced(ticks, max_lateness)).groupBy("symbol", F.window("instant", "1 minute"))
+    minutes = _priced_once(ticks, max_lateness).groupBy("symbol", F.window("instant", "1 minute"))
     bars = minutes.agg(*bar_of_ticks()).withColumn("bar_start", as_wall_clock("window.start"))
     return run.for_each_batch(bars, tables.minute_bars.upsert)
 
@@ -86,7 +90,7 @@ def keep_price_alerts(
     Copies cannot move an extreme, and a range only widens, so no alert is ever withdrawn.
     """
     alerts = (
-        _priced(ticks, max_lateness)
+        _timed(ticks.where(is_price("price")), max_lateness)
         .groupBy("symbol", F.window("instant", "15 minutes", "5 minutes"))
         .agg(F.max("price").alias("high"), F.min("price").alias("low"))
         .withColumn("window_start", as_wall_clock("window.start"))
@@ -155,7 +159,7 @@ def keep_sessions(
                 stored = sessions.read(before=batch_id, where=F.col("last_ts") >= earliest - gap)
                 sessions.upsert(_session_changes(stored, fresh, gap), batch_id)
 
-    return run.for_each_batch(_once(_priced(ticks, max_lateness)), store)
+    return run.for_each_batch(_priced_once(ticks, max_lateness), store)
 
 
 def _session_changes(stored: DataFrame, fresh: DataFrame, gap: Column) -> DataFrame:
@@ -215,7 +219,7 @@ def keep_usd_turnover(
         .unionByName(rates.withColumn("is_trade", F.lit(False)))
         .withColumn("ts", to_utc("ts", "utc_offset_min"))
     )
-    distinct = _once(_priced(feeds, max_lateness, "is_trade"))
+    distinct = _priced_once(feeds, max_lateness, "is_trade")
     hourly = distinct.groupBy("symbol", "is_trade", F.window("instant", "1 hour")).agg(
         F.count("*").alias("n_trades"),
         F.sum(F.col("price") * F.col("size")).alias("turnover_jpy"),
@@ -224,16 +228,26 @@ def keep_usd_turnover(
     return run.for_each_batch(hourly.withColumn("utc_hour", as_wall_clock("window.start")), store)
 
 
-def _priced(ticks: DataFrame, max_lateness: str | None, *columns: str) -> DataFrame:
-    priced = ticks.where(is_price("price")).select(
-        "tick_id", "symbol", "ts", "price", "size", *columns, as_instant("ts").alias("instant")
-    )
-    return priced if max_lateness is None else priced.withWatermark("instant", max_lateness)
+def _timed(ticks: DataFrame, max_lateness: str | None) -> DataFrame:
+    timed = ticks.withColumn("instant", as_instant("ts"))
+    return timed if max_lateness is None else timed.withWatermark("instant", max_lateness)
+
+
+def _priced_once(ticks: DataFrame, max_lateness: str | None, *columns: str) -> DataFrame:
+    """Ticks with a usable price, without redeliveries, also across batches.
+
+    A stream's deduplication combines nothing before it shuffles, so a flood of copies would all go
+    to one task. Each task thins its own rows first. With the time in the key, ids can expire.
+    """
 
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["tick_id"], return_index=True)[1])
 
-def _once(ticks: DataFrame) -> DataFrame:
-    """Drop redeliveries, also across batches. The time in the key lets a watermark expire ids."""
-    return ticks.dropDuplicates(["tick_id", "instant"])
+    needed = ticks.select("tick_id", "symbol", "ts", "price", "size", *columns)
+    priced = needed.where(is_price("price"))
+    thinned = priced.mapInArrow(thin, priced.schema)
+    return _timed(thinned, max_lateness).dropDuplicates(["tick_id", "instant"])
 
 
 def _stored_and_fresh(stored: DataFrame, fresh: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A small snapshot in which nearly every row is odd. All of it, broken text included, is made up."""
+"""A small snapshot of odd rows. All of it, broken text included, is made up for the tests."""
 
 import random
 from datetime import date, timedelta
@@ -180,7 +180,7 @@ def _files() -> list[dict]:
     numbers = ["", "n/a", "NaN", "inf", " 1", "1d", "0x1", ".5", "+1e2", "-0.0", "12.5", '"1,200"']
     numbers += ["9.3e-05", "9007199254740993", "1e19"]
     lines = [CANONICAL.header, record(), "", " ", ",", CANONICAL.header, CANONICAL.header]
-    lines += [DAILY.header, record() + ",", record() + ",more", "#short,1", record(day="2025/01/07")]
+    lines += [DAILY.header, record() + ",", record() + ",more", "#short,1", record(day="2025/1/7")]
     lines += [record(symbol=text) for text in ("", '""', " x ", '"a, \\"b\\" \\\\"', "Aa", "BB")]
     lines += [record(close=text) for text in numbers] + [record(volume=text) for text in numbers]
     sound = f"{CANONICAL.header}\n{record()}\n"
@@ -251,7 +251,9 @@ def _instruments() -> list[dict]:
 def _facts() -> list[dict]:
     steps = random.Random(2)
     market = [100 + steps.uniform(-5, 5) for _ in range(75)]
-    with_holes = [None if day % 6 == 2 else close + steps.random() for day, close in enumerate(market)]
+    with_holes = [
+        None if day % 6 == 2 else close + steps.random() for day, close in enumerate(market)
+    ]
     facts = daily_facts(1, market) + daily_facts(2, with_holes) + daily_facts(3, [50] * 75)
     facts += daily_facts(4, [200 - close for close in market]) + daily_facts(5, market[:30])
     facts += daily_facts(6, [100, 100, 50, 100, 50, 100, 9.6, 2.4, 2.4, 0.1])

@@ -26,7 +26,8 @@ def test_a_week_of_commands(spark, tmp_path):
 
     facts = "fact_market_data"
     assert not rows_after(f"declare {lake} {warehouse}", facts)
-    assert len(rows_after(f"run-week {lake} {warehouse} {provider} --run-date 20250115", facts)) == 2
+    run_week = f"run-week {lake} {warehouse} {provider} --run-date 2025-01-15"
+    assert len(rows_after(run_week, facts)) == 2
     ingest = f"ingest {lake} {provider} --markets prime --run-date 2025-01-08"
     assert len(rows_after(ingest, "raw_stock_data")) == 2
     assert len(rows_after(f"catch-up {lake} {warehouse} --run-date 2025-01-15", facts)) == 3

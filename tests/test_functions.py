@@ -87,7 +87,8 @@ def test_wall_clock_times_survive_the_trip_through_instants(spark, moments):
 
 def test_known_instrument_keys(spark):
     cases = {"1301.T": 1451406537, "AAPL": 2001436, "^125904-USD-STRD": -260692928, "": 0}
-    assert_gives(spark, symbols.instrument_key, cases | {"1310.T": 1451435367, "130O.T": 1451435367})
+    colliding = {"1310.T": 1451435367, "130O.T": 1451435367}
+    assert_gives(spark, symbols.instrument_key, cases | colliding)
 
 
 @settings(max_examples=5, deadline=None, database=None)

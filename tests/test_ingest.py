@@ -65,7 +65,9 @@ def test_feeds_are_stacked_by_name(spark):
 
 
 def test_a_bars_date_is_the_given_one_else_its_times_else_the_run_date(spark):
-    schema = schemas.table(bar_interval=schemas.STRING, bar_start=schemas.TIME, bar_date=schemas.DATE)
+    schema = schemas.table(
+        bar_interval=schemas.STRING, bar_start=schemas.TIME, bar_date=schemas.DATE
+    )
     timed = {"bar_interval": "1m", "bar_start": at("2025-01-06 09:00")}
     bars = frame(spark, schema, [timed | {"bar_date": date(2025, 1, 5)}, timed, {}])
     dates = as_raw_bars(bars, undated=RUN_DATE).select("date_str")

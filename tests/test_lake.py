@@ -109,6 +109,14 @@ def test_a_table_sees_new_folders_once_registered_and_leaves_them_when_dropped(s
     assert root.read().select("volume", "date_str").collect() == [(5, "d")]
 
 
+@pytest.mark.parametrize("layout", [WITH_TICKER, DAILY])
+def test_a_root_refuses_to_misread_another_layout(lake, layout):
+    record = ",".join("2025-01-06" if "Date" in field else "1" for field in layout.fields)
+    write_files(lake.root(PRIME).path, {f"{DAY}/data.csv": f"{layout.header}\n{record}\n"})
+    with pytest.raises(Py4JJavaError, match="CSV header"):
+        lake.root(PRIME).read().select("symbol", "date_str").collect()
+
+
 def test_each_layout_gives_symbol_and_date(spark, tmp_path):
     files = {
         "a.csv": f"{CANONICAL.header}\nt,1,2,3,4,5,A,2025-01-06\n",

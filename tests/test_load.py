@@ -91,7 +91,7 @@ def test_the_steps_one_by_one_equal_the_weekly_load(spark, week, warehouse, tmp_
 
 
 @pytest.mark.parametrize("failing", ["dim_date", "dim_instrument", "fact_market_data"])
-def test_a_load_that_fails_at_any_table_is_finished_by_a_rerun(week, warehouse, monkeypatch, failing):
+def test_a_rerun_finishes_a_load_that_failed_anywhere(week, warehouse, monkeypatch, failing):
     def unless_failing(write):
         def guarded(table, *arguments):
             if table.name == failing:
@@ -149,7 +149,8 @@ def test_catching_up_keeps_stored_facts_and_loads_a_day_once(spark, warehouse):
     missed = load.catch_up(raw, warehouse, RUN_DATE, LOAD_TIME)
     assert missed.collect() == [("stock", 20250103, 1, 1, 100)]
     assert load.catch_up(raw, warehouse, RUN_DATE, LOAD_TIME).isEmpty()
-    assert rows_of(warehouse.facts.read().select("date_key", "day")) == [(20250103, 6), (20250106, 6)]
+    stored = warehouse.facts.read().select("date_key", "day")
+    assert rows_of(stored) == [(20250103, 6), (20250106, 6)]
 
 
 def test_nine_column_stock_files_reach_the_warehouse(spark, warehouse, tmp_path):

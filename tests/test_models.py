@@ -65,7 +65,8 @@ def test_style_clusters_are_tight_and_each_stock_is_in_its_nearest(sample):
         SELECT instrument_key, sum(if(hour(datetime) < 11, volume, 0)) / sum(volume),
                sum(if(hour(datetime) IN (11, 12, 13), volume, 0)) / sum(volume),
                sum(if(hour(datetime) >= 14, volume, 0)) / sum(volume)
-        FROM fact_market_data WHERE instrument_type = 'stock' AND volume > 0 AND datetime IS NOT NULL
+        FROM fact_market_data
+        WHERE instrument_type = 'stock' AND volume > 0 AND datetime IS NOT NULL
         GROUP BY instrument_key
     """
     assert_same_rows(result.drop("cluster"), sql_rows(sample.folder, statement))
@@ -108,7 +109,8 @@ def test_planted_faults_are_found_and_little_else(spark):
         close = level * draw.gauss(1, 0.004)
         prices = {"open": close, "close": close, "high": close * 1.001, "low": close * 0.999}
         time = at("2025-01-06 09:00") + timedelta(days=minute // 100, minutes=minute % 100)
-        return raw_bar(symbol, str(time), volume=int(volume * draw.lognormvariate(0, 0.6)), **prices)
+        traded = int(volume * draw.lognormvariate(0, 0.6))
+        return raw_bar(symbol, str(time), volume=traded, **prices)
 
     sound = [bar("1.T", minute, 5_000) for minute in range(300)]
     split = [bar("2.T", minute, 40 if minute < 200 else 20) for minute in range(300)]

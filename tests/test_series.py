@@ -56,7 +56,7 @@ def test_rates_are_carried_over_buckets_and_days(skewed):
 
 
 def macd_step_by_step(folder):
-    closes = sql_rows(folder, f"SELECT instrument_key, datetime, close FROM ({sql.MOVING_AVERAGES})")
+    closes = [row[:3] for row in sql_rows(folder, sql.MOVING_AVERAGES)]
     for _, series in groupby(sorted(closes), key=lambda row: row[0]):
         fast = slow = signal = None
         for key, time, close in series:

@@ -44,7 +44,8 @@ def folder(request):
 def test_active_symbols_are_within_five_percent(spark, folder):
     statement = f"""
         WITH {TICKS}, periods (period) AS (VALUES ('hour'), ('day'), ('week'))
-        SELECT period, date_trunc(period, ts), count(DISTINCT symbol) FROM ticks, periods GROUP BY ALL
+        SELECT period, date_trunc(period, ts), count(DISTINCT symbol)
+        FROM ticks, periods GROUP BY ALL
     """
     exact = {row[:2]: row[2] for row in sql_rows(folder, statement)}
     estimates = {row[:2]: row[2] for row in queries.approx_active_symbols(spark, folder).collect()}

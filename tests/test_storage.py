@@ -88,7 +88,7 @@ def test_a_large_partition_is_written_by_several_tasks(spark, tmp_path):
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
     session.conf.set("spark.sql.shuffle.partitions", "200")
     day = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 50 + 1)
-    rows = session.range(1_500_000, numPartitions=8).select(F.xxhash64("id").alias("v"), day.alias("d"))
+    rows = session.range(1_500_000, numPartitions=8).withColumns({"id": F.xxhash64("id"), "d": day})
     storage.partitioned_writer(rows, ["d"], "overwrite").parquet(str(tmp_path))
     assert len(list(tmp_path.glob("d=0/part-*"))) > 1
     assert len(list(tmp_path.glob("d=1/part-*"))) == 1

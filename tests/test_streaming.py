@@ -63,7 +63,7 @@ def play_one_by_one(spark, keep, rows, tables, run):
     """Deliver three ticks in the order given."""
     arrivals = [row | {"received_at": at(f"2025-02-0{n + 1}")} for n, row in enumerate(rows)]
     feed = RecordedFeed(frame(spark, schemas.TICKS, arrivals), F.col("received_at"))
-    play(partial(keep, feed.stream, tables, run), [feed.deliver])
+    play(spark, partial(keep, feed.stream, tables, run), feed.deliver)
 
 
 @pytest.mark.parametrize(
@@ -76,12 +76,12 @@ def play_one_by_one(spark, keep, rows, tables, run):
         pytest.param(keep_turnover, "turnover", sql.STREAM_USD_TURNOVER, id="turnover"),
     ],
 )
-def test_any_order_any_copies_and_a_failure(spark, awkward_dir, tables, run, keep, table, statement):
+def test_any_order_copies_and_a_failure(spark, awkward_dir, tables, run, keep, table, statement):
     recorded = Snapshot(spark, awkward_dir)["quote_ticks"]
     twice = recorded.withColumn("copy", F.explode(F.lit([1, 2])))
     arrival = F.expr("timestampadd(SECOND, hash(tick_id, copy), TIMESTAMP_NTZ '2025-01-01')")
     feed = RecordedFeed(twice, arrival)
-    play(partial(keep, feed.stream, tables, run), [feed.deliver])
+    play(spark, partial(keep, feed.stream, tables, run), feed.deliver)
     assert_matches_sql(getattr(tables, table).read().drop("opened"), awkward_dir, statement)
 
 
@@ -145,7 +145,7 @@ def test_each_file_is_loaded_once_however_old(warehouse, run, tmp_path):
 def test_a_repeated_batch_adds_no_instrument_twice(spark, warehouse, run):
     bars = [raw_bar(symbol, f"2025-01-0{day}") for day, symbol in enumerate("ABA", start=1)]
     feed = RecordedFeed(frame(spark, TYPED_RAW, bars), F.col("date_str").cast(schemas.TIME))
-    play(partial(loads.add_arriving_instruments, feed.stream, warehouse, run), [feed.deliver])
+    play(spark, partial(loads.add_arriving_instruments, feed.stream, warehouse, run), feed.deliver)
     added = warehouse.dim_instrument.read().select("symbol", "market")
     assert rows_of(added) == [("A", "unknown"), ("B", "unknown")]
 

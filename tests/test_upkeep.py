@@ -23,7 +23,7 @@ from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_r
 DAY = f"{PRIME.root}/year=2025/month=01/day=06"
 
 
-def test_history_is_the_same_week_by_week_with_repeats_as_all_at_once(spark, awkward_dir, warehouse):
+def test_history_merged_weekly_with_repeats_equals_one_merge(spark, awkward_dir, warehouse):
     listing = Snapshot(spark, awkward_dir)["exchange_listing"]
     for day in ("2024-10-07", "2024-10-14", "2024-10-14", "2025-01-13", "2024-10-07"):
         upkeep.update_stock_history(listing.where(F.col("snapshot_date") == day), warehouse)
@@ -64,7 +64,8 @@ def test_a_stopped_key_repair_does_not_move_facts_twice(spark, warehouse, monkey
         upkeep.merge_duplicate_keys(warehouse)
     assert rows_of(upkeep.merge_duplicate_keys(warehouse)) == [(2, 1, 1), (3, 2, 1)]
     assert upkeep.merge_duplicate_keys(warehouse).isEmpty()
-    assert rows_of(warehouse.facts.read().select("day", "instrument_key")) == [(1, 1), (2, 1), (3, 2)]
+    keys_by_day = warehouse.facts.read().select("day", "instrument_key")
+    assert rows_of(keys_by_day) == [(1, 1), (2, 1), (3, 2)]
     instruments = warehouse.dim_instrument.read().select("instrument_key", "symbol")
     assert rows_of(instruments) == [(1, "A"), (2, "B")]
     assert untouched and untouched.items() <= files_under(warehouse.facts.location()).items()
