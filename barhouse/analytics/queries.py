@@ -14,7 +14,7 @@ from barhouse.analytics import (
     volumes,
 )
 from barhouse.sources.snapshot import Snapshot
-from barhouse.sources.storage import store, work_folder
+from barhouse.sources.storage import materialize
 
 
 def weekly_monthly_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -138,7 +138,7 @@ def approx_similar_stocks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_active_symbols(spark: SparkSession, sf_dir: str) -> DataFrame:
     """About how many symbols the feed covers per hour, day and week, from stored sketches."""
     hourly = sketches.hourly_symbol_sketches(Snapshot(spark, sf_dir)["quote_ticks"])
-    return sketches.active_symbols(store(hourly, work_folder(spark, "symbol-sketches")))
+    return sketches.active_symbols(materialize(hourly, "symbol-sketches"))
 
 
 def approx_trade_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:

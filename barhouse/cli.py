@@ -12,6 +12,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from barhouse import schemas
+from barhouse.functions.symbols import instrument_key, wide_instrument_key
 from barhouse.markets import INTERVAL_MINUTES, WEEKLY_MARKETS, Market, market_named
 from barhouse.operators.bars import union_feeds
 from barhouse.operators.universe import stock_universe, watched_universe
@@ -141,7 +142,8 @@ class Commands:
         return Lake(self.spark, self.options.lake, self._database())
 
     def _warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.options.warehouse, self._database())
+        key_of = wide_instrument_key if self.options.wide_keys else instrument_key
+        return Warehouse(self.spark, self.options.warehouse, self._database(), key_of)
 
     def _database(self) -> str | None:
         if self.options.database:
@@ -194,6 +196,7 @@ def build_parser() -> argparse.ArgumentParser:
     database = _option("--database", help="database in which to keep the tables registered")
     lake = _option("--lake", required=True, help="base folder of the CSV lake")
     warehouse = _option("--warehouse", required=True, help="base folder of the star schema")
+    warehouse.add_argument("--wide-keys", action="store_true", help="64-bit keys for new symbols")
     target = _option("--target", required=True, help="base folder of the new lake")
     run_date = _option("--run-date", type=day, default=now.date(), help="default: today")
     load_time = _option("--load-time", type=moment, default=now, help="default: now")

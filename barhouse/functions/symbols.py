@@ -41,6 +41,11 @@ def instrument_key(symbol: Column) -> Column:
     )
 
 
+def wide_instrument_key(symbol: Column) -> Column:
+    """A 64-bit key, for universes of tens of thousands of symbols, where 32-bit keys collide."""
+    return F.xxhash64(symbol)
+
+
 def _signed(number: Column, bits: int) -> Column:
     half = 2 ** (bits - 1)
     return F.pmod(number + half, F.lit(2 * half)) - half

@@ -57,7 +57,8 @@ def deduplicate(raw: DataFrame) -> DataFrame:
 
 def timed_bars(raw: DataFrame) -> DataFrame:
     """Raw bars with a symbol and a readable time, which is added as `datetime`."""
-    timed = raw.withColumn("datetime", leading_time("datetime_str"))
+    # A filter cannot be pushed through a generator, so each time is parsed only once.
+    timed = raw.withColumn("datetime", F.explode(F.array(leading_time("datetime_str"))))
     return timed.where(F.col("symbol").isNotNull() & F.col("datetime").isNotNull())
 
 

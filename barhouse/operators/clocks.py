@@ -1,6 +1,6 @@
 """Putting bars from all venues on the UTC clock."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.functions.times import DATE_PATTERN, to_utc
@@ -10,11 +10,7 @@ from barhouse.schemas import TIME
 from barhouse.sources.storage import materialize
 
 _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
-# Groups: the date and time down to whole seconds, and the offset.
-WRITTEN_TIME = (
-    rf"^({DATE_PATTERN}[ T]{_HOUR_MINUTE}(?::[0-5]\d)?)"
-    rf"(?:(?<=:\d\d:\d\d)\.\d+)?(Z|[+-]{_HOUR_MINUTE})?\z"
-)
+WRITTEN_TIME = rf"^{DATE_PATTERN}[ T]{_HOUR_MINUTE}(:[0-5]\d(\.\d+)?)?(Z|[+-]{_HOUR_MINUTE})?\z"
 
 
 def with_utc_times(raw: DataFrame) -> DataFrame:
@@ -23,22 +19,32 @@ def with_utc_times(raw: DataFrame) -> DataFrame:
     A `T` may separate date and time, and seconds may be missing. A time without an offset takes the
     one that its instrument's bars state most often, the least of them on a tie.
     """
-    local_time = F.regexp_extract("datetime_str", WRITTEN_TIME, 1).try_cast(TIME)
-    zone = F.when(local_time.isNotNull(), F.regexp_extract("datetime_str", WRITTEN_TIME, 2))
-    read = raw.withColumns({"local_time": local_time, "zone": zone})
-    zone = F.col("zone")
-    distance = zone.substr(2, 2).try_cast("int") * 60 + zone.substr(5, 2).try_cast("int")
-    written = (
-        F.when(zone == "Z", 0)
-        .when(zone.startswith("+"), distance)
-        .when(zone.startswith("-"), -distance)
+    text, local_time, written = F.col("datetime_str"), F.col("local_time"), F.col("written_offset")
+    read = raw.withColumn("local_time", _local_time(text))
+    read = read.withColumn("written_offset", F.when(local_time.isNotNull(), _offset(text)))
+    favour = F.when(written.isNotNull(), F.struct(-F.col("count"), written))
+    usual = (
+        read.groupBy(*INSTRUMENT, written)
+        .count()
+        .groupBy(*INSTRUMENT)
+        .agg(F.min_by(written, favour).alias("usual_offset"))
     )
-    votes = read.groupBy(*INSTRUMENT, written.alias("offset")).count()
-    favour = F.when(F.col("offset").isNotNull(), F.struct(-F.col("count"), "offset"))
-    usual = votes.groupBy(*INSTRUMENT).agg(F.min_by("offset", favour).alias("usual_offset"))
+    offset = F.when(local_time.isNotNull(), F.coalesce(written, "usual_offset"))
     return (
         join_lookup(read, materialize(usual, "usual-offsets"), INSTRUMENT, "datetime_str", "left")
-        .withColumn("offset_min", F.when(zone == "", F.col("usual_offset")).otherwise(written))
-        .withColumn("utc_time", to_utc("local_time", "offset_min"))
-        .select(*raw.columns, "local_time", "offset_min", "utc_time")
+        .withColumn("offset_min", offset)
+        .withColumn("utc_time", to_utc(local_time, "offset_min"))
+        .select(*raw.columns, local_time, "offset_min", "utc_time")
     )
+
+
+def _local_time(text: Column) -> Column:
+    whole_seconds = F.left(text, F.when(text.substr(17, 1) == ":", 19).otherwise(16))
+    return F.when(text.rlike(WRITTEN_TIME), whole_seconds.try_cast(TIME))
+
+
+def _offset(readable: Column) -> Column:
+    sign, hours, minutes = readable.substr(-6, 1), readable.substr(-5, 2), readable.substr(-2, 2)
+    distance = hours.try_cast("int") * 60 + minutes.try_cast("int")
+    is_utc = readable.endswith("Z")
+    return F.when(is_utc, 0).when(sign == "+", distance).when(sign == "-", -distance)

@@ -1,6 +1,8 @@
 """Rows of the date and instrument dimensions."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barhouse import schemas
@@ -36,12 +38,14 @@ def new_dates(seen: DataFrame, dim_date: DataFrame) -> DataFrame:
     return calendar_rows(days.join(dim_date, "full_date", "left_anti"))
 
 
-def new_instruments(seen: DataFrame, dim_instrument: DataFrame) -> DataFrame:
+def new_instruments(
+    seen: DataFrame, dim_instrument: DataFrame, key_of: Callable[[Column], Column] = instrument_key
+) -> DataFrame:
     """Dimension rows for the symbols in `seen` that the dimension has under no type."""
     candidates = seen.where(F.col("symbol").isNotNull()).select(*INSTRUMENT).distinct()
     unseen = once_per_symbol(candidates.join(dim_instrument, "symbol", "left_anti"))
     symbol = F.col("symbol")
-    known = {"instrument_key": instrument_key(symbol)}
+    known = {"instrument_key": key_of(symbol)}
     known |= classification(symbol, F.col("instrument_type"))
     # `to` puts the columns in the table's order and leaves name and validity null.
     return unseen.withColumns(known).to(schemas.DIM_INSTRUMENT)

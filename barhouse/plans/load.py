@@ -67,7 +67,8 @@ def add_dates(seen: DataFrame, warehouse: Warehouse) -> None:
 
 def add_instruments(seen: DataFrame, warehouse: Warehouse) -> None:
     """Append the symbols in `seen` that the instrument dimension lacks."""
-    _append_any(warehouse.dim_instrument, new_instruments(seen, warehouse.dim_instrument.read()))
+    table = warehouse.dim_instrument
+    _append_any(table, new_instruments(seen, table.read(), warehouse.key_of))
 
 
 def extend_dimensions(seen: DataFrame, warehouse: Warehouse) -> None:

@@ -50,14 +50,15 @@ def merge_duplicate_keys(warehouse: Warehouse) -> DataFrame:
     """
     spark, table, dimension = warehouse.spark, warehouse.facts, warehouse.dim_instrument
     repair = f"{warehouse.path}/key_repairs/version={dimension.version()}"
-    key_map = storage.store(dimensions.surviving_keys(dimension.read()), f"{repair}/key_map")
+    key_map = dimensions.surviving_keys(dimension.read())
+    key_map = storage.store(key_map, f"{repair}/key_map", "overwrite")
     if not storage.is_complete(spark, f"{repair}/facts"):
         facts = table.read().withColumnRenamed("instrument_key", "old_key")
         moving = join_lookup(facts, key_map, ["old_key"], "date_key", "left_semi")
         affected = facts.where(table.partition_path().isin(table.partitions_of(moving)))
         mapped = join_lookup(affected, key_map, ["old_key"], "datetime", "left")
         rekeyed = mapped.withColumn("instrument_key", F.coalesce("new_key", "old_key"))
-        storage.store(rekeyed.drop("new_key"), f"{repair}/facts")
+        storage.store(rekeyed.drop("new_key"), f"{repair}/facts", "overwrite")
     schema = schemas.extended(schemas.FACTS, old_key=schemas.BIGINT)
     rewritten = storage.read_parquet(spark, f"{repair}/facts", schema)
     table.write(rewritten)

@@ -40,7 +40,7 @@ def with_bar_fault(raw: DataFrame) -> DataFrame:
 
 
 def screen_bars(raw: DataFrame, clean_path: str, quarantine_path: str) -> Screening:
-    """Write every raw bar to exactly one of two tables: the clean one or the quarantine."""
+    """Write every raw bar to exactly one of two new tables: the clean one or the quarantine."""
     checked = with_bar_fault(raw.select("instrument_type", *schemas.RAW.names))
     accepted = checked.where(F.col("reason").isNull()).drop("reason")
     rejected = checked.where(F.col("reason").isNotNull())
@@ -89,6 +89,7 @@ def screen_files(files: DataFrame, accepted_path: str, quarantine_path: str) ->
     """Check a table of whole files. Sound records are stored in the raw schema, with their root.
 
     The quarantine names each bad record by path and line number, and each bad file by line 0.
+    Both tables must be new.
     """
     files = with_file_fault(files)
     is_sound = F.col("reason").isNull()

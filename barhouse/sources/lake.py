@@ -25,7 +25,9 @@ MAX_BARS_PER_FILE = 2_000_000
 REPORTS = "_reports"
 
 
-def read_canonical(spark: SparkSession, path: str, folders: Iterable[str]) -> DataFrame:
+def read_canonical(
+    spark: SparkSession, path: str, folders: Iterable[str], check_headers: bool = True
+) -> DataFrame:
     """Read canonical files in the declared raw schema, with the named folder levels as text.
 
     A file of another layout fails the read, since by position its bars would silently go missing.
@@ -34,8 +36,8 @@ def read_canonical(spark: SparkSession, path: str, folders: Iterable[str]) -> Da
     if not storage.exists(spark, path):
         return storage.empty(spark, schemas.extended(schemas.RAW_FILE, **levels))
     file_schema = schemas.extended(layouts.CANONICAL.schema, **levels)
-    text = spark.read.schema(file_schema).options(enforceSchema=False, **READ_OPTIONS).csv(path)
-    text = text.select(*file_schema.names).toDF(*schemas.RAW_FILE.names, *levels)
+    reader = spark.read.schema(file_schema).options(enforceSchema=not check_headers, **READ_OPTIONS)
+    text = reader.csv(path).select(*file_schema.names).toDF(*schemas.RAW_FILE.names, *levels)
     # A plain cast, so that NaN and infinite prices read back as they were written.
     prices = {name: F.col(name).try_cast("double") for name in schemas.PRICES}
     return text.withColumns(prices | {"volume": whole_number(F.col("volume"))})

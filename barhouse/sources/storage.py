@@ -116,9 +116,9 @@ def temporary_work() -> Iterator[None]:
             filesystem.cancelDeleteOnExit(location)
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Write `rows` as the Parquet table at `path` and return them as stored."""
-    rows.write.mode("overwrite").parquet(path)
+def store(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write `rows` as a Parquet table at `path`, by default a new one. Returns them as stored."""
+    rows.write.mode(mode).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -127,7 +127,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     This cuts the lineage, and Spark learns the true size before it plans a join with them.
     """
-    return store(rows, work_folder(rows.sparkSession, purpose))
+    return store(rows, f"{work_folder(rows.sparkSession, purpose)}/rows")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The Parquet star schema. It allows one writer at a time; a stopped job is simply run again."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barhouse import schemas
+from barhouse.functions.symbols import instrument_key
 from barhouse.functions.times import folder_date
 from barhouse.session import run_together
 from barhouse.sources import storage
@@ -144,11 +145,21 @@ class PartitionedTable(StoredTable):
 
 
 class Warehouse:
-    """The star schema under `path`, with the tables derived from it."""
+    """The star schema under `path`, with the tables derived from it.
 
-    def __init__(self, spark: SparkSession, path: str, database: str | None = None) -> None:
+    `key_of` gives new instruments their keys. It may change at any time, as stored keys stay.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        database: str | None = None,
+        key_of: Callable[[Column], Column] = instrument_key,
+    ) -> None:
         self.spark = spark
         self.path = path
+        self.key_of = key_of
         dimension = partial(Dimension, spark, path, database=database)
         partitioned = partial(PartitionedTable, spark, path, database=database)
         self.dim_date = dimension("dim_date", schemas.DIM_DATE)

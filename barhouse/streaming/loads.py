@@ -38,7 +38,8 @@ def land_frames(frames: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
 
 def read_landed_frames(spark: SparkSession, path: str) -> DataFrame:
     """What `land_frames` has written, in the raw schema and with each bar's interval."""
-    bars = lake.read_canonical(spark, path, FRAME_FOLDERS)
+    # In a file sink's folder, Spark would look for the folder levels in the headers too.
+    bars = lake.read_canonical(spark, path, FRAME_FOLDERS, check_headers=False)
     return bars.select("bar_interval", *schemas.RAW.names)
 
 

@@ -48,7 +48,9 @@ def play(
     n_deliveries: int = N_DELIVERIES,
 ) -> None:
     """After each delivery, resume a stream from its checkpoint and wait until it stops again."""
-    with default_settings(spark, FEW_LISTING_TASKS):
+    # State is never coalesced, so Spark's default of 200 partitions would not adapt to the cluster.
+    state_partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with default_settings(spark, FEW_LISTING_TASKS | state_partitions):
         for number in range(n_deliveries):
             for deliver in deliverers:
                 deliver(number)

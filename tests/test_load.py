@@ -5,6 +5,7 @@ from datetime import date, timedelta
 import pytest
 
 from barhouse import schemas
+from barhouse.functions.symbols import wide_instrument_key
 from barhouse.markets import PRIME
 from barhouse.plans import load
 from barhouse.plans.corrections import merge_corrections
@@ -71,9 +72,10 @@ def test_a_week_from_an_empty_warehouse(week, warehouse):
 
 def test_a_rerun_changes_nothing_and_another_week_keeps_this_one(week, warehouse):
     load.weekly_load(week, warehouse, RUN_DATE, LOAD_TIME)
-    first = contents(warehouse)
+    first, dimension_files = contents(warehouse), files_under(warehouse.path, "dim_*/part-*")
     load.weekly_load(week, warehouse, RUN_DATE, LOAD_TIME)
     assert contents(warehouse) == first
+    assert files_under(warehouse.path, "dim_*/part-*") == dimension_files
     load.weekly_load(week, warehouse, RUN_DATE - timedelta(weeks=1), LOAD_TIME)
     for before, after in zip(first, contents(warehouse)):
         assert set(before) < set(after) and len(after) == len(before) + 1
@@ -118,6 +120,15 @@ def test_collisions_and_unmatched_bars_are_reported_not_fatal(spark, warehouse):
     assert_same_rows(known, [("1310.T", "stock"), ("130O.T", "stock")])
 
 
+def test_wide_keys_tell_colliding_symbols_apart_and_keep_stored_keys(spark, warehouse):
+    bars = [raw_bar(symbol, "2025-01-06 09:00:00") for symbol in ("1310.T", "130O.T")]
+    load.weekly_load(frame(spark, TYPED_RAW, bars[:1]), warehouse, RUN_DATE, LOAD_TIME)
+    wide = Warehouse(spark, warehouse.path, key_of=wide_instrument_key)
+    report = load.weekly_load(frame(spark, TYPED_RAW, bars), wide, RUN_DATE, LOAD_TIME)
+    keys = {row.instrument_key for row in wide.facts.read().collect()}
+    assert report.n_shared_keys == 0 and len(keys) == 2 and 1451435367 in keys
+
+
 def test_a_bound_on_lateness_prunes_folders(spark, lake, capsys):
     folders = ["2025-01-06", "2025-01-12", "2025-01-13"]
     bars = [raw_bar("1.T", "2025-01-06 09:00:00", folder) for folder in folders]

@@ -17,6 +17,12 @@ STATEMENTS = {
     for name in QUERIES
     if (statement := getattr(import_module(f"barhouse.{package}.sql"), name.upper(), None))
 }
+# These report on each declared table or built-in symbol, whether or not it has rows.
+COUNTS_OF_FIXED_LISTS = {
+    "declare_tables": "n_rows",
+    "weekly_load_restart": "n_rows",
+    "builtin_symbol_status": "n_bars",
+}
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +62,9 @@ def test_plan_has_no_cross_join_and_no_row_by_row_python(results, name, tables,
 
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("tables", ["empty_dir"])
-def test_empty_tables_give_an_empty_result(results, name, tables):
-    rows = results[name, tables].result().collect()
-    assert all(row.asDict().get("n_rows") == 0 for row in rows)
+def test_empty_tables_give_no_rows_or_counts_of_zero(results, name, tables):
+    result = results[name, tables].result()
+    if name in COUNTS_OF_FIXED_LISTS:
+        assert result.select(COUNTS_OF_FIXED_LISTS[name]).distinct().collect() == [(0,)]
+    else:
+        assert result.collect() == []
