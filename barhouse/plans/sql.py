@@ -59,17 +59,13 @@ FROM fetched JOIN universe USING (symbol) GROUP BY ALL
 
 REFETCH_MISSING_DAYS = f"""
 WITH {TICKS}, {LISTED},
+excluded AS (
+    SELECT symbol, date_str[:10] AS day FROM raw_stock_data
+    UNION SELECT symbol, strftime(ts, '%Y-%m-%d') FROM quote_ticks WHERE error IS NOT NULL
+),
 wanted AS (
-    FROM ticks t
-    WHERE symbol IN (SELECT symbol FROM listed)
-      AND NOT EXISTS (
-          FROM raw_stock_data r
-          WHERE r.symbol = t.symbol AND r.date_str[:10] = strftime(t.ts, '%Y-%m-%d')
-      )
-      AND NOT EXISTS (
-          FROM quote_ticks e
-          WHERE e.symbol = t.symbol AND e.ts::DATE = t.ts::DATE AND e.error IS NOT NULL
-      )
+    FROM (SELECT *, strftime(ts, '%Y-%m-%d') AS day FROM ticks)
+    SEMI JOIN listed USING (symbol) ANTI JOIN excluded USING (symbol, day)
 )
 {_landed_minutes("wanted")}
 """
