@@ -10,17 +10,20 @@ from barhouse.functions.times import to_utc
 from barhouse.functions.values import is_price
 from barhouse.markets import DOLLAR, STOCK_SUFFIX, YEN_PER_DOLLAR
 from barhouse.operators.asof import with_latest_quote
-from barhouse.operators.ticks import priced_ticks, tick_order
+from barhouse.operators.series import BLOCK_ROWS
+from barhouse.operators.ticks import tick_order
 from barhouse.sources.storage import checkpoint, materialize
 
 
-def trades_in_dollars(ticks: DataFrame) -> DataFrame:
+def trades_in_dollars(ticks: DataFrame, part_rows: int = BLOCK_ROWS) -> DataFrame:
     """Each stock tick with its dollar price, at the last yen rate quoted by then in UTC."""
-    ticks = ticks.withColumn("ts", to_utc("ts", "utc_offset_min"))
-    stocks = priced_ticks(ticks.where(F.col("symbol").endswith(STOCK_SUFFIX)))
-    rates = priced_ticks(ticks.where(F.col("symbol") == YEN_PER_DOLLAR))
-    rates = materialize(rates, "yen-rates").withColumn("quote", F.struct("ts", "tick_id", "price"))
-    return with_latest_quote(stocks, rates, "ts").select(
+    priced = ticks.where(is_price("price")).select(
+        "tick_id", "symbol", to_utc("ts", "utc_offset_min").alias("ts"), "price"
+    )
+    stocks = priced.where(F.col("symbol").endswith(STOCK_SUFFIX))
+    rates = priced.where(F.col("symbol") == YEN_PER_DOLLAR)
+    quotes = rates.withColumn("quote", F.struct("ts", "tick_id", "price"))
+    return with_latest_quote(stocks, quotes, "ts", "tick_id", part_rows).select(
         "tick_id",
         "symbol",
         F.col("ts").alias("utc_time"),

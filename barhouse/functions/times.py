@@ -22,6 +22,11 @@ def _column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def date_text(text: ColumnOrName) -> Column:
+    """The part of `text` where its date stands, for comparing dates without parsing them."""
+    return F.substring(text, 1, len("yyyy-MM-dd"))
+
+
 def leading_date(text: ColumnOrName) -> Column:
     """The valid yyyy-MM-dd that `text` starts with."""
     return F.regexp_extract(text, f"^{DATE_PATTERN}", 0).try_cast("date")

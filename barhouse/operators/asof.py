@@ -1,56 +1,71 @@
-"""Attaching to each row the latest value of one series, without a range join."""
+"""Attaching to each row the latest value of one series, without a range join.
 
-from pyspark.sql import DataFrame, Window
+Every row needs the same series, so the work is divided by time: rows and quotes meet in short
+buckets, and each bucket is told the quote that was in force when it began. A crowded bucket, such
+as that of an opening auction, is dealt into parts that each get a copy of its quotes.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barhouse.functions.times import epoch_seconds
+from barhouse.operators.joins import join_lookup
+from barhouse.operators.series import BLOCK_ROWS
+from barhouse.sources.storage import materialize
 
-BUCKET_SECONDS = 10
-SECONDS_PER_DAY = 86_400
+BUCKET_SECONDS = 60
+BUCKETS_PER_DAY = 86_400 // BUCKET_SECONDS
 
 
 def with_latest_quote(
-    rows: DataFrame, quotes: DataFrame, time: str, bucket_seconds: int = BUCKET_SECONDS
+    rows: DataFrame, quotes: DataFrame, time: str, identity: str, part_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """Add the greatest `quote` among the quotes whose `time` is at or before each row's.
+    """Each distinct row with the greatest `quote` among those whose `time` is not after its own.
 
-    `quote` is a struct that starts with the quote's time, so the greatest is the latest. Every row
-    needs the same series, so the work is divided by time: rows and quotes meet in short buckets,
-    and each bucket is told the quote that was in force when it began.
+    `quote` is a struct that starts with the quote's time, so the greatest is the latest. `identity`
+    names a column that tells the rows apart.
     """
-    bucket = F.floor(epoch_seconds(time) / bucket_seconds)
-    rows = rows.withColumn("bucket", bucket)
-    quotes = quotes.select(time, "quote", bucket.alias("bucket"))
-    in_bucket = Window.partitionBy("bucket").orderBy(time)
-    merged = (
-        rows.unionByName(quotes, allowMissingColumns=True)
-        .withColumn("latest", F.max("quote").over(in_bucket))
-        .where(F.col("quote").isNull())
-    )
-    openings = _opening_quotes(rows.select("bucket").distinct(), quotes, bucket_seconds)
+    bucket = F.floor(epoch_seconds(time) / BUCKET_SECONDS)
+    quotes = quotes.groupBy(time).agg(F.max("quote").alias("quote"))
+    quotes = materialize(quotes.withColumn("bucket", bucket), "quotes")
+    bucketed = rows.withColumn("bucket", bucket)
+    n_parts = F.ceil(F.count(identity) / part_rows).alias("n_parts")
+    summaries = bucketed.unionByName(quotes, allowMissingColumns=True).groupBy("bucket")
+    summaries = materialize(summaries.agg(F.max("quote").alias("quote"), n_parts), "buckets")
+
+    crowded = summaries.where(F.col("n_parts") > 1).select("bucket", "n_parts")
+
+    def with_part_count(table: DataFrame, spread_by: str) -> DataFrame:
+        return join_lookup(table, crowded, ["bucket"], spread_by, "left").fillna({"n_parts": 1})
+
+    own_part = F.pmod(F.xxhash64(identity), "n_parts")
+    dealt = with_part_count(bucketed.distinct(), identity).withColumn("part", own_part)
+    copies = with_part_count(quotes, time).withColumn("part", _each_part())
+    latest = F.max("quote").over(Window.partitionBy("bucket", "part").orderBy(time))
     return (
-        merged.join(openings, "bucket", "left")
-        .withColumn("quote", F.coalesce("latest", "opening"))
-        .drop("bucket", "latest", "opening")
+        dealt.unionByName(copies, allowMissingColumns=True)
+        .unionByName(_openings(summaries), allowMissingColumns=True)
+        .withColumn("latest", latest)
+        .where(F.col("quote").isNull())
+        .select(*rows.columns, F.col("latest").alias("quote"))
     )
 
 
-def _opening_quotes(buckets: DataFrame, quotes: DataFrame, bucket_seconds: int) -> DataFrame:
-    """The last quote before each bucket: carried within each day, then from day to day."""
-    closings = (
-        quotes.select("bucket", "quote")
-        .unionByName(buckets, allowMissingColumns=True)
-        .groupBy("bucket")
-        .agg(F.max("quote").alias("quote"))
-        .withColumn("day", F.floor(F.col("bucket") * bucket_seconds / SECONDS_PER_DAY))
-    )
+def _openings(summaries: DataFrame) -> DataFrame:
+    """For each part of each bucket, the last quote before it. Having no time, it sorts first."""
+    summaries = summaries.withColumn("day", F.floor(F.col("bucket") / BUCKETS_PER_DAY))
     before = (Window.unboundedPreceding, -1)
     same_day = F.max("quote").over(Window.partitionBy("day").orderBy("bucket").rowsBetween(*before))
-    # One row per day, so the calendar bounds this unpartitioned window.
+    # One row per day, so the calendar bounds this unpartitioned window and its broadcast.
     earlier_day = F.max("quote").over(Window.orderBy("day").rowsBetween(*before))
-    days = closings.groupBy("day").agg(F.max("quote").alias("quote"))
+    days = summaries.groupBy("day").agg(F.max("quote").alias("quote"))
     return (
-        closings.withColumn("same_day", same_day)
-        .join(days.select("day", earlier_day.alias("earlier_day")), "day")
-        .select("bucket", F.coalesce("same_day", "earlier_day").alias("opening"))
+        summaries.join(F.broadcast(days.select("day", earlier_day.alias("earlier_day"))), "day")
+        .withColumn("quote", F.coalesce(same_day, "earlier_day"))
+        .where(F.col("quote").isNotNull() & (F.col("n_parts") > 0))
+        .select("bucket", "quote", _each_part().alias("part"))
     )
+
+
+def _each_part() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))

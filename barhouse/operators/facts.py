@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barhouse import schemas
-from barhouse.functions.times import leading_date, leading_time, time_literal
+from barhouse.functions.times import date_text, leading_date, leading_time, time_literal
 from barhouse.functions.values import first_that_applies
 from barhouse.operators.dimensions import INSTRUMENT
 from barhouse.operators.joins import join_lookup
@@ -20,7 +20,7 @@ def bar_counts(raw: DataFrame) -> DataFrame:
 
     This is all that the dimensions and the load report need, so the bars are scanned once for them.
     """
-    by_text = raw.groupBy(*INSTRUMENT, F.left("date_str", F.lit(10)).alias("date_str")).count()
+    by_text = raw.groupBy(*INSTRUMENT, date_text("date_str").alias("date_str")).count()
     dated = by_text.select(
         *INSTRUMENT, leading_date("date_str").alias("full_date"), F.col("count").alias("n_bars")
     )
@@ -42,7 +42,7 @@ def build_facts(
     instruments = dim_instrument.select(*match, "instrument_key")
     # Matching the date as text spares parsing it for every bar. The calendar bounds the broadcast.
     days = dim_date.select(F.col("full_date").cast("string").alias("date_str"), "date_key")
-    bars = raw.withColumn("date_str", F.left("date_str", F.lit(10)))
+    bars = raw.withColumn("date_str", date_text("date_str"))
     derived = {name: F.col(name).try_cast("int") for name in schemas.DAY_FOLDER}
     derived |= {"datetime": leading_time("datetime_str"), "load_timestamp": time_literal(load_time)}
     dated = bars.join(F.broadcast(days), "date_str")

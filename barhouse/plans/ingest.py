@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barhouse import schemas
-from barhouse.functions.times import day_folder
+from barhouse.functions.times import date_text, day_folder
 from barhouse.functions.values import is_price, lookup
 from barhouse.markets import (
     MARKETS,
@@ -143,7 +143,7 @@ def fill_gaps(ticks: DataFrame, root: LakeRoot, symbols: DataFrame) -> DataFrame
     ticks = ticks.withColumn("tick_date", F.to_date("ts"))
     is_usable = (F.count("error") == 0) & F.bool_or(is_price("price"))
     offered = ticks.groupBy(*symbol_day).agg(is_usable.alias("is_usable")).where("is_usable")
-    held = root.read().select("symbol", F.left("date_str", F.lit(10)).alias("date_str")).distinct()
+    held = root.read().select("symbol", date_text("date_str").alias("date_str")).distinct()
     missing = (
         offered.withColumn("date_str", F.col("tick_date").cast("string"))
         .join(held, ["symbol", "date_str"], "left_anti")

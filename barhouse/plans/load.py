@@ -7,7 +7,8 @@ that stopped anywhere is finished by running it again.
 """
 
 import logging
-from collections.abc import Collection
+import uuid
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from functools import partial
@@ -15,14 +16,21 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.functions.times import date_key, dated_within, folder_date, is_weekday, leading_date
+from barhouse.functions.times import (
+    date_key,
+    date_text,
+    dated_within,
+    folder_date,
+    is_weekday,
+    leading_date,
+)
 from barhouse.functions.values import total, total_where
 from barhouse.markets import INSTRUMENT_TYPES
 from barhouse.operators.dimensions import new_dates, new_instruments, shared_keys
 from barhouse.operators.facts import MULTIPLIED, bar_counts, build_facts, with_mismatch
 from barhouse.session import run_together
 from barhouse.sources.landed import LandedFiles
-from barhouse.sources.storage import WriteMode, cached, materialize
+from barhouse.sources.storage import cached, materialize
 from barhouse.sources.warehouse import Dimension, Warehouse
 from barhouse.weeks import DateRange, load_week, monday_of
 
@@ -155,26 +163,32 @@ def catch_up(
 ) -> DataFrame:
     """Load the weekdays before this week that have raw bars of a type but no fact of that type.
 
-    The facts are appended, since their folders may hold other days too. Returns the missed types
-    and days with their bars, and the facts and volume now stored for them.
+    The facts are appended, since their folders may hold other days too. An earlier append that was
+    cut short is finished first, or its days would pass for loaded. Returns the missed types and
+    days with their bars, and the facts and volume now stored for them.
     """
-    type_and_day = ["instrument_type", "date_key"]
-    due = F.col("date_str") < monday_of(run_date).isoformat()
-    counts = bar_counts(raw.where(due)).where(is_weekday("full_date"))
-    loaded = warehouse.facts.read().select(*type_and_day).distinct()
-    counts = counts.withColumn("date_key", date_key("full_date"))
-    counts = materialize(counts.join(loaded, type_and_day, "left_anti"), "missed-bar-counts")
+    table, type_and_day = warehouse.facts, ["instrument_type", "date_key"]
+    table.finish_appends("catch-up-*")
+    due = raw.where(F.col("date_str") < monday_of(run_date).isoformat())
+    counts = materialize(
+        bar_counts(due)
+        .where(is_weekday("full_date"))
+        .withColumn("date_key", date_key("full_date"))
+        .join(table.read().select(*type_and_day).distinct(), type_and_day, "left_anti"),
+        "missed-bar-counts",
+    )
     missed = counts.groupBy(*type_and_day, "full_date").agg(F.sum("n_bars").alias("n_bars"))
-
-    extend_dimensions(counts, warehouse)
     days = missed.select("instrument_type", F.col("full_date").cast("string").alias("date_str"))
-    bars = raw.where(due).withColumn("date_str", F.left("date_str", F.lit(10)))
     # One row per type and day, so the calendar bounds this broadcast.
-    bars = bars.join(F.broadcast(days), ["instrument_type", "date_str"], "left_semi")
-    _write_facts(bars, counts.drop("date_key"), warehouse, load_time, "append")
+    bars = due.withColumn("date_str", date_text("date_str")).join(
+        F.broadcast(days), ["instrument_type", "date_str"], "left_semi"
+    )
 
-    stored = warehouse.facts.read().groupBy(*type_and_day)
-    stored = stored.agg(F.count("*").alias("n_facts"), F.sum("volume").alias("volume"))
+    extend_dimensions(counts, warehouse)
+    append = partial(table.append_once, token=f"catch-up-{uuid.uuid4().hex}")
+    _write_facts(bars, counts.drop("date_key"), warehouse, load_time, append)
+    totals = F.count("*").alias("n_facts"), F.sum("volume").alias("volume")
+    stored = table.read().groupBy(*type_and_day).agg(*totals)
     return missed.drop("full_date").join(stored, type_and_day, "left").fillna(0)
 
 
@@ -197,14 +211,15 @@ def _write_facts(
     counts: DataFrame,
     warehouse: Warehouse,
     load_time: datetime,
-    mode: WriteMode = "overwrite",
+    write: Callable[[DataFrame], None] | None = None,
 ) -> LoadReport:
+    write = write or warehouse.facts.write
     dimensions = warehouse.dim_instrument.read(), warehouse.dim_date.read()
     totals = total("n_bars"), total_where(F.col("reason") != MULTIPLIED, "n_bars")
     _, (n_bars, n_unmatched), n_shared_keys = run_together(
         warehouse.spark,
         [
-            lambda: warehouse.facts.write(build_facts(bars, *dimensions, load_time), mode),
+            lambda: write(build_facts(bars, *dimensions, load_time)),
             lambda: with_mismatch(counts, *dimensions).agg(*totals).first(),
             lambda: _count_shared_keys(warehouse),
         ],

@@ -11,17 +11,19 @@ from pyspark.sql import SparkSession
 # Without this, a file stream looks up each new file in a task of its own.
 FEW_LISTING_TASKS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "32"}
 
-# No result depends on these settings.
+# No result depends on these settings. They apply wherever the cluster has not chosen otherwise.
 RECOMMENDED_SETTINGS = {
     **FEW_LISTING_TASKS,
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
-    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.session.timeZone": "UTC",
+}
+
+# These can only be given when the application starts.
+START_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -30,23 +32,30 @@ RECOMMENDED_SETTINGS = {
 def start_session(
     app_name: str = "barhouse", master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
-    """Get or start a session with the recommended settings, overridden by `settings`."""
+    """Get or start a session with `settings`, and the recommended ones where none are given."""
     builder = SparkSession.builder.appName(app_name)
     if master is not None:
         builder = builder.master(master)
-    return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
+    spark = builder.config(map=START_SETTINGS | (settings or {})).getOrCreate()
+    _apply_where_unset(spark, RECOMMENDED_SETTINGS)
+    return spark
 
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Within a block, apply those of the settings that the session leaves open."""
+def _apply_where_unset(spark: SparkSession, settings: dict[str, str]) -> list[str]:
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
+    return unset
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Within a block, apply those of the settings that the session leaves open."""
+    applied = _apply_where_unset(spark, settings)
     try:
         yield
     finally:
-        for key in unset:
+        for key in applied:
             spark.conf.unset(key)
 
 

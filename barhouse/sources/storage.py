@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barhouse.session import default_settings
+
 WriteMode = Literal["overwrite", "append"]
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SMALL_WRITE_BYTES = 8 * 1024**2
+COALESCE_BEFORE_CACHING = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 _made_in_block: ContextVar[list[tuple[Any, Any]] | None] = ContextVar("made_in_block", default=None)
 
@@ -139,8 +142,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[int]:
     """Compute `rows` once for all their uses in a block, which is told their number."""
+    with default_settings(rows.sparkSession, COALESCE_BEFORE_CACHING):
+        rows.persist()
     try:
-        yield rows.persist().count()
+        yield rows.count()
     finally:
         rows.unpersist()
 

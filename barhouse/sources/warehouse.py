@@ -133,10 +133,16 @@ class PartitionedTable(StoredTable):
         if not storage.is_complete(self.spark, staging):
             # Only a static overwrite leaves the marker of a complete write.
             self._writer(rows, "overwrite").options(partitionOverwriteMode="static").save(staging)
+        self.finish_appends(token)
+
+    def finish_appends(self, tokens: str) -> None:
+        """Publish what is left of the fully staged batches whose token matches a glob pattern."""
         depth = len(self.partition_columns)
-        for staged in storage.glob(self.spark, f"{staging}/{'[a-z]*=*/' * depth}part-*"):
-            inside_table = "/".join(staged.split("/")[-depth - 1 :])
-            storage.publish(self.spark, staged, f"{self.location()}/{inside_table}")
+        for marker in storage.glob(self.spark, f"{self.location()}/_batches/{tokens}/_SUCCESS"):
+            data_files = f"{marker.removesuffix('_SUCCESS')}{'[a-z]*=*/' * depth}part-*"
+            for staged in storage.glob(self.spark, data_files):
+                inside_table = "/".join(staged.split("/")[-depth - 1 :])
+                storage.publish(self.spark, staged, f"{self.location()}/{inside_table}")
         self.register()
 
     def _writer(self, rows: DataFrame, mode: storage.WriteMode) -> DataFrameWriter:

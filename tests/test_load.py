@@ -9,6 +9,7 @@ from barhouse.functions.symbols import wide_instrument_key
 from barhouse.markets import PRIME
 from barhouse.plans import load
 from barhouse.plans.corrections import merge_corrections
+from barhouse.sources import storage
 from barhouse.sources.landed import LandedFiles
 from barhouse.sources.layouts import WITH_TICKER
 from barhouse.sources.warehouse import Dimension, PartitionedTable, Warehouse
@@ -26,6 +27,7 @@ from tests.building import (
     write_files,
 )
 from tests.comparing import assert_same_rows, rows_of
+from tests.failing import stopping_after
 
 
 @pytest.fixture
@@ -164,6 +166,16 @@ def test_catching_up_keeps_stored_facts_and_loads_a_day_once(spark, warehouse):
     assert rows_of(stored) == [(20250103, 6), (20250106, 6)]
 
 
+def test_a_catch_up_that_stops_within_a_day_is_finished_by_the_next(spark, warehouse, monkeypatch):
+    folders = ["2025-01-03", "2025-01-06"]
+    raw = frame(spark, TYPED_RAW, [raw_bar("1.T", "2025-01-03", folder) for folder in folders])
+    with stopping_after(monkeypatch, storage, "publish"):
+        load.catch_up(raw, warehouse, RUN_DATE, LOAD_TIME)
+    assert warehouse.facts.read().count() == 1
+    load.catch_up(raw, warehouse, RUN_DATE, LOAD_TIME)
+    assert rows_of(warehouse.facts.read().select("day")) == [(3,), (6,)]
+
+
 def test_nine_column_stock_files_reach_the_warehouse(spark, warehouse, tmp_path):
     records = ["t,1,2,3,4,5,1.T,1.T,2025-01-06", "t,1,2,3,4,5,,1.T,2025-01-06", "t,1,2"]
     files = {"data.csv": "\n".join([WITH_TICKER.header, *records]), "notes.txt": "no bars"}

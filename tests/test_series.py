@@ -50,8 +50,9 @@ def test_running_vwap_crosses_block_edges(skewed, block_rows):
     assert_matches_sql(result, skewed.folder, sql.RUNNING_VWAP)
 
 
-def test_rates_are_carried_over_buckets_and_days(skewed):
-    result = trades_in_dollars(skewed["quote_ticks"])
+@pytest.mark.parametrize("part_rows", [1, 10_000])
+def test_rates_reach_every_part_of_later_buckets_and_days(skewed, part_rows):
+    result = trades_in_dollars(skewed["quote_ticks"], part_rows)
     assert_matches_sql(result, skewed.folder, sql.STOCK_TICKS_IN_USD)
 
 

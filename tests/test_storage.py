@@ -13,6 +13,7 @@ from barhouse.sources.catalog import work_database
 from barhouse.sources.warehouse import Warehouse
 from tests.building import fact, frame, instrument
 from tests.comparing import assert_same_rows
+from tests.failing import stopping_after
 
 
 def cluster_session(settings):
@@ -67,14 +68,7 @@ def test_a_failed_replacement_leaves_the_old_dimension_in_force(spark, tmp_path)
 
 def test_a_batch_is_appended_once_even_if_publishing_stops_halfway(spark, warehouse, monkeypatch):
     batch = frame(spark, schemas.FACTS, [fact(1, "2025-01-06 09:00"), fact(1, "2025-01-07 09:00")])
-    publish = storage.publish
-
-    def publish_and_stop(*arguments):
-        publish(*arguments)
-        raise OSError("stopped")
-
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(storage, "publish", publish_and_stop)
+    with stopping_after(monkeypatch, storage, "publish"):
         warehouse.facts.append_once(batch, "first")
     for _ in range(2):
         warehouse.facts.append_once(batch, "first")

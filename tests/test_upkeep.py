@@ -15,10 +15,11 @@ from barhouse.sources.landed import LandedFiles
 from barhouse.sources.layouts import CANONICAL, DAILY, WITH_TICKER
 from barhouse.sources.snapshot import Snapshot
 from barhouse.sources.sql import RAW_CSV_SCAN
-from barhouse.sources.warehouse import Dimension
+from barhouse.sources.warehouse import PartitionedTable
 from barhouse.weeks import DateRange
 from tests.building import daily_facts, fact, files_under, frame, instrument, listed, write_files
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_rows
+from tests.failing import stopping_after
 
 DAY = f"{PRIME.root}/year=2025/month=01/day=06"
 
@@ -56,11 +57,7 @@ def test_a_stopped_key_repair_does_not_move_facts_twice(spark, warehouse, monkey
     warehouse.facts.write(frame(spark, schemas.FACTS, facts))
     untouched = files_under(warehouse.facts.location(), "day=1/part-*")
 
-    def stop(*_):
-        raise OSError("stopped")
-
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(Dimension, "replace", stop)
+    with stopping_after(monkeypatch, PartitionedTable, "write"):
         upkeep.merge_duplicate_keys(warehouse)
     assert rows_of(upkeep.merge_duplicate_keys(warehouse)) == [(2, 1, 1), (3, 2, 1)]
     assert upkeep.merge_duplicate_keys(warehouse).isEmpty()
