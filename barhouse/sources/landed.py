@@ -1,10 +1,10 @@
 """Reading a lake area as others left it: mixed layouts, stray files and broken lines.
 
-Files are read as lines, so a large file is split over tasks like any other. A first pass, which
-parses nothing, finds each file's header; the second splits every record by its file's layout.
+Files are read as lines. A first pass, which parses nothing, finds each file's header; the second
+splits every record by its file's layout.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -17,24 +17,37 @@ from barhouse.markets import MARKETS, Market
 from barhouse.operators.joins import join_lookup
 from barhouse.sources import layouts, storage
 
+WHOLE_FILE_BYTES = 4 * 1024**2
+BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
-def read_lines(reader: DataFrameReader | DataStreamReader, area: str) -> DataFrame:
-    """Every line of every CSV file under `area`, as a table or as a stream."""
-    reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.csv", lineSep="\n")
-    text = F.col("value")
-    return (
-        reader.schema("value string")
-        .text(area)
-        .select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_size").alias("file_size"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.octet_length(text).alias("line_size"),
-            F.when(text.endswith("\r"), F.left(text, F.length(text) - 1))
-            .otherwise(text)
-            .alias("line"),
-        )
-    )
+
+def read_lines(
+    new_reader: Callable[[], DataFrameReader | DataStreamReader],
+    area: str,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+) -> DataFrame:
+    """Every line of every CSV file under `area`, as a table or as a stream.
+
+    Spark's line reader splits a large file over tasks, but takes long to open one. Files of up to
+    `whole_file_bytes`, which appends leave in great numbers, are therefore read in one piece.
+    """
+    text, size = F.col("value"), F.col("_metadata.file_size")
+    origin = [
+        F.col("_metadata.file_path").alias("uri"),
+        size.alias("file_size"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+    ]
+
+    def files(file_format: str, schema: str) -> DataFrame:
+        options = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv", "lineSep": "\n"}
+        return new_reader().load(area, file_format, schema, **options)
+
+    cut = F.explode(F.split(F.col("content").cast("string"), "\n")).alias("value")
+    small = files("binaryFile", BINARY_FILES).where(size <= whole_file_bytes).select(*origin, cut)
+    large = files("text", "value string").where(size > whole_file_bytes).select(*origin, text)
+    line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    measured = small.union(large).withColumns({"line_size": F.octet_length(text), "line": line})
+    return measured.drop("value")
 
 
 class LandedFiles:
@@ -53,7 +66,7 @@ class LandedFiles:
     @classmethod
     def under(cls, spark: SparkSession, area: str) -> "LandedFiles":
         """Look at everything that lies in the folder `area` now."""
-        return cls(area, read_lines(spark.read, area))
+        return cls(area, read_lines(lambda: spark.read, area))
 
     def n_records(self) -> int:
         """The number of records in all data files."""

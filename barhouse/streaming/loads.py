@@ -69,8 +69,8 @@ def load_arriving_files(
 
     storage.make_folder(spark, area)
     warehouse.create()
-    reader = spark.readStream.options(maxFileAge=ANY_FILE_AGE, maxBytesPerTrigger=max_batch_bytes)
-    return run.for_each_batch(read_lines(reader, area), store)
+    limits = {"maxFileAge": ANY_FILE_AGE, "maxBytesPerTrigger": max_batch_bytes}
+    return run.for_each_batch(read_lines(lambda: spark.readStream.options(**limits), area), store)
 
 
 def add_arriving_instruments(

@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from barhouse import schemas
 from barhouse.markets import FOREX, PRIME
 from barhouse.sources.archive import unpack_files
-from barhouse.sources.landed import LandedFiles
+from barhouse.sources.landed import LandedFiles, read_lines
 from barhouse.sources.layouts import CANONICAL, DAILY, WITH_TICKER
 from tests.building import files_under, frame, raw_bar, write_files
 from tests.comparing import assert_same_rows
@@ -139,8 +139,12 @@ def test_a_large_file_is_split_over_tasks_and_loses_only_its_first_line(spark, t
     session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
     symbols = [f"{number}.T" if number % 2 else "Symbol" for number in range(1_000)]
     lines = [DAILY.header.replace("Symbol", symbol) for symbol in symbols]
-    write_files(tmp_path, {f"{PRIME.root}/{DAY}/large.csv": "\r\n".join(lines)})
-    records = LandedFiles.under(session, str(tmp_path)).raw_bars()
+    content = "\r\n".join(lines)
+    files = {"large.csv": content, "marked.csv": f"\N{BYTE ORDER MARK}{content}"}
+    write_files(tmp_path / PRIME.root / DAY, files)
+    area = str(tmp_path)
+    in_blocks = read_lines(lambda: session.read, area, whole_file_bytes=4_096)
+    records = LandedFiles(area, in_blocks).scan()
     assert_same_rows(records.select("symbol"), [(symbol,) for symbol in symbols[1:]])
     assert records.selectExpr("spark_partition_id()").distinct().count() > 5
 

@@ -30,7 +30,7 @@ def results(request, spark):
     """The selected queries, started a few at a time: on small tables they mostly wait."""
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {
         (name, tables): pool.submit(QUERIES[name], spark, request.getfixturevalue(tables))
         for name, tables in dict.fromkeys(cases)

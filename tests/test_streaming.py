@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from barhouse import schemas
 from barhouse.functions.sql import RAW, instrument_key
 from barhouse.markets import PRIME
+from barhouse.sources.landed import WHOLE_FILE_BYTES
 from barhouse.sources.layouts import CANONICAL
 from barhouse.sources.snapshot import Snapshot
 from barhouse.streaming import loads, queries, sql, ticks
@@ -142,6 +143,16 @@ def test_each_file_is_loaded_once_however_old(warehouse, run, tmp_path):
         assert [table.read().count() for table in warehouse.star] == [1, 1, n_files]
 
 
+def test_large_and_small_files_arrive_in_one_stream(warehouse, tmp_path):
+    header, record = f"{CANONICAL.header}\n", "2025-01-06 09:00:00,1,2,3,4,5,1.T,2025-01-06\n"
+    n_copies = WHOLE_FILE_BYTES // len(record) + 1
+    files = {"small.csv": header + record, "large.csv": header + n_copies * record}
+    write_files(tmp_path / "lake" / PRIME.root / "year=2025/month=01/day=06", files)
+    once = StreamRun(str(tmp_path / "checkpoint"))
+    loads.load_arriving_files(str(tmp_path / "lake"), warehouse, once).awaitTermination()
+    assert warehouse.facts.read().count() == n_copies + 1
+
+
 def test_a_repeated_batch_adds_no_instrument_twice(spark, warehouse, run):
     bars = [raw_bar(symbol, f"2025-01-0{day}") for day, symbol in enumerate("ABA", start=1)]
     feed = RecordedFeed(frame(spark, TYPED_RAW, bars), F.col("date_str").cast(schemas.TIME))
