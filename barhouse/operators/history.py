@@ -38,6 +38,18 @@ def extend_history(history: DataFrame, listing: DataFrame) -> DataFrame:
     return versions.withColumns(numbering).select(*schemas.STOCK_HISTORY.names)
 
 
+def with_version_in_force(days: DataFrame, history: DataFrame, day: str) -> DataFrame:
+    """Add the `version` and attributes that each row's symbol had on `day`; null if unlisted.
+
+    Rows meet their own symbol's few versions only, and these never overlap, so no row is repeated.
+    """
+    versions = history.withColumnRenamed("symbol", "listed_symbol")
+    in_force = (F.col("symbol") == F.col("listed_symbol")) & F.col(day).between(
+        F.col("effective_start_date"), F.coalesce("effective_end_date", day)
+    )
+    return days.join(versions, in_force, "left").select(*days.columns, "version", *ATTRIBUTES)
+
+
 def _runs(entries: DataFrame) -> DataFrame:
     # One row per snapshot, so the calendar bounds this unpartitioned window.
     following = F.lead("snapshot_date").over(Window.orderBy("snapshot_date"))

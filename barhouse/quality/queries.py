@@ -4,9 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barhouse.operators.history import extend_history
 from barhouse.quality import feed_audits, lake_audits, validation, warehouse_audits
+from barhouse.schemas import STOCK_HISTORY
 from barhouse.sources.snapshot import RUN_DATE, Snapshot
-from barhouse.sources.storage import work_folder
+from barhouse.sources.storage import empty, work_folder
 
 
 def csv_line_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -93,3 +95,11 @@ def missing_trading_days(spark: SparkSession, sf_dir: str) -> DataFrame:
 def instrument_freshness(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each instrument's stored history, and how far its end lags behind the calendar."""
     return warehouse_audits.freshness(*Snapshot(spark, sf_dir).star())
+
+
+def facts_by_listing_version(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each stock's facts by the name and segment it had at the time, or as unlisted."""
+    tables = Snapshot(spark, sf_dir)
+    history = extend_history(empty(spark, STOCK_HISTORY), tables["exchange_listing"])
+    facts, dim_instrument = tables["fact_market_data"], tables["dim_instrument"]
+    return warehouse_audits.facts_per_version(facts, dim_instrument, history)

@@ -10,7 +10,7 @@ from barhouse.functions.sql import (
     instrument_key,
     key_date,
 )
-from barhouse.plans.sql import WEEKLY_LOAD
+from barhouse.plans.sql import INSTRUMENT_HISTORY, WEEKLY_LOAD
 
 CSV_LINE_QUARANTINE = f"""
 WITH {RECORDS},
@@ -222,3 +222,18 @@ SELECT *, CASE WHEN n_facts > 0 THEN (SELECT count(*) FROM dim_date WHERE date_k
           END AS days_behind
 FROM history
 """
+
+FACTS_BY_LISTING_VERSION = f"""
+WITH {KEYS},
+facts AS (
+    SELECT symbol, {key_date("date_key")} AS full_date
+    FROM fact_market_data JOIN keys USING (instrument_key)
+    WHERE instrument_type = 'stock' AND symbol IS NOT NULL
+)
+SELECT facts.symbol, version, name, segment, count(*) AS n_facts, min(full_date) AS first_date,
+       max(full_date) AS last_date
+FROM facts LEFT JOIN ({INSTRUMENT_HISTORY}) history
+    ON history.symbol = facts.symbol AND full_date >= effective_start_date
+    AND full_date <= coalesce(effective_end_date, DATE 'infinity')
+GROUP BY ALL
+"""

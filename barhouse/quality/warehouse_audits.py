@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from barhouse.functions.times import date_key, is_weekday, key_date, leading_date
 from barhouse.functions.values import total, total_where
-from barhouse.operators.daily import KEY_AND_DAY, day_by_day
+from barhouse.operators.daily import KEY_AND_DAY, day_by_day, stock_facts
 from barhouse.operators.dimensions import describe_keys
+from barhouse.operators.history import with_version_in_force
 from barhouse.schemas import FACT_PARTITION
 from barhouse.sources.storage import materialize
 
@@ -108,3 +109,26 @@ def freshness(facts: DataFrame, dim_instrument: DataFrame, dim_date: DataFrame)
         .fillna(0, ["n_facts", "n_days"])
         .select("instrument_key", "symbol", *history.columns[1:], "days_behind")
     )
+
+
+def facts_per_version(facts: DataFrame, dim_instrument: DataFrame, history: DataFrame) -> DataFrame:
+    """Each stock's facts under the version of its listing that was valid on their day.
+
+    A null version holds the facts of days on which the listing did not have the stock.
+    """
+    days = (
+        stock_facts(facts)
+        .groupBy(*KEY_AND_DAY)
+        .count()
+        .join(describe_keys(dim_instrument, "symbol").dropna(), "instrument_key")
+        .withColumn("full_date", key_date("date_key"))
+    )
+    return (
+        with_version_in_force(days, history, "full_date")
+        .groupBy("symbol", "version", "name", "segment")
+        .agg(
+            F.sum("count").alias("n_facts"),
+            F.min("full_date").alias("first_date"),
+            F.max("full_date").alias("last_date"),
+        )
+    )

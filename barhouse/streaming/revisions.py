@@ -22,11 +22,14 @@ class RevisedTable:
     path: str
     schema: StructType
     key: tuple[str, ...]
+    consolidate_every: int | None = None
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows, at most one per key. A true `removed` column withdraws its key."""
         removed = F.col("removed") if "removed" in rows.columns else F.lit(False)
         self._write(rows, removed, "batch", batch_id)
+        if self.consolidate_every and batch_id % self.consolidate_every == 0:
+            self.consolidate()
 
     def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
         """The current rows, or the rows as they were `before` a batch.

@@ -55,18 +55,22 @@ TURNOVER = table(
 
 
 class LiveTables:
-    """The tables under `path` that the tick streams keep."""
+    """The tables under `path` that the tick streams keep.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        def revised(name: str, schema: StructType, *key: str) -> RevisedTable:
-            return RevisedTable(spark, f"{path}/{name}", schema, key)
+    The two small ones, which every batch reads whole, are consolidated as the streams go.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, consolidate_every: int = 50) -> None:
+        def revised(name: str, schema: StructType, *key: str, small: bool = False) -> RevisedTable:
+            every = consolidate_every if small else None
+            return RevisedTable(spark, f"{path}/{name}", schema, key, every)
 
         self.minute_bars = revised("minute_bars", MINUTE_BARS, "symbol", "bar_start")
         self.alerts = revised("price_alerts", ALERTS, "symbol", "window_start")
         self.sessions = revised("sessions", SESSIONS, "symbol", "first_ts")
-        self.board = revised("quote_board", BOARD, "symbol")
-        self.hourly_rates = revised("hourly_rates", HOURLY_RATES, "utc_hour")
         self.turnover = revised("usd_turnover", TURNOVER, "symbol", "utc_hour")
+        self.board = revised("quote_board", BOARD, "symbol", small=True)
+        self.hourly_rates = revised("hourly_rates", HOURLY_RATES, "utc_hour", small=True)
 
 
 def keep_minute_bars(
@@ -195,23 +199,24 @@ def keep_usd_turnover(
     Both feeds are reduced to hours before they meet, so the calendar bounds the rates that are
     broadcast. A late rate converts its stored hour anew.
     """
+    turnover, key = tables.turnover, list(tables.turnover.key)
 
     def store(hours: DataFrame, batch_id: int) -> None:
         with cached(hours):
             new_rates = hours.where(~F.col("is_trade")).select(*HOURLY_RATES.names)
             tables.hourly_rates.upsert(new_rates, batch_id)
-            key = list(tables.turnover.key)
-            in_yen = [*key, "n_trades", "turnover_jpy"]
-            traded = hours.where("is_trade").select(*in_yen)
-            repriced = (
-                tables.turnover.read(before=batch_id)
-                .join(F.broadcast(new_rates), "utc_hour", "left_semi")
-                .join(traded, key, "left_anti")
-            )
-            revised = traded.unionByName(repriced.select(*in_yen))
-            revised = revised.join(F.broadcast(tables.hourly_rates.read()), "utc_hour", "left")
+            revised = hours.where("is_trade").select(*key, "n_trades", "turnover_jpy")
+            since = new_rates.agg(F.min("utc_hour")).first()[0]
+            if since is not None:
+                repriced = (
+                    turnover.read(before=batch_id, where=F.col("utc_hour") >= time_literal(since))
+                    .join(F.broadcast(new_rates), "utc_hour", "left_semi")
+                    .join(revised, key, "left_anti")
+                )
+                revised = revised.unionByName(repriced.select(*revised.columns))
+            priced = revised.join(F.broadcast(tables.hourly_rates.read()), "utc_hour", "left")
             in_dollars = F.col("turnover_jpy") / F.col("rate")
-            tables.turnover.upsert(revised.withColumn("turnover_usd", in_dollars), batch_id)
+            turnover.upsert(priced.withColumn("turnover_usd", in_dollars), batch_id)
 
     feeds = (
         trades.where(F.col("size") > 0)

@@ -52,7 +52,7 @@ def run(tmp_path):
 
 @pytest.fixture
 def tables(spark, tmp_path):
-    return ticks.LiveTables(spark, str(tmp_path / "tables"))
+    return ticks.LiveTables(spark, str(tmp_path / "tables"), consolidate_every=1)
 
 
 def keep_turnover(feed, tables, run, **options):
