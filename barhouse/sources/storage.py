@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from barhouse.session import default_settings
 
-WriteMode = Literal["overwrite", "append"]
+WriteMode = Literal["overwrite", "append", "errorifexists"]
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SMALL_WRITE_BYTES = 8 * 1024**2
@@ -119,9 +119,9 @@ def temporary_work() -> Iterator[None]:
             filesystem.cancelDeleteOnExit(location)
 
 
-def store(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+def store(rows: DataFrame, path: str, mode: WriteMode = "errorifexists") -> DataFrame:
     """Write `rows` as a Parquet table at `path`, by default a new one. Returns them as stored."""
-    rows.write.mode(mode).parquet(path)
+    writer(rows, mode).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -164,12 +164,14 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 
 def writer(rows: DataFrame, mode: WriteMode) -> DataFrameWriter:
-    """A writer that never commits what an earlier, killed write left in the same folder."""
-    if mode not in ("overwrite", "append"):
-        raise ValueError(f"unknown write mode {mode!r}; choose from overwrite, append")
-    # Hadoop commits everything under _temporary/<attempt>, and the attempt is 0 unless it is set.
-    attempt = 1 + secrets.randbelow(2**30)
-    return rows.write.mode(mode).option("mapreduce.job.application.attempt.id", attempt)
+    """A writer that marks its success, and never commits what a killed write left in its folder."""
+    options = {
+        # Versions and batches count only once marked, so a cluster must not turn the marker off.
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+        # Hadoop commits everything under _temporary/<attempt>, and by default that is always 0.
+        "mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30),
+    }
+    return rows.write.mode(mode).options(**options)
 
 
 def partitioned_writer(rows: DataFrame, columns: Sequence[str], mode: WriteMode) -> DataFrameWriter:

@@ -1,5 +1,6 @@
 """The Parquet star schema. It allows one writer at a time; a stopped job is simply run again."""
 
+import re
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
@@ -119,7 +120,10 @@ class PartitionedTable(StoredTable):
     def write_empty(self, paths: Iterable[str]) -> None:
         """Replace the given partitions by empty ones, which `write` cannot express."""
         no_rows = storage.empty(self.spark, self.schema).drop(*self.partition_columns)
+        one_partition = "/".join(f"{name}=[^/]+" for name in self.partition_columns)
         for path in paths:
+            if not re.fullmatch(one_partition, path):
+                raise ValueError(f"{path!r} is not a single partition of {self.name}")
             storage.writer(no_rows, "overwrite").parquet(f"{self.location()}/{path}")
         self.register()
 

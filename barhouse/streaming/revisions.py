@@ -60,7 +60,7 @@ class RevisedTable:
     def _write(self, rows: DataFrame, removed: Column, kind: str, batch_id: int) -> None:
         marks = removed.alias("removed"), F.lit(batch_id).cast("bigint").alias("batch_id")
         revisions = rows.select(*self.schema.names, *marks)
-        revisions.write.mode("overwrite").parquet(f"{self.path}/{kind}-{batch_id}")
+        storage.writer(revisions, "overwrite").parquet(f"{self.path}/{kind}-{batch_id}")
 
     def _complete(self, kind: str, before: int | None = None) -> list[int]:
         numbers = storage.complete_versions(self.spark, f"{self.path}/{kind}-")

@@ -66,6 +66,20 @@ def test_a_failed_replacement_leaves_the_old_dimension_in_force(spark, tmp_path)
         assert_same_rows(stored.select("name"), [("new",), ("added",)])
 
 
+def test_a_replacement_takes_effect_where_success_markers_are_turned_off(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    table = Warehouse(session, str(tmp_path)).dim_instrument
+    table.replace(frame(session, schemas.DIM_INSTRUMENT, [instrument(1, "1.T")]))
+    assert table.read().count() == 1
+
+
+@pytest.mark.parametrize("path", ["", "instrument_type=stock", "../dim_date"])
+def test_nothing_but_a_single_partition_can_be_emptied(warehouse, path):
+    with pytest.raises(ValueError, match="not a single partition"):
+        warehouse.facts.write_empty([path])
+
+
 def test_a_batch_is_appended_once_even_if_publishing_stops_halfway(spark, warehouse, monkeypatch):
     batch = frame(spark, schemas.FACTS, [fact(1, "2025-01-06 09:00"), fact(1, "2025-01-07 09:00")])
     with stopping_after(monkeypatch, storage, "publish"):
