@@ -30,8 +30,8 @@ def with_latest_quote(
     quotes = materialize(quotes.withColumn("bucket", bucket), "quotes")
     bucketed = rows.withColumn("bucket", bucket)
     n_parts = F.ceil(F.count(identity) / part_rows).alias("n_parts")
-    summaries = bucketed.unionByName(quotes, allowMissingColumns=True).groupBy("bucket")
-    summaries = materialize(summaries.agg(F.max("quote").alias("quote"), n_parts), "buckets")
+    buckets = bucketed.unionByName(quotes, allowMissingColumns=True).groupBy("bucket")
+    summaries = materialize(buckets.agg(F.max("quote").alias("quote"), n_parts), "buckets")
 
     crowded = summaries.where(F.col("n_parts") > 1).select("bucket", "n_parts")
 

@@ -30,7 +30,7 @@ def with_blocks(
     `slot` is a coarse time, such as the hour or the second, that never falls along a series. Whole
     slots are packed into blocks of about `block_rows` distinct values of `identity`. Slots are also
     repeated in later blocks, marked `is_lead_in`, until each block starts with `lead_in` earlier
-    values. Only counts are shuffled here, and the join back has rows for the long series alone.
+    values. Short series are only counted; the join back has rows for the long ones alone.
     """
     slotted = rows.withColumn("slot", slot)
     long_series = rows.groupBy(*keys).count().where(F.col("count") > block_rows).drop("count")
