@@ -18,6 +18,7 @@ from barhouse.operators.bars import union_feeds
 from barhouse.operators.universe import stock_universe, watched_universe
 from barhouse.plans import corrections, ingest, load, rewrite, upkeep
 from barhouse.plans.weekly import run_week
+from barhouse.quality.validation import screen_bars
 from barhouse.session import start_session
 from barhouse.sources import catalog, listing
 from barhouse.sources.lake import Lake
@@ -121,6 +122,11 @@ class Commands:
         days = self.options.days and DateRange.including(*self.options.days)
         upkeep.refresh_daily_bars(self._warehouse().facts.read(), self._warehouse(), days)
 
+    def validate(self) -> None:
+        """Divide the lake's bars into a clean table and a quarantine."""
+        clean, quarantine = f"{self.options.target}/clean", f"{self.options.target}/quarantine"
+        screen_bars(self._raw_bars(), clean, quarantine).counts.show()
+
     def migrate(self) -> None:
         """Rewrite a lake's files of all layouts into a new lake."""
         old = LandedFiles.under(self.spark, self.options.lake)
@@ -190,14 +196,14 @@ def _provider_options() -> argparse.ArgumentParser:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """The commands and their options. The clock is read here, once, and nowhere else."""
+    """The commands and their options. The batch jobs get date and time from here."""
     now = datetime.now().replace(microsecond=0)
     day, moment = date.fromisoformat, datetime.fromisoformat
     database = _option("--database", help="database in which to keep the tables registered")
     lake = _option("--lake", required=True, help="base folder of the CSV lake")
     warehouse = _option("--warehouse", required=True, help="base folder of the star schema")
     warehouse.add_argument("--wide-keys", action="store_true", help="64-bit keys for new symbols")
-    target = _option("--target", required=True, help="base folder of the new lake")
+    target = _option("--target", required=True, help="new folder to write to")
     run_date = _option("--run-date", type=day, default=now.date(), help="default: today")
     load_time = _option("--load-time", type=moment, default=now, help="default: now")
     days = _option("--days", type=day, nargs=2, metavar=("FIRST", "LAST"))
@@ -229,6 +235,7 @@ def build_parser() -> argparse.ArgumentParser:
         Commands.complete_calendar: [*loading, holidays],
         Commands.repair_keys: [database, warehouse],
         Commands.refresh_daily_bars: [database, warehouse, days],
+        Commands.validate: [database, lake, markets, layouts, target],
         Commands.migrate: [lake, target],
         Commands.compact: [database, lake, target],
         Commands.query: [name, snapshot, output],

@@ -5,9 +5,11 @@ import shlex
 import pytest
 
 from barhouse.cli import build_parser, main
+from barhouse.markets import PRIME
 from barhouse.sources.catalog import work_database
+from barhouse.sources.layouts import WITH_TICKER
 from barhouse.sources.sql import SYMBOL_UNIVERSE
-from tests.building import listed, tick, write_snapshot
+from tests.building import listed, tick, write_files, write_snapshot
 from tests.comparing import assert_matches_sql
 
 
@@ -39,6 +41,22 @@ def test_a_week_of_commands(spark, tmp_path):
     assert {row.name for row in instruments} == {"One", None}
 
 
+def test_an_older_lake_is_migrated_checked_and_loaded(spark, tmp_path):
+    record = "2025-01-06 09:00:00+09:00,2,3,1,2,5,1.T,1.T,2025-01-06"
+    day = tmp_path / "old" / PRIME.root / "year=2025/month=01/day=06"
+    write_files(day, {"data.csv": f"{WITH_TICKER.header}\n{record}\n{record}\n"})
+
+    def rows_after(command, folder):
+        main(shlex.split(command.replace("@", f"{tmp_path}/")))
+        return spark.read.parquet(str(tmp_path / folder)).count()
+
+    facts = "star/fact_market_data"
+    assert rows_after("migrate --lake @old --target @new", "new/_reports/skipped_files") == 0
+    assert rows_after("validate --lake @new --target @checked", "checked/clean") == 2
+    assert rows_after("load --lake @new --warehouse @star --run-date 2025-01-15", facts) == 2
+    assert rows_after("merge-corrections --lake @new --warehouse @star", facts) == 1
+
+
 def test_a_query_writes_its_result(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "result")
     main(["query", "symbol_universe", "--snapshot", awkward_dir, "--output", output])
