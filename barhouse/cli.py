@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barhouse import schemas
 from barhouse.functions.symbols import instrument_key, wide_instrument_key
-from barhouse.markets import INTERVAL_MINUTES, WEEKLY_MARKETS, Market, market_named
+from barhouse.markets import INTERVAL_MINUTES, MINUTE_BARS, WEEKLY_MARKETS, Market, market_named
 from barhouse.operators.bars import union_feeds
 from barhouse.operators.universe import stock_universe, watched_universe
 from barhouse.plans import corrections, ingest, load, rewrite, upkeep
@@ -31,6 +31,7 @@ from barhouse.streaming.runner import StreamRun
 from barhouse.weeks import DateRange, fetch_week
 
 QUERY_PACKAGES = ("plans", "sources", "operators", "quality", "analytics", "models", "streaming")
+USUAL_INTERVAL = "usual"
 
 
 def snapshot_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -62,7 +63,9 @@ class Commands:
         wants_stocks = any(market.segment for market in markets)
         stocks = stock_universe(self._listing()) if wants_stocks else None
         universe = union_feeds(stocks, watched_universe(self._watchlist()))
-        intervals = {each: self.options.interval or each.default_interval for each in markets}
+        intervals = dict.fromkeys(markets, self.options.interval)
+        if self.options.interval == USUAL_INTERVAL:
+            intervals = {market: market.default_interval for market in markets}
         days = fetch_week(self.options.run_date)
         report = ingest.ingest(self._provider(), self._lake(), universe, intervals, days)
         report.without_bars().show(truncate=80)
@@ -210,7 +213,12 @@ def build_parser() -> argparse.ArgumentParser:
     late = _option("--max-days-late", type=int, help="open only folders this soon after the week")
     markets = _option("--markets", type=market_named, nargs="+", default=list(WEEKLY_MARKETS))
     layouts = _option("--mixed-layouts", action="store_true", help="read each file by its header")
-    interval = _option("--interval", choices=INTERVAL_MINUTES, help="default: each market's own")
+    interval = _option(
+        "--interval",
+        choices=[*INTERVAL_MINUTES, USUAL_INTERVAL],
+        default=MINUTE_BARS,
+        help=f"default: %(default)s, which the loads read; {USUAL_INTERVAL} is each market's own",
+    )
     stocks = _option("--listing", help="exchange listing: a Parquet table, or the exchange's CSV")
     watchlist = _option("--watchlist", help="Parquet table; default: the built-in symbols")
     holidays = _option("--holidays", required=True, help="Parquet table of closing days")

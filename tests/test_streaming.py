@@ -19,7 +19,7 @@ from barhouse.streaming import loads, queries, sql, ticks
 from barhouse.streaming.replay import RecordedFeed, play
 from barhouse.streaming.revisions import RevisedTable
 from barhouse.streaming.runner import StreamRun
-from tests.building import TYPED_RAW, at, frame, raw_bar, tick, write_files
+from tests.building import TYPED_RAW, at, files_under, frame, raw_bar, tick, write_files
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 
 
@@ -132,6 +132,19 @@ def test_consolidating_keeps_rows_and_lets_the_last_batch_come_again(spark, tmp_
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"through-1", "batch-2"}
 
 
+def test_landed_frames_hide_the_files_of_an_unfinished_batch(spark, awkward_dir, tmp_path):
+    lake = tmp_path / "lake"
+    feed = RecordedFeed(Snapshot(spark, awkward_dir)["provider_frames"], F.col("fetched_at"))
+    start = partial(loads.land_frames, feed.stream, str(lake), StreamRun(str(tmp_path / "state")))
+    play(spark, start, feed.deliver, n_deliveries=2)
+    path, content = files_under(lake).popitem()
+    assert content.decode().startswith(CANONICAL.header)
+    write_files(lake, {path.replace("part-", "part-unfinished-"): content.decode()})
+    play(spark, start, feed.deliver)
+    landed = loads.read_landed_frames(spark, str(lake))
+    assert_matches_sql(landed, awkward_dir, sql.STREAM_FRAMES_TO_LAKE)
+
+
 def test_each_file_is_loaded_once_however_old(warehouse, run, tmp_path):
     area = tmp_path / "lake"
     day = area / PRIME.root / "year=2025/month=01/day=06"
