@@ -7,6 +7,7 @@ of passes grows with the logarithm of a component's size, not with the length of
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barhouse.operators.joins import join_lookup
 from barhouse.sources.storage import materialize
 
 
@@ -24,9 +25,14 @@ def component_roots(links: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Link each node's larger neighbours to its least neighbour."""
+    """Link each node's larger neighbours to its least neighbour.
+
+    Most edges of a giant component end at one node, so that join is spread over several tasks.
+    """
+    edges_via = edges.withColumnRenamed("root", "via")
     least = edges.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("least"))
-    moved = edges.withColumnRenamed("root", "via").join(least, "via", "left")
+    least = materialize(least.join(edges_via.select("via").distinct(), "via"), "components")
+    moved = join_lookup(edges_via, least, ["via"], spread_by="node", how="left")
     return moved.select("node", F.coalesce("least", "via").alias("root")).distinct()
 
 

@@ -3,20 +3,19 @@
 import math
 from collections.abc import Iterable
 from itertools import compress, zip_longest
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from barhouse.sources.snapshot import TABLES
-
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def open_snapshot(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each of a snapshot's tables."""
     connection = duckdb.connect()
-    for name in TABLES:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+    for table in Path(folder).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
     return connection
 
 
