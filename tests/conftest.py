@@ -2,6 +2,7 @@
 
 import os
 
+import hypothesis
 import pytest
 
 from barhouse.session import start_session
@@ -12,6 +13,10 @@ from barhouse.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.building import write_snapshot
 
+# A first example may have to wait for imports or for a busy Spark session.
+hypothesis.settings.register_profile("patient", deadline=None)
+hypothesis.settings.load_profile("patient")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -30,6 +35,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
