@@ -1,7 +1,7 @@
 """SentencePiece's text normalisation, with a record of where each normalised byte came from."""
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +14,9 @@ _MARK_BYTES = SPACE_MARK.encode()
 # The fields of a 32-bit unit in the double-array trie of a compiled character map.
 _LABEL, _HAS_LEAF, _WIDE_OFFSET, _VALUE = 0x800000FF, 0x100, 0x200, 0x7FFFFFFF
 
+# The start and end of a range of bytes, and what takes its place.
+Rewrite = tuple[int, int, bytes]
+
 
 class CharacterMap:
     """A compiled character map: a trie of source strings, whose leaves point to replacements."""
@@ -66,7 +69,8 @@ class Normalizer:
 
         A byte points to the start of the character, or of the rule's match, that gave it.
         """
-        normal, origins = _rewritten(text, _character_starts(text), self._rewrites(text))
+        rewrites = list(self._rewrites(text))
+        normal, origins = _rewritten(text, _character_starts(text), rewrites)
         if self.collapse_spaces:
             blank = np.frombuffer(b" " + normal, np.uint8) == SPACE
             kept = ~(blank[1:] & blank[:-1])
@@ -75,12 +79,13 @@ class Normalizer:
         marks = re.finditer(_MARK_BYTES, normal) if _MARK_BYTES in normal else ()
         normal, origins = _rewritten(normal, origins, ((*mark.span(), b" ") for mark in marks))
         if self.add_prefix_space and text:
-            normal, origins = b" " + normal, np.concatenate([origins[:1], origins])
+            start = _after_leading_spaces(text, rewrites) if self.collapse_spaces else 0
+            normal, origins = b" " + normal, np.concatenate([np.int32([start]), origins])
         if self.collapse_spaces:
             normal = normal.rstrip(b" ")
         return normal, origins[: len(normal) + 1]
 
-    def _rewrites(self, text: bytes) -> Iterator[tuple[int, int, bytes]]:
+    def _rewrites(self, text: bytes) -> Iterator[Rewrite]:
         """From left to right, the longest rule at each position that no earlier one has used."""
         rules = self.character_map.longest_rules(text)
         for symbol in sorted(self.symbols, key=len) if rules else ():
@@ -102,8 +107,15 @@ def _character_starts(text: bytes) -> np.ndarray:
     return starts
 
 
+def _after_leading_spaces(text: bytes, rewrites: list[Rewrite]) -> int:
+    rules, at = {start: (end, replacement) for start, end, replacement in rewrites}, 0
+    while (step := rules.get(at, (at + 1, text[at : at + 1])))[1] == b" ":
+        at = step[0]
+    return at
+
+
 def _rewritten(
-    text: bytes, origins: np.ndarray, rewrites: Iterator[tuple[int, int, bytes]]
+    text: bytes, origins: np.ndarray, rewrites: Iterable[Rewrite]
 ) -> tuple[bytes, np.ndarray]:
     """`text` and its origins after replacing ranges, which come in order and do not overlap."""
     parts, repeats, used = [], np.ones(len(origins), np.int32), 0
