@@ -35,7 +35,7 @@ class CoverTree:
         while waiting:
             centre, start, size = waiting.popleft()
             members = self.order[start : start + size]
-            radius = np.sqrt(np.square(self.points[members] - self.points[centre]).sum(axis=1).max())
+            radius = np.linalg.norm(self.points[members] - self.points[centre], axis=1).max()
             first_child, children = len(nodes) + len(waiting) + 1, []
             if size > LEAF_POINTS and radius > 0:
                 children = self._divide(centre, start, members, radius / BASE)
@@ -48,7 +48,7 @@ class CoverTree:
     def _divide(
         self, centre: int, start: int, members: np.ndarray, reach: float
     ) -> list[tuple[int, int, int]]:
-        """Add the farthest point as a centre until all are within reach, and sort them by centre."""
+        """Add the farthest point as a centre until all are within reach; sort them by centre."""
         points = self.points[members] - self.points[centre]
         squares = np.square(points).sum(axis=1)
         centres, nearest, gaps = [centre], np.zeros(len(members), np.int64), squares.copy()

@@ -110,7 +110,9 @@ class JaccardJoin:
         )
         classes = staged(classes.where(F.col("n_rows") > 1), "copy-classes")
         copies = linkable.join(classes, "digest").where(F.col("row_id") != F.col("first.row_id"))
-        copies = copies.select("row_id", F.col("first.doc_id").alias("a"), F.col("doc_id").alias("b"))
+        copies = copies.select(
+            "row_id", F.col("first.doc_id").alias("a"), F.col("doc_id").alias("b")
+        )
         return profiles, staged(copies, "copies")
 
     def _screened(self, profiles: DataFrame, copies: DataFrame) -> DataFrame:
@@ -176,10 +178,14 @@ class JaccardJoin:
         # Two sets need only meet at their rarest common token, and share none before it.
         most_overlap = (F.col("n_shared") - F.col("place")).cast("long")
         least_union = F.col("size") + F.col("least_size") - most_overlap
-        members = rarest.join(leaders, "token").where(100 * most_overlap >= self.percent * least_union)
+        members = rarest.join(leaders, "token").where(
+            100 * most_overlap >= self.percent * least_union
+        )
         members = staged(members.select("cell", "set_id", "n_shared").distinct(), "cell-members")
         n_chunks = F.least(F.ceil(F.sum("n_shared") / self.chunk_shingles), F.count("*"))
-        cells = members.groupBy("cell").agg(n_chunks.alias("n_chunks"), F.count("*").alias("n_sets"))
+        cells = members.groupBy("cell").agg(
+            n_chunks.alias("n_chunks"), F.count("*").alias("n_sets")
+        )
         cells = staged(cells.where(F.col("n_sets") > 1), "cells")
         chunk = F.pmod(F.xxhash64("set_id"), F.col("n_chunks")).alias("chunk")
         return members.join(cells, "cell").select("cell", "set_id", chunk, "n_chunks")
@@ -208,7 +214,7 @@ class JaccardJoin:
         return links.union(self._joined(self._across_chunks(divided), sets, spanning))
 
     def _across_chunks(self, members: DataFrame) -> DataFrame:
-        """Tiles in which the strays of a cell, not yet linked to its leader, meet all its chunks."""
+        """Tiles in which a cell's strays, not yet linked to its leader, meet all its chunks."""
         members = staged(members.withColumn("stray", F.col("label") != F.col("cell")), "divided")
         n_probe_chunks = F.ceil(F.avg(F.col("stray").cast("int")) * F.max("n_chunks"))
         cells = members.groupBy("cell").agg(n_probe_chunks.alias("n_probe_chunks"))
@@ -238,7 +244,9 @@ class JaccardJoin:
             columns = {name: tile[name].to_numpy() for name in tile.column_names}
             tokens, sizes = [np.sort(own) for own in columns["tokens"]], columns["size"]
             join = CountTreeJoin(tokens, sizes, columns["label"], percent, spanning)
-            found = join.links(np.flatnonzero(columns["probes"]), np.flatnonzero(columns["indexed"]))
+            found = join.links(
+                np.flatnonzero(columns["probes"]), np.flatnonzero(columns["indexed"])
+            )
             left, right, overlap = np.array(list(found), np.int64).reshape(-1, 3).T
             ends = [columns[name][side] for name in ("set_id", "doc_id") for side in (left, right)]
             return pa.table([*ends, overlap, sizes[left] - overlap + sizes[right]], _LINK_COLUMNS)

@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a `license`. A match must have the `required` words, however much it covers."""
+    """One wording of a `license`. A match must have the `required` words, whatever it covers."""
 
     license: str
     text: str

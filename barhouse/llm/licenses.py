@@ -93,7 +93,9 @@ class LicenseScanner:
         found: list[list[tuple[str, float, int, int]]] = [[] for _ in range(len(texts))]
         for number in np.unique(owners):
             own = slice(*words.offsets[number : number + 2])
-            starts, ends = (side[own] - texts.offsets[number] for side in (words.starts, words.ends))
+            starts, ends = (
+                side[own] - texts.offsets[number] for side in (words.starts, words.ends)
+            )
             own_seeds = seeds[slice(*np.searchsorted(owners, [number, number + 1]))] - own.start
             found[number] = [
                 (match.license, match.coverage, starts[match.first], ends[match.last])
@@ -102,7 +104,9 @@ class LicenseScanner:
         return found
 
     def _matches(self, words: list[str], seeds: list[int]) -> Iterator[_Match]:
-        placings = {(wording, at - place) for at in seeds for wording, place in self._uses[words[at]]}
+        placings = {
+            (wording, at - place) for at in seeds for wording, place in self._uses[words[at]]
+        }
         matches = set()
         for wording, start in placings:
             # The tight window keeps words unique where notices follow each other closely.
@@ -122,7 +126,7 @@ class LicenseScanner:
 def scan_licenses(
     documents: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.8
 ) -> DataFrame:
-    """Add all `matches` in each whole text, best first, and the best one's `license` and `coverage`.
+    """Add each whole text's `matches`, best first, and the best one's `license` and `coverage`.
 
     A match aligns at least `min_coverage` of a template's words in order, whatever their case and
     punctuation. It may be longer than the template by a quarter and two words on either side of a

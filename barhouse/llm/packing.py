@@ -28,7 +28,7 @@ _SEQUENCE = (
 
 
 class CapacityTree:
-    """Open sequences by the room that they have left, in a segment tree over all amounts of room."""
+    """Open sequences by the room they have left, in a segment tree over all amounts of room."""
 
     def __init__(self, length: int):
         self._n_leaves = 1 << length.bit_length()
@@ -60,7 +60,7 @@ class CapacityTree:
 
 
 def best_fit_decreasing(sizes: np.ndarray, length: int) -> np.ndarray:
-    """The sequence, from 0, of each segment. Longer ones go first, and equal ones in their order."""
+    """The sequence, from 0, of each segment. Longer ones go first, equal ones in their order."""
     tree, placed, n_sequences = CapacityTree(length), np.zeros(len(sizes), np.int64), 0
     order = np.argsort(-sizes, kind="stable")
     for segment, size in zip(order.tolist(), sizes[order].tolist()):
@@ -109,7 +109,8 @@ class SequencePacker:
                 yield pa.array(parts, pa.list_(pa.binary()))
 
         size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + BYTES_PER_TOKEN)
-        n_groups = 1 + (documents.agg(size).first()[0] or 0) // (BYTES_PER_TOKEN * self.group_tokens)
+        n_bytes = documents.agg(size).first()[0] or 0
+        n_groups = 1 + n_bytes // (BYTES_PER_TOKEN * self.group_tokens)
         parts = map_texts(F.col("text"), encode, "array<binary>")
         segments = (
             documents.select(F.col("doc_id").cast("long"), parts.alias("parts"))

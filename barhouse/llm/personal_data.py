@@ -35,7 +35,8 @@ def _has_octets(value: Column) -> Column:
 def _passes_luhn(value: Column) -> Column:
     digits = F.split(F.reverse(_digits(value)), "").cast("array<int>")
     weighed = F.transform(digits, lambda digit, i: digit * (1 + i % 2))
-    return F.aggregate(weighed, F.lit(0), lambda total, n: total + n - 9 * (n > 9).cast("int")) % 10 == 0
+    checksum = F.aggregate(weighed, F.lit(0), lambda total, n: total + n - 9 * (n > 9).cast("int"))
+    return checksum % 10 == 0
 
 
 def _has_phone_length(value: Column) -> Column:

@@ -188,4 +188,6 @@ def decode_pieces(ids: Column, model: PieceModel) -> Column:
 
 
 def _decoded(processor: SentencePieceProcessor, ids: list[np.ndarray]) -> pa.StringArray:
-    return pa.array([processor.decode(row.tolist()) if len(row) else "" for row in ids], pa.string())
+    return pa.array(
+        [processor.decode(row.tolist()) if len(row) else "" for row in ids], pa.string()
+    )

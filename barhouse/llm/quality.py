@@ -75,7 +75,9 @@ def fit_quality(
     counts, size = moments[:, 0, 0], len(STATISTICS)
     log_priors = np.log((counts + 1) / (counts.sum() + 2))
     if not counts.all():
-        return Discriminant(*(Gaussian(prior, np.zeros(size), np.eye(size)) for prior in log_priors))
+        return Discriminant(
+            *(Gaussian(prior, np.zeros(size), np.eye(size)) for prior in log_priors)
+        )
     means = moments[:, 0, 1:] / counts[:, None]
     scatters = moments[:, 1:, 1:] - np.einsum("c,ci,cj->cij", counts, means, means)
     pooled = scatters.sum(axis=0) / counts.sum()
@@ -83,7 +85,9 @@ def fit_quality(
     for log_prior, count, mean, scatter in zip(log_priors, counts, means, scatters):
         own = (scatter + size * pooled) / (count + size)
         blend = (1 - pooling) * own + pooling * pooled
-        covariance = (1 - shrinkage) * blend + np.diag(shrinkage * blend.diagonal() + LEAST_VARIANCE)
+        covariance = (1 - shrinkage) * blend + np.diag(
+            shrinkage * blend.diagonal() + LEAST_VARIANCE
+        )
         classes.append(Gaussian(log_prior, mean, np.linalg.cholesky(covariance)))
     return Discriminant(*classes)
 

@@ -40,7 +40,9 @@ class Sanitiser:
 
     def __post_init__(self) -> None:
         if not (self.kinds and 0 <= self.max_disclosure < 1 and self.min_texts > 0):
-            raise ValueError("give kinds, a share from 0 to below 1, and a positive number of texts")
+            raise ValueError(
+                "give kinds, a share from 0 to below 1, and a positive number of texts"
+            )
 
     def sanitise(self, documents: DataFrame) -> DataFrame:
         """Add the `spans` to hide in each whole text, and the `sanitised` text.
@@ -137,7 +139,9 @@ class Sanitiser:
             .withColumn("term", F.lower("value"))
             .withColumn("stem", _stem(F.col("term")))
         )
-        stems = revealing.select("key", F.col("term").alias("stem"), F.lit(REMOVED).alias("removed"))
+        stems = revealing.select(
+            "key", F.col("term").alias("stem"), F.lit(REMOVED).alias("removed")
+        )
         span = F.struct(
             "start",
             F.lit(len(self.kinds)).alias("order"),

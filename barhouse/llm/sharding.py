@@ -71,7 +71,9 @@ def _ranked(rows: DataFrame, group: list[str], position: str, ties: list[Column]
     counts of a group, one per range, meet in one task.
     """
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.withColumn("range", F.floor(F.col(position) * n_partitions * RANGES_PER_PARTITION))
+    ranged = rows.withColumn(
+        "range", F.floor(F.col(position) * n_partitions * RANGES_PER_PARTITION)
+    )
     in_group = Window.partitionBy(*group or [F.lit(0)]).orderBy("range")
     whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     counts = ranged.groupBy(*group, "range").count()

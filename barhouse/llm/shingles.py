@@ -24,7 +24,7 @@ def shingle_set(text: Column, n_words: int) -> Column:
 
 
 def shingle_profile(text: Column, n_words: int, percent: int) -> Column:
-    """A set's size `n_shingles`, its 128-bit `digest`, and its `least` hashes: `percent` and one."""
+    """A set's `n_shingles`, 128-bit `digest` and `least` hashes: `percent` of them, and one."""
 
     def profile(batches: Iterator[Texts]) -> Iterator[pa.Array]:
         for texts in batches:

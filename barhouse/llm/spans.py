@@ -26,7 +26,9 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         )
 
     def scan(array: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(array) + 1).cast("int")), array, stride)
+        return F.aggregate(
+            F.sequence(F.lit(0), F.log2(F.size(array) + 1).cast("int")), array, stride
+        )
 
     return bound(values, scan)
 

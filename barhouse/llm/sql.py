@@ -25,7 +25,8 @@ WITH RECURSIVE words AS (
     SELECT doc_id, regexp_extract_all({_LOWER_CASE}, '[^\x20\x09-\x0D]+') AS w FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(
-        range(greatest(len(w) - 4, least(len(w), 1))), lambda i: array_to_string(w[i + 1:i + 5], ' ')
+        range(greatest(len(w) - 4, least(len(w), 1))),
+        lambda i: array_to_string(w[i + 1:i + 5], ' ')
     )) AS shingle
     FROM words
 ), sizes AS (

@@ -7,7 +7,6 @@ the tokens that a failure link pops, this one keeps only their number, so no pie
 from collections import deque
 from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame

@@ -14,7 +14,7 @@ MAX_SQUARED_LENGTH = 9e18
 
 
 def quantized(vector: Column, scale: int) -> Column:
-    """Each component `x` as `floor(scale * x)`; null if one is null, not finite or beyond a long."""
+    """Each component `x` as `floor(scale * x)`; null if one is null, not finite or too large."""
     scaled = F.transform(vector, lambda x: x.cast("double") * scale)
     usable = F.forall(scaled, lambda x: F.coalesce(F.abs(x) < 2.0**62, F.lit(False)))
     return F.when(usable, F.transform(scaled, lambda x: F.floor(x)))

@@ -40,7 +40,8 @@ def edited(text, seed, n_edits):
     draw, words = random.Random(seed), text.split()
     for _ in range(n_edits):
         at = draw.randrange(len(words))
-        words[at : at + draw.choice([0, 1, 1])] = prose(draw.random(), draw.choice([0, 1, 1])).split()
+        new = prose(draw.random(), draw.choice([0, 1, 1])).split()
+        words[at : at + draw.choice([0, 1, 1])] = new
     return " ".join(words)
 
 

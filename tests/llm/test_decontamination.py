@@ -35,7 +35,8 @@ def assert_like_brute_force(spark, texts, items, window=10, gram=6):
     for row, text in zip(by_id(result), texts, strict=True):
         hit = [word for span in row.spans for word in range(span.start, span.end)]
         assert (row.n_words, hit, row.item_ids) == brute_force(text, items, window)
-        assert row.n_hit == len(hit) and all(a.end < b.start for a, b in zip(row.spans, row.spans[1:]))
+        assert row.n_hit == len(hit)
+        assert all(a.end < b.start for a, b in zip(row.spans, row.spans[1:]))
 
 
 def test_every_span_of_ten_words_is_found_and_no_shorter_one(spark):
@@ -60,9 +61,13 @@ def test_a_full_filter_loses_nothing(spark, monkeypatch):
 
 def test_rows_are_judged_by_their_own_whole_text(spark):
     leak, clean = prose(1, 12), prose(2, 200_000)
-    rows = [(1, leak), (1, clean), (None, leak), (None, None), (2, f"{clean} {leak}"), (3, ""), (3, "")]
+    rows = [
+        (1, leak), (1, clean), (None, leak), (None, None), (2, f"{clean} {leak}"), (3, ""), (3, "")
+    ]
     table = documents(spark, [text for _, text in rows], [doc_id for doc_id, _ in rows])
     items = benchmark(spark, [leak, leak, leak], [7, 7, None])
-    found = find_contamination(table, items).where("n_hit > 0").select("doc_id", "n_hit", "item_ids")
+    found = find_contamination(table, items).where("n_hit > 0").select(
+        "doc_id", "n_hit", "item_ids"
+    )
     assert_same_rows(found, [(1, 12, [7]), (None, 12, [7]), (2, 12, [7])])
     assert_same_rows(drop_contaminated(table, items), [(1, clean), (None, None), (3, ""), (3, "")])

@@ -46,7 +46,9 @@ def assert_like_library(model, texts):
 
 def tricky_texts():
     draw = random.Random(1)
-    return ODD_TEXTS[1:] + ["".join(draw.choices(TRICKY, k=draw.randrange(9))) for _ in range(3_000)]
+    return ODD_TEXTS[1:] + [
+        "".join(draw.choices(TRICKY, k=draw.randrange(9))) for _ in range(3_000)
+    ]
 
 
 def test_ids_and_offsets_are_those_of_the_library(model):

@@ -67,10 +67,13 @@ def test_without_both_labels_all_texts_score_the_prior(spark, labels, score):
 def test_one_example_per_class_gives_every_odd_text_a_score(spark):
     table = documents(spark, [*ODD_TEXTS, prose(1, 300_000)])
     rows = by_id(score_quality(table, fit_quality(table, labelled(spark, [(1, 0), (6, 1)]))))
-    assert all(0 <= row.score <= 1 for row in rows) and rows[0].score == rows[1].score < rows[6].score
+    assert all(0 <= row.score <= 1 for row in rows)
+    assert rows[0].score == rows[1].score < rows[6].score
 
 
-def test_held_out_documents_are_classified_well_and_their_labels_unused(spark, sample_dir, tmp_path):
+def test_held_out_documents_are_classified_well_and_their_labels_unused(
+    spark, sample_dir, tmp_path
+):
     labels = pq.read_table(f"{sample_dir}/labels.parquet").to_pylist()
     rows = by_id(quality_scores(spark, sample_dir))
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)

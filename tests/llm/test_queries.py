@@ -72,7 +72,8 @@ def test_stages_take_odd_rows_and_keep_all_columns(spark, model, odd_dir, name,
     rows = result.collect()
     assert rows if name != "sentencepiece" else len(rows) == len(ODD_ROWS)
     if name != "sentencepiece":
-        assert result.dtypes == docs.dtypes and {value for r in rows for value in r[4:]} == {"extra"}
+        assert result.dtypes == docs.dtypes
+        assert {value for r in rows for value in r[4:]} == {"extra"}
 
 
 def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, model, tmp_path):

@@ -1,4 +1,4 @@
-"""Personal data and revealing terms. Every address, number and name here is made up for the test."""
+"""Personal data and revealing terms. All addresses, numbers and names are made up for the test."""
 
 import hashlib
 import math
@@ -48,11 +48,15 @@ def test_the_patterns_find_what_their_plain_forms_find(spark):
     parts = [*"a.@+- (0é😀\n", "a@b.c", "1.2", ".255", ".256", "0000", "4111 1111", "+1 555", "18"]
     parts += ["4111111111111111", "0" * 13, "10.0.0.1", "+1 (555) 010-0199"]
     draw = random.Random(1)
-    texts = ODD_TEXTS[1:] + ["".join(draw.choices(parts, k=draw.randrange(14))) for _ in range(6_000)]
+    texts = ODD_TEXTS[1:] + [
+        "".join(draw.choices(parts, k=draw.randrange(14))) for _ in range(6_000)
+    ]
     rows = by_id(documents(spark, texts).withColumn("spans", entity_spans(F.col("text"))))
     assert {span.kind for row in rows for span in row.spans} == set(PLAIN_RULES)
     for row in rows:
-        assert [(s.kind, s.start, s.end) for s in row.spans] == plain_spans(row.text), repr(row.text)
+        assert [
+            (s.kind, s.start, s.end) for s in row.spans
+        ] == plain_spans(row.text), repr(row.text)
 
 
 def test_long_runs_and_very_many_spans_take_little_time(spark):

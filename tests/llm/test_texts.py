@@ -49,7 +49,9 @@ def test_the_cache_computes_each_word_once_and_stays_right_when_it_overflows(mon
 def test_texts_beyond_a_batch_arrive_whole_and_in_order(spark):
     sizes = [0, 5, 3 * module.BATCH_BYTES, 0, module.BATCH_BYTES - 1, 2, 0]
     rows = documents(spark, ["x" * size for size in sizes] + [None]).coalesce(1)
-    size = map_texts(F.col("text"), lambda each: (pa.array(np.diff(t.offsets)) for t in each), "long")
+    size = map_texts(
+        F.col("text"), lambda each: (pa.array(np.diff(t.offsets)) for t in each), "long"
+    )
     assert [row.size for row in by_id(rows.select("doc_id", size.alias("size")))] == [*sizes, 0]
 
 

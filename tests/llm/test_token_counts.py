@@ -52,7 +52,9 @@ def assert_like_library(rows, texts, model):
 
 def test_odd_texts_are_counted_as_the_library_counts_them(spark, model):
     texts = [text and text[:300] for text in ODD_TEXTS]
-    assert_like_library(by_id(count_tokens(documents(spark, texts), word_pieces(model))), texts, model)
+    assert_like_library(
+        by_id(count_tokens(documents(spark, texts), word_pieces(model))), texts, model
+    )
 
 
 def test_the_query_counts_as_the_library_does(spark, model, sample_dir, sample_texts):

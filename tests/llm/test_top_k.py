@@ -71,7 +71,9 @@ def test_blocks_change_nothing_and_odd_vectors_have_their_stated_results(spark):
     rows = list(enumerate(clustered(200, 3, 1).tolist())) + [(200, []), (201, [5]), (202, [1] * 9)]
     unusable = [(None, [1]), (300, None), (301, [1, None]), (302, [2**40]), (201, [4]), rows[0]]
     table = spark.createDataFrame(rows + unusable, "vec_id long, vector array<long>")
-    assert_same_rows(top_inner_products(table, table, 12, block_rows=50), brute_force(rows, rows, 12))
+    assert_same_rows(
+        top_inner_products(table, table, 12, block_rows=50), brute_force(rows, rows, 12)
+    )
 
 
 def test_quantising_rounds_down_and_refuses_what_is_not_finite(spark):
