@@ -16,19 +16,21 @@ from barhouse.functions.symbols import instrument_key, wide_instrument_key
 from barhouse.markets import INTERVAL_MINUTES, MINUTE_BARS, WEEKLY_MARKETS, Market, market_named
 from barhouse.operators.bars import union_feeds
 from barhouse.operators.universe import stock_universe, watched_universe
-from barhouse.plans import corrections, ingest, load, rewrite, upkeep
+from barhouse.plans import answers, corrections, ingest, load, rewrite, upkeep
 from barhouse.plans.weekly import run_week
+from barhouse.quality.ticks import screen_ticks
 from barhouse.quality.validation import screen_bars
 from barhouse.session import start_session
 from barhouse.sources import catalog, listing
 from barhouse.sources.lake import Lake
 from barhouse.sources.landed import LandedFiles
+from barhouse.sources.layouts import OWN_FILES
 from barhouse.sources.live import LiveProvider
 from barhouse.sources.providers import QuoteProvider, TickArchive
 from barhouse.sources.warehouse import Warehouse
 from barhouse.streaming.loads import load_arriving_files
 from barhouse.streaming.runner import StreamRun
-from barhouse.weeks import DateRange, fetch_week
+from barhouse.weeks import DateRange
 
 QUERY_PACKAGES = ("plans", "sources", "operators", "quality", "analytics", "models", "streaming")
 USUAL_INTERVAL = "usual"
@@ -53,8 +55,8 @@ class Commands:
     options: argparse.Namespace
 
     def declare(self) -> None:
-        """Declare the raw and warehouse tables, and register the folders on disk."""
-        self._lake().register()
+        """Declare the raw and warehouse tables over the folders on disk; show misread files."""
+        self._lake().register().show(truncate=False)
         self._warehouse().create()
 
     def ingest(self) -> None:
@@ -63,32 +65,34 @@ class Commands:
         wants_stocks = any(market.segment for market in markets)
         stocks = stock_universe(self._listing()) if wants_stocks else None
         universe = union_feeds(stocks, watched_universe(self._watchlist()))
-        intervals = dict.fromkeys(markets, self.options.interval)
-        if self.options.interval == USUAL_INTERVAL:
-            intervals = {market: market.default_interval for market in markets}
-        days = fetch_week(self.options.run_date)
-        report = ingest.ingest(self._provider(), self._lake(), universe, intervals, days)
+        wanted = universe, self._intervals(), self.options.run_date
+        report = ingest.ingest(self._provider(), self._lake(), *wanted)
         report.without_bars().show(truncate=80)
 
+    def land_answers(self) -> None:
+        """Land each symbol's last good answer among recorded downloads."""
+        frames = self.spark.read.schema(schemas.FRAMES).parquet(self.options.frames)
+        answers.land_answers(frames, self.options.lake, self.options.run_date).show(truncate=80)
+
     def load(self) -> None:
         """Load last week from the lake into the warehouse."""
-        run_date, load_time = self.options.run_date, self.options.load_time
-        late = self.options.max_days_late
-        raw, warehouse = self._raw_bars(), self._warehouse()
-        print(load.weekly_load(raw, warehouse, run_date, load_time, max_days_late=late))
+        intervals, times = self._intervals(), (self.options.run_date, self.options.load_time)
+        for interval in dict.fromkeys(intervals.values()):
+            markets = [market for market, own in intervals.items() if own == interval]
+            print(load.load_from_lake(self._files(), self._warehouse(), *times, markets, interval))
 
     def run_week(self) -> None:
         """Ingest prime stocks, currency pairs and indices, then load them."""
         sources = self._provider(), self._listing(), self._watchlist()
-        times = self.options.run_date, self.options.load_time, self.options.max_days_late
+        times = self.options.run_date, self.options.load_time
         landed, loaded = run_week(*sources, self._lake(), self._warehouse(), *times)
         landed.without_bars().show(truncate=80)
         print(loaded)
 
     def backfill(self) -> None:
         """Load every weekday in the lake, or those of a range."""
-        days = self.options.days and DateRange.including(*self.options.days)
-        print(load.backfill(self._raw_bars(), self._warehouse(), self.options.load_time, days))
+        raw, warehouse = self._raw_bars(), self._warehouse()
+        print(load.backfill(raw, warehouse, self.options.load_time, self._days()))
 
     def catch_up(self) -> None:
         """Load the days that no weekly run has loaded."""
@@ -96,15 +100,17 @@ class Commands:
         load.catch_up(self._raw_bars(), self._warehouse(), *times).show()
 
     def merge_corrections(self) -> None:
-        """Merge late and revised bars into the facts."""
-        raw, warehouse = self._raw_bars(), self._warehouse()
-        actions = corrections.merge_corrections(raw, warehouse, self.options.load_time)
+        """Merge late and revised bars, or those of a range, into the facts."""
+        days, load_time = self._days(), self.options.load_time
+        raw, warehouse = self._raw_bars(days), self._warehouse()
+        actions = corrections.merge_corrections(raw, warehouse, load_time, days)
         actions.groupBy("action").count().show()
 
     def follow_lake(self) -> None:
         """Load lake files as they land, however late."""
         run = StreamRun(self.options.checkpoint, self.options.every)
-        load_arriving_files(self.options.lake, self._warehouse(), run).awaitTermination()
+        stream = load_arriving_files(self.options.lake, self._warehouse(), run, rule=OWN_FILES)
+        stream.awaitTermination()
 
     def apply_listing(self) -> None:
         """Update the stocks' names, markets and history from the exchange listing."""
@@ -120,10 +126,23 @@ class Commands:
         """Give each instrument a single key, and move its facts to that key."""
         upkeep.merge_duplicate_keys(self._warehouse()).show()
 
+    def refile_facts(self) -> None:
+        """Move late facts to the partitions of their own dates."""
+        upkeep.refile_facts(self._warehouse()).show()
+
     def refresh_daily_bars(self) -> None:
         """Rebuild the daily bars of all days, or those of a range."""
-        days = self.options.days and DateRange.including(*self.options.days)
-        upkeep.refresh_daily_bars(self._warehouse().facts.read(), self._warehouse(), days)
+        upkeep.refresh_daily_bars(self._warehouse().facts.read(), self._warehouse(), self._days())
+
+    def clean_ticks(self) -> None:
+        """Divide recorded ticks into a clean table and a quarantine."""
+        ticks = self.spark.read.schema(schemas.TICKS).parquet(self.options.ticks)
+        clean, quarantine = f"{self.options.target}/clean", f"{self.options.target}/quarantine"
+        screen_ticks(ticks, clean, quarantine).counts.show()
+
+    def index_lake(self) -> None:
+        """Bring the lake's file index up to date, and show the files that are not data."""
+        self._lake().files().skipped_files().show(truncate=False)
 
     def validate(self) -> None:
         """Divide the lake's bars into a clean table and a quarantine."""
@@ -132,12 +151,12 @@ class Commands:
 
     def migrate(self) -> None:
         """Rewrite a lake's files of all layouts into a new lake."""
-        old = LandedFiles.under(self.spark, self.options.lake)
+        old = LandedFiles.under(self.spark, self.options.lake, OWN_FILES)
         rewrite.migrate_layouts(old, Lake(self.spark, self.options.target)).show(truncate=False)
 
     def compact(self) -> None:
-        """Merge each day's files into a new lake, and point the raw tables there."""
-        rewrite.compact(self._lake(), Lake(self.spark, self.options.target)).show(truncate=False)
+        """Merge each day's small files. All readers then follow the day to its new folder."""
+        rewrite.compact(self._lake()).show(truncate=False)
 
     def query(self) -> None:
         """Run a named query on a snapshot folder."""
@@ -159,16 +178,26 @@ class Commands:
             catalog.create_database(self.spark, self.options.database)
         return self.options.database
 
-    def _raw_bars(self) -> DataFrame:
-        if self.options.mixed_layouts:
-            return LandedFiles.under(self.spark, self.options.lake).raw_bars(self.options.markets)
-        return self._lake().raw_bars(self.options.markets)
+    def _days(self) -> DateRange | None:
+        return self.options.days and DateRange.including(*self.options.days)
+
+    def _intervals(self) -> dict[Market, str]:
+        if self.options.interval == USUAL_INTERVAL:
+            return {market: market.default_interval for market in self.options.markets}
+        return dict.fromkeys(self.options.markets, self.options.interval)
+
+    def _files(self) -> Lake | LandedFiles:
+        return self._lake().files() if self.options.mixed_layouts else self._lake()
+
+    def _raw_bars(self, days: DateRange | None = None) -> DataFrame:
+        return self._files().raw_bars(self.options.markets, self.options.interval, days)
 
     def _provider(self) -> QuoteProvider:
         if self.options.ticks:
             return TickArchive(self.spark.read.schema(schemas.TICKS).parquet(self.options.ticks))
         download = pkgutil.resolve_name(self.options.download)
-        return LiveProvider(download, self.options.requests_per_second)
+        rate, timeout = self.options.requests_per_second, self.options.timeout_seconds
+        return LiveProvider(download, rate, timeout_seconds=timeout)
 
     def _listing(self) -> DataFrame:
         path = self.options.listing
@@ -192,6 +221,7 @@ def _option(*flags: str, **settings: object) -> argparse.ArgumentParser:
 
 def _provider_options() -> argparse.ArgumentParser:
     parser = _option("--requests-per-second", type=float, default=1.0, help="limit for --download")
+    parser.add_argument("--timeout-seconds", type=float, default=60.0, help="for each download")
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--ticks", help="Parquet table of recorded ticks")
     source.add_argument("--download", metavar="MODULE:FUNCTION", help="live download function")
@@ -210,15 +240,17 @@ def build_parser() -> argparse.ArgumentParser:
     run_date = _option("--run-date", type=day, default=now.date(), help="default: today")
     load_time = _option("--load-time", type=moment, default=now, help="default: now")
     days = _option("--days", type=day, nargs=2, metavar=("FIRST", "LAST"))
-    late = _option("--max-days-late", type=int, help="open only folders this soon after the week")
     markets = _option("--markets", type=market_named, nargs="+", default=list(WEEKLY_MARKETS))
     layouts = _option("--mixed-layouts", action="store_true", help="read each file by its header")
     interval = _option(
         "--interval",
         choices=[*INTERVAL_MINUTES, USUAL_INTERVAL],
         default=MINUTE_BARS,
-        help=f"default: %(default)s, which the loads read; {USUAL_INTERVAL} is each market's own",
+        help=f"default: %(default)s; {USUAL_INTERVAL} is each market's own",
     )
+    one_interval = _option("--interval", choices=list(INTERVAL_MINUTES), default=MINUTE_BARS)
+    frames = _option("--frames", required=True, help="Parquet table of recorded downloads")
+    ticks = _option("--ticks", required=True, help="Parquet table of recorded ticks")
     stocks = _option("--listing", help="exchange listing: a Parquet table, or the exchange's CSV")
     watchlist = _option("--watchlist", help="Parquet table; default: the built-in symbols")
     holidays = _option("--holidays", required=True, help="Parquet table of closing days")
@@ -229,23 +261,28 @@ def build_parser() -> argparse.ArgumentParser:
     output = _option("--output", help="new folder for the result; default: show its first rows")
 
     fetching = [database, lake, _provider_options(), stocks, watchlist, run_date]
-    loading = [database, lake, warehouse, markets, layouts]
+    reading = [database, lake, markets, layouts]
+    loading = [*reading, warehouse, one_interval]
     commands = {
         Commands.declare: [_option("--database", default="default"), lake, warehouse],
         Commands.ingest: [*fetching, markets, interval],
-        Commands.load: [*loading, run_date, load_time, late],
-        Commands.run_week: [*fetching, warehouse, load_time, late],
+        Commands.land_answers: [frames, lake, run_date],
+        Commands.load: [*reading, warehouse, interval, run_date, load_time],
+        Commands.run_week: [*fetching, warehouse, load_time],
         Commands.backfill: [*loading, days, load_time],
         Commands.catch_up: [*loading, run_date, load_time],
-        Commands.merge_corrections: [*loading, load_time],
+        Commands.merge_corrections: [*loading, days, load_time],
         Commands.follow_lake: [database, lake, warehouse, checkpoint, every],
         Commands.apply_listing: [database, warehouse, stocks, run_date],
         Commands.complete_calendar: [*loading, holidays],
         Commands.repair_keys: [database, warehouse],
+        Commands.refile_facts: [database, warehouse],
         Commands.refresh_daily_bars: [database, warehouse, days],
-        Commands.validate: [database, lake, markets, layouts, target],
+        Commands.clean_ticks: [ticks, target],
+        Commands.index_lake: [database, lake],
+        Commands.validate: [*reading, one_interval, target],
         Commands.migrate: [lake, target],
-        Commands.compact: [database, lake, target],
+        Commands.compact: [database, lake],
         Commands.query: [name, snapshot, output],
     }
     parser = argparse.ArgumentParser(prog="barhouse", description=__doc__)

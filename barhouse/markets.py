@@ -21,6 +21,10 @@ class Market:
     default_interval: str
     segment: str | None = None
 
+    def root_at(self, interval: str) -> str:
+        """The folder, inside a lake, of the market's bars at an interval."""
+        return self.root if checked_interval(interval) == MINUTE_BARS else f"{interval}/{self.root}"
+
 
 # `segment` is the label in the exchange's listing. Its brackets are full-width.
 PRIME = Market("prime", "stock", "stock/price/jp_prime", "raw_stock_data", "1m", "プライム（内国株式）")

@@ -1,6 +1,6 @@
 """From the provider's wide frames, with a column per field and ticker, to one long table."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barhouse import schemas
@@ -16,7 +16,24 @@ def flatten(frames: DataFrame) -> DataFrame:
     A series without a ticker belongs to the requested symbol. A bar without a time takes its date
     from the download. Nothing is shuffled and no state is kept, so this also works on a stream.
     """
-    symbols = _one_row_per_symbol(frames)
+    return _bars(_one_row_per_symbol(frames))
+
+
+def flatten_latest(frames: DataFrame) -> DataFrame:
+    """Like `flatten`, but only from the last frame that has cells for each symbol and interval."""
+    answers = Window.partitionBy("bar_interval", "symbol")
+    age = F.row_number().over(answers.orderBy(F.desc("fetched_at"), F.desc("frame_id")))
+    # Spark keeps only each task's latest answers before it shuffles them.
+    answered = _one_row_per_symbol(frames).where(has_cells()).withColumn("age", age)
+    return _bars(answered.where(F.col("age") == 1))
+
+
+def has_cells() -> Column:
+    """Whether any of a row's `series` has a cell, even a missing one."""
+    return F.exists("series", lambda series: F.array_size(series.cells) > 0).eqNullSafe(True)
+
+
+def _bars(symbols: DataFrame) -> DataFrame:
     columns = {name: _cells(field) for name, field in FIELDS.items()}
     n_cells = F.array_max(F.transform("series", lambda series: F.array_size(series.cells)))
     wide = symbols.withColumns(columns | {"n_cells": n_cells}).where(F.col("n_cells") > 0)

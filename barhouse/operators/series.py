@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barhouse.operators.joins import join_lookup
-from barhouse.sources.storage import cached, materialize
+from barhouse.sources.storage import materialize
 
 BLOCK_ROWS = 100_000
 
@@ -34,13 +34,10 @@ def with_blocks(
     """
     slotted = rows.withColumn("slot", slot)
     long_series = rows.groupBy(*keys).count().where(F.col("count") > block_rows).drop("count")
-    with cached(long_series) as n_long_series:
-        if not n_long_series:
-            no_block = F.lit(None).cast("bigint")
-            return rows.withColumns({"block": no_block, "is_lead_in": F.lit(False)})
-        long_rows = join_lookup(slotted, long_series, keys, "slot", "left_semi")
-        sizes = long_rows.groupBy(*keys, "slot").agg(F.count_distinct(identity).alias("size"))
-        placements = materialize(_packed(sizes, keys, block_rows, lead_in), "blocks")
+    long_series = materialize(long_series, "long-series")
+    long_rows = join_lookup(slotted, long_series, keys, "slot", "left_semi")
+    sizes = long_rows.groupBy(*keys, "slot").agg(F.count_distinct(identity).alias("size"))
+    placements = materialize(_packed(sizes, keys, block_rows, lead_in), "blocks")
     placed = join_lookup(slotted, placements, [*keys, "slot"], identity, "left")
     is_lead_in = ~F.col("block").eqNullSafe(F.col("home"))
     return placed.withColumn("is_lead_in", is_lead_in).drop("slot", "home")
@@ -85,6 +82,33 @@ def with_running_sums(
     return within.join(carried, block, "left").withColumns(whole).select(*within.columns)
 
 
+def with_neighbourhoods(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    slot: Column,
+    value: str,
+    reach: int,
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """Add `neighbourhood`: the `value` of each row and of up to `reach` rows on either side.
+
+    The last `order` column tells the rows apart. A row is taken from the block in which its last
+    neighbour is at home, where the lead-in supplies all the others.
+    """
+    blocked = with_blocks(rows, keys, slot, order[-1], block_rows, lead_in=2 * reach)
+    homes = split_series(blocked).where(~F.col("is_lead_in"))
+    ends = materialize(homes.groupBy(*keys).agg(F.max("block").alias("last_block")), "last-blocks")
+    in_block = Window.partitionBy(*keys, "block").orderBy(*order)
+    ends_series = F.col("block").eqNullSafe(F.col("last_block"))
+    added = {
+        "neighbourhood": F.collect_list(value).over(in_block.rowsBetween(-reach, reach)),
+        "is_complete": F.coalesce(~F.lead("is_lead_in", reach).over(in_block), ends_series),
+    }
+    near = join_lookup(blocked, ends, keys, order[-1], "left").withColumns(added)
+    return near.where("is_complete").select(*rows.columns, "neighbourhood")
+
+
 def with_trailing_extremes(
     rows: DataFrame, keys: Sequence[str], value: str, position: str, span: int
 ) -> DataFrame:

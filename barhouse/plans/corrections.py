@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barhouse import schemas
-from barhouse.functions.times import date_key, leading_time, time_literal
+from barhouse.functions.times import date_key, time_literal, timed_within
 from barhouse.functions.values import is_price
 from barhouse.operators.bars import latest_revisions, timed_bars
 from barhouse.operators.dimensions import INSTRUMENT
@@ -15,22 +15,32 @@ from barhouse.plans.load import add_dates
 from barhouse.session import run_together
 from barhouse.sources.storage import materialize
 from barhouse.sources.warehouse import Warehouse
+from barhouse.weeks import DateRange
 
+JOB = "merge-corrections"
 BAR_KEY = ["datetime", "instrument_key", "instrument_type"]
 
 
-def merge_corrections(raw: DataFrame, warehouse: Warehouse, load_time: datetime) -> DataFrame:
+def merge_corrections(
+    raw: DataFrame, warehouse: Warehouse, load_time: datetime, days: DateRange | None = None
+) -> DataFrame:
     """Let the latest revision of each sound raw bar replace the stored facts of that bar.
 
     It goes to the partition of its own date, and the facts it replaces leave whichever partition
-    held them. Only partitions that change are written, so a second merge writes nothing. Returns
-    each bar's key with its `action`: replaced or inserted.
+    held them. Only partitions that change are written, so a second merge writes nothing, and one
+    that was stopped is finished first. With `days`, only the bars whose time falls on them are
+    merged. Returns each bar's key with its `action`: replaced or inserted.
     """
     table = warehouse.facts
+    table.finish_rewrite(JOB)
     sources = timed_bars(raw.where(is_price(*schemas.PRICES)))
-    winners = _winners(sources, warehouse.dim_instrument.read(), load_time)
-    earliest = raw.agg(F.min(leading_time("datetime_str"))).scalar()
-    in_reach = table.read().where(F.col("datetime") >= earliest)
+    if days is not None:
+        sources = sources.where(timed_within("datetime", days))
+    winners = materialize(_winners(sources, warehouse.dim_instrument.read(), load_time), "winners")
+    first, last = winners.agg(F.min("datetime"), F.max("datetime")).first()
+    # Constant bounds let the scan skip the other times' facts by their files' statistics.
+    span = (time_literal(first or load_time), time_literal(last or load_time))
+    in_reach = table.read().where(F.col("datetime").between(*span))
     plan = materialize(_compared_with(in_reach, winners), "merge-plan")
     changes = plan.where(~F.col("is_stored"))
     _, receiving, losing = run_together(
@@ -43,11 +53,8 @@ def merge_corrections(raw: DataFrame, warehouse: Warehouse, load_time: datetime)
     )
     if receiving:
         staying = table.read_partitions(receiving | losing).join(changes, BAR_KEY, "left_anti")
-        vacated = losing - receiving
-        if vacated:
-            vacated -= table.partitions_of(staying.where(table.partition_path().isin(vacated)))
-        table.write(staying.unionByName(changes.select(*schemas.FACTS.names)))
-        table.write_empty(vacated)
+        merged = staying.unionByName(changes.select(*schemas.FACTS.names))
+        table.rewrite(JOB, merged, receiving | losing)
     action = F.when(F.col("held_in").isNull(), "inserted").otherwise("replaced")
     return plan.select(*BAR_KEY, action.alias("action"))
 

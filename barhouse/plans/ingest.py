@@ -34,7 +34,7 @@ from barhouse.sources.lake import Lake, LakeRoot
 from barhouse.sources.listing import watchlist_of
 from barhouse.sources.providers import REQUEST, Fetch, QuoteProvider
 from barhouse.sources.storage import cached, materialize
-from barhouse.weeks import DateRange, fetch_week
+from barhouse.weeks import fetch_week
 
 log = logging.getLogger(__name__)
 
@@ -62,23 +62,27 @@ def ingest(
     lake: Lake,
     universe: DataFrame,
     intervals: Mapping[Market, str],
-    days: DateRange,
+    run_date: date,
 ) -> IngestReport:
-    """Fetch the markets in `intervals` together, and replace the fetched days in each one's root.
+    """Fetch last week for the markets in `intervals`, and replace those days in each one's root.
 
     A symbol's failure stops no other. Every symbol's status is kept in the lake's fetch log.
-    A failed write fails the job.
+    Bars that come without a time are filed under `run_date`. A failed write fails the job.
     """
+    days = fetch_week(run_date)
     roots = {market.name: lake.root(market, interval) for market, interval in intervals.items()}
     interval = lookup(F.col("market"), {market.name: each for market, each in intervals.items()})
     requests = in_markets(universe, intervals).withColumn("bar_interval", interval)
     fetch = provider.fetch(requests, days)
     fetch = Fetch(materialize(fetch.bars, "fetched-bars"), fetch.outcomes)
-    raw_bars, status = as_raw_bars(fetch.bars), fetch.status()
+    raw_bars, status = as_raw_bars(fetch.bars, undated=run_date), fetch.status()
 
     def land(name: str) -> None:
         requested = fetch.outcomes.where(F.col("market") == name).select(*REQUEST)
-        roots[name].write(join_lookup(raw_bars, requested, REQUEST, "bar_start", "left_semi"))
+        if len(roots) == 1:
+            roots[name].write(raw_bars)
+        else:
+            roots[name].write(join_lookup(raw_bars, requested, REQUEST, "bar_start", "left_semi"))
 
     def report() -> dict[str, int]:
         with cached(status):
@@ -101,7 +105,7 @@ def ingest_stocks(
 ) -> IngestReport:
     """Land last week's bars of the stocks that the latest listing has in one segment."""
     intervals = {market_named(segment, STOCK_MARKETS): interval}
-    return ingest(provider, lake, stock_universe(listing), intervals, fetch_week(run_date))
+    return ingest(provider, lake, stock_universe(listing), intervals, run_date)
 
 
 def ingest_watched(
@@ -121,7 +125,7 @@ def ingest_watched(
     if symbols is not None or watchlist is None:
         watchlist = watchlist_of(lake.spark, instrument_type, symbols)
     intervals = {market: interval or market.default_interval}
-    return ingest(provider, lake, watched_universe(watchlist), intervals, fetch_week(run_date))
+    return ingest(provider, lake, watched_universe(watchlist), intervals, run_date)
 
 
 def ingest_everything(
@@ -130,7 +134,7 @@ def ingest_everything(
     """Land last week's bars of all six markets, each at its usual interval, from one fetch."""
     intervals = {market: market.default_interval for market in MARKETS}
     universe = full_universe(listing, watchlist)
-    return ingest(provider, lake, universe, intervals, fetch_week(run_date))
+    return ingest(provider, lake, universe, intervals, run_date)
 
 
 def fill_gaps(ticks: DataFrame, root: LakeRoot, symbols: DataFrame) -> DataFrame:

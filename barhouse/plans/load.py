@@ -2,33 +2,28 @@
 
 Raw bars come as one table with an `instrument_type` column, so all types load together. They are
 scanned twice: once for a small table of counts, which serves both dimensions and the report, and
-once for the facts. Dimensions only gain what they lack and fact partitions are replaced, so a load
-that stopped anywhere is finished by running it again.
+once for the facts. A week of CSV files is parsed only once, into Parquet, and the lake's index
+tells which files those are. Dimensions only gain what they lack and fact partitions are replaced,
+so a load that stopped anywhere is finished by running it again.
 """
 
 import logging
 import uuid
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, replace
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.functions.times import (
-    date_key,
-    date_text,
-    dated_within,
-    folder_date,
-    is_weekday,
-    leading_date,
-)
+from barhouse.functions.times import date_key, date_text, dated_within, is_weekday, leading_date
 from barhouse.functions.values import total, total_where
-from barhouse.markets import INSTRUMENT_TYPES
+from barhouse.markets import INSTRUMENT_TYPES, MARKETS, MINUTE_BARS, WEEKLY_MARKETS, Market
 from barhouse.operators.dimensions import new_dates, new_instruments, shared_keys
 from barhouse.operators.facts import MULTIPLIED, bar_counts, build_facts, with_mismatch
 from barhouse.session import run_together
+from barhouse.sources.lake import Lake
 from barhouse.sources.landed import LandedFiles
 from barhouse.sources.storage import cached, materialize
 from barhouse.sources.warehouse import Dimension, Warehouse
@@ -39,11 +34,15 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadReport:
-    """How many bars a load took, how many gave no fact, and how many keys serve several symbols."""
+    """How many bars a load took, how many gave no fact, and how many keys serve several symbols.
+
+    A load from the lake also names the types that it was asked for and found no bars of.
+    """
 
     n_bars: int
     n_unmatched: int
     n_shared_keys: int
+    types_without_bars: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -55,17 +54,9 @@ class FileLoadReport:
     n_dropped_records: int
 
 
-def bars_of_week(raw: DataFrame, run_date: date, max_days_late: int | None = None) -> DataFrame:
-    """The raw bars dated last Monday to Friday.
-
-    A late bar lies in a later folder than its date, so by default every folder is searched. Where
-    bars are known to be at most `max_days_late`, only the folders that can hold them are opened.
-    """
-    week = load_week(run_date)
-    if max_days_late is not None:
-        folders_end = week.end + timedelta(days=max_days_late)
-        raw = raw.where((folder_date() >= week.start) & (folder_date() < folders_end))
-    return raw.where(dated_within("date_str", week))
+def bars_of_week(raw: DataFrame, run_date: date) -> DataFrame:
+    """The raw bars dated last Monday to Friday, in whichever folder they lie."""
+    return raw.where(dated_within("date_str", load_week(run_date)))
 
 
 def add_dates(seen: DataFrame, warehouse: Warehouse) -> None:
@@ -81,6 +72,7 @@ def add_instruments(seen: DataFrame, warehouse: Warehouse) -> None:
 
 def extend_dimensions(seen: DataFrame, warehouse: Warehouse) -> None:
     """Append to both dimensions, and return once both are written."""
+    warehouse.facts.check_writable()
     steps = (partial(add, seen, warehouse) for add in (add_dates, add_instruments))
     run_together(warehouse.spark, steps)
 
@@ -111,15 +103,37 @@ def weekly_load(
     run_date: date,
     load_time: datetime,
     fact_types: Collection[str] = INSTRUMENT_TYPES,
-    max_days_late: int | None = None,
 ) -> LoadReport:
     """Extend both dimensions by last week's bars, then replace the partitions of `fact_types`."""
-    bars = bars_of_week(raw, run_date, max_days_late)
+    bars = bars_of_week(raw, run_date)
     counts = _prepare_dimensions(bars, warehouse)
     wanted = F.col("instrument_type").isin(list(fact_types))
     return _write_facts(bars.where(wanted), counts.where(wanted), warehouse, load_time)
 
 
+def load_from_lake(
+    lake: Lake | LandedFiles,
+    warehouse: Warehouse,
+    run_date: date,
+    load_time: datetime,
+    markets: Sequence[Market] = WEEKLY_MARKETS,
+    interval: str = MINUTE_BARS,
+) -> LoadReport:
+    """Load last week's bars of some markets, as they were landed at one interval.
+
+    Only the files that hold bars of that week are parsed, however late they were filed. Facts do
+    not record their interval, so a type's partitions hold the one that was loaded last.
+    """
+    raw = lake.raw_bars(markets, interval, load_week(run_date))
+    bars = materialize(bars_of_week(raw, run_date), "parsed-bars")
+    counts = _prepare_dimensions(bars, warehouse)
+    found = {name for (name,) in counts.select("instrument_type").distinct().collect()}
+    missing = tuple(sorted({market.instrument_type for market in markets} - found))
+    if missing:
+        log.warning("last week has no %s bars of the types: %s", interval, ", ".join(missing))
+    return replace(_write_facts(bars, counts, warehouse, load_time), types_without_bars=missing)
+
+
 def backfill(
     raw: DataFrame, warehouse: Warehouse, load_time: datetime, days: DateRange | None = None
 ) -> LoadReport:
@@ -141,11 +155,10 @@ def backfill(
 def load_files(
     files: LandedFiles, warehouse: Warehouse, run_date: date, load_time: datetime
 ) -> FileLoadReport:
-    """Load last week from CSV files of any root and layout. They are parsed only once."""
+    """Load last week from CSV files of any root and layout, and report all that is left out."""
     warehouse.create()
-    bars = materialize(bars_of_week(files.raw_bars(), run_date), "parsed-bars")
     skipped = files.skipped_files()
-    store = partial(load_bars, bars, warehouse, load_time)
+    store = partial(load_from_lake, files, warehouse, run_date, load_time, MARKETS)
     steps = [store, files.n_records, skipped.count]
     load, n_records, n_skipped = run_together(warehouse.spark, steps)
     n_dropped = n_records - load.n_bars + load.n_unmatched

@@ -1,5 +1,6 @@
 """The batch jobs, run on the snapshot folder `sf_dir`. Each returns what it has stored."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 from functools import reduce
@@ -9,17 +10,18 @@ from pyspark.sql import functions as F
 
 from barhouse import schemas
 from barhouse.markets import FOREX, INDEX, MARKETS, MINUTE_BARS, PRIME, Market, market_named
-from barhouse.operators.universe import currently_listed
-from barhouse.plans import corrections, ingest, load, rewrite, upkeep
-from barhouse.plans.weekly import run_week
-from barhouse.sources.catalog import work_database
+from barhouse.operators.universe import currently_listed, watched_universe
+from barhouse.plans import answers, corrections, ingest, load, rewrite, upkeep
+from barhouse.plans.weekly import run_markets, run_week
+from barhouse.sources.archive import unpack_files
 from barhouse.sources.lake import Lake
-from barhouse.sources.landed import LandedFiles
 from barhouse.sources.providers import TickArchive
 from barhouse.sources.snapshot import LOAD_TIME, RUN_DATE, Snapshot
 from barhouse.sources.storage import work_folder
 from barhouse.weeks import DateRange
 
+log = logging.getLogger(__name__)
+
 # From the provider to the lake.
 
 
@@ -82,6 +84,15 @@ def ingest_all_roots(spark: SparkSession, sf_dir: str, run_date: date = RUN_DATE
     return landed.select("root", "symbol", "datetime_str", *schemas.OHLCV, "date_str")
 
 
+def ingest_provider_answers(
+    spark: SparkSession, sf_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """A new lake after landing each symbol's last good answer among the recorded downloads."""
+    lake = work_folder(spark, "lake")
+    answers.land_answers(Snapshot(spark, sf_dir)["provider_frames"], lake, run_date)
+    return answers.read_answers(spark, lake)
+
+
 def refetch_missing_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append to a copy of the stock lake the listed symbols' days that it lacks; return those."""
     tables = Snapshot(spark, sf_dir)
@@ -94,14 +105,16 @@ def refetch_missing_days(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def lake_layout_migration(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rewrite the archived lake files in the canonical layout; count what becomes loadable."""
-    old = LandedFiles.under(spark, Snapshot(spark, sf_dir).unpacked_files())
+    old = Snapshot(spark, sf_dir).landed_files()
     return rewrite.migrate_layouts(old, Lake(spark, work_folder(spark, "migrated-lake")))
 
 
 def lake_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the archived lake files of each day; describe each day from its new files."""
-    source = Lake(spark, Snapshot(spark, sf_dir).unpacked_files(), work_database(spark))
-    return rewrite.compact(source, Lake(spark, work_folder(spark, "compacted-lake")))
+    tables = Snapshot(spark, sf_dir)
+    lake = tables.new_lake()
+    unpack_files(tables["lake_files"], lake.path)
+    return rewrite.compact(lake).join(rewrite.day_contents(lake.files()), ["root", "folder_date"])
 
 
 # From the lake to the warehouse.
@@ -210,7 +223,7 @@ def csv_lake_to_warehouse(
 ) -> DataFrame:
     """The facts of a new warehouse, loaded from last week's records in the archived lake files."""
     tables = Snapshot(spark, sf_dir)
-    files, warehouse = LandedFiles.under(spark, tables.unpacked_files()), tables.new_warehouse()
+    files, warehouse = tables.landed_files(), tables.new_warehouse()
     load.load_files(files, warehouse, run_date, load_time)
     return warehouse.facts.read().drop("load_timestamp")
 
@@ -227,6 +240,18 @@ def provider_to_warehouse(
     return warehouse.facts.read().drop("load_timestamp", *schemas.DAY_FOLDER)
 
 
+def hourly_daily_to_warehouse(
+    spark: SparkSession, sf_dir: str, run_date: date = RUN_DATE, load_time: datetime = LOAD_TIME
+) -> DataFrame:
+    """The facts of a new warehouse after a run for hourly currency bars and daily index bars."""
+    tables = Snapshot(spark, sf_dir)
+    provider, universe = TickArchive(tables["quote_ticks"]), watched_universe(tables["watchlist"])
+    intervals = {market: market.default_interval for market in (FOREX, INDEX)}
+    lake, warehouse = tables.new_lake(), tables.new_warehouse()
+    run_markets(provider, universe, intervals, lake, warehouse, run_date, load_time)
+    return warehouse.facts.read().drop("load_timestamp", *schemas.DAY_FOLDER)
+
+
 # Upkeep of the warehouse.
 
 
@@ -275,6 +300,15 @@ def merge_duplicate_instruments(spark: SparkSession, sf_dir: str) -> DataFrame:
     return upkeep.facts_per_key(warehouse.facts.read(), moves)
 
 
+def refile_late_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fact table after moving every fact to the partition of its own date."""
+    warehouse = Snapshot(spark, sf_dir).new_warehouse("fact_market_data")
+    # One row per type and two days, so the calendar bounds this list.
+    for move in upkeep.refile_facts(warehouse).collect():
+        log.info("%s facts moved from %s to %s: %d", *move)
+    return warehouse.facts.read()
+
+
 def daily_bars_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The table of clean daily bars after a full refresh from the minute facts."""
     tables = Snapshot(spark, sf_dir)

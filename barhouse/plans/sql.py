@@ -3,6 +3,7 @@
 from barhouse.functions.sql import (
     BAR_OF_TICKS,
     FOUR_PRICES,
+    FRAME_BARS,
     IN_FETCH_WEEK,
     IN_LOAD_WEEK,
     LATEST_REVISION_FIRST,
@@ -57,6 +58,18 @@ SELECT CASE market WHEN 'forex' THEN 'forex/price/main' WHEN 'index' THEN 'index
 FROM fetched JOIN universe USING (symbol) GROUP BY ALL
 """
 
+INGEST_PROVIDER_ANSWERS = f"""
+WITH {FRAME_BARS}
+SELECT bar_interval,
+       if(bar_interval = '1d', strftime(ts, '%Y-%m-%d'), strftime(ts, '%Y-%m-%d %H:%M:%S'))
+           AS datetime_str,
+       close, high, low, open, volume, symbol,
+       coalesce(strftime(ts, '%Y-%m-%d'), '2025-01-15') AS date_str,
+       date_str[1:4] AS year, date_str[6:7] AS month, date_str[9:10] AS day
+FROM frame_bars JOIN (SELECT frame_id, fetched_at FROM provider_frames) USING (frame_id)
+QUALIFY rank() OVER (PARTITION BY bar_interval, symbol ORDER BY fetched_at DESC, frame_id DESC) = 1
+"""
+
 REFETCH_MISSING_DAYS = f"""
 WITH {TICKS}, {LISTED},
 excluded AS (
@@ -234,6 +247,27 @@ FROM fetched JOIN instruments USING (symbol) WHERE ts < TIMESTAMP '2025-01-11'
 GROUP BY symbol, instrument_key, instrument_type, date_key, datetime
 """
 
+HOURLY_DAILY_TO_WAREHOUSE = f"""
+WITH {_FETCHED},
+instruments AS (
+    SELECT {instrument_key("symbol")} AS instrument_key, symbol,
+           arg_min(instrument_type, {TYPE_RANK}) AS instrument_type
+    FROM universe WHERE market IN ('forex', 'index') GROUP BY symbol
+)
+SELECT {date_key("ts")} AS date_key, instrument_key,
+       CASE instrument_type WHEN 'forex' THEN date_trunc('hour', ts) END AS datetime,
+       {BAR_OF_TICKS}, instrument_type
+FROM fetched JOIN instruments USING (symbol) WHERE ts < TIMESTAMP '2025-01-11'
+GROUP BY symbol, instrument_key, instrument_type, date_key, datetime
+"""
+
+REFILE_LATE_FACTS = """
+SELECT date_key, instrument_key, datetime, open, high, low, close, volume, load_timestamp,
+       instrument_type, date_key // 10000 AS year, date_key // 100 % 100 AS month,
+       date_key % 100 AS day
+FROM fact_market_data
+"""
+
 MERGE_BAR_CORRECTIONS = f"""
 WITH {RAW},
 instruments AS (

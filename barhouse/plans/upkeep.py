@@ -1,10 +1,10 @@
-"""Upkeep of the warehouse: completing and repairing dimensions, and refreshing the daily bars."""
+"""Upkeep of the warehouse: repairing dimensions and facts, and refreshing the daily bars."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barhouse import schemas
-from barhouse.functions.times import folder_date, keyed_within
+from barhouse.functions.times import folder_date, key_date, keyed_within
 from barhouse.markets import HOME_EXCHANGE
 from barhouse.operators import dimensions
 from barhouse.operators.daily import daily_bars
@@ -14,6 +14,8 @@ from barhouse.sources import storage
 from barhouse.sources.warehouse import Warehouse
 from barhouse.weeks import DateRange
 
+KEY_REPAIR, REFILING = "repair-keys", "refile-facts"
+
 
 def update_stock_history(listing: DataFrame, warehouse: Warehouse) -> None:
     """Merge the listing's new snapshots into the stored type-2 history."""
@@ -43,26 +45,26 @@ def complete_calendar(
 def merge_duplicate_keys(warehouse: Warehouse) -> DataFrame:
     """Keep one key and one row per instrument, and point the facts at the surviving keys.
 
-    A key can both give way and survive, so applying the map twice would move facts too far. The
-    rewritten partitions are therefore kept in a repair folder, and a repair that was stopped
-    continues from there; finish it before loading again. Returns `old_key`, `new_key` and
-    `n_facts` for the facts that moved.
+    A key can both give way and survive, so applying the map twice would move facts too far. A
+    repair that was stopped therefore continues from the facts that it had worked out, and no other
+    job can write facts in between. Returns `old_key`, `new_key` and `n_facts` for those that moved.
     """
-    spark, table, dimension = warehouse.spark, warehouse.facts, warehouse.dim_instrument
-    repair = f"{warehouse.path}/key_repairs/version={dimension.version()}"
-    key_map = dimensions.surviving_keys(dimension.read())
-    key_map = storage.store(key_map, f"{repair}/key_map", "overwrite")
-    if not storage.is_complete(spark, f"{repair}/facts"):
+    table, dimension = warehouse.facts, warehouse.dim_instrument
+
+    def settle_dimension() -> None:
+        dimension.replace(dimensions.one_row_per_instrument(dimension.read()))
+
+    rewritten = table.finish_rewrite(KEY_REPAIR, settle_dimension)
+    if rewritten is None:
+        key_map = storage.materialize(dimensions.surviving_keys(dimension.read()), "key-map")
         facts = table.read().withColumnRenamed("instrument_key", "old_key")
-        moving = join_lookup(facts, key_map, ["old_key"], "date_key", "left_semi")
-        affected = facts.where(table.partition_path().isin(table.partitions_of(moving)))
+        paths = table.partitions_of(
+            join_lookup(facts, key_map, ["old_key"], "date_key", "left_semi")
+        )
+        affected = facts.where(table.partition_path().isin(paths))
         mapped = join_lookup(affected, key_map, ["old_key"], "datetime", "left")
         rekeyed = mapped.withColumn("instrument_key", F.coalesce("new_key", "old_key"))
-        storage.store(rekeyed.drop("new_key"), f"{repair}/facts", "overwrite")
-    schema = schemas.extended(schemas.FACTS, old_key=schemas.BIGINT)
-    rewritten = storage.read_parquet(spark, f"{repair}/facts", schema)
-    table.write(rewritten)
-    dimension.replace(dimensions.one_row_per_instrument(dimension.read()))
+        rewritten = table.rewrite(KEY_REPAIR, rekeyed.drop("new_key"), paths, settle_dimension)
     moved = rewritten.where(F.col("instrument_key") != F.col("old_key"))
     moves = moved.groupBy("old_key", F.col("instrument_key").alias("new_key"))
     return moves.agg(F.count("*").alias("n_facts"))
@@ -93,6 +95,29 @@ def facts_per_key(facts: DataFrame, moves: DataFrame) -> DataFrame:
     )
 
 
+def refile_facts(warehouse: Warehouse) -> DataFrame:
+    """Move each fact that lies in another day's partition to that of its own `date_key`.
+
+    A weekly load replaces whole partitions, so it would wipe the late facts of other weeks there.
+    Nothing but a fact's partition changes, and partitions that neither lose nor gain one are not
+    written. Returns `n_facts` moved per instrument type, `old_partition` and `new_partition`.
+    """
+    table, day = warehouse.facts, key_date("date_key")
+    rewritten = table.finish_rewrite(REFILING)
+    if rewritten is None:
+        placement = {"year": F.year(day), "month": F.month(day), "day": F.dayofmonth(day)}
+        days = table.read().select(*schemas.FACT_PARTITION, "date_key").distinct()
+        misfiled = storage.materialize(days.where(folder_date() != day), "misfiled-days")
+        paths = table.partitions_of(misfiled.unionByName(misfiled.withColumns(placement)))
+        affected = table.read_partitions(paths).withColumn("old_partition", folder_date())
+        rewritten = affected.withColumns(placement)
+        if paths:
+            rewritten = table.rewrite(REFILING, rewritten, paths)
+    moved = rewritten.where(F.col("old_partition") != day)
+    moves = moved.groupBy("instrument_type", "old_partition", day.alias("new_partition"))
+    return moves.agg(F.count("*").alias("n_facts"))
+
+
 def refresh_daily_bars(
     facts: DataFrame, warehouse: Warehouse, days: DateRange | None = None
 ) -> None:

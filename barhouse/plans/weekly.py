@@ -1,17 +1,17 @@
 """The whole weekly run, from the provider to the warehouse."""
 
+from collections.abc import Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from barhouse.markets import MINUTE_BARS, WEEKLY_MARKETS
+from barhouse.markets import MINUTE_BARS, WEEKLY_MARKETS, Market
 from barhouse.operators.universe import full_universe, once_per_symbol
 from barhouse.plans.ingest import IngestReport, ingest
-from barhouse.plans.load import LoadReport, weekly_load
+from barhouse.plans.load import LoadReport, load_from_lake
 from barhouse.sources.lake import Lake
 from barhouse.sources.providers import QuoteProvider
 from barhouse.sources.warehouse import Warehouse
-from barhouse.weeks import fetch_week
 
 
 def run_week(
@@ -22,15 +22,34 @@ def run_week(
     warehouse: Warehouse,
     run_date: date,
     load_time: datetime,
-    max_days_late: int | None = None,
 ) -> tuple[IngestReport, LoadReport]:
-    """Land last week's minute bars of prime stocks, pairs and indices, then load them.
+    """Land last week's minute bars of prime stocks, pairs and indices, then load them."""
+    universe = full_universe(listing, watchlist, WEEKLY_MARKETS)
+    intervals = dict.fromkeys(WEEKLY_MARKETS, MINUTE_BARS)
+    landed, loads = run_markets(provider, universe, intervals, lake, warehouse, run_date, load_time)
+    return landed, loads[MINUTE_BARS]
+
 
-    The load starts only when all three roots are written, and reads the landed files. A symbol that
-    is listed under several types is fetched once, since the warehouse knows it under one.
+def run_markets(
+    provider: QuoteProvider,
+    universe: DataFrame,
+    intervals: Mapping[Market, str],
+    lake: Lake,
+    warehouse: Warehouse,
+    run_date: date,
+    load_time: datetime,
+) -> tuple[IngestReport, dict[str, LoadReport]]:
+    """Land last week's bars of some markets, each at its interval, then load interval by interval.
+
+    The loads start only when all roots are written, and read the landed files. A symbol that is
+    listed under several types is fetched once, since the warehouse knows it under one.
     """
-    universe = once_per_symbol(full_universe(listing, watchlist, WEEKLY_MARKETS))
-    intervals = dict.fromkeys(WEEKLY_MARKETS, MINUTE_BARS)
-    landed = ingest(provider, lake, universe, intervals, fetch_week(run_date))
-    raw = lake.raw_bars(WEEKLY_MARKETS)
-    return landed, weekly_load(raw, warehouse, run_date, load_time, max_days_late=max_days_late)
+    typed = {(market.instrument_type, interval) for market, interval in intervals.items()}
+    if len(typed) > len(dict(typed)):
+        raise ValueError("the markets of one type share their partitions, and so need one interval")
+    landed = ingest(provider, lake, once_per_symbol(universe), intervals, run_date)
+    loads = {}
+    for interval in dict.fromkeys(intervals.values()):
+        markets = [market for market, own in intervals.items() if own == interval]
+        loads[interval] = load_from_lake(lake, warehouse, run_date, load_time, markets, interval)
+    return landed, loads

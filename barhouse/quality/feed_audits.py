@@ -9,7 +9,7 @@ DELAY_SECONDS = {"n_over_minute": 60, "n_over_hour": 3_600, "n_over_day": 86_400
 def arrival_delays(ticks: DataFrame) -> DataFrame:
     """Per day: how many messages came early or late, and the longest delay in seconds.
 
-    This tells what a stream would lose by a bound on lateness. A redelivery is a message too.
+    This tells how far back the streams have to revise their tables. A redelivery is a message too.
     """
     delay = (F.col("received_at") - F.col("ts")).cast("decimal(18,6)")
     return ticks.groupBy(F.to_date("ts").alias("feed_date")).agg(

@@ -119,7 +119,7 @@ def load_preview(
 def filing_delays(raw: DataFrame) -> DataFrame:
     """Per type: the bars filed so many days after their date, and the share filed by then.
 
-    This tells how many folders after its week a load has to open.
+    This tells how long after its week a load can still find new bars.
     """
     days_late = F.datediff(folder_date(), leading_date("date_str")).alias("days_late")
     delays = (

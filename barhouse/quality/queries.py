@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from barhouse.operators.history import extend_history
-from barhouse.quality import feed_audits, lake_audits, validation, warehouse_audits
+from barhouse.quality import feed_audits, lake_audits, ticks, validation, warehouse_audits
 from barhouse.schemas import STOCK_HISTORY
 from barhouse.sources.snapshot import RUN_DATE, Snapshot
 from barhouse.sources.storage import empty, work_folder
@@ -23,6 +23,13 @@ def validate_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
     return validation.screen_bars(raw, f"{folder}/clean", f"{folder}/quarantine").rejected
 
 
+def clean_tick_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ticks that were set aside as errors, unusable values or spikes, each with its reason."""
+    feed, folder = Snapshot(spark, sf_dir)["quote_ticks"], work_folder(spark, "screened-ticks")
+    rejected = ticks.screen_ticks(feed, f"{folder}/clean", f"{folder}/quarantine").rejected
+    return rejected.select("tick_id", "symbol", "ts", "price", "size", "reason", "local_median")
+
+
 def load_window_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each week's bars, the run that handles them, and the weekend bars that no load takes."""
     return lake_audits.weekly_coverage(Snapshot(spark, sf_dir).raw_bars())

@@ -8,6 +8,7 @@ from barhouse.functions.sql import (
     RECORDS,
     date_key,
     instrument_key,
+    is_price,
     key_date,
 )
 from barhouse.plans.sql import INSTRUMENT_HISTORY, WEEKLY_LOAD
@@ -237,3 +238,19 @@ FROM facts LEFT JOIN ({INSTRUMENT_HISTORY}) history
     AND full_date <= coalesce(effective_end_date, DATE 'infinity')
 GROUP BY ALL
 """
+
+CLEAN_TICK_FEED = f"""
+WITH checked AS (
+    SELECT DISTINCT tick_id, symbol, ts, price, size,
+           CASE WHEN error IS NOT NULL THEN 'error'
+                WHEN ({is_price("price")}) IS NOT TRUE THEN 'bad_price'
+                WHEN size < 0 THEN 'bad_size' END AS reason
+    FROM quote_ticks
+)
+SELECT * REPLACE ('spike' AS reason), median(price) OVER near AS local_median
+FROM checked WHERE checked.reason IS NULL
+WINDOW near AS (PARTITION BY symbol ORDER BY ts, tick_id ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING)
+QUALIFY count(*) OVER near >= 3 AND (price > 3 * local_median OR local_median > 3 * price)
+UNION ALL BY NAME
+FROM checked WHERE reason IS NOT NULL
+"""

@@ -44,7 +44,7 @@ def screen_bars(raw: DataFrame, clean_path: str, quarantine_path: str) -> Screen
     checked = with_bar_fault(raw.select("instrument_type", *schemas.RAW.names))
     accepted = checked.where(F.col("reason").isNull()).drop("reason")
     rejected = checked.where(F.col("reason").isNotNull())
-    return _store_both(accepted, clean_path, rejected, quarantine_path, "instrument_type")
+    return store_both(accepted, clean_path, rejected, quarantine_path, "instrument_type")
 
 
 def with_file_fault(files: DataFrame) -> DataFrame:
@@ -100,12 +100,13 @@ def screen_files(files: DataFrame, accepted_path: str, quarantine_path: str) ->
     bad_files = files.where(~is_sound).select("path", F.lit(0).alias("line_no"), "reason")
     bad_records = records.where(~is_sound).select("path", "line_no", "reason", "line")
     rejected = bad_records.unionByName(bad_files, allowMissingColumns=True)
-    return _store_both(accepted, accepted_path, rejected, quarantine_path)
+    return store_both(accepted, accepted_path, rejected, quarantine_path)
 
 
-def _store_both(
+def store_both(
     accepted: DataFrame, accepted_path: str, rejected: DataFrame, rejected_path: str, *count_by: str
 ) -> Screening:
+    """Write the two tables of a check, and count their rows by reason."""
     clean, quarantine = run_together(
         accepted.sparkSession,
         [

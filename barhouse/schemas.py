@@ -25,6 +25,7 @@ def extended(schema: T.StructType, **columns: T.DataType) -> T.StructType:
 PRICES = ("open", "high", "low", "close")
 OHLCV = (*PRICES, "volume")
 DAY_FOLDER = ("year", "month", "day")
+INTERVAL_FOLDER = ("bar_interval", *DAY_FOLDER)
 FACT_PARTITION = ("instrument_type", *DAY_FOLDER)
 
 # What providers and the exchange deliver.
@@ -72,6 +73,28 @@ RAW = extended(RAW_FILE, year=STRING, month=STRING, day=STRING)
 
 FILE_ARCHIVE = table(path=STRING, modified_at=TIME, content=STRING)
 
+# What a data file holds. A loose volume is whole but not written as an integer, like 100.0.
+FILE_CONTENT = table(
+    layout=STRING,
+    n_records=BIGINT,
+    n_headers=BIGINT,
+    n_dated=BIGINT,
+    first_date=DATE,
+    last_date=DATE,
+    first_time_date=DATE,
+    last_time_date=DATE,
+    n_loose_volumes=BIGINT,
+    may_span_lines=BOOLEAN,
+)
+
+FILE_INDEX = T.StructType(
+    [
+        *table(path=STRING, size=BIGINT, modified_ns=BIGINT, status=STRING),
+        *table(root=STRING, year=STRING, month=STRING, day=STRING),
+        *FILE_CONTENT,
+    ]
+)
+
 FETCH_LOG = table(
     symbol=STRING,
     instrument_type=STRING,

@@ -14,6 +14,8 @@ FEW_LISTING_TASKS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism":
 # No result depends on these settings. They apply wherever the cluster has not chosen otherwise.
 RECOMMENDED_SETTINGS = {
     **FEW_LISTING_TASKS,
+    # Opening files costs more than a few rows do, so even a small write is shared among tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.files.openCostInBytes": "1m",

@@ -1,6 +1,6 @@
 """Unpacking a table of whole files, as backups and exports hold them, into a folder."""
 
-import re
+import logging
 import uuid
 from collections.abc import Iterator
 
@@ -10,21 +10,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.sources import storage
+from barhouse.sources.walk import arrow_uri
+
+log = logging.getLogger(__name__)
 
 # Absolute paths, steps such as `..`, and characters that Hadoop paths cannot hold.
 UNSAFE_PATH = r"(^|/)\.{0,2}(/|\z)|[:\\\p{Cntrl}]"
 
 
-def unpack_files(files: DataFrame, folder: str) -> None:
+def unpack_files(files: DataFrame, folder: str) -> DataFrame:
     """Write each row's `content`, byte for byte, to its `path` under `folder`.
 
     Executors write the files, each under a hidden name first, so a retried task does no harm and a
-    stream never sees half a file. A path that could leave the folder is not written.
+    stream never sees half a file. Returns, and warns of, each `path` that was refused because it
+    could lead out of the folder.
     """
     spark = files.sparkSession
     storage.make_folder(spark, folder)
-    # Arrow knows Hadoop's S3 connector by another name.
-    uri = re.sub("^s3a:", "s3:", storage.as_uri(spark, folder))
+    uri = arrow_uri(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = fs.FileSystem.from_uri(uri)
@@ -39,5 +42,10 @@ def unpack_files(files: DataFrame, folder: str) -> None:
                 filesystem.move(unfinished, target)
             yield batch.select(["path"])
 
-    safe = files.where(~F.col("path").rlike(UNSAFE_PATH)).select("path", "content")
+    is_unsafe = F.col("path").rlike(UNSAFE_PATH)
+    safe = files.where(~is_unsafe).select("path", "content")
     safe.mapInArrow(write, "path string").write.format("noop").mode("append").save()
+    refused = files.where(is_unsafe).select("path")
+    if n_refused := refused.count():
+        log.warning("%d files have unsafe paths and were not unpacked", n_refused)
+    return refused

@@ -4,6 +4,7 @@ import json
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,12 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _partition(path: str) -> str:
+    levels = (level.partition("=") for level in path.split("/"))
+    values = (f"{_identifier(name)} = {_literal(unquote(value))}" for name, _, value in levels)
+    return f"PARTITION ({', '.join(values)})"
+
+
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a database unless it exists."""
     where = f"LOCATION {_literal(storage.qualified(spark, location))}" if location else ""
@@ -35,7 +42,11 @@ def work_database(spark: SparkSession) -> str:
 
 @dataclass(frozen=True)
 class ExternalTable:
-    """A table that only points at a folder: dropping it leaves the files."""
+    """A table that only points at a folder: dropping it leaves the files.
+
+    Spark reads every visible file of a table's partition. Where only the names that match
+    `data_files` hold data, the table comes with a view, `<name>_checked`, that opens no others.
+    """
 
     spark: SparkSession
     database: str
@@ -45,6 +56,7 @@ class ExternalTable:
     partition_columns: tuple[str, ...] = ()
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    data_files: str | None = None
 
     @property
     def identifier(self) -> str:
@@ -53,23 +65,37 @@ class ExternalTable:
 
     def register(self) -> None:
         """Declare the table if it is absent, and make all partitions and files on disk visible."""
-        storage.make_folder(self.spark, self.location)
-        self.spark.sql(self._declaration())
+        self._declare()
         if self.partition_columns:
             self.spark.catalog.recoverPartitions(self.identifier)
         else:
             self.spark.catalog.refreshTable(self.identifier)
 
-    def relocate(self, location: str, partition: Mapping[str, str] | None = None) -> None:
+    def add_partitions(self, locations: Mapping[str, str]) -> None:
+        """Declare the table if it is absent, and add those of some partitions that it lacks.
+
+        Each is named like its usual folder, such as `year=2025/month=01`, and may lie elsewhere.
+        """
+        self._declare()
+        known = {name for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()}
+        added = " ".join(
+            f"{_partition(name)} LOCATION {_literal(storage.qualified(self.spark, location))}"
+            for name, location in locations.items()
+            if name not in known
+        )
+        if added:
+            self.spark.sql(f"ALTER TABLE {self.identifier} ADD IF NOT EXISTS {added}")
+        self.spark.catalog.refreshTable(self.identifier)
+
+    def relocate(self, location: str, partition: str | None = None) -> None:
         """Point the table, or one of its partitions, at another folder in a single step."""
-        values = (f"{_identifier(k)} = {_literal(v)}" for k, v in (partition or {}).items())
-        scope = f"PARTITION ({', '.join(values)})" if partition else ""
+        scope = _partition(partition) if partition else ""
         target = _literal(storage.qualified(self.spark, location))
         self.spark.sql(f"ALTER TABLE {self.identifier} {scope} SET LOCATION {target}")
 
     def read(self) -> DataFrame:
         """The rows, as read through the catalog."""
-        return self.spark.table(self.identifier)
+        return self.spark.table(self._view if self.data_files else self.identifier)
 
     def partitions(self) -> DataFrame:
         """The partitions that the catalog knows at this moment, with their values as text."""
@@ -98,6 +124,19 @@ class ExternalTable:
             )
         return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
+    @property
+    def _view(self) -> str:
+        return f"{_identifier(self.database)}.{_identifier(f'{self.name}_checked')}"
+
+    def _declare(self) -> None:
+        storage.make_folder(self.spark, self.location)
+        self.spark.sql(self._declaration())
+        if self.data_files:
+            self.spark.sql(
+                f"CREATE VIEW IF NOT EXISTS {self._view} AS SELECT * FROM {self.identifier}"
+                f" WHERE _metadata.file_name RLIKE {_literal(self.data_files)}"
+            )
+
     def _declaration(self) -> str:
         clauses = [
             f"CREATE TABLE IF NOT EXISTS {self.identifier} ({self.schema.toDDL()})",

@@ -1,59 +1,112 @@
-"""The raw lake: CSV bars in one folder per market and day, all symbols together."""
+"""The raw lake: CSV bars in one folder per market and day, all symbols together.
 
-from collections.abc import Iterable
+A compacted day lies in another folder. Reads, writes and the catalog tables all follow it there.
+"""
+
+import logging
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barhouse import schemas
 from barhouse.functions.times import day_folder, leading_date
-from barhouse.functions.values import whole_number
-from barhouse.markets import MARKETS, MINUTE_BARS, WEEKLY_MARKETS, Market, checked_interval
-from barhouse.session import run_together
+from barhouse.functions.values import first_that_applies, whole_number
+from barhouse.markets import INTERVAL_MINUTES, MARKETS, MINUTE_BARS, WEEKLY_MARKETS, Market
+from barhouse.session import FEW_LISTING_TASKS, default_settings, run_together
 from barhouse.sources import layouts, storage
 from barhouse.sources.catalog import ExternalTable
+from barhouse.sources.compactions import Compactions
+from barhouse.sources.index import FileIndex, may_hold
+from barhouse.sources.landed import LandedFiles
+from barhouse.sources.lines import paths_of
+from barhouse.sources.walk import list_files
 from barhouse.sources.warehouse import PartitionedTable
+from barhouse.weeks import DateRange
+
+log = logging.getLogger(__name__)
 
 WRITE_OPTIONS = layouts.DIALECT | {"header": "true"}
 # Text may hold line breaks, so a file is read by one task. Writes keep files small in return.
 READ_OPTIONS = WRITE_OPTIONS | {"multiLine": "true"}
+DATA_FILE_NAME = f"^{layouts.OWN_FILE_NAME}"
 MAX_BARS_PER_FILE = 2_000_000
-# The underscore hides this folder from readers of the bars.
-REPORTS = "_reports"
 
 
 def read_canonical(
-    spark: SparkSession, path: str, folders: Iterable[str], check_headers: bool = True
+    spark: SparkSession,
+    base: str,
+    folders: Iterable[str],
+    check_headers: bool = True,
+    files: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Read canonical files in the declared raw schema, with the named folder levels as text.
+    """Read the data files under `base`, or only `files`, in the raw schema and with folder levels.
 
     A file of another layout fails the read, since by position its bars would silently go missing.
     """
     levels = dict.fromkeys(folders, schemas.STRING)
-    if not storage.exists(spark, path):
+    if not (storage.exists(spark, base) if files is None else files):
         return storage.empty(spark, schemas.extended(schemas.RAW_FILE, **levels))
     file_schema = schemas.extended(layouts.CANONICAL.schema, **levels)
     reader = spark.read.schema(file_schema).options(enforceSchema=not check_headers, **READ_OPTIONS)
-    text = reader.csv(path).select(*file_schema.names).toDF(*schemas.RAW_FILE.names, *levels)
+    with default_settings(spark, FEW_LISTING_TASKS):
+        text = reader.option("basePath", base).csv(list(files)) if files else reader.csv(base)
+    text = text.where(F.col("_metadata.file_name").rlike(DATA_FILE_NAME))
+    text = text.select(*file_schema.names).toDF(*schemas.RAW_FILE.names, *levels)
     # A plain cast, so that NaN and infinite prices read back as they were written.
     prices = {name: F.col(name).try_cast("double") for name in schemas.PRICES}
     return text.withColumns(prices | {"volume": whole_number(F.col("volume"))})
 
 
+def write_canonical(
+    bars: DataFrame, base: str, folders: Sequence[str], mode: storage.WriteMode
+) -> None:
+    """Replace, or append to, the folders under `base` that the bars' `folders` columns name."""
+    writer = storage.partitioned_writer(
+        bars.select(*layouts.file_columns(), *folders), folders, mode
+    )
+    writer.options(maxRecordsPerFile=MAX_BARS_PER_FILE, **WRITE_OPTIONS).csv(base)
+
+
+def _day_path() -> Column:
+    return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in schemas.DAY_FOLDER))
+
+
 @dataclass(frozen=True)
 class LakeRoot:
     """The day folders of one market at one interval, and the catalog table over them, if any."""
 
-    spark: SparkSession
-    path: str
+    lake: "Lake"
+    name: str
     table: ExternalTable | None = None
 
+    @property
+    def path(self) -> str:
+        """The folder that holds the days, but for those that have been compacted."""
+        return f"{self.lake.path}/{self.name}"
+
     def read(self) -> DataFrame:
         """All stored bars in the raw schema. Empty text reads back as null."""
-        return read_canonical(self.spark, self.path, schemas.DAY_FOLDER)
+        in_place = read_canonical(self.lake.spark, self.path, schemas.DAY_FOLDER)
+        compacted = list(self.lake.compactions.current_runs(self.name))
+        if not compacted:
+            return in_place
+        moved = self.read_files(paths_of(self._files_of(compacted)))
+        return in_place.where(~_day_path().isin(compacted)).union(moved)
+
+    def read_files(self, paths: Iterable[str]) -> DataFrame:
+        """The bars of those of the lake's files that belong to this root."""
+        spark, files = self.lake.spark, [f"{self.lake.path}/{path}" for path in paths]
+
+        def under(base: str, *levels: str) -> DataFrame:
+            own = [file for file in files if file.startswith(f"{base}/")]
+            return read_canonical(spark, base, [*levels, *schemas.DAY_FOLDER], files=own)
+
+        compacted = under(self.lake.compactions.base(self.name), "run").drop("run")
+        return under(self.path).union(compacted)
 
     def write(
         self,
@@ -77,26 +130,63 @@ class LakeRoot:
         self.write_filed(bars.withColumn("folder", day).withColumns(day_folder("folder")), mode)
 
     def write_filed(self, bars: DataFrame, mode: storage.WriteMode = "overwrite") -> None:
-        """Store bars in the folders that their year, month and day columns name."""
-        rows = bars.select(*layouts.file_columns(), *schemas.DAY_FOLDER)
-        writer = storage.partitioned_writer(rows, schemas.DAY_FOLDER, mode)
-        writer.options(maxRecordsPerFile=MAX_BARS_PER_FILE, **WRITE_OPTIONS).csv(self.path)
-        self.register()
-
-    def write_packed(self, bars: DataFrame) -> None:
-        """Like `write_filed`, with at most one file for each day folder and `file_number`."""
-        n_tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        packed = bars.repartition(n_tasks, *schemas.DAY_FOLDER, "file_number")
-        rows = packed.select(*layouts.file_columns(), *schemas.DAY_FOLDER)
-        writer = storage.writer(rows, "overwrite").partitionBy(*schemas.DAY_FOLDER)
-        writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0, **WRITE_OPTIONS)
-        writer.csv(self.path)
-        self.register()
-
-    def register(self) -> None:
-        """Make all day folders on disk visible to the root's catalog table."""
+        """Store bars in the days that their year, month and day columns name."""
+        runs = self.lake.compactions.current_runs(self.name)
+        if runs:
+            bars = storage.materialize(bars.select(*schemas.RAW.names), "filed-bars")
+            self._write_compacted(bars, runs, mode)
+            bars = bars.where(~_day_path().isin(list(runs)))
+        write_canonical(bars, self.path, schemas.DAY_FOLDER, mode)
         if self.table is not None:
-            self.table.register()
+            self.table.add_partitions(self._day_folders(runs))
+
+    def register(self) -> DataFrame:
+        """Let the root's table see every day's current folder. Returns the files it misreads."""
+        return self.lake.register_roots([self])
+
+    def refresh_table(self) -> None:
+        """Declare the table, if there is a database, and point it at every day's current folder."""
+        if self.table is not None:
+            runs = self.lake.compactions.current_runs(self.name)
+            folders = self._day_folders(runs)
+            self.table.add_partitions(folders)
+            for day in runs:
+                self.table.relocate(folders[day], day)
+
+    def _day_folders(self, runs: dict[str, int]) -> dict[str, str]:
+        found = storage.glob(
+            self.lake.spark, f"{self.path}/year=*/month=*/day=*", folders_only=True
+        )
+        base = self.lake.compactions.base(self.name)
+        in_place = {"/".join(folder.split("/")[-3:]): folder for folder in found}
+        return in_place | {day: f"{base}/run={run}/{day}" for day, run in runs.items()}
+
+    def _files_of(self, days: list[str]) -> DataFrame:
+        """The files in force for compacted days: in their new folders, or since put in the old."""
+        spark, area = self.lake.spark, self.lake.path
+        old, new = (
+            list_files(spark, area, f"{top}{self.name}") for top in ("", layouts.COMPACTED + "/")
+        )
+        files = layouts.with_folder(
+            self.lake.compactions.in_force(old.union(new)), layouts.OWN_FILES
+        )
+        return files.where(F.col("is_data_path") & _day_path().isin(days))
+
+    def _write_compacted(
+        self, bars: DataFrame, runs: dict[str, int], mode: storage.WriteMode
+    ) -> None:
+        compactions = self.lake.compactions
+        # The calendar bounds the number of days.
+        days = [day for (day,) in bars.select(_day_path()).distinct().collect() if day in runs]
+        for run in {runs[day] for day in days}:
+            own = bars.where(_day_path().isin([day for day in days if runs[day] == run]))
+            write_canonical(
+                own, f"{compactions.base(self.name)}/run={run}", schemas.DAY_FOLDER, mode
+            )
+        if days and mode == "overwrite":
+            uploads = self._files_of(days).where(~layouts.is_compacted())
+            if not uploads.isEmpty():
+                compactions.finish_run(compactions.start_run(), uploads)
 
 
 @dataclass(frozen=True)
@@ -107,36 +197,81 @@ class Lake:
     path: str
     database: str | None = None
 
+    @property
+    def reports(self) -> str:
+        """The folder of the tables about the lake, which readers of the bars do not see."""
+        return f"{self.path}/{layouts.REPORTS}"
+
     @property
     def fetch_log(self) -> PartitionedTable:
         """The status of each symbol in the latest fetch of a market for the days `since` a date."""
         partition = ("since", "market", "bar_interval")
-        reports = f"{self.path}/{REPORTS}"
-        return PartitionedTable(self.spark, reports, "fetch_log", schemas.FETCH_LOG, partition)
+        return PartitionedTable(self.spark, self.reports, "fetch_log", schemas.FETCH_LOG, partition)
+
+    @property
+    def compactions(self) -> Compactions:
+        """The record of where compacted days lie."""
+        return Compactions(self.spark, self.path)
+
+    def files(self) -> LandedFiles:
+        """The files in force now, from the lake's index, which this brings up to date."""
+        index = FileIndex(self.spark, self.path, self.reports, layouts.OWN_FILES)
+        return LandedFiles(self.path, index.update())
 
     def root(self, market: Market, interval: str = MINUTE_BARS) -> LakeRoot:
         """A market's root. Coarser bars lie apart, so that no interval replaces another."""
-        if checked_interval(interval) == MINUTE_BARS:
-            path, name = f"{self.path}/{market.root}", market.raw_table
-        else:
-            path, name = f"{self.path}/{interval}/{market.root}", f"{market.raw_table}_{interval}"
+        name = market.root_at(interval)
         if self.database is None:
-            return LakeRoot(self.spark, path)
+            return LakeRoot(self, name)
         table = ExternalTable(
             self.spark,
             self.database,
-            name,
-            path,
+            market.raw_table if interval == MINUTE_BARS else f"{market.raw_table}_{interval}",
+            f"{self.path}/{name}",
             schemas.RAW,
             partition_columns=schemas.DAY_FOLDER,
             file_format="csv",
             options=READ_OPTIONS,
+            data_files=DATA_FILE_NAME,
         )
-        return LakeRoot(self.spark, path, table)
+        return LakeRoot(self, name, table)
 
-    def register(self, markets: Iterable[Market] = MARKETS) -> None:
-        """Declare the raw tables that are absent, and let them see all day folders on disk."""
-        run_together(self.spark, (self.root(market).register for market in markets))
+    def roots_of(self, files: DataFrame) -> list[LakeRoot]:
+        """The roots that some indexed files lie in."""
+        names = {row.root for row in files.select("root").distinct().collect()}
+        every = (self.root(market, interval) for market in MARKETS for interval in INTERVAL_MINUTES)
+        return [root for root in every if root.name in names]
+
+    def register(self, markets: Iterable[Market] = MARKETS) -> DataFrame:
+        """`register_roots` for some markets' minute bars."""
+        return self.register_roots([self.root(market) for market in markets])
+
+    def register_roots(self, roots: Sequence[LakeRoot]) -> DataFrame:
+        """Declare the roots' tables that are absent, and let them see all days on disk.
+
+        A table reads one folder per day, by position and with fixed types. Returns, and warns of,
+        the `path` of each file that it does not read rightly, with the `reason`. A table's view
+        skips the files with a bad path, and compaction cures all else but an unknown header.
+        """
+        steps = [self.files, *(root.refresh_table for root in roots)]
+        files = run_together(self.spark, steps)[0].files
+        names = "|".join(root.name for root in roots)
+        visible = rf"^({layouts.COMPACTED}/)?({names})/(run=\d+/)?year=.*/day=[^/]*/[^_./][^/]*\z"
+        files = files.where(F.col("path").rlike(visible) & (F.col("size") > 0))
+        compacted = files.where(layouts.is_compacted()).select(*layouts.FOLDER).distinct()
+        files = files.join(
+            compacted.withColumn("has_moved", F.lit(True)), list(layouts.FOLDER), "left"
+        )
+        faults = {
+            **{status: F.col("status") == status for status in ("bad_path", "unknown_header")},
+            "other_layout": F.col("layout") != layouts.CANONICAL.name,
+            "volume_not_an_integer": F.col("n_loose_volumes") > 0,
+            "uploaded_after_compaction": F.col("has_moved") & ~layouts.is_compacted(),
+        }
+        misread = files.select("path", first_that_applies(faults).alias("reason")).dropna()
+        if counts := dict(misread.groupBy("reason").count().collect()):
+            log.warning("the raw tables misread some files; by reason: %s", counts)
+        return misread
 
     def registered_folders(self, markets: Iterable[Market] = MARKETS) -> DataFrame:
         """The root, year, month and day of the folders that the raw tables know at this moment."""
@@ -146,10 +281,25 @@ class Lake:
         )
         return reduce(DataFrame.unionByName, parts)
 
-    def raw_bars(self, markets: Iterable[Market] = WEEKLY_MARKETS) -> DataFrame:
-        """The minute bars of several markets, each with its `instrument_type`."""
+    def raw_bars(
+        self,
+        markets: Sequence[Market] = WEEKLY_MARKETS,
+        interval: str = MINUTE_BARS,
+        days: DateRange | None = None,
+    ) -> DataFrame:
+        """The bars of several markets at one interval, each with its `instrument_type`.
+
+        With `days`, only the files that can hold bars of those days are read, each of them whole
+        and in whichever folder it lies. Files that are not data are left out with a warning.
+        """
+        files = self.files()
+        if counts := dict(files.skipped_files().groupBy("reason").count().collect()):
+            log.warning("some lake files are not data and are skipped; by reason: %s", counts)
+        roots = [self.root(market, interval) for market in markets]
+        is_wanted = F.col("root").isin([root.name for root in roots]) & may_hold(days)
+        paths = paths_of(files.files.where(is_wanted))
         parts = (
-            self.root(market).read().withColumn("instrument_type", F.lit(market.instrument_type))
-            for market in markets
+            root.read_files(paths).withColumn("instrument_type", F.lit(market.instrument_type))
+            for root, market in zip(roots, markets)
         )
         return reduce(DataFrame.unionByName, parts)

@@ -1,136 +1,105 @@
 """Reading a lake area as others left it: mixed layouts, stray files and broken lines.
 
-Files are read as lines. A first pass, which parses nothing, finds each file's header; the second
-splits every record by its file's layout.
+The index of the area tells each file's layout, by which its lines are split into records.
 """
 
-from collections.abc import Callable, Iterable
-from urllib.parse import urlsplit
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from barhouse import schemas
 from barhouse.functions.values import lookup, total
-from barhouse.markets import MARKETS, Market
+from barhouse.markets import MARKETS, MINUTE_BARS, Market
 from barhouse.operators.joins import join_lookup
-from barhouse.sources import layouts, storage
+from barhouse.sources import layouts, lines, storage
+from barhouse.sources.index import DATA, FileIndex, may_hold
+from barhouse.weeks import DateRange
 
-WHOLE_FILE_BYTES = 4 * 1024**2
-BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
+@dataclass(frozen=True)
+class LandedFiles:
+    """The `files` of an `area`, as rows of its index, and the records of those that are data.
 
-def read_lines(
-    new_reader: Callable[[], DataFrameReader | DataStreamReader],
-    area: str,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-) -> DataFrame:
-    """Every line of every CSV file under `area`, as a table or as a stream.
-
-    Spark's line reader splits a large file over tasks, but takes long to open one. Files of up to
-    `whole_file_bytes`, which appends leave in great numbers, are therefore read in one piece.
+    A data file lies in a day folder of a known root and starts with a known header. Its lines are
+    read when they are needed, unless a stream has `delivered` them.
     """
-    text, size = F.col("value"), F.col("_metadata.file_size")
-    origin = [
-        F.col("_metadata.file_path").alias("uri"),
-        size.alias("file_size"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-    ]
-
-    def files(file_format: str, schema: str) -> DataFrame:
-        options = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv", "lineSep": "\n"}
-        return new_reader().load(area, file_format, schema, **options)
-
-    cut = F.explode(F.split(F.col("content").cast("string"), "\n")).alias("value")
-    small = files("binaryFile", BINARY_FILES).where(size <= whole_file_bytes).select(*origin, cut)
-    large = files("text", "value string").where(size > whole_file_bytes).select(*origin, text)
-    line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    measured = small.union(large).withColumns({"line_size": F.octet_length(text), "line": line})
-    return measured.drop("value")
 
+    area: str
+    files: DataFrame
+    delivered: DataFrame | None = None
 
-class LandedFiles:
-    """The data files among some `lines` that `read_lines` read from `area`, and their records.
+    @classmethod
+    def under(
+        cls,
+        spark: SparkSession,
+        area: str,
+        rule: layouts.PathRule = layouts.UPLOADS,
+        refused: DataFrame | None = None,
+    ) -> "LandedFiles":
+        """Look at all that lies in a folder now, without leaving an index in it."""
+        index = FileIndex(spark, area, storage.work_folder(spark, "index"), rule)
+        return cls(area, index.update(refused))
 
-    A data file lies in a day folder of a known root and starts with a known header. `data_files`
-    has a row for each, with its folder, `layout` and `n_records`.
-    """
+    @classmethod
+    def arrived(cls, area: str, delivered: DataFrame, rule: layouts.PathRule) -> "LandedFiles":
+        """The data files among the lines of one batch of a stream."""
+        described = layouts.with_folder(lines.describe_files(area, delivered), rule)
+        files = described.where("is_data_path").withColumn("status", F.lit(DATA))
+        return cls(area, storage.materialize(files, "data-files"), delivered)
 
-    def __init__(self, area: str, lines: DataFrame) -> None:
-        self.area = area
-        self._lines = lines
-        data_files = self._located(_files_with_headers(lines)).where("is_data_path")
-        self.data_files = storage.materialize(data_files, "data-files")
+    @property
+    def data_files(self) -> DataFrame:
+        """The rows of the data files."""
+        return self.files.where(F.col("status") == DATA)
 
-    @classmethod
-    def under(cls, spark: SparkSession, area: str) -> "LandedFiles":
-        """Look at everything that lies in the folder `area` now."""
-        return cls(area, read_lines(lambda: spark.read, area))
+    def where(self, condition: Column) -> "LandedFiles":
+        """The files whose rows meet a condition."""
+        return replace(self, files=self.files.where(condition))
 
     def n_records(self) -> int:
         """The number of records in all data files."""
         return self.data_files.agg(total("n_records")).first()[0]
 
     def skipped_files(self) -> DataFrame:
-        """The `path` of the area's other files, and the `reason` why they are not read.
-
-        As everywhere in Spark, empty files and names that start with `_` or `.` are not listed.
-        """
-        reader = self._lines.sparkSession.read.format("binaryFile")
-        listed = reader.load(self.area, recursiveFileLookup=True)
-        files = listed.select(F.col("_metadata.file_path").alias("uri"))
-        others = self._located(files.join(self.data_files, "uri", "left_anti"))
-        reason = F.when(F.col("is_data_path"), "unknown_header").otherwise("bad_path")
-        return others.select("path", reason.alias("reason"))
+        """The `path` of every other file, and the `reason` why it is not read."""
+        others = self.files.where(F.col("status") != DATA)
+        return others.select("path", F.col("status").alias("reason"))
 
     def records(self) -> DataFrame:
         """The data files' non-empty lines after the first, split into text fields."""
-        columns = ["path", *layouts.FOLDER, "layout", "line"]
+        spark, columns = self.files.sparkSession, ["path", *layouts.FOLDER, "layout"]
+        text = self.delivered
+        if text is None:
+            text = lines.read_listed(spark, self.area, lines.paths_of(self.data_files))
+        text = text.select(lines.path_inside(spark, self.area).alias("path"), "line")
         header = layouts.header_of(F.col("layout"))
         # Lines do not know their number. All copies of the header go, and all but one come back.
-        lines = self._lines.select("uri", "line").where(F.col("line") != "")
-        body = join_lookup(lines, self.data_files, ["uri"], "line").where(F.col("line") != header)
+        body = join_lookup(text, self.data_files.select(*columns), ["path"], "line")
+        body = body.where((F.col("line") != "") & (F.col("line") != header))
         repeats = self.data_files.where(F.col("n_headers") > 1).select(
-            "*", header.alias("line"), F.explode(F.sequence(F.lit(2), "n_headers"))
+            *columns, F.explode(F.array_repeat(header, (F.col("n_headers") - 1).cast("int")))
         )
-        return layouts.split_fields(body.select(*columns).union(repeats.select(*columns)))
+        return layouts.split_fields(body.select(*columns, "line").union(repeats))
 
     def scan(self) -> DataFrame:
         """The records in the raw schema, each with the `path` of its file."""
         return layouts.with_numbers(self.records()).select("path", *schemas.RAW.names)
 
-    def raw_bars(self, markets: Iterable[Market] = MARKETS) -> DataFrame:
-        """Some markets' records as raw bars with an `instrument_type`. Daily bars have no time."""
-        types = {market.root: market.instrument_type for market in markets}
-        records = self.records().where(F.col("root").isin(list(types)))
+    def raw_bars(
+        self,
+        markets: Iterable[Market] = MARKETS,
+        interval: str = MINUTE_BARS,
+        days: DateRange | None = None,
+    ) -> DataFrame:
+        """Some markets' records as raw bars with an `instrument_type`. Daily bars have no time.
+
+        With `days`, only the files that can hold bars of those days are read, each of them whole.
+        """
+        types = {market.root_at(interval): market.instrument_type for market in markets}
+        records = self.where(F.col("root").isin(list(types)) & may_hold(days)).records()
         time = F.when(F.col("layout") != layouts.DAILY.name, F.col("datetime_str"))
         derived = {"datetime_str": time, "instrument_type": lookup(F.col("root"), types)}
         bars = layouts.with_numbers(records).withColumns(derived)
         return bars.select(*schemas.RAW.names, "instrument_type")
-
-    def _located(self, files: DataFrame) -> DataFrame:
-        """Add the `path` inside the area that each `uri` ends in, and the folder that it names."""
-        depth = urlsplit(storage.as_uri(files.sparkSession, self.area)).path.rstrip("/").count("/")
-        path = F.regexp_replace("uri", rf"^[^:]+:(//[^/]*)?(/[^/]+){{{depth}}}/", "")
-        return layouts.with_folder(files.withColumn("path", path))
-
-
-def _files_with_headers(lines: DataFrame) -> DataFrame:
-    numbers = range(len(layouts.LAYOUTS))
-    header = lookup(F.col("line"), {layouts.LAYOUTS[number].header: number for number in numbers})
-    marked = lines.withColumns({"header": header, "position": F.monotonically_increasing_id()})
-    files = marked.groupBy("uri", "file_size").agg(
-        F.min_by("header", F.when(F.col("block_start") == 0, F.col("position"))).alias("header"),
-        F.array(*(F.count_if(F.col("header") == number) for number in numbers)).alias("copies"),
-        F.count_if(F.col("line") != "").alias("n_lines"),
-        F.sum(F.col("line_size") + 1).alias("bytes_read"),
-    )
-    # The line reader hides a byte-order mark, which makes the first line another text.
-    has_mark = F.col("bytes_read") < F.col("file_size")
-    return files.where(F.col("header").isNotNull() & ~has_mark).select(
-        "uri",
-        F.get(F.lit([layout.name for layout in layouts.LAYOUTS]), "header").alias("layout"),
-        (F.col("n_lines") - 1).alias("n_records"),
-        F.get("copies", "header").alias("n_headers"),
-    )

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from barhouse import schemas
 from barhouse.functions.times import folder_date
 from barhouse.functions.values import decimal_number, lookup, whole_number
-from barhouse.markets import MARKETS
+from barhouse.markets import INTERVAL_MINUTES, MARKETS
 
 DIALECT = {
     "sep": ",",
@@ -49,25 +49,53 @@ WITH_TICKER = Layout("with_ticker", "Datetime,Close,High,Low,Open,Volume,Symbol,
 DAILY = Layout("daily", "Date,Close,High,Low,Open,Volume,Symbol")
 LAYOUTS = (CANONICAL, WITH_TICKER, DAILY)
 
-_ROOTS = "|".join(market.root for market in MARKETS)
+FOLDER = ("root", *schemas.DAY_FOLDER)
+# The underscore hides these folders of a lake from readers of its bars.
+REPORTS, COMPACTED = "_reports", "_compacted"
+
 _PLAIN_NAME = "[A-Za-z0-9-]+"
 _SPARK_PART_NAME = r"part-\d{5,}-[0-9a-f-]{36}\.c\d{3,}"
-DATA_FILE_PATH = (
-    rf"^({_ROOTS})/year=(\d{{4}})/month=(\d\d)/day=(\d\d)/"
-    rf"(?:{_PLAIN_NAME}|{_SPARK_PART_NAME})\.csv\z"
+OWN_FILE_NAME = rf"(?:{_PLAIN_NAME}|{_SPARK_PART_NAME})\.csv\z"
+_DAY = r"year=(\d{4})/month=(\d\d)/day=(\d\d)"
+
+
+@dataclass(frozen=True)
+class PathRule:
+    """Patterns for paths inside an area: of `data`, and of `bookkeeping`, which is not reported.
+
+    The groups of the first are a file's root, year, month and day.
+    """
+
+    data: str
+    bookkeeping: str = "(?!)"
+
+
+# An area that others upload to has the roots of minute bars, and only plain file names.
+UPLOADS = PathRule(
+    rf"^({'|'.join(market.root for market in MARKETS)})/{_DAY}/{_PLAIN_NAME}\.csv\z"
+)
+# A lake that the library writes also has other intervals, compacted days and Spark's file names.
+_OWN_ROOTS = "|".join(market.root_at(each) for market in MARKETS for each in INTERVAL_MINUTES)
+OWN_FILES = PathRule(
+    rf"^(?:{COMPACTED}/(?=.*/run=)|(?!.*/run=))"
+    rf"({_OWN_ROOTS})/(?:run=\d+/)?{_DAY}/{OWN_FILE_NAME}",
+    rf"^({REPORTS}/|{COMPACTED}/replaced-)|(^|/)(_SUCCESS|\.[^/]*\.crc)\z",
 )
-FOLDER = ("root", *schemas.DAY_FOLDER)
 
 
-def with_folder(files: DataFrame) -> DataFrame:
+def with_folder(files: DataFrame, rule: PathRule = UPLOADS) -> DataFrame:
     """Add the root, year, month and day in `path`, and `is_data_path` if they name a real day."""
     parts = {
-        name: F.regexp_extract("path", DATA_FILE_PATH, group)
-        for group, name in enumerate(FOLDER, start=1)
+        name: F.regexp_extract("path", rule.data, group) for group, name in enumerate(FOLDER, 1)
     }
     return files.withColumns(parts).withColumn("is_data_path", folder_date().isNotNull())
 
 
+def is_compacted() -> Column:
+    """Whether a `path` leads into the folder of a compacted day."""
+    return F.col("path").startswith(f"{COMPACTED}/")
+
+
 def layout_of(first_line: Column) -> Column:
     """The name of the layout with exactly this header, else null."""
     return lookup(first_line, {layout.header: layout.name for layout in LAYOUTS})

@@ -1,8 +1,11 @@
 """Downloading bars from a live quote service, from the executors and within its request limit."""
 
+import threading
 import time
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, wait
 from dataclasses import dataclass
+from functools import partial
 from math import ceil
 
 import numpy as np
@@ -38,7 +41,8 @@ class LiveProvider:
 
     `download(symbol, start=..., end=..., interval=...)` returns a pandas frame with a time index
     and the columns Open, High, Low, Close and Volume, possibly above a second level of tickers.
-    It may return nothing or raise; either affects that symbol alone.
+    Without a time index its bars have no start. It may also return nothing, raise, or take longer
+    than `timeout_seconds`, which counts as a failure; each affects that symbol alone.
 
     `connections` tasks share `requests_per_second` evenly, so the limit holds for the whole
     cluster while slow answers overlap. Further `attempts` after a failure count against it too.
@@ -50,9 +54,11 @@ class LiveProvider:
     connections: int = 4
     attempts: int = 2
     wave_seconds: float = 600.0
+    timeout_seconds: float = 60.0
 
     def __post_init__(self) -> None:
-        if min(self.requests_per_second, self.connections, self.attempts, self.wave_seconds) <= 0:
+        times = self.wave_seconds, self.timeout_seconds
+        if min(self.requests_per_second, self.connections, self.attempts, *times) <= 0:
             raise ValueError("the limits of a live provider must be positive")
 
     def fetch(self, requests: DataFrame, days: DateRange) -> Fetch:
@@ -72,14 +78,15 @@ class LiveProvider:
     def _answers(self, requests: DataFrame, days: DateRange) -> DataFrame:
         n_tasks = min(self.connections, requests.sparkSession.sparkContext.defaultParallelism)
         download, attempts, pause = self.download, self.attempts, 1 / self.requests_per_second
-        start, end = days.start, days.end
+        start, end, timeout = days.start, days.end, self.timeout_seconds
 
         def download_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             turns = _turns(TaskContext.get().partitionId() * pause, every=n_tasks * pause)
 
             def paced(symbol: str, interval: str) -> pd.DataFrame | None:
                 next(turns)
-                return download(symbol, start=start, end=end, interval=interval)
+                call = partial(download, symbol, start=start, end=end, interval=interval)
+                return _within(timeout, call)
 
             for batch in batches:
                 for request in batch.to_pylist():
@@ -105,6 +112,22 @@ def _answer(
     return pa.RecordBatch.from_pylist([request | {"error": error}], schema)
 
 
+def _within(seconds: float, call: Callable[[], pd.DataFrame | None]) -> pd.DataFrame | None:
+    """The result of a call that ends in time. One that hangs is left behind, and blocks nothing."""
+    outcome: Future = Future()
+
+    def run() -> None:
+        try:
+            outcome.set_result(call())
+        except Exception as failure:
+            outcome.set_exception(failure)
+
+    threading.Thread(target=run, daemon=True).start()
+    if not wait([outcome], seconds).done:
+        raise TimeoutError(f"no answer within {seconds:g} seconds")
+    return outcome.result()
+
+
 def _turns(first_after: float, every: float) -> Iterator[None]:
     """Yield whenever the task may send its next request. Time spent waiting is never made up."""
     due = time.monotonic() + first_after
@@ -115,12 +138,12 @@ def _turns(first_after: float, every: float) -> Iterator[None]:
 
 
 def _bar_columns(frame: pd.DataFrame) -> dict[str, pa.Array]:
-    if not isinstance(frame.index, pd.DatetimeIndex) or frame.index.hasnans:
-        raise ValueError("the answer has no complete time index")
     fields = frame.columns.get_level_values(0)
     if not fields.is_unique or FIELDS["close"] not in fields:
         raise ValueError(f"the answer's columns are not the fields of one symbol: {list(fields)}")
-    columns = {"bar_start": pa.array(frame.index.tz_localize(None).as_unit("us"))}
+    columns = {"bar_start": pa.nulls(len(frame))}
+    if isinstance(frame.index, pd.DatetimeIndex):
+        columns["bar_start"] = pa.array(frame.index.tz_localize(None).as_unit("us"))
     for name, field in FIELDS.items():
         if field in fields:
             cells = frame.iloc[:, fields.get_loc(field)].to_numpy(float, na_value=np.nan)

@@ -14,11 +14,12 @@ from barhouse.operators.universe import full_universe, listed_stocks, watched_un
 from barhouse.session import run_together
 from barhouse.sources import layouts
 from barhouse.sources.archive import unpack_files
-from barhouse.sources.landed import LandedFiles
+from barhouse.sources.index import FileIndex, is_dated_within
 from barhouse.sources.listing import default_watchlist
 from barhouse.sources.providers import TickArchive, extract
 from barhouse.sources.snapshot import RUN_DATE, Snapshot
-from barhouse.weeks import fetch_week, monday_of
+from barhouse.sources.storage import work_folder
+from barhouse.weeks import fetch_week, load_week, monday_of
 
 
 def symbol_universe(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -67,8 +68,19 @@ def flatten_frames(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def raw_csv_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every record of the archived lake files, whatever their layout, in the raw schema."""
-    area = Snapshot(spark, sf_dir).unpacked_files()
-    return LandedFiles.under(spark, area).scan()
+    return Snapshot(spark, sf_dir).landed_files().scan()
+
+
+def lake_file_index(spark: SparkSession, sf_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The index of the archived lake files, updated for this week's, and which the load needs."""
+    files, area = Snapshot(spark, sf_dir)["lake_files"], work_folder(spark, "lake")
+    index = FileIndex(spark, area, work_folder(spark, "index"))
+    is_earlier = F.col("modified_at") < time_literal(monday_of(run_date))
+    refused = unpack_files(files.where(is_earlier), area)
+    index.update(refused)
+    index.update(refused.union(unpack_files(files.where(~is_earlier), area)))
+    described = "path", "status", "layout", "n_records", "n_dated", "first_date", "last_date"
+    return index.read().select(*described, is_dated_within(load_week(run_date)).alias("needed"))
 
 
 def recover_partitions(spark: SparkSession, sf_dir: str, run_date: date = RUN_DATE) -> DataFrame:

@@ -17,6 +17,7 @@ from barhouse.session import run_together
 from barhouse.sources import catalog, storage
 from barhouse.sources.archive import unpack_files
 from barhouse.sources.lake import Lake, LakeRoot
+from barhouse.sources.landed import LandedFiles
 from barhouse.sources.warehouse import Warehouse
 
 TABLES = {
@@ -72,11 +73,11 @@ class Snapshot:
         root.write_filed(self[market.raw_table], "append")
         return root
 
-    def unpacked_files(self) -> str:
-        """Unpack the archived lake files into a new folder, and return its path."""
+    def landed_files(self) -> LandedFiles:
+        """The archived lake files, unpacked into a new folder and indexed."""
         folder = storage.work_folder(self.spark, "lake")
-        unpack_files(self["lake_files"], folder)
-        return folder
+        refused = unpack_files(self["lake_files"], folder)
+        return LandedFiles.under(self.spark, folder, refused=refused)
 
     def new_warehouse(self, *copied: str, database: str | None = None) -> Warehouse:
         """A warehouse that starts with copies of the named tables and is otherwise empty."""

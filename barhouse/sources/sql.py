@@ -60,6 +60,21 @@ SELECT path, datetime_str, close, high, low, open, volume, symbol, date_str, yea
 FROM records
 """
 
+LAKE_FILE_INDEX = f"""
+WITH {RECORDS},
+contents AS (
+    SELECT path, data_files.layout, count(line) AS n_records, count(bar_date) AS n_dated,
+           min(bar_date) AS first_date, max(bar_date) AS last_date
+    FROM data_files LEFT JOIN records USING (path) GROUP BY ALL
+)
+SELECT path,
+       CASE WHEN folder_date IS NULL THEN 'bad_path' WHEN content = '' THEN 'empty_file'
+            WHEN contents.layout IS NULL THEN 'unknown_header' ELSE 'data' END AS status,
+       contents.* EXCLUDE (path),
+       (first_date <= DATE '2025-01-10' AND last_date >= DATE '2025-01-06') IS TRUE AS needed
+FROM described_files LEFT JOIN contents USING (path)
+"""
+
 RECOVER_PARTITIONS = f"""
 WITH {RECORDS}
 SELECT root, year, month, day, count(*) AS n_files,

@@ -17,7 +17,6 @@ from barhouse.session import default_settings
 WriteMode = Literal["overwrite", "append", "errorifexists"]
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-SMALL_WRITE_BYTES = 8 * 1024**2
 COALESCE_BEFORE_CACHING = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 _made_in_block: ContextVar[list[tuple[Any, Any]] | None] = ContextVar("made_in_block", default=None)
@@ -58,10 +57,11 @@ def as_uri(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toUri().toASCIIString()
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
+def glob(spark: SparkSession, pattern: str, folders_only: bool = False) -> list[str]:
     """The paths that match a glob pattern."""
     filesystem, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
+    found = filesystem.globStatus(location) or []
+    return [each.getPath().toString() for each in found if not folders_only or each.isDirectory()]
 
 
 def complete_versions(spark: SparkSession, prefix: str) -> list[int]:
@@ -177,21 +177,14 @@ def writer(rows: DataFrame, mode: WriteMode) -> DataFrameWriter:
 def partitioned_writer(rows: DataFrame, columns: Sequence[str], mode: WriteMode) -> DataFrameWriter:
     """A writer that leaves few files per partition and touches only partitions that get rows.
 
-    Rebalancing splits a large partition over as many tasks as its size calls for. It would give all
-    of a small table to one task, though, and there the time goes into opening files.
+    Rebalancing splits a large partition over as many tasks as its size calls for.
     """
-    if _estimated_bytes(rows) <= SMALL_WRITE_BYTES:
-        rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
-    else:
-        rows = rows.hint("rebalance", *columns)
+    rows = rows.hint("rebalance", *columns)
     return writer(rows, mode).option("partitionOverwriteMode", "dynamic").partitionBy(*columns)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the estimated size of `rows` is within the session's broadcast threshold."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return _estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    n_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return n_bytes <= settings.autoBroadcastJoinThreshold()

@@ -1,7 +1,7 @@
 """The Parquet star schema. It allows one writer at a time; a stopped job is simply run again."""
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,6 +15,13 @@ from barhouse.functions.times import folder_date
 from barhouse.session import run_together
 from barhouse.sources import storage
 from barhouse.sources.catalog import ExternalTable
+from barhouse.sources.journal import Journal
+
+_PARTITION_LIST = schemas.table(path=schemas.STRING)
+
+
+class UnfinishedRewriteError(RuntimeError):
+    """A job was stopped while it rewrote a table, and must be run again before any other write."""
 
 
 @dataclass(frozen=True)
@@ -78,7 +85,17 @@ class Dimension(StoredTable):
         self.register()
 
     def replace(self, rows: DataFrame) -> None:
-        """Make `rows`, which may be computed from the table itself, its new content."""
+        """Make `rows`, which may come from the table itself, its content, if they differ from it."""
+        rows = storage.materialize(rows.select(*self.schema.names), self.name)
+        surplus = rows.withColumn("surplus", F.lit(1)).union(self.read().select("*", F.lit(-1)))
+        balance = surplus.groupBy(*self.schema.names).agg(F.sum("surplus").alias("surplus"))
+        if balance.where(F.col("surplus") != 0).isEmpty():
+            self.register()
+        else:
+            self.add_version(rows)
+
+    def add_version(self, rows: DataFrame) -> None:
+        """Make `rows` the table's content without comparing them to what it holds."""
         folder = f"{self._version_prefix()}{self.version() + 1}"
         storage.writer(self._arranged(rows), "overwrite").parquet(folder)
         self.register()
@@ -114,18 +131,56 @@ class PartitionedTable(StoredTable):
 
     def write(self, rows: DataFrame, mode: storage.WriteMode = "overwrite") -> None:
         """Replace, or append to, the partitions that `rows` fall in. The others stay."""
+        self.check_writable()
         self._writer(rows, mode).save(self.location())
         self.register()
 
     def write_empty(self, paths: Iterable[str]) -> None:
         """Replace the given partitions by empty ones, which `write` cannot express."""
-        no_rows = storage.empty(self.spark, self.schema).drop(*self.partition_columns)
-        one_partition = "/".join(f"{name}=[^/]+" for name in self.partition_columns)
-        for path in paths:
-            if not re.fullmatch(one_partition, path):
-                raise ValueError(f"{path!r} is not a single partition of {self.name}")
-            storage.writer(no_rows, "overwrite").parquet(f"{self.location()}/{path}")
+        self.check_writable()
+        self._empty(paths)
+        self.register()
+
+    def check_writable(self, job: str | None = None) -> None:
+        """Raise if the rewrite of a job, other than `job`, was stopped halfway."""
+        if (stopped := self._rewrites().unfinished()) and stopped.job != job:
+            raise UnfinishedRewriteError(f"run {stopped.job} again before writing to {self.name}")
+
+    def rewrite(
+        self,
+        job: str,
+        rows: DataFrame,
+        paths: Collection[str],
+        then: Callable[[], None] = lambda: None,
+    ) -> DataFrame:
+        """Make `rows`, which may come from the table itself, all that the partitions `paths` hold.
+
+        The rows are stored in a journal first, and returned as stored. From then until they are in
+        place and `then` has run, other writes are refused and `finish_rewrite` goes on after a
+        stop.
+        """
+        self.check_writable()
+        entry = self._rewrites().new_entry(job)
+        storage.store(rows, f"{entry.folder}/rows")
+        listed = F.explode(F.lit(sorted(paths)).cast("array<string>")).alias("path")
+        storage.store(self.spark.range(1, numPartitions=1).select(listed), f"{entry.folder}/paths")
+        entry.open()
+        return self.finish_rewrite(job, then)
+
+    def finish_rewrite(self, job: str, then: Callable[[], None] = lambda: None) -> DataFrame | None:
+        """Carry out the open rewrite of `job`, if there is one, and return its rows."""
+        self.check_writable(job)
+        entry = self._rewrites().unfinished()
+        if entry is None:
+            return None
+        rows = self.spark.read.parquet(f"{entry.folder}/rows")
+        listed = storage.read_parquet(self.spark, f"{entry.folder}/paths", _PARTITION_LIST)
+        self._writer(rows, "overwrite").save(self.location())
+        self._empty({row.path for row in listed.collect()} - self.partitions_of(rows))
         self.register()
+        then()
+        entry.close()
+        return rows
 
     def append_once(self, rows: DataFrame, token: str) -> None:
         """Append a batch exactly once, however often the call is repeated with the same token.
@@ -133,6 +188,7 @@ class PartitionedTable(StoredTable):
         The batch is staged in a hidden folder first. A repeat that finds the staging complete only
         publishes the files that are still there.
         """
+        self.check_writable()
         staging = f"{self.location()}/_batches/{token}"
         if not storage.is_complete(self.spark, staging):
             # Only a static overwrite leaves the marker of a complete write.
@@ -141,14 +197,30 @@ class PartitionedTable(StoredTable):
 
     def finish_appends(self, tokens: str) -> None:
         """Publish what is left of the fully staged batches whose token matches a glob pattern."""
+        self.check_writable()
         depth = len(self.partition_columns)
+
+        def publish(staged: str) -> None:
+            inside_table = "/".join(staged.split("/")[-depth - 1 :])
+            storage.publish(self.spark, staged, f"{self.location()}/{inside_table}")
+
         for marker in storage.glob(self.spark, f"{self.location()}/_batches/{tokens}/_SUCCESS"):
             data_files = f"{marker.removesuffix('_SUCCESS')}{'[a-z]*=*/' * depth}part-*"
-            for staged in storage.glob(self.spark, data_files):
-                inside_table = "/".join(staged.split("/")[-depth - 1 :])
-                storage.publish(self.spark, staged, f"{self.location()}/{inside_table}")
+            staged_files = storage.glob(self.spark, data_files)
+            run_together(self.spark, (partial(publish, staged) for staged in staged_files))
         self.register()
 
+    def _rewrites(self) -> Journal:
+        return Journal(self.spark, f"{self.base}/_rewrites/{self.name}")
+
+    def _empty(self, paths: Iterable[str]) -> None:
+        no_rows = storage.empty(self.spark, self.schema).drop(*self.partition_columns)
+        one_partition = "/".join(f"{name}=[^/]+" for name in self.partition_columns)
+        for path in paths:
+            if not re.fullmatch(one_partition, path):
+                raise ValueError(f"{path!r} is not a single partition of {self.name}")
+            storage.writer(no_rows, "overwrite").parquet(f"{self.location()}/{path}")
+
     def _writer(self, rows: DataFrame, mode: storage.WriteMode) -> DataFrameWriter:
         arranged = rows.select(*self.schema.names)
         return storage.partitioned_writer(arranged, self.partition_columns, mode).format("parquet")

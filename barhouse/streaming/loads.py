@@ -7,18 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barhouse import schemas
 from barhouse.functions.times import day_folder, leading_date
 from barhouse.operators.bars import as_raw_bars
 from barhouse.operators.facts import bar_counts, build_facts
 from barhouse.operators.frames import flatten
 from barhouse.plans.load import add_instruments, extend_dimensions
+from barhouse.schemas import INTERVAL_FOLDER, RAW
 from barhouse.sources import lake, layouts, storage
-from barhouse.sources.landed import LandedFiles, read_lines
+from barhouse.sources.landed import LandedFiles
+from barhouse.sources.lines import read_lines
 from barhouse.sources.warehouse import Warehouse
 from barhouse.streaming.runner import StreamRun
 
-FRAME_FOLDERS = ("bar_interval", *schemas.DAY_FOLDER)
 # Spark would otherwise pass over a file that is a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
 
@@ -31,16 +31,16 @@ def land_frames(frames: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """
     bars = flatten(frames).where(F.col("close").isNotNull()).withColumnRenamed("ts", "bar_start")
     filed = as_raw_bars(bars).withColumns(day_folder("bar_date"))
-    writer = filed.select(*layouts.file_columns(), *FRAME_FOLDERS).writeStream.format("csv")
-    writer = writer.options(path=path, **lake.WRITE_OPTIONS).partitionBy(*FRAME_FOLDERS)
-    return run.start(frames.sparkSession, writer)
+    writer = filed.select(*layouts.file_columns(), *INTERVAL_FOLDER).writeStream.format("csv")
+    writer = writer.options(path=path, **lake.WRITE_OPTIONS).partitionBy(*INTERVAL_FOLDER)
+    return run.start(writer)
 
 
 def read_landed_frames(spark: SparkSession, path: str) -> DataFrame:
     """What `land_frames` has written, in the raw schema and with each bar's interval."""
     # In a file sink's folder, Spark would look for the folder levels in the headers too.
-    bars = lake.read_canonical(spark, path, FRAME_FOLDERS, check_headers=False)
-    return bars.select("bar_interval", *schemas.RAW.names)
+    bars = lake.read_canonical(spark, path, INTERVAL_FOLDER, check_headers=False)
+    return bars.select("bar_interval", *RAW.names)
 
 
 def load_arriving_files(
@@ -49,6 +49,7 @@ def load_arriving_files(
     run: StreamRun,
     clock: Callable[[], datetime] = datetime.now,
     max_batch_bytes: int = 2**40,
+    rule: layouts.PathRule = layouts.UPLOADS,
 ) -> StreamingQuery:
     """Append the facts of each data file that lands under `area`, once and however late it is.
 
@@ -60,7 +61,8 @@ def load_arriving_files(
     def store(lines: DataFrame, batch_id: int) -> None:
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with storage.temporary_work():
-            bars = storage.materialize(LandedFiles(area, lines).raw_bars(), "parsed-bars")
+            files = LandedFiles.arrived(area, lines, rule)
+            bars = storage.materialize(files.raw_bars(), "parsed-bars")
             extend_dimensions(bar_counts(bars), warehouse)
             key = F.min("instrument_key").alias("instrument_key")
             keys = warehouse.dim_instrument.read().groupBy("symbol").agg(key)
@@ -70,7 +72,7 @@ def load_arriving_files(
     storage.make_folder(spark, area)
     warehouse.create()
     limits = {"maxFileAge": ANY_FILE_AGE, "maxBytesPerTrigger": max_batch_bytes}
-    return run.for_each_batch(read_lines(lambda: spark.readStream.options(**limits), area), store)
+    return run.for_each_batch(read_lines(spark.readStream.options(**limits), area), store)
 
 
 def add_arriving_instruments(

@@ -3,20 +3,9 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from barhouse.session import default_settings
-
-# State lives on the executors' disks, not their heaps, and each batch uploads only its changes.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -29,18 +18,16 @@ class StreamRun:
     checkpoint: str
     every: str | None = None
 
-    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query that has its own sink."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with default_settings(spark, STATE_SETTINGS):
-            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def for_each_batch(
         self, stream: DataFrame, store: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
-        """Start a query that hands each batch's new or changed rows to `store`.
+        """Start a query that hands each batch's rows to `store`.
 
         After a stop the last batch may come again under the same id, which `store` must tolerate.
         """
-        writer = stream.writeStream.outputMode("update").foreachBatch(store)
-        return self.start(stream.sparkSession, writer)
+        return self.start(stream.writeStream.foreachBatch(store))

@@ -17,3 +17,12 @@ def stopping_after(monkeypatch, owner, name):
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(owner, name, step_and_stop)
         yield
+
+
+@contextmanager
+def stopping_before(monkeypatch, owner, name):
+    """The block must call `owner.name`, and is stopped before that call does anything."""
+    with monkeypatch.context() as patch:
+        patch.setattr(owner, name, lambda *arguments: None)
+        with stopping_after(monkeypatch, owner, name):
+            yield

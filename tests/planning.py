@@ -5,19 +5,22 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+WAIT_MILLISECONDS = 120_000
+
 
 @contextmanager
 def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
-    """A list that holds, after the block, the physical plan of every execution within it."""
-    store = spark._jsparkSession.sharedState().statusStore()
+    """A list that holds, after the block, the physical plan of every execution during it."""
+    context, store = spark.sparkContext._jsc.sc(), spark._jsparkSession.sharedState().statusStore()
 
     def latest() -> int:
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        context.listenerBus().waitUntilEmpty(WAIT_MILLISECONDS)
         executions = store.executionsList()
         return -1 if executions.isEmpty() else executions.last().executionId()
 
     plans: list[str] = []
     before = latest()
     yield plans
-    found = (store.execution(number) for number in range(before + 1, latest() + 1))
-    plans += [execution.get().physicalPlanDescription() for execution in found if execution.isDefined()]
+    for execution in map(store.execution, range(before + 1, latest() + 1)):
+        if execution.isDefined():
+            plans.append(execution.get().physicalPlanDescription())

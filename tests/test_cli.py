@@ -6,6 +6,8 @@ import pytest
 
 from barhouse.cli import build_parser, main
 from barhouse.markets import PRIME
+from barhouse.plans.answers import read_answers
+from barhouse.plans.sql import INGEST_PROVIDER_ANSWERS
 from barhouse.sources.catalog import work_database
 from barhouse.sources.layouts import WITH_TICKER
 from barhouse.sources.sql import SYMBOL_UNIVERSE
@@ -55,6 +57,20 @@ def test_an_older_lake_is_migrated_checked_and_loaded(spark, tmp_path):
     assert rows_after("validate --lake @new --target @checked", "checked/clean") == 2
     assert rows_after("load --lake @new --warehouse @star --run-date 2025-01-15", facts) == 2
     assert rows_after("merge-corrections --lake @new --warehouse @star", facts) == 1
+    assert rows_after("refile-facts --warehouse @star", facts) == 1
+    assert rows_after("index-lake --lake @old", "old/_reports/file_index.v1") == 1
+    assert rows_after("compact --lake @old", "old/_compacted/replaced-1") == 1
+
+
+def test_recorded_feeds_are_cleaned_and_landed(spark, awkward_dir, tmp_path):
+    ticks, frames = (f"{awkward_dir}/{name}.parquet" for name in ("quote_ticks", "provider_frames"))
+    main(["clean-ticks", "--ticks", ticks, "--target", str(tmp_path)])
+    both = spark.read.parquet(f"{tmp_path}/clean", f"{tmp_path}/quarantine").select("tick_id")
+    assert_matches_sql(both, awkward_dir, "SELECT DISTINCT tick_id FROM quote_ticks")
+    lake = str(tmp_path / "lake")
+    for _ in range(2):
+        main(["land-answers", "--frames", frames, "--lake", lake, "--run-date", "2025-01-15"])
+    assert_matches_sql(read_answers(spark, lake), awkward_dir, INGEST_PROVIDER_ANSWERS)
 
 
 def test_a_query_writes_its_result(spark, awkward_dir, tmp_path):

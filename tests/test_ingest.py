@@ -12,6 +12,7 @@ from barhouse.markets import ETF, FOREX, INDEX, PRIME, STANDARD
 from barhouse.operators.bars import as_raw_bars, union_feeds
 from barhouse.operators.universe import stock_universe
 from barhouse.plans import ingest
+from barhouse.plans.load import load_from_lake
 from barhouse.plans.weekly import run_week
 from barhouse.sources.listing import default_watchlist, read_listing_csv, symbol_table, watchlist_of
 from barhouse.sources.live import LiveProvider
@@ -108,6 +109,22 @@ def test_pairs_and_indices_default_to_the_built_in_symbols_and_their_own_interva
     assert lake.root(INDEX, "1d").read().first().datetime_str == "2025-01-06"
 
 
+def test_a_default_currency_fetch_is_loaded_at_its_interval(spark, lake, warehouse):
+    provider = TickArchive(frame(spark, schemas.TICKS, [tick(1, "JPY=X", "2025-01-06 09:30", 2.0)]))
+    ingest.ingest_watched(provider, lake, "forex", RUN_DATE)
+    week = lake, warehouse, RUN_DATE, LOAD_TIME, [FOREX]
+    assert load_from_lake(*week).types_without_bars == ("forex",)
+    assert load_from_lake(*week, interval="1h").types_without_bars == ()
+    assert rows_of(warehouse.facts.read().select("datetime")) == [(at("2025-01-06 09:00"),)]
+
+
+def test_an_answer_without_times_is_filed_under_the_run_date(lake):
+    provider = LiveProvider(lambda symbol, **_: pd.DataFrame({"Close": [2.0]}), 1_000)
+    ingest.ingest_watched(provider, lake, "index", RUN_DATE, symbols=["^A"])
+    landed = lake.root(INDEX, "1d").read().select("datetime_str", "date_str", "day")
+    assert landed.collect() == [(None, "2025-01-15", "15")]
+
+
 def test_gaps_are_filled_once_and_failed_days_stay_open(spark, ticks, lake):
     root, symbols = lake.root(PRIME), symbol_table(spark, ["1.T", "2.T"])
     root.write_filed(frame(spark, schemas.RAW, [raw_bar("1.T", "2025-01-06", folder="2025-01-07")]))
@@ -140,6 +157,8 @@ def test_live_answers_of_every_shape_become_bars_or_failures(spark, tmp_path):
         answer = pd.DataFrame({"Volume": 7.9, "Close": 2, "Open": float("inf"), "Note": "x"}, index)
         if symbol == "broken" or (symbol == "flaky" and first_call):
             raise ConnectionError("refused")
+        if symbol == "hanging":
+            time.sleep(600)
         shapes = {
             "none": None,
             "empty": answer[:0],
@@ -149,15 +168,16 @@ def test_live_answers_of_every_shape_become_bars_or_failures(spark, tmp_path):
         return shapes.get(symbol, answer)
 
     outcomes = {"flat": "ok", "levels": "ok", "flaky": "ok", "none": "empty", "empty": "empty"}
-    outcomes |= {"broken": "error", "untimed": "error"}
+    outcomes |= {"broken": "error", "hanging": "error", "untimed": "ok"}
     symbols = symbol_table(spark, [*outcomes, "flat"])
-    provider = LiveProvider(download, requests_per_second=1_000, wave_seconds=0.004)
+    provider = LiveProvider(download, 1_000, wave_seconds=0.004, timeout_seconds=2)
     fetch = extract(provider, symbols, *WEEK, "1h")
     status = fetch.status()
     assert dict(status.select("symbol", "status").collect()) == outcomes
     assert status.where("symbol = 'broken'").first().error == "ConnectionError: refused"
     bar = ("1h", at("2025-01-06 09:00"), None, None, None, 2.0, 7)
-    assert_same_rows(fetch.bars, [(symbol, *bar) for symbol in ("flat", "levels", "flaky")])
+    timed = [(symbol, *bar) for symbol in ("flat", "levels", "flaky")]
+    assert_same_rows(fetch.bars, [*timed, ("untimed", "1h", None, *bar[2:])])
     assert (tmp_path / "flat").read_text() == "2025-01-06 2025-01-12 1h\n"
 
 

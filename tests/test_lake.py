@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from barhouse import schemas
 from barhouse.markets import FOREX, PRIME
 from barhouse.sources.archive import unpack_files
-from barhouse.sources.landed import LandedFiles, read_lines
+from barhouse.sources.landed import LandedFiles
 from barhouse.sources.layouts import CANONICAL, DAILY, WITH_TICKER
 from tests.building import files_under, frame, raw_bar, write_files
 from tests.comparing import assert_same_rows
@@ -142,9 +142,7 @@ def test_a_large_file_is_split_over_tasks_and_loses_only_its_first_line(spark, t
     content = "\r\n".join(lines)
     files = {"large.csv": content, "marked.csv": f"\N{BYTE ORDER MARK}{content}"}
     write_files(tmp_path / PRIME.root / DAY, files)
-    area = str(tmp_path)
-    in_blocks = read_lines(lambda: session.read, area, whole_file_bytes=4_096)
-    records = LandedFiles(area, in_blocks).scan()
+    records = LandedFiles.under(session, str(tmp_path)).scan()
     assert_same_rows(records.select("symbol"), [(symbol,) for symbol in symbols[1:]])
     assert records.selectExpr("spark_partition_id()").distinct().count() > 5
 
@@ -152,5 +150,6 @@ def test_a_large_file_is_split_over_tasks_and_loses_only_its_first_line(spark, t
 def test_unpacking_keeps_bytes_and_stays_inside_its_folder(spark, tmp_path):
     paths = ["a/b.csv.gz", "../escaped", "a/../../escaped", f"{tmp_path}/absolute"]
     rows = [{"path": path, "content": "é\r\n"} for path in paths] + [{"path": "c", "content": ""}]
-    unpack_files(frame(spark, schemas.FILE_ARCHIVE, rows), str(tmp_path / "an area"))
+    refused = unpack_files(frame(spark, schemas.FILE_ARCHIVE, rows), str(tmp_path / "an area"))
+    assert_same_rows(refused, zip(paths[1:]))
     assert files_under(tmp_path, "*") == {"an area/a/b.csv.gz": "é\r\n".encode(), "an area/c": b""}

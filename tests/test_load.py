@@ -131,18 +131,6 @@ def test_wide_keys_tell_colliding_symbols_apart_and_keep_stored_keys(spark, ware
     assert report.n_shared_keys == 0 and len(keys) == 2 and 1451435367 in keys
 
 
-def test_a_bound_on_lateness_prunes_folders(spark, lake, capsys):
-    folders = ["2025-01-06", "2025-01-12", "2025-01-13"]
-    bars = [raw_bar("1.T", "2025-01-06 09:00:00", folder) for folder in folders]
-    lake.root(PRIME).write_filed(frame(spark, schemas.RAW, bars))
-    assert load.bars_of_week(lake.raw_bars(), RUN_DATE).count() == 3
-    pruned = load.bars_of_week(lake.raw_bars(), RUN_DATE, max_days_late=2)
-    assert pruned.count() == 2
-    pruned.explain("formatted")
-    plan = capsys.readouterr().out
-    assert "PartitionFilters" in plan and "GreaterThanOrEqual(Date,2025-01-06)" in plan
-
-
 def test_a_backfill_of_some_days_keeps_the_other_bars_of_their_folders(spark, warehouse):
     bars = [
         raw_bar("1.T", "2025-01-06 09:00:00"),

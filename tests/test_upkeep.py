@@ -1,4 +1,4 @@
-"""Dimension upkeep, key repair, daily bars, lake rewrites and validation."""
+"""Dimension upkeep, daily bars, lake rewrites and validation."""
 
 from datetime import date
 
@@ -10,16 +10,14 @@ from barhouse.markets import GROWTH, PRIME
 from barhouse.plans import rewrite, upkeep
 from barhouse.plans.sql import INSTRUMENT_HISTORY
 from barhouse.quality.validation import screen_bars, screen_files
-from barhouse.sources.lake import Lake, LakeRoot
+from barhouse.sources.lake import Lake
 from barhouse.sources.landed import LandedFiles
-from barhouse.sources.layouts import CANONICAL, DAILY, WITH_TICKER
+from barhouse.sources.layouts import CANONICAL, DAILY, OWN_FILES, WITH_TICKER
 from barhouse.sources.snapshot import Snapshot
 from barhouse.sources.sql import RAW_CSV_SCAN
-from barhouse.sources.warehouse import PartitionedTable
 from barhouse.weeks import DateRange
-from tests.building import daily_facts, fact, files_under, frame, instrument, listed, write_files
+from tests.building import daily_facts, files_under, frame, instrument, listed, write_files
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_rows
-from tests.failing import stopping_after
 
 DAY = f"{PRIME.root}/year=2025/month=01/day=06"
 
@@ -39,6 +37,7 @@ def test_enriching_twice_changes_rows_once(spark, warehouse):
         assert upkeep.enrich_instruments(listing, warehouse).where("changed").count() == n_changed
         stored = warehouse.dim_instrument.read().select("instrument_key", "name", "market")
         assert rows_of(stored) == [(1, "One", "growth"), (2, None, "prime")]
+    assert warehouse.dim_instrument.version() == 1
 
 
 def test_completing_the_calendar_again_changes_nothing(spark, awkward_dir, warehouse):
@@ -50,24 +49,6 @@ def test_completing_the_calendar_again_changes_nothing(spark, awkward_dir, wareh
     assert_same_rows(warehouse.dim_date.read(), first)
 
 
-def test_a_stopped_key_repair_does_not_move_facts_twice(spark, warehouse, monkeypatch):
-    chain = [instrument(1, "A"), instrument(2, "A"), instrument(2, "B"), instrument(3, "B")]
-    warehouse.dim_instrument.append(frame(spark, schemas.DIM_INSTRUMENT, chain))
-    facts = [fact(key, f"2025-01-0{key} 09:00") for key in (1, 2, 3)]
-    warehouse.facts.write(frame(spark, schemas.FACTS, facts))
-    untouched = files_under(warehouse.facts.location(), "day=1/part-*")
-
-    with stopping_after(monkeypatch, PartitionedTable, "write"):
-        upkeep.merge_duplicate_keys(warehouse)
-    assert rows_of(upkeep.merge_duplicate_keys(warehouse)) == [(2, 1, 1), (3, 2, 1)]
-    assert upkeep.merge_duplicate_keys(warehouse).isEmpty()
-    keys_by_day = warehouse.facts.read().select("day", "instrument_key")
-    assert rows_of(keys_by_day) == [(1, 1), (2, 1), (3, 2)]
-    instruments = warehouse.dim_instrument.read().select("instrument_key", "symbol")
-    assert rows_of(instruments) == [(1, "A"), (2, "B")]
-    assert untouched and untouched.items() <= files_under(warehouse.facts.location()).items()
-
-
 def test_refreshing_some_daily_bars_leaves_the_others(spark, warehouse):
     upkeep.refresh_daily_bars(frame(spark, schemas.FACTS, daily_facts(1, [1, 2, 3])), warehouse)
     revised = frame(spark, schemas.FACTS, daily_facts(1, [10, 20, -1]))
@@ -91,46 +72,50 @@ def mixed_lake(lake):
 
 
 def records_of(lake):
-    return rows_of(LandedFiles.under(lake.spark, lake.path).records().select(*schemas.RAW.names))
+    records = LandedFiles.under(lake.spark, lake.path, OWN_FILES).records()
+    return rows_of(records.select(*schemas.RAW.names))
+
+
+def with_integer_volumes(records):
+    return rows_of(tuple("100" if field == "100.0" else field for field in row) for row in records)
 
 
 def test_migration_keeps_every_field_and_every_old_file(spark, mixed_lake, tmp_path):
-    before, target = files_under(mixed_lake.path, "*"), Lake(spark, str(tmp_path / "new"))
+    before = files_under(mixed_lake.path, "*")
+    target = Lake(spark, str(tmp_path / "new"), mixed_lake.database)
     rewrite.migrate_layouts(LandedFiles.under(spark, mixed_lake.path), target)
-    assert records_of(target) == records_of(mixed_lake)
+    assert records_of(target) == with_integer_volumes(records_of(mixed_lake))
+    assert target.root(PRIME).table.read().where("symbol = 'B'").first().volume == 100
     assert files_under(mixed_lake.path, "*") == before
     skipped = spark.read.parquet(f"{target.path}/_reports/skipped_files")
     assert skipped.collect() == [(f"{DAY}/upload.csv.tmp", "bad_path")]
 
 
-def test_compaction_switches_the_table_and_can_be_repeated(spark, mixed_lake, tmp_path):
-    before = files_under(mixed_lake.path, "*")
-    once, twice = Lake(spark, str(tmp_path / "once")), Lake(spark, str(tmp_path / "twice"))
-    assert rewrite.compact(mixed_lake, once).first()[2:] == (3, 1, 5, 4, 105)
-    assert rewrite.compact(once, twice).first()[2:] == (1, 1, 5, 4, 105)
-    assert records_of(twice) == records_of(mixed_lake)
-    assert files_under(mixed_lake.path, "*") == before
-    read_from = mixed_lake.root(PRIME).table.read().select(F.input_file_name()).distinct().collect()
-    assert len(read_from) == 1 and "/once/" in read_from[0][0]
+def test_compaction_keeps_every_field_and_every_old_file(mixed_lake):
+    files, records = files_under(mixed_lake.path, "*"), records_of(mixed_lake)
+    for n_files in (3, 1):
+        assert rewrite.compact(mixed_lake).first()[2:] == (n_files, 1)
+    assert rewrite.day_contents(mixed_lake.files()).first()[2:] == (5, 4, 105)
+    assert records_of(mixed_lake) == with_integer_volumes(records)
+    assert files.items() <= files_under(mixed_lake.path, "*").items()
 
 
-def test_a_large_day_keeps_several_files_but_gains_none(spark, mixed_lake, tmp_path):
-    report = rewrite.compact(mixed_lake, Lake(spark, str(tmp_path / "new")), records_per_file=1)
-    assert 1 < report.first().files_after <= 3
+def test_a_large_day_keeps_several_files_but_gains_none(mixed_lake):
+    assert 1 < rewrite.compact(mixed_lake, records_per_file=1).first().files_after <= 3
 
 
-def test_old_files_stay_in_use_if_the_new_ones_are_short(spark, mixed_lake, tmp_path, monkeypatch):
-    write = LakeRoot.write_packed
-    monkeypatch.setattr(LakeRoot, "write_packed", lambda root, bars: write(root, bars.dropna()))
+def test_old_files_stay_in_use_if_the_new_ones_are_short(mixed_lake, monkeypatch):
+    records = LandedFiles.records
+    monkeypatch.setattr(LandedFiles, "records", lambda files: records(files).dropna())
     mixed_lake.register()
     with pytest.raises(rewrite.RecordCountError):
-        rewrite.compact(mixed_lake, Lake(spark, str(tmp_path / "new")))
-    assert mixed_lake.root(PRIME).table.read().count() == 5
+        rewrite.compact(mixed_lake)
+    assert mixed_lake.root(PRIME).table.read().count() == mixed_lake.files().n_records() == 5
 
 
-def test_a_lake_is_never_rewritten_into_itself(spark, mixed_lake):
+def test_a_lake_is_never_migrated_into_itself(spark, mixed_lake):
     with pytest.raises(ValueError, match="inside one another"):
-        rewrite.compact(mixed_lake, Lake(spark, f"{mixed_lake.path}/"))
+        rewrite.migrate_layouts(mixed_lake.files(), Lake(spark, f"{mixed_lake.path}/"))
 
 
 def test_every_bar_and_every_record_is_accepted_or_rejected(spark, awkward_dir, tmp_path):
