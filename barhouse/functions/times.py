@@ -123,13 +123,3 @@ def epoch_micros(time: ColumnOrName) -> Column:
     """Microseconds from 1970 to `time` on its own clock."""
     seconds = (_column(time) - time_literal(EPOCH)).cast("decimal(18,6)")
     return (seconds * 1_000_000).cast("bigint")
-
-
-def as_instant(time: ColumnOrName) -> Column:
-    """A wall-clock time read as UTC. Watermarks accept only such instants."""
-    return F.timestamp_micros(epoch_micros(time))
-
-
-def as_wall_clock(instant: ColumnOrName) -> Column:
-    """The inverse of `as_instant`."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), time_literal(EPOCH))

@@ -28,7 +28,8 @@ from barhouse.streaming.ticks import LiveTables
 
 def stream_minute_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Minute bars, kept up to date through late and redelivered ticks."""
-    return _play_ticks(spark, sf_dir, ticks.keep_minute_bars).minute_bars.read()
+    bars = _play_ticks(spark, sf_dir, ticks.keep_minute_bars).minute_bars
+    return bars.read().drop("opened", "closed")
 
 
 def stream_latest_quotes(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def stream_latest_quotes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_activity_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each symbol's bursts of ticks, which more than five minutes of silence end."""
-    return _play_ticks(spark, sf_dir, ticks.keep_sessions).sessions.read()
+    return _play_ticks(spark, sf_dir, ticks.keep_sessions).sessions()
 
 
 def stream_price_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:

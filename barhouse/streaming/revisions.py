@@ -1,73 +1,106 @@
-"""A Parquet table that a stream revises."""
+"""A Parquet table that a stream revises, day by day."""
 
+import re
+from collections import defaultdict
+from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barhouse import schemas
+from barhouse.functions.times import EPOCH
+from barhouse.session import FEW_LISTING_TASKS, default_settings
 from barhouse.sources import storage
 
+_FOLDER = re.compile(r"/day=([^/]+)/revision=(\d+)-(changes|whole)$")
+
 
 @dataclass(frozen=True)
 class RevisedTable:
-    """Each batch writes the rows it changes to a folder of its own; the newest row per key counts.
+    """Each batch adds a folder to the days that it changes; the newest row per key counts.
+
+    A row belongs to the day of its `time`, which is part of the key. Without one, all rows share a
+    day. Where a day has `max_revisions` folders to read, the next batch writes it whole, and
+    readers skip what came before. So a batch costs what the days it touches hold, however long the
+    history.
 
-    A batch costs what it changes, however old the days it touches. Writing it again replaces its
-    folder, and an unfinished folder is not read, so a stop neither loses nor doubles a row.
+    Writing a batch again replaces its folders, and those of an unfinished batch are not read, so a
+    stop neither loses nor doubles a row.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: tuple[str, ...]
-    consolidate_every: int | None = None
+    time: str | None = None
+    max_revisions: int = 16
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch's rows, at most one per key. A true `removed` column withdraws its key."""
-        removed = F.col("removed") if "removed" in rows.columns else F.lit(False)
-        self._write(rows, removed, "batch", batch_id)
-        if self.consolidate_every and batch_id % self.consolidate_every == 0:
-            self.consolidate()
+    def days_of(self, rows: DataFrame) -> list[date]:
+        """The days that `rows` belong to. The calendar bounds their number."""
+        return [day for (day,) in rows.select(self._day()).distinct().collect()]
 
-    def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
-        """The current rows, or the rows as they were `before` a batch.
+    def upsert(self, rows: DataFrame, batch_id: int, days: Collection[date]) -> None:
+        """Store a batch's rows of some `days`, one per key. A true `removed` withdraws its key."""
+        folders = self._folders(days, batch_id)
+        crowded = [day for day in folders if len(folders[day]) >= self.max_revisions]
+        revisions = self._marked(rows, batch_id)
+        if crowded:
+            unchanged = self.read(crowded, batch_id).join(rows, list(self.key), "left_anti")
+            revisions = revisions.union(self._marked(unchanged, batch_id))
+        kind = F.when(self._day().isin(crowded), "whole").otherwise("changes")
+        place = {"day": self._day(), "revision": F.concat(F.lit(f"{batch_id}-"), kind)}
+        writer = storage.partitioned_writer(revisions.withColumns(place), list(place), "overwrite")
+        writer.parquet(self.path)
+        storage.make_folder(self.spark, self._marker(batch_id))
 
-        `where` is applied in the scan, so once true for a row it must hold for its later revisions.
-        """
-        folders = self._folders(before)
-        if not folders:
-            return storage.empty(self.spark, self.schema)
-        stored = schemas.extended(self.schema, removed=schemas.BOOLEAN, batch_id=schemas.BIGINT)
-        revisions = self.spark.read.schema(stored).parquet(*folders)
-        if where is not None:
-            revisions = revisions.where(where)
-        values = [name for name in stored.names if name not in self.key]
+    def read(self, days: Collection[date] | None = None, before: int | None = None) -> DataFrame:
+        """The rows of some `days` or of all, as they are now or as they were `before` a batch."""
+        revisions = self.revisions(days, before)
+        values = [name for name in revisions.columns if name not in self.key]
         newest = (F.max_by(name, "batch_id").alias(name) for name in values)
         current = revisions.groupBy(*self.key).agg(*newest).where(~F.col("removed"))
         return current.select(*self.schema.names)
 
-    def consolidate(self) -> None:
-        """Write the current rows to one folder, so that readers can skip the batches behind it.
+    def revisions(
+        self, days: Collection[date] | None = None, before: int | None = None
+    ) -> DataFrame:
+        """Like `read`, but with superseded rows too, which spares a shuffle."""
+        stored = schemas.extended(self.schema, removed=schemas.BOOLEAN, batch_id=schemas.BIGINT)
+        folders = [folder for own in self._folders(days, before).values() for folder in own]
+        if not folders:
+            return storage.empty(self.spark, stored)
+        with default_settings(self.spark, FEW_LISTING_TASKS):
+            return self.spark.read.schema(stored).parquet(*folders)
 
-        The last batch is left out, since a resumed stream may have to write it again.
-        """
-        batches = self._complete("batch")
-        if len(batches) > 1 and batches[-2] not in self._complete("through"):
-            self._write(self.read(before=batches[-1]), F.lit(False), "through", batches[-2])
+    def _day(self) -> Column:
+        return F.to_date(self.time) if self.time else F.lit(EPOCH)
 
-    def _write(self, rows: DataFrame, removed: Column, kind: str, batch_id: int) -> None:
+    def _marked(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        removed = F.col("removed") if "removed" in rows.columns else F.lit(False)
         marks = removed.alias("removed"), F.lit(batch_id).cast("bigint").alias("batch_id")
-        revisions = rows.select(*self.schema.names, *marks)
-        storage.writer(revisions, "overwrite").parquet(f"{self.path}/{kind}-{batch_id}")
-
-    def _complete(self, kind: str, before: int | None = None) -> list[int]:
-        numbers = storage.complete_versions(self.spark, f"{self.path}/{kind}-")
-        return [number for number in numbers if before is None or number < before]
-
-    def _folders(self, before: int | None) -> list[str]:
-        base = max(self._complete("through", before), default=-1)
-        later = [f"batch-{number}" for number in self._complete("batch", before) if number > base]
-        names = later if base < 0 else [f"through-{base}", *later]
-        return [f"{self.path}/{name}" for name in names]
+        return rows.select(*self.schema.names, *marks)
+
+    def _marker(self, batch_id: int) -> str:
+        return f"{self.path}/_finished/{batch_id}"
+
+    def _folders(self, days: Collection[date] | None, before: int | None) -> dict[date, list[str]]:
+        """For each day, its folders from the last whole one on."""
+        patterns = (f"{self.path}/day={day}/revision=*" for day in ("*" if days is None else days))
+        found = [
+            _FOLDER.search(path) for each in patterns for path in storage.glob(self.spark, each)
+        ]
+        found.sort(key=lambda folder: int(folder[2]))
+        if before is None and found:
+            # A batch starts only after the one before has finished.
+            last = int(found[-1][2])
+            before = last + 1 if storage.exists(self.spark, self._marker(last)) else last
+        folders = defaultdict(list)
+        for folder in (each for each in found if int(each[2]) < before):
+            own = folders[date.fromisoformat(folder[1])]
+            if folder[3] == "whole":
+                own.clear()
+            own.append(folder.string)
+        return folders

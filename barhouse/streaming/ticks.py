@@ -1,26 +1,32 @@
 """Tables that are kept up to date from the live tick feed.
 
-By default no tick is too late, and state is kept for good. `max_lateness`, such as "7 days", bounds
-the state instead; it must also cover the difference between the venues' clocks.
+No tick is too late, and yet the streams hold no state of their own. The ticks seen and the results
+are stored by day, and a batch reads and revises only the days that its ticks fall on.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
+from datetime import date
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from barhouse.functions.times import as_instant, as_wall_clock, period_start, time_literal, to_utc
+from barhouse.functions.times import period_start, to_utc
 from barhouse.functions.values import is_price, total
-from barhouse.operators.ticks import bar_of_ticks, tick_order
-from barhouse.schemas import BIGINT, DOUBLE, STRING, TIME, table
-from barhouse.sources.storage import cached
+from barhouse.operators.ticks import priced_ticks, tick_order
+from barhouse.schemas import BIGINT, DOUBLE, STRING, TIME, extended, table
+from barhouse.session import run_together
+from barhouse.sources.storage import materialize, temporary_work
 from barhouse.streaming.revisions import RevisedTable
 from barhouse.streaming.runner import StreamRun
 
+SESSION_GAP_MINUTES = 5
+ALERT_MINUTES, ALERT_STEP_MINUTES = 15, 5
+
+# A tick's place in the order of its symbol. Rows keep that of their first and last price.
+PLACE = table(ts=TIME, tick_id=BIGINT)
 MINUTE_BARS = table(
     symbol=STRING,
     bar_start=TIME,
@@ -30,8 +36,11 @@ MINUTE_BARS = table(
     close=DOUBLE,
     volume=BIGINT,
     n_ticks=BIGINT,
+    opened=PLACE,
+    closed=PLACE,
 )
-ALERTS = table(symbol=STRING, window_start=TIME, high=DOUBLE, low=DOUBLE, ratio=DOUBLE)
+PRICE_RANGES = table(symbol=STRING, window_start=TIME, high=DOUBLE, low=DOUBLE)
+ALERTS = extended(PRICE_RANGES, ratio=DOUBLE)
 SESSIONS = table(symbol=STRING, first_ts=TIME, last_ts=TIME, n_ticks=BIGINT, volume=BIGINT)
 BOARD = table(
     symbol=STRING,
@@ -41,9 +50,9 @@ BOARD = table(
     day_open=DOUBLE,
     day_high=DOUBLE,
     day_low=DOUBLE,
-    opened=table(ts=TIME, tick_id=BIGINT),
+    opened=PLACE,
 )
-HOURLY_RATES = table(utc_hour=TIME, rate=DOUBLE)
+HOURLY_RATES = table(utc_hour=TIME, rate=DOUBLE, closed=PLACE)
 TURNOVER = table(
     symbol=STRING,
     utc_hour=TIME,
@@ -55,53 +64,85 @@ TURNOVER = table(
 
 
 class LiveTables:
-    """The tables under `path` that the tick streams keep.
+    """The tables under `path` that the tick streams keep."""
 
-    The two small ones, which every batch reads whole, are consolidated as the streams go.
-    """
+    def __init__(self, spark: SparkSession, path: str, max_revisions: int = 16) -> None:
+        def revised(
+            name: str, schema: StructType, *key: str, time: str | None = None
+        ) -> RevisedTable:
+            whole_key = (*key, time) if time else key
+            return RevisedTable(spark, f"{path}/{name}", schema, whole_key, time, max_revisions)
 
-    def __init__(self, spark: SparkSession, path: str, consolidate_every: int = 50) -> None:
-        def revised(name: str, schema: StructType, *key: str, small: bool = False) -> RevisedTable:
-            every = consolidate_every if small else None
-            return RevisedTable(spark, f"{path}/{name}", schema, key, every)
+        self.minute_bars = revised("minute_bars", MINUTE_BARS, "symbol", time="bar_start")
+        self.price_ranges = revised("price_ranges", PRICE_RANGES, "symbol", time="window_start")
+        self.alerts = revised("price_alerts", ALERTS, "symbol", time="window_start")
+        self.daily_sessions = revised("daily_sessions", SESSIONS, "symbol", time="first_ts")
+        self.turnover = revised("usd_turnover", TURNOVER, "symbol", time="utc_hour")
+        self.hourly_rates = revised("hourly_rates", HOURLY_RATES, time="utc_hour")
+        self.board = revised("quote_board", BOARD, "symbol")
 
-        self.minute_bars = revised("minute_bars", MINUTE_BARS, "symbol", "bar_start")
-        self.alerts = revised("price_alerts", ALERTS, "symbol", "window_start")
-        self.sessions = revised("sessions", SESSIONS, "symbol", "first_ts")
-        self.turnover = revised("usd_turnover", TURNOVER, "symbol", "utc_hour")
-        self.board = revised("quote_board", BOARD, "symbol", small=True)
-        self.hourly_rates = revised("hourly_rates", HOURLY_RATES, "utc_hour", small=True)
+    def sessions(self) -> DataFrame:
+        """The whole sessions. They are stored cut at midnight, so that each day stands alone."""
+        numbered = _numbered_sessions(self.daily_sessions.read(), ["symbol"], ["first_ts"])
+        return numbered.groupBy("symbol", "session").agg(*_session_totals()).drop("session")
 
 
-def keep_minute_bars(
-    ticks: DataFrame, tables: LiveTables, run: StreamRun, max_lateness: str | None = None
-) -> StreamingQuery:
+def seen_ticks(results: RevisedTable) -> RevisedTable:
+    """The ticks that have gone into a table."""
+    path, key = f"{results.path}_ticks", tuple(PLACE.names)
+    return RevisedTable(results.spark, path, PLACE, key, "ts", results.max_revisions)
+
+
+def keep_minute_bars(ticks: DataFrame, tables: LiveTables, run: StreamRun) -> StreamingQuery:
     """Keep a bar per symbol and minute, revising it when late ticks arrive."""
-    minutes = _priced_once(ticks, max_lateness).groupBy("symbol", F.window("instant", "1 minute"))
-    bars = minutes.agg(*bar_of_ticks()).withColumn("bar_start", as_wall_clock("window.start"))
-    return run.for_each_batch(bars, tables.minute_bars.upsert)
+    bars = tables.minute_bars
+
+    def store(fresh: DataFrame, batch_id: int, days: list[date]) -> None:
+        as_bar = dict.fromkeys(("open", "high", "low", "close"), F.col("price"))
+        as_bar |= {"bar_start": period_start("ts", 1), "volume": F.col("size"), "n_ticks": F.lit(1)}
+        as_bar |= dict.fromkeys(("opened", "closed"), tick_order())
+        revised = _combined(
+            _stored_and_fresh(bars.read(days, batch_id), fresh.withColumns(as_bar)),
+            bars,
+            open=F.min_by("open", "opened"),
+            high=F.max("high"),
+            low=F.min("low"),
+            close=F.max_by("close", "closed"),
+            volume=total("volume"),
+            n_ticks=F.sum("n_ticks"),
+            opened=F.min("opened"),
+            closed=F.max("closed"),
+        )
+        bars.upsert(revised, batch_id, days)
+
+    return _for_fresh_ticks(ticks, seen_ticks(bars), run, store)
 
 
 def keep_price_alerts(
-    ticks: DataFrame,
-    tables: LiveTables,
-    run: StreamRun,
-    max_lateness: str | None = None,
-    max_ratio: float = 1.005,
+    ticks: DataFrame, tables: LiveTables, run: StreamRun, max_ratio: float = 1.005
 ) -> StreamingQuery:
     """Keep an alert for each sliding quarter hour in which high over low exceeds `max_ratio`.
 
     Copies cannot move an extreme, and a range only widens, so no alert is ever withdrawn.
     """
-    alerts = (
-        _timed(ticks.where(is_price("price")), max_lateness)
-        .groupBy("symbol", F.window("instant", "15 minutes", "5 minutes"))
-        .agg(F.max("price").alias("high"), F.min("price").alias("low"))
-        .withColumn("window_start", as_wall_clock("window.start"))
-        .withColumn("ratio", F.col("high") / F.col("low"))
-        .where(F.col("ratio") > max_ratio)
-    )
-    return run.for_each_batch(alerts, tables.alerts.upsert)
+    ranges = tables.price_ranges
+
+    @temporary_work()
+    def store(batch: DataFrame, batch_id: int) -> None:
+        steps = batch.groupBy("symbol", period_start("ts", ALERT_STEP_MINUTES).alias("step"))
+        steps = steps.agg(F.max("price").alias("high"), F.min("price").alias("low"))
+        earlier = F.explode(F.lit(list(range(0, ALERT_MINUTES, ALERT_STEP_MINUTES))))
+        start = F.timestamp_add("MINUTE", -F.col("earlier"), "step")
+        fresh = steps.withColumn("earlier", earlier).withColumn("window_start", start)
+        fresh = materialize(fresh, "fresh-ranges")
+        days = ranges.days_of(fresh)
+        both = _stored_and_fresh(ranges.read(days, batch_id), fresh)
+        widened = _combined(both, ranges, high=F.max("high"), low=F.min("low"))
+        ranges.upsert(widened, batch_id, days)
+        rated = widened.withColumn("ratio", F.col("high") / F.col("low"))
+        tables.alerts.upsert(rated.where(F.col("ratio") > max_ratio), batch_id, days)
+
+    return run.for_each_batch(ticks.where(is_price("price")), store)
 
 
 def keep_quote_board(ticks: DataFrame, tables: LiveTables, run: StreamRun) -> StreamingQuery:
@@ -111,9 +152,10 @@ def keep_quote_board(ticks: DataFrame, tables: LiveTables, run: StreamRun) -> St
     """
     board = tables.board
 
+    @temporary_work()
     def store(batch: DataFrame, batch_id: int) -> None:
         day_so_far = dict.fromkeys(("day_open", "day_high", "day_low"), F.col("price"))
-        fresh = batch.withColumns(day_so_far | {"opened": tick_order()}).select(*BOARD.names)
+        fresh = batch.withColumns(day_so_far | {"opened": tick_order()})
         day = F.struct(
             F.max(F.struct("ts", "tick_id", "price")).alias("last"),
             F.min(F.struct("opened", "day_open")).alias("first"),
@@ -128,95 +170,102 @@ def keep_quote_board(ticks: DataFrame, tables: LiveTables, run: StreamRun) -> St
             .groupBy("symbol")
             .agg(F.max("day").alias("day"))
             .where("day.is_fresh")
+            .select("symbol", "day.*", "day.last.*", "day.first.*")
         )
-        board.upsert(changed.select("symbol", "day.*", "day.last.*", "day.first.*"), batch_id)
+        changed = materialize(changed, "changed-quotes")
+        board.upsert(changed, batch_id, board.days_of(changed))
 
     return run.for_each_batch(ticks.where(is_price("price")), store)
 
 
-def keep_sessions(
-    ticks: DataFrame,
-    tables: LiveTables,
-    run: StreamRun,
-    max_lateness: str | None = None,
-    gap_minutes: int = 5,
-) -> StreamingQuery:
-    """Keep each symbol's runs of ticks that lie at most `gap_minutes` apart.
+def keep_sessions(ticks: DataFrame, tables: LiveTables, run: StreamRun) -> StreamingQuery:
+    """Keep each symbol's runs of ticks that lie at most `SESSION_GAP_MINUTES` apart.
 
     Ticks within one clock period of that length always share a session. A batch is first reduced to
     such periods, so a symbol brings a few hundred rows a day to the merge, however busy it is.
     """
-    sessions = tables.sessions
-    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
+    sessions = tables.daily_sessions
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        periods = batch.groupBy("symbol", period_start("ts", gap_minutes)).agg(
+    def store(fresh: DataFrame, batch_id: int, days: list[date]) -> None:
+        periods = fresh.groupBy("symbol", period_start("ts", SESSION_GAP_MINUTES)).agg(
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
             F.count("*").alias("n_ticks"),
             total("size").alias("volume"),
         )
-        fresh = periods.select(*SESSIONS.names)
-        with cached(fresh) as n_periods:
-            if n_periods:
-                earliest = time_literal(fresh.agg(F.min("first_ts")).first()[0])
-                stored = sessions.read(before=batch_id, where=F.col("last_ts") >= earliest - gap)
-                sessions.upsert(_session_changes(stored, fresh, gap), batch_id)
+        pieces = _stored_and_fresh(sessions.read(days, batch_id), periods)
+        sessions.upsert(_session_changes(pieces), batch_id, days)
 
-    return run.for_each_batch(_priced_once(ticks, max_lateness), store)
+    return _for_fresh_ticks(ticks, seen_ticks(sessions), run, store)
 
 
-def _session_changes(stored: DataFrame, fresh: DataFrame, gap: Column) -> DataFrame:
+def _numbered_sessions(pieces: DataFrame, series: list[str], order: list[str]) -> DataFrame:
+    """Add the number of the `session` that each piece of a series is part of."""
+    in_order = Window.partitionBy(*series).orderBy(*order)
+    last_before = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.col("first_ts") > last_before + F.make_dt_interval(mins=F.lit(SESSION_GAP_MINUTES))
+    marked = pieces.withColumn("opens", opens)
+    return marked.withColumn("session", F.count_if("opens").over(in_order))
+
+
+def _session_totals() -> list[Column]:
+    combiners = {"first_ts": F.min, "last_ts": F.max, "n_ticks": F.sum, "volume": F.sum}
+    return [combine(name).alias(name) for name, combine in combiners.items()]
+
+
+def _session_changes(pieces: DataFrame) -> DataFrame:
     """The sessions that fresh pieces start or extend, and the stored ones that they swallow."""
-    in_order = Window.partitionBy("symbol").orderBy("first_ts", "is_fresh")
-    reach = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + gap
-    session = Window.partitionBy("symbol", "session")
-    whole_session = {
-        "last_ts": F.max("last_ts").over(session),
-        "n_ticks": F.sum("n_ticks").over(session),
-        "volume": F.sum("volume").over(session),
-        "changed": F.bool_or("is_fresh").over(session),
-        "removed": ~F.col("opens"),
-    }
-    return (
-        _stored_and_fresh(stored, fresh)
-        .withColumn("opens", F.coalesce(F.col("first_ts") > reach, F.lit(True)))
-        .withColumn("session", F.count_if("opens").over(in_order))
-        .withColumns(whole_session)
-        .where(F.col("changed") & (F.col("opens") | ~F.col("is_fresh")))
+    dated = pieces.withColumn("day", F.to_date("first_ts"))
+    stored_starts = F.collect_list(F.when(~F.col("is_fresh"), F.col("first_ts")))
+    merged = (
+        _numbered_sessions(dated, ["symbol", "day"], ["first_ts", "is_fresh"])
+        .groupBy("symbol", "day", "session")
+        .agg(*_session_totals(), stored_starts.alias("starts"), F.bool_or("is_fresh").alias("changed"))
+        .where("changed")
+        .withColumn("start", F.explode(F.array_union("starts", F.array("first_ts"))))
     )
+    swallowed = merged.withColumn("removed", F.col("start") != F.col("first_ts"))
+    return swallowed.withColumn("first_ts", F.col("start"))
 
 
 def keep_usd_turnover(
-    trades: DataFrame,
-    rates: DataFrame,
-    tables: LiveTables,
-    run: StreamRun,
-    max_lateness: str | None = None,
+    trades: DataFrame, rates: DataFrame, tables: LiveTables, run: StreamRun
 ) -> StreamingQuery:
     """Keep each stock's hourly turnover, converted at the last yen rate of that UTC hour.
 
     Both feeds are reduced to hours before they meet, so the calendar bounds the rates that are
     broadcast. A late rate converts its stored hour anew.
     """
-    turnover, key = tables.turnover, list(tables.turnover.key)
-
-    def store(hours: DataFrame, batch_id: int) -> None:
-        with cached(hours):
-            new_rates = hours.where(~F.col("is_trade")).select(*HOURLY_RATES.names)
-            tables.hourly_rates.upsert(new_rates, batch_id)
-            revised = hours.where("is_trade").select(*key, "n_trades", "turnover_jpy")
-            since = new_rates.agg(F.min("utc_hour")).first()[0]
-            if since is not None:
-                repriced = (
-                    turnover.read(before=batch_id, where=F.col("utc_hour") >= time_literal(since))
-                    .join(F.broadcast(new_rates), "utc_hour", "left_semi")
-                    .join(revised, key, "left_anti")
-                )
-                revised = revised.unionByName(repriced.select(*revised.columns))
-            priced = revised.join(F.broadcast(tables.hourly_rates.read()), "utc_hour", "left")
-            in_dollars = F.col("turnover_jpy") / F.col("rate")
-            turnover.upsert(priced.withColumn("turnover_usd", in_dollars), batch_id)
+    turnover, hourly_rates = tables.turnover, tables.hourly_rates
+
+    def store(fresh: DataFrame, batch_id: int, days: list[date]) -> None:
+        fresh = fresh.withColumns(
+            {
+                "utc_hour": period_start("ts", 60),
+                "rate": F.col("price"),
+                "closed": tick_order(),
+                "n_trades": F.lit(1),
+                "turnover_jpy": F.col("price") * F.col("size"),
+            }
+        )
+        quotes = _stored_and_fresh(hourly_rates.read(days, batch_id), fresh.where("NOT is_trade"))
+        last = _combined(
+            quotes, hourly_rates, rate=F.max_by("rate", "closed"), closed=F.max("closed")
+        )
+        hourly_rates.upsert(last, batch_id, days)
+
+        stored = turnover.read(days, batch_id).drop("turnover_usd")
+        hours = _stored_and_fresh(stored, fresh.where("is_trade")).groupBy(*turnover.key)
+        hours = hours.agg(
+            F.sum("n_trades").alias("n_trades"),
+            F.sum("turnover_jpy").alias("turnover_jpy"),
+            F.bool_or("is_fresh").alias("is_fresh"),
+            F.first("rate").alias("former_rate"),
+        )
+        priced = hours.join(F.broadcast(hourly_rates.read(days, batch_id + 1)), "utc_hour", "left")
+        revised = priced.where(F.col("is_fresh") | ~F.col("rate").eqNullSafe(F.col("former_rate")))
+        in_dollars = F.col("turnover_jpy") / F.col("rate")
+        turnover.upsert(revised.withColumn("turnover_usd", in_dollars), batch_id, days)
 
     feeds = (
         trades.where(F.col("size") > 0)
@@ -224,37 +273,37 @@ def keep_usd_turnover(
         .unionByName(rates.withColumn("is_trade", F.lit(False)))
         .withColumn("ts", to_utc("ts", "utc_offset_min"))
     )
-    distinct = _priced_once(feeds, max_lateness, "is_trade")
-    hourly = distinct.groupBy("symbol", "is_trade", F.window("instant", "1 hour")).agg(
-        F.count("*").alias("n_trades"),
-        F.sum(F.col("price") * F.col("size")).alias("turnover_jpy"),
-        F.max_by("price", tick_order()).alias("rate"),
-    )
-    return run.for_each_batch(hourly.withColumn("utc_hour", as_wall_clock("window.start")), store)
-
+    return _for_fresh_ticks(feeds, seen_ticks(turnover), run, store, "is_trade")
 
-def _timed(ticks: DataFrame, max_lateness: str | None) -> DataFrame:
-    timed = ticks.withColumn("instant", as_instant("ts"))
-    return timed if max_lateness is None else timed.withWatermark("instant", max_lateness)
 
+def _for_fresh_ticks(
+    ticks: DataFrame,
+    seen: RevisedTable,
+    run: StreamRun,
+    store: Callable[[DataFrame, int, list[date]], None],
+    *columns: str,
+) -> StreamingQuery:
+    """Call `store` with each batch's priced ticks that no earlier one brought, and their days."""
 
-def _priced_once(ticks: DataFrame, max_lateness: str | None, *columns: str) -> DataFrame:
-    """Ticks with a usable price, without redeliveries, also across batches.
+    @temporary_work()
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        arrived = materialize(priced_ticks(batch, "size", *columns), "arrived-ticks")
+        days = seen.days_of(arrived)
+        fresh = arrived.join(seen.revisions(days, batch_id), "tick_id", "left_anti")
+        fresh = materialize(fresh, "fresh-ticks")
+        steps = (partial(step, fresh, batch_id, days) for step in (seen.upsert, store))
+        run_together(batch.sparkSession, steps)
 
-    A stream's deduplication combines nothing before it shuffles, so a flood of copies would all go
-    to one task. Each task thins its own rows first. With the time in the key, ids can expire.
-    """
+    return run.for_each_batch(ticks, store_batch)
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["tick_id"], return_index=True)[1])
 
-    needed = ticks.select("tick_id", "symbol", "ts", "price", "size", *columns)
-    priced = needed.where(is_price("price"))
-    thinned = priced.mapInArrow(thin, priced.schema)
-    return _timed(thinned, max_lateness).dropDuplicates(["tick_id", "instant"])
+def _stored_and_fresh(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    marked = fresh.select(*stored.columns).withColumn("is_fresh", F.lit(True))
+    return stored.withColumn("is_fresh", F.lit(False)).union(marked)
 
 
-def _stored_and_fresh(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    marked = stored.withColumn("is_fresh", F.lit(False))
-    return marked.unionByName(fresh.withColumn("is_fresh", F.lit(True)))
+def _combined(both: DataFrame, revised: RevisedTable, **aggregates: Column) -> DataFrame:
+    """One row for each key that has fresh rows, from those and its stored row."""
+    values = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    rows = both.groupBy(*revised.key).agg(*values, F.bool_or("is_fresh").alias("is_fresh"))
+    return rows.where("is_fresh")

@@ -78,11 +78,9 @@ def test_periods_ignore_the_sessions_daylight_saving(spark, minutes, start):
 
 @settings(max_examples=5, deadline=None, database=None)
 @given(moments=st.lists(st.datetimes(datetime(1600, 1, 1)), min_size=20))
-def test_wall_clock_times_survive_the_trip_through_instants(spark, moments):
-    def there_and_back(time):
-        return times.as_wall_clock(times.as_instant(time))
-
-    assert evaluate(spark, there_and_back, moments, schemas.TIME) == moments
+def test_microseconds_are_counted_on_the_wall_clock(spark, moments):
+    expected = [(moment - datetime(1970, 1, 1)) // datetime.resolution for moment in moments]
+    assert evaluate(spark, times.epoch_micros, moments, schemas.TIME) == expected
 
 
 def test_known_instrument_keys(spark):

@@ -1,10 +1,13 @@
 """Streams that fail after storing a batch, and so get it again, must end with the same tables."""
 
 import os
+from collections import Counter
 from contextlib import suppress
 from dataclasses import dataclass, field
+from datetime import date
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -12,14 +15,22 @@ from pyspark.sql import functions as F
 from barhouse import schemas
 from barhouse.functions.sql import RAW, instrument_key
 from barhouse.markets import PRIME
-from barhouse.sources.landed import WHOLE_FILE_BYTES
 from barhouse.sources.layouts import CANONICAL
 from barhouse.sources.snapshot import Snapshot
 from barhouse.streaming import loads, queries, sql, ticks
 from barhouse.streaming.replay import RecordedFeed, play
 from barhouse.streaming.revisions import RevisedTable
 from barhouse.streaming.runner import StreamRun
-from tests.building import TYPED_RAW, at, files_under, frame, raw_bar, tick, write_files
+from tests.building import (
+    TYPED_RAW,
+    arrow_table,
+    at,
+    files_under,
+    frame,
+    raw_bar,
+    tick,
+    write_files,
+)
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 
 
@@ -52,12 +63,12 @@ def run(tmp_path):
 
 @pytest.fixture
 def tables(spark, tmp_path):
-    return ticks.LiveTables(spark, str(tmp_path / "tables"), consolidate_every=1)
+    return ticks.LiveTables(spark, str(tmp_path / "tables"), max_revisions=2)
 
 
-def keep_turnover(feed, tables, run, **options):
+def keep_turnover(feed, tables, run):
     trades, rates = feed.where("symbol LIKE '%.T'"), feed.where("symbol = 'USDJPY=X'")
-    return ticks.keep_usd_turnover(trades, rates, tables, run, **options)
+    return ticks.keep_usd_turnover(trades, rates, tables, run)
 
 
 def play_one_by_one(spark, keep, rows, tables, run):
@@ -83,7 +94,8 @@ def test_any_order_copies_and_a_failure(spark, awkward_dir, tables, run, keep, t
     arrival = F.expr("timestampadd(SECOND, hash(tick_id, copy), TIMESTAMP_NTZ '2025-01-01')")
     feed = RecordedFeed(twice, arrival)
     play(spark, partial(keep, feed.stream, tables, run), feed.deliver)
-    assert_matches_sql(getattr(tables, table).read().drop("opened"), awkward_dir, statement)
+    stored = tables.sessions() if table == "sessions" else getattr(tables, table).read()
+    assert_matches_sql(stored.drop("opened", "closed"), awkward_dir, statement)
 
 
 def test_a_late_tick_joins_two_stored_sessions(spark, tables, run):
@@ -91,8 +103,15 @@ def test_a_late_tick_joins_two_stored_sessions(spark, tables, run):
     rows.append(tick(2, "1.T", "2025-01-06 09:05", 1.0))
     play_one_by_one(spark, ticks.keep_sessions, rows, tables, run)
     session = ("1.T", at("2025-01-06 09:00"), at("2025-01-06 09:10"), 3, 300)
-    assert tables.sessions.read(before=2).count() == 2
-    assert tables.sessions.read().collect() == [session]
+    assert tables.daily_sessions.read(before=2).count() == 2
+    assert tables.sessions().collect() == [session]
+
+
+def test_a_late_tick_joins_sessions_across_midnight(spark, tables, run):
+    times = ["2025-01-07 00:04", "2025-01-06 23:54", "2025-01-06 23:59"]
+    rows = [tick(n, "1.T", time, 1.0) for n, time in enumerate(times)]
+    play_one_by_one(spark, ticks.keep_sessions, rows, tables, run)
+    assert tables.sessions().collect() == [("1.T", at(times[1]), at(times[0]), 3, 300)]
 
 
 def test_a_late_rate_converts_a_stored_hour(spark, tables, run):
@@ -105,31 +124,45 @@ def test_a_late_rate_converts_a_stored_hour(spark, tables, run):
     assert tables.turnover.read().collect() == [("1.T", at("2025-01-06"), 1, 3_000.0, 150.0, 20.0)]
 
 
-@pytest.mark.parametrize(
-    ("keep", "table"),
-    [
-        (ticks.keep_minute_bars, "minute_bars"),
-        (ticks.keep_sessions, "sessions"),
-        (keep_turnover, "turnover"),
-    ],
-)
-def test_a_bound_on_lateness_drops_only_ticks_beyond_it(spark, tables, run, keep, table):
-    days = ["2025-01-20", "2025-01-18", "2025-01-06"]
-    rows = [tick(n, f"{n}.T", f"{day} 09:00", 1.0) for n, day in enumerate(days)]
-    play_one_by_one(spark, partial(keep, max_lateness="7 days"), rows, tables, run)
-    assert rows_of(getattr(tables, table).read().select("symbol")) == [("0.T",), ("1.T",)]
-
-
-def test_consolidating_keeps_rows_and_lets_the_last_batch_come_again(spark, tmp_path):
+def test_a_batch_opens_only_the_days_it_touches_however_long_the_history(
+    spark, tmp_path, monkeypatch
+):
+    days = [f"2025-01-{number:02}" for number in range(1, 20)]
+    rows = [tick(n, "1.T", f"{day} 09:00", 1.0) for n, day in enumerate(days)]
+    rows += [rows[0], tick(99, "1.T", f"{days[0]} 09:00", 2.0)]
+    (tmp_path / "inbox").mkdir()
+    for number, row in enumerate(rows):
+        pq.write_table(arrow_table(schemas.TICKS, [row]), tmp_path / f"inbox/{number}.parquet")
+        os.utime(tmp_path / f"inbox/{number}.parquet", (2_000_000_000 + number,) * 2)
+    opened, revisions = Counter(), RevisedTable.revisions
+
+    def counted(table, days=None, before=None):
+        found = revisions(table, days, before)
+        opened[table.path, before] += len(found.inputFiles())
+        return found
+
+    monkeypatch.setattr(RevisedTable, "revisions", counted)
+    reader = spark.readStream.schema(schemas.TICKS).option("maxFilesPerTrigger", 1)
+    tables, run = ticks.LiveTables(spark, str(tmp_path)), StreamRun(str(tmp_path / "checkpoint"))
+    ticks.keep_minute_bars(reader.parquet(str(tmp_path / "inbox")), tables, run).awaitTermination()
+    files_by_batch = sorted((batch, n) for (_, batch), n in opened.items() if n)
+    assert files_by_batch == [(19, 1)] * 2 + [(20, 1)] * 2
+    assert not (tmp_path / "checkpoint/state").exists()
+    first_day = tables.minute_bars.read([date(2025, 1, 1)]).select("open", "close", "n_ticks")
+    assert first_day.collect() == [(1.0, 2.0, 2)] and tables.minute_bars.read().count() == 19
+
+
+def test_a_crowded_day_is_written_whole_and_the_last_batch_can_come_again(spark, tmp_path):
     schema = schemas.table(key=schemas.INT, value=schemas.INT)
-    table = RevisedTable(spark, str(tmp_path), schema, ("key",))
+    table = RevisedTable(spark, str(tmp_path), schema, ("key",), max_revisions=2)
     batches = ["(1, 1, false), (2, 2, false), (3, 3, false)", "(1, 4, false), (2, 2, true)"]
-    for batch_id, rows in enumerate([*batches, "(1, NULL, false), (4, 5, false)"]):
-        table.upsert(spark.sql(f"VALUES {rows} AS batch (key, value, removed)"), batch_id)
-    table.consolidate()
+    for batch_id, values in [*enumerate(batches), *[(2, "(1, NULL, false), (4, 5, false)")] * 2]:
+        rows = spark.sql(f"VALUES {values} AS batch (key, value, removed)")
+        table.upsert(rows, batch_id, table.days_of(rows))
     assert_same_rows(table.read(), [(1, None), (3, 3), (4, 5)])
-    assert_same_rows(table.read(before=2), [(1, 4), (3, 3)])
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"through-1", "batch-2"}
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"revision=2-whole"}
+    (tmp_path / "_finished/2").rmdir()
+    assert_same_rows(table.read(), [(1, 4), (3, 3)])
 
 
 def test_landed_frames_hide_the_files_of_an_unfinished_batch(spark, awkward_dir, tmp_path):
@@ -158,7 +191,7 @@ def test_each_file_is_loaded_once_however_old(warehouse, run, tmp_path):
 
 def test_large_and_small_files_arrive_in_one_stream(warehouse, tmp_path):
     header, record = f"{CANONICAL.header}\n", "2025-01-06 09:00:00,1,2,3,4,5,1.T,2025-01-06\n"
-    n_copies = WHOLE_FILE_BYTES // len(record) + 1
+    n_copies = 100_000
     files = {"small.csv": header + record, "large.csv": header + n_copies * record}
     write_files(tmp_path / "lake" / PRIME.root / "year=2025/month=01/day=06", files)
     once = StreamRun(str(tmp_path / "checkpoint"))
