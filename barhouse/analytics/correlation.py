@@ -2,13 +2,15 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barhouse.analytics.reach import within_reach
 from barhouse.operators.components import component_roots
 from barhouse.operators.daily import stock_returns
 from barhouse.operators.dimensions import describe_keys
-from barhouse.operators.tiles import PART_SIZE, compare_within
+from barhouse.operators.joins import join_lookup
+from barhouse.operators.tiles import PART_SIZE, compare_across, compare_within
 from barhouse.operators.universe import currently_listed
 from barhouse.operators.vectors import correlations, return_series
 from barhouse.sources.storage import materialize
@@ -25,8 +27,8 @@ def within_industries(
 ) -> DataFrame:
     """Each industry's correlation matrix, as a row per two stocks with `min_days` in common.
 
-    The result itself grows with the square of an industry's size. The work is tiled, so a very
-    large industry spreads over many tasks, and no row is ever formed per pair and day.
+    The result itself grows with the square of an industry's size; that of `closest_peers` does not.
+    The work is tiled, so a very large industry spreads over many tasks.
     """
 
     def correlate(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
@@ -43,12 +45,55 @@ def within_industries(
             }
         )
 
+    members = _industry_members(facts, dim_instrument, listing, min_days)
+    schema = "key_a bigint, key_b bigint, industry string, n_days bigint, correlation double"
+    return compare_within(members, ["industry"], correlate, schema, part_size)
+
+
+def closest_peers(
+    facts: DataFrame,
+    dim_instrument: DataFrame,
+    listing: DataFrame,
+    n_peers: int = 5,
+    min_days: int = MIN_COMMON_DAYS,
+    part_size: int = PART_SIZE,
+) -> DataFrame:
+    """For each stock, the `n_peers` of its industry with the most correlated returns, best first.
+
+    Correlations that agree to twelve digits tie, and the smaller key goes first. A tile returns
+    only each stock's best, so no more than those are ever shuffled.
+    """
+
+    def best_in_tile(stocks: pd.DataFrame, peers: pd.DataFrame) -> pd.DataFrame:
+        peers = peers.sort_values("instrument_key")
+        keys, peer_keys = stocks["instrument_key"].to_numpy(), peers["instrument_key"].to_numpy()
+        n_days, correlation = correlations(stocks, peers)
+        correlation = np.round(correlation, 12)
+        correlation[(n_days < min_days) | (keys[:, None] == peer_keys)] = np.nan
+        best = np.argsort(-correlation, axis=1, kind="stable")[:, :n_peers]
+        rows, columns = np.repeat(np.arange(len(keys)), best.shape[1]), best.ravel()
+        found = {
+            "instrument_key": keys[rows],
+            "peer_key": peer_keys[columns],
+            "industry": stocks["industry"].iat[0],
+            "correlation": correlation[rows, columns],
+        }
+        return pd.DataFrame(found).dropna()
+
+    members = _industry_members(facts, dim_instrument, listing, min_days)
+    schema = "instrument_key bigint, peer_key bigint, industry string, correlation double"
+    found = compare_across(members, members, ["industry"], best_in_tile, schema, part_size)
+    best_first = Window.partitionBy("instrument_key").orderBy(F.desc("correlation"), "peer_key")
+    return found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= n_peers)
+
+
+def _industry_members(
+    facts: DataFrame, dim_instrument: DataFrame, listing: DataFrame, min_days: int
+) -> DataFrame:
     listed = describe_keys(dim_instrument, "symbol").join(currently_listed(listing), "symbol")
     industries = listed.select("instrument_key", "industry").dropna()
     series = return_series(stock_returns(facts)).where(F.size("days") >= min_days)
-    members = materialize(series.join(industries, "instrument_key"), "industry-members")
-    schema = "key_a bigint, key_b bigint, industry string, n_days bigint, correlation double"
-    return compare_within(members, ["industry"], correlate, schema, part_size)
+    return materialize(series.join(industries, "instrument_key"), "industry-members")
 
 
 def linked_groups(
@@ -59,32 +104,39 @@ def linked_groups(
 ) -> DataFrame:
     """Groups of stocks joined by chains of strong correlations, whatever their industry.
 
-    Two stocks are correlated over just the days they share, which rules out any index that is sure
-    to find all links, so the arithmetic is quadratic. The output is not: a tile returns one row per
-    stock, with its number of links and the least key that it reaches inside the tile.
+    Similar stocks share a cell, and a stock is compared only with the cells that a proven bound
+    leaves open, so no link is lost. The bound needs tight groups and few missing days; without
+    them the arithmetic stays quadratic. The output never is: a tile returns one row per stock, with
+    its number of links and the least key that it reaches inside the tile.
     """
 
     def link(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         n_days, correlation = correlations(left, right)
         linked = (n_days >= min_days) & (correlation >= min_correlation)
-        linked = _each_pair_once(linked, left is right)
-        keys = np.concatenate([left["instrument_key"], right["instrument_key"]])
+        visitors, members = left["instrument_key"].to_numpy(), right["instrument_key"].to_numpy()
+        # Two stocks of one cell visit each other, and only one of those visits counts.
+        is_away = (left["home"] != left["cell"]).to_numpy()
+        linked &= is_away[:, None] | (visitors[:, None] < members)
+        keys = np.concatenate([visitors, members])
         n_links = np.concatenate([linked.sum(axis=1), linked.sum(axis=0)])
         found = pd.DataFrame({"a": keys, "b": _least_reached(linked, keys), "n_links": n_links})
         return found[n_links > 0]
 
     stocks = materialize(return_series(stock_returns(facts)), "return-series")
-    candidates = stocks.where(F.size("days") >= min_days)
-    links = compare_within(candidates, [], link, "a bigint, b bigint, n_links bigint", part_size)
+    visitors, members = within_reach(stocks.where(F.size("days") >= min_days), min_correlation)
+    schema = "a bigint, b bigint, n_links bigint"
+    links = compare_across(visitors, members, ["cell"], link, schema, part_size)
     links = materialize(links, "links")
     degrees = links.groupBy("a").sum("n_links").toDF("instrument_key", "n_links")
     roots = component_roots(links).toDF("instrument_key", "group_key")
     sizes = roots.groupBy("group_key").agg((F.count("*") + 1).alias("group_size"))
-    return (
+    grouped = (
         stocks.join(roots, "instrument_key", "left")
         .join(degrees, "instrument_key", "left")
         .withColumn("group_key", F.coalesce("group_key", "instrument_key"))
-        .join(sizes, "group_key", "left")
+    )
+    return (
+        join_lookup(grouped, sizes, ["group_key"], "instrument_key", "left")
         .select("instrument_key", "group_key", "group_size", "n_links")
         .fillna({"group_size": 1, "n_links": 0})
     )

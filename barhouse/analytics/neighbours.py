@@ -1,64 +1,60 @@
 """For every stock, the stocks whose daily returns look most alike.
 
-K-means divides the return vectors into cells, and a stock is compared only with the members of the
-cells nearest to it. How many cells that takes is measured, not guessed: a sample of stocks is
-searched exactly, and the search probes as many cells as the sample needs for the wanted recall.
-A market that fits one cell is searched exactly. Every reported similarity is the exact cosine.
+K-means divides the return vectors into cells, and each stock searches them from the nearest on, in
+waves that double its depth. It stops once the farther half of the cells it has seen gave none of
+its neighbours. So a stock in a tight group is done after one wave, and a lone one searches as far
+as it must. Every reported similarity is the exact cosine.
 """
 
 import logging
 from collections.abc import Iterator
-from math import ceil
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barhouse import schemas
+from barhouse.operators.cells import Cells, unit_rows
 from barhouse.operators.daily import stock_returns
 from barhouse.operators.tiles import compare_across
 from barhouse.operators.vectors import all_days, return_series, to_matrix
-from barhouse.sources.storage import materialize
+from barhouse.sources.storage import empty, materialize
 
 log = logging.getLogger(__name__)
 
-CELL_SIZE = 2_000
-# Bounds the centres that every task receives. Beyond it cells grow, and are searched in tiles.
-MAX_CELLS = 4_096
-CALIBRATION_STOCKS = 500
+FIRST_WAVE_CELLS = 8
 
+# `probe` counts how many cells were nearer to the stock than that of the neighbour.
+_FOUND = schemas.table(
+    instrument_key=schemas.BIGINT,
+    neighbour_key=schemas.BIGINT,
+    similarity=schemas.DOUBLE,
+    probe=schemas.INT,
+)
 
-def nearest_stocks(
-    facts: DataFrame,
-    n_neighbours: int = 5,
-    min_days: int = 20,
-    recall: float = 0.97,
-    cell_size: int = CELL_SIZE,
-) -> DataFrame:
+
+def nearest_stocks(facts: DataFrame, n_neighbours: int = 5, min_days: int = 20) -> DataFrame:
     """`n_neighbours` other stocks for each stock with at least `min_days` returns, best first."""
-    vectors = _unit_vectors(facts, min_days)
-    n_cells = min(ceil(vectors.count() / cell_size), MAX_CELLS)
-    if n_cells <= 1:
-        return _search(vectors, vectors, n_neighbours)
-
-    kmeans = KMeans(k=n_cells, initMode="random", maxIter=8, seed=0)
-    model = kmeans.fit(vectors.select(array_to_vector("vector").alias("features")))
-    centres = np.array(model.clusterCenters())
-    members = materialize(_in_nearest_cells(vectors, centres, 1), "cell-members")
-    n_probes = _probes_needed(vectors, members, centres, n_neighbours, recall)
-    log.info("searching %d of %d cells for a recall of %s", n_probes, len(centres), recall)
-    probes = materialize(_in_nearest_cells(vectors, centres, n_probes), "cell-probes")
-    found = materialize(_search(probes, members, n_neighbours, "cell"), "neighbours")
-
-    # A stock whose cells hold too few others is searched exactly, so that no list comes short.
-    served = found.where(F.col("rank") == n_neighbours).select("instrument_key")
-    others = vectors.join(served, "instrument_key", "left_anti")
-    if others.isEmpty():
-        return found
-    complete = found.join(served, "instrument_key", "left_semi")
-    return complete.unionByName(_search(others, vectors, n_neighbours))
+    searching = _unit_vectors(facts, min_days)
+    cells = Cells.fit(searching)
+    members = materialize(_probes(searching, cells, 0, 1), "cell-members")
+    found, settled, depth = empty(facts.sparkSession, _FOUND), [], 0
+    while n_searching := searching.count():
+        start, depth = depth, max(2 * depth, FIRST_WAVE_CELLS)
+        log.info("%d stocks search up to %d of %d cells", n_searching, depth, len(cells.centres))
+        wave = _search(_probes(searching, cells, start, depth), members, n_neighbours)
+        own = Window.partitionBy("instrument_key")
+        is_done = (F.count("*").over(own) == n_neighbours) & (F.max("probe").over(own) < depth // 2)
+        found = _best(found.union(wave), n_neighbours).withColumn("is_done", is_done)
+        found = materialize(found, "neighbours")
+        settled.append(found.where("is_done").select(*_FOUND.names))
+        searching = searching.join(settled[-1], "instrument_key", "left_anti")
+        searching = searching.where(F.lit(depth < len(cells.centres)))
+        found = found.where("NOT is_done").select(*_FOUND.names)
+    ranked = _best(reduce(DataFrame.union, settled, found), n_neighbours)
+    return ranked.select("instrument_key", "rank", "neighbour_key", "similarity")
 
 
 def _unit_vectors(facts: DataFrame, min_days: int) -> DataFrame:
@@ -68,41 +64,27 @@ def _unit_vectors(facts: DataFrame, min_days: int) -> DataFrame:
 
     def scale(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            matrix = to_matrix(batch, days)
-            matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-            yield batch[["instrument_key"]].assign(vector=list(matrix))
+            yield batch[["instrument_key"]].assign(vector=list(unit_rows(to_matrix(batch, days))))
 
     vectors = series.mapInPandas(scale, "instrument_key bigint, vector array<double>")
     return materialize(vectors, "return-vectors")
 
 
-def _in_nearest_cells(vectors: DataFrame, centres: np.ndarray, n_cells: int) -> DataFrame:
-    """Repeat each vector for its `n_cells` nearest cells; `probe` numbers them from 1."""
-
-    @F.pandas_udf("array<int>")
-    def nearest(batch: pd.Series) -> pd.Series:
-        distances = (centres**2).sum(axis=1) - 2 * np.stack(batch) @ centres.T
-        return pd.Series(list(np.argsort(distances, axis=1)[:, :n_cells].astype("int32")))
-
-    ranked = vectors.withColumn("cells", nearest("vector"))
-    placed = ranked.select(*vectors.columns, F.posexplode("cells").alias("probe", "cell"))
-    return placed.withColumn("probe", F.col("probe") + 1)
+def _probes(vectors: DataFrame, cells: Cells, start: int, end: int) -> DataFrame:
+    """Each vector once for every `cell` whose `probe`, its place by nearness, is in a range."""
+    listed = materialize(vectors.withColumn("cells", cells.nearest(start, end)), "cell-lists")
+    probes = listed.select(*vectors.columns, F.posexplode("cells").alias("probe", "cell"))
+    return probes.withColumn("probe", F.col("probe") + start)
 
 
-def _probes_needed(
-    vectors: DataFrame, members: DataFrame, centres: np.ndarray, n_neighbours: int, recall: float
-) -> int:
-    sample = vectors.orderBy(F.xxhash64("instrument_key")).limit(CALIBRATION_STOCKS)
-    sample = materialize(sample, "calibration-sample")
-    homes = members.select(F.col("instrument_key").alias("neighbour_key"), "cell")
-    true_neighbours = _search(sample, vectors, n_neighbours).join(homes, "neighbour_key")
-    probes = _in_nearest_cells(sample, centres, len(centres))
-    needed = true_neighbours.join(probes, ["instrument_key", "cell"])
-    return ceil(needed.agg(F.percentile("probe", recall)).first()[0])
+def _best(found: DataFrame, n_neighbours: int) -> DataFrame:
+    best_first = Window.partitionBy("instrument_key").orderBy(F.desc("similarity"), "neighbour_key")
+    ranked = found.withColumn("rank", F.row_number().over(best_first))
+    return ranked.where(F.col("rank") <= n_neighbours)
 
 
-def _search(probes: DataFrame, members: DataFrame, n_neighbours: int, *within: str) -> DataFrame:
-    """The best members for each probe: among all, or among those that agree on `within`."""
+def _search(probes: DataFrame, members: DataFrame, n_neighbours: int) -> DataFrame:
+    """For each probe, the best members of each tile of its cell."""
 
     def best_in_tile(stocks: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
         others = others.sort_values("instrument_key")
@@ -113,17 +95,10 @@ def _search(probes: DataFrame, members: DataFrame, n_neighbours: int, *within: s
         rows, picks = np.arange(len(keys)), []
         for _ in range(n_neighbours):
             best = cosines.argmax(axis=1)
-            pick = {"neighbour_key": other_keys[best], "similarity": cosines[rows, best]}
-            picks.append(pd.DataFrame({"instrument_key": keys} | pick))
+            pick = keys, other_keys[best], cosines[rows, best], stocks["probe"].to_numpy()
+            picks.append(pd.DataFrame(dict(zip(_FOUND.names, pick))))
             cosines[rows, best] = -np.inf
         found = pd.concat(picks)
         return found[found["similarity"] > -np.inf]
 
-    schema = "instrument_key bigint, neighbour_key bigint, similarity double"
-    candidates = compare_across(probes, members, within, best_in_tile, schema, CELL_SIZE)
-    best_first = Window.partitionBy("instrument_key").orderBy(F.desc("similarity"), "neighbour_key")
-    return (
-        candidates.withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") <= n_neighbours)
-        .select("instrument_key", "rank", "neighbour_key", "similarity")
-    )
+    return compare_across(probes, members, ["cell"], best_in_tile, _FOUND.toDDL())

@@ -9,6 +9,7 @@ from barhouse.analytics import (
     macd,
     market,
     neighbours,
+    portfolios,
     prices,
     sketches,
     volumes,
@@ -125,6 +126,25 @@ def industry_correlations(spark: SparkSession, sf_dir: str) -> DataFrame:
     return correlation.within_industries(facts, dim_instrument, tables["exchange_listing"])
 
 
+def industry_peers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every stock, the five of its industry whose daily returns correlate most with its own."""
+    tables = Snapshot(spark, sf_dir)
+    facts, dim_instrument = tables["fact_market_data"], tables["dim_instrument"]
+    return correlation.closest_peers(facts, dim_instrument, tables["exchange_listing"])
+
+
+def industry_indices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A chained, equal-weight daily index for every industry, from its members on each day."""
+    tables = Snapshot(spark, sf_dir)
+    facts, dim_instrument = tables["fact_market_data"], tables["dim_instrument"]
+    return portfolios.industry_levels(facts, dim_instrument, tables["exchange_listing"])
+
+
+def momentum_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five portfolios earn that are formed weekly by the return of the four weeks before."""
+    return portfolios.momentum_portfolios(Snapshot(spark, sf_dir)["fact_market_data"])
+
+
 def comovement_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The groups of stocks that chains of strongly correlated returns join."""
     return correlation.linked_groups(Snapshot(spark, sf_dir)["fact_market_data"])

@@ -274,6 +274,59 @@ JOIN industries a ON a.instrument_key = key_a
 JOIN industries b ON b.instrument_key = key_b AND b.industry = a.industry
 """
 
+INDUSTRY_PEERS = f"""
+SELECT *, row_number() OVER (
+    PARTITION BY instrument_key ORDER BY round(correlation, 12) DESC, peer_key
+)::INTEGER AS rank
+FROM (
+    SELECT unnest([key_a, key_b]) AS instrument_key, unnest([key_b, key_a]) AS peer_key,
+           industry, correlation
+    FROM ({INDUSTRY_CORRELATIONS}) WHERE correlation IS NOT NULL
+)
+QUALIFY rank <= 5
+"""
+
+INDUSTRY_INDICES = f"""
+WITH {STOCK_CLOSES}, {KEYS},
+listed AS (SELECT DISTINCT code || '.T' AS symbol, snapshot_date, industry FROM exchange_listing),
+ratios AS (
+    SELECT symbol, date_key, close / previous AS ratio, (
+        SELECT max(snapshot_date) FROM listed WHERE snapshot_date <= {key_date("date_key")}
+    ) AS snapshot_date
+    FROM closes JOIN keys USING (instrument_key) WHERE previous IS NOT NULL
+)
+SELECT industry, date_key, count(*) AS n_members, avg(ratio) AS growth,
+       100 * product(avg(ratio)) OVER (PARTITION BY industry ORDER BY date_key) AS level
+FROM ratios JOIN listed USING (symbol, snapshot_date) WHERE industry IS NOT NULL
+GROUP BY industry, date_key
+"""
+
+MOMENTUM_BACKTEST = f"""
+WITH weekly AS (
+    SELECT instrument_key, date_trunc('week', {key_date("date_key")})::DATE AS monday,
+           last(close ORDER BY date_key, datetime, close) AS close
+    FROM fact_market_data WHERE instrument_type = 'stock' AND {_PRICED} GROUP BY ALL
+),
+signals AS (
+    SELECT a.instrument_key, a.monday + 7 AS monday, a.close AS entry, a.close / b.close AS signal
+    FROM weekly a JOIN weekly b ON a.instrument_key = b.instrument_key AND a.monday = b.monday + 28
+    WHERE a.monday + 7 IN (SELECT monday FROM weekly)
+),
+holdings AS (
+    SELECT *, (1 + 5 * (row_number() OVER (week ORDER BY signal, instrument_key) - 1)
+                 // count(*) OVER week)::INTEGER AS portfolio
+    FROM signals WINDOW week AS (PARTITION BY monday)
+),
+held AS (SELECT instrument_key, monday + 7 AS monday, portfolio, true AS stays FROM holdings)
+SELECT *, product(growth) OVER (PARTITION BY portfolio ORDER BY week_monday) AS wealth
+FROM (
+    SELECT monday AS week_monday, portfolio, count(*) AS n_stocks,
+           count(*) - count(stays) AS n_entered, avg(coalesce(close / entry, 1)) AS growth
+    FROM holdings LEFT JOIN weekly USING (instrument_key, monday)
+    LEFT JOIN held USING (instrument_key, monday, portfolio) GROUP BY ALL
+)
+"""
+
 COMOVEMENT_GROUPS = f"""
 WITH RECURSIVE {_CORRELATIONS},
 links AS (

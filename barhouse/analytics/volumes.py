@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barhouse.functions.times import date_key, minute_of_day
+from barhouse.functions.times import minute_of_day
 from barhouse.functions.values import is_price, total_where
 from barhouse.operators.daily import KEY_AND_DAY, daily_volumes, earlier_days, stock_facts
 from barhouse.operators.dimensions import describe_keys
-from barhouse.operators.universe import listed_stocks
+from barhouse.operators.history import with_listed_value
 
 
 def rollup_by_market(facts: DataFrame, dim_instrument: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -36,20 +36,12 @@ def rollup_by_market(facts: DataFrame, dim_instrument: DataFrame, dim_date: Data
 
 def segment_turnover(facts: DataFrame, dim_instrument: DataFrame, listing: DataFrame) -> DataFrame:
     """Daily stock turnover by the segment that the listing in force on that day gave each stock."""
-    stocks = stock_facts(facts)
-    traded = stocks.where(is_price("close") & (F.col("volume") > 0))
+    traded = stock_facts(facts).where(is_price("close") & (F.col("volume") > 0))
     daily = traded.groupBy(*KEY_AND_DAY).agg(
         F.sum("volume").alias("volume"), F.sum(F.col("close") * F.col("volume")).alias("turnover")
     )
-    snapshots = listing.select("snapshot_date", date_key("snapshot_date").alias("date_key"))
-    days = stocks.select("date_key").distinct().join(snapshots.distinct(), "date_key", "full")
-    # One row per day, so the calendar bounds this unpartitioned window and its broadcast.
-    in_force = F.max("snapshot_date").over(Window.orderBy("date_key"))
-    segments = listed_stocks(listing.select("code", "snapshot_date", "segment"))
     return (
-        daily.join(F.broadcast(days.withColumn("snapshot_date", in_force)), "date_key")
-        .join(describe_keys(dim_instrument, "symbol"), "instrument_key", "left")
-        .join(segments, ["symbol", "snapshot_date"], "left")
+        with_listed_value(daily, dim_instrument, listing, "segment")
         .groupBy("date_key", "segment")
         .agg(
             F.count("*").alias("n_instruments"),

@@ -4,11 +4,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barhouse import schemas
+from barhouse.functions.times import date_key
+from barhouse.operators.dimensions import describe_keys
 from barhouse.operators.universe import listed_stocks
 
 ATTRIBUTES = ("name", "segment", "industry")
 
 
+def with_listed_value(
+    daily: DataFrame, dim_instrument: DataFrame, listing: DataFrame, attribute: str
+) -> DataFrame:
+    """Add to a row per key and day the `attribute` that the listing in force gave it, if any."""
+    snapshots = listing.select("snapshot_date", date_key("snapshot_date").alias("date_key"))
+    days = daily.select("date_key").distinct().join(snapshots.distinct(), "date_key", "full")
+    # One row per day, so the calendar bounds this unpartitioned window and its broadcast.
+    in_force = F.max("snapshot_date").over(Window.orderBy("date_key"))
+    values = listed_stocks(listing.select("code", "snapshot_date", attribute))
+    return (
+        daily.join(F.broadcast(days.withColumn("snapshot_date", in_force)), "date_key")
+        .join(describe_keys(dim_instrument, "symbol"), "instrument_key", "left")
+        .join(values, ["symbol", "snapshot_date"], "left")
+        .select(*daily.columns, attribute)
+    )
+
+
 def extend_history(history: DataFrame, listing: DataFrame) -> DataFrame:
     """Merge the listing's new snapshots, however many, into a history, which may be empty.
 

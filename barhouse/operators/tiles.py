@@ -71,8 +71,6 @@ def _with_part_count(
 ) -> DataFrame:
     """Add `n_parts`: into how many parts the `members` of each row's group are dealt."""
     counts = members.groupBy(*group).agg(F.ceil(F.count("*") / part_size).alias("n_parts"))
-    if not group:
-        return rows.withColumn("n_parts", counts.scalar())
     return join_lookup(rows, counts, group, spread_by="instrument_key")
 
 

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from barhouse.analytics import intraday, sql
 from barhouse.analytics.currencies import trades_in_dollars
 from barhouse.analytics.macd import macd
+from barhouse.functions.times import epoch_seconds
+from barhouse.operators.ranks import with_ranks
+from barhouse.operators.series import with_neighbourhoods
 from barhouse.sources.snapshot import Snapshot
 from tests.building import at, fact, tick, write_snapshot
 from tests.comparing import assert_matches_sql, assert_same_rows, sql_rows
@@ -56,6 +59,27 @@ def test_rates_reach_every_part_of_later_buckets_and_days(skewed, part_rows):
     assert_matches_sql(result, skewed.folder, sql.STOCK_TICKS_IN_USD)
 
 
+@pytest.mark.parametrize("block_rows", [1, 7, 60])
+def test_neighbourhoods_cross_block_edges(skewed, block_rows):
+    ticks = skewed["quote_ticks"].select("symbol", "ts", "tick_id").distinct()
+    near = with_neighbourhoods(
+        ticks, ["symbol"], ["ts", "tick_id"], epoch_seconds("ts"), "tick_id", 5, block_rows
+    )
+    expected = []
+    for _, series in groupby(sorted(ticks.collect()), key=lambda row: row.symbol):
+        ids = [row.tick_id for row in series]
+        expected += [(own, ids[max(place - 5, 0) : place + 6]) for place, own in enumerate(ids)]
+    assert_same_rows(near.select("tick_id", "neighbourhood"), expected)
+
+
+def test_ranks_run_on_through_the_stretches_of_a_large_group(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(1_000).withColumn("is_small", F.col("id") >= 990)
+    ranks = with_ranks(rows, ["is_small"], ["id"]).select("id", "rank", "n_ranked")
+    assert_same_rows(ranks, [(n, n % 990 + 1, 990 if n < 990 else 10) for n in range(1_000)])
+
+
 def macd_step_by_step(folder):
     closes = [row[:3] for row in sql_rows(folder, sql.MOVING_AVERAGES)]
     for _, series in groupby(sorted(closes), key=lambda row: row[0]):

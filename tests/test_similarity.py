@@ -11,6 +11,7 @@ from barhouse import schemas
 from barhouse.analytics import correlation, sql
 from barhouse.analytics.currencies import dollar_values
 from barhouse.analytics.neighbours import nearest_stocks
+from barhouse.analytics.reach import within_reach
 from barhouse.functions.sql import STOCK_CLOSES
 from barhouse.operators.components import component_roots
 from barhouse.sources.snapshot import Snapshot
@@ -48,6 +49,39 @@ def test_groups_and_link_counts_do_not_depend_on_the_tiles(market):
     assert_matches_sql(result, market.folder, sql.COMOVEMENT_GROUPS)
 
 
+@pytest.mark.parametrize(
+    ("noise", "missing", "most_compared"),
+    [(0.2, 0.01, 0.5), (0.6, 0.25, 1)],
+    ids=["tight sectors", "loose sectors with many gaps"],
+)
+def test_the_bound_skips_cells_but_never_a_link(spark, noise, missing, most_compared):
+    draw = np.random.default_rng(6)
+    returns = draw.normal(size=(6, 200))[np.arange(400) % 6] + draw.normal(0, noise, (400, 200))
+    returns[draw.random(returns.shape) < missing] = np.nan
+    # These two correlate only because the day of one's crash is missing in the other.
+    returns[0, 0], returns[6, 0] = -500, np.nan
+    rows = [
+        (key, np.flatnonzero(own == own).tolist(), own[own == own].tolist())
+        for key, own in enumerate(returns)
+    ]
+    series = spark.createDataFrame(
+        rows, "instrument_key long, days array<int>, returns array<double>"
+    )
+    sides = (side.select("instrument_key", "cell").toPandas() for side in within_reach(series, 0.7))
+    met = pd.merge(*sides, on="cell")
+    compared = np.zeros((400, 400), bool)
+    compared[met["instrument_key_x"], met["instrument_key_y"]] = True
+    compared |= compared.T
+    linked = pd.DataFrame(returns.T).corr().to_numpy() >= 0.7
+    assert linked.sum() > 4_000 and compared[linked].all() and compared.mean() <= most_compared
+
+
+def test_the_best_peers_do_not_depend_on_the_tiles(market):
+    tables = market["fact_market_data"], market["dim_instrument"], market["exchange_listing"]
+    result = correlation.closest_peers(*tables, part_size=30)
+    assert_matches_sql(result, market.folder, sql.INDUSTRY_PEERS)
+
+
 def test_components_follow_long_chains_in_any_order(spark):
     nodes = random.Random(5).sample(range(-100, 100), 200)
     chains = [nodes[:150], nodes[150:199], nodes[199:] * 2]
@@ -92,18 +126,22 @@ def share_of_true_neighbours(result, folder):
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_a_small_market_is_searched_exactly(spark, request, tables):
+def test_nearly_all_neighbours_in_a_snapshot_are_true_ones(spark, request, tables):
     folder = request.getfixturevalue(tables)
     result = nearest_stocks(Snapshot(spark, folder)["fact_market_data"])
-    assert share_of_true_neighbours(result, folder) == 1
+    assert share_of_true_neighbours(result, folder) >= 0.95
 
 
-@pytest.mark.parametrize("cell_size", [3, 15])
-def test_a_search_in_cells_finds_nearly_all_true_neighbours(market, cell_size):
-    result = nearest_stocks(market["fact_market_data"], cell_size=cell_size)
+def test_stocks_in_sectors_stop_early_and_find_their_neighbours(market, caplog):
+    with caplog.at_level("INFO", "barhouse"):
+        result = nearest_stocks(market["fact_market_data"])
     assert share_of_true_neighbours(result, market.folder) >= 0.95
+    (n_stocks, depth, n_cells), *later = (record.args for record in caplog.records)
+    assert depth < n_cells and sum(wave[0] for wave in later) < n_stocks / 4
 
 
-def test_no_list_comes_short_when_cells_are_too_small(market):
-    result = nearest_stocks(market["fact_market_data"], recall=0.1, cell_size=3)
-    assert share_of_true_neighbours(result, market.folder) >= 0.1
+def test_a_stock_searches_on_until_its_list_is_full(market):
+    result = nearest_stocks(market["fact_market_data"], n_neighbours=500)
+    n_stocks = len(all_cosines(market.folder))
+    pairs = result.select("instrument_key", "neighbour_key").distinct()
+    assert pairs.count() == n_stocks**2 - n_stocks
