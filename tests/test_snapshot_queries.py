@@ -1,5 +1,6 @@
 """Every snapshot query against its SQL statement, on sample, awkward and empty tables."""
 
+from collections import namedtuple
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
@@ -8,6 +9,7 @@ import pytest
 
 from barhouse.cli import QUERY_PACKAGES, snapshot_queries
 from tests.comparing import assert_matches_sql
+from tests.planning import executed_plans
 
 QUERIES = snapshot_queries()
 STATEMENTS = {
@@ -23,6 +25,16 @@ COUNTS_OF_FIXED_LISTS = {
     "weekly_load_restart": "n_rows",
     "builtin_symbol_status": "n_bars",
 }
+UNSCALABLE = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
+
+Outcome = namedtuple("Outcome", "rows unscalable_steps")
+
+
+def run(spark, name, folder):
+    """A query's result, and the unscalable operators in the plans that ran while it was built."""
+    with executed_plans(spark) as plans:
+        rows = QUERIES[name](spark, folder)
+    return Outcome(rows, [step for step in UNSCALABLE if any(step in plan for plan in plans)])
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +44,7 @@ def results(request, spark):
     cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
     pool = ThreadPoolExecutor(6)
     yield {
-        (name, tables): pool.submit(QUERIES[name], spark, request.getfixturevalue(tables))
+        (name, tables): pool.submit(run, spark, name, request.getfixturevalue(tables))
         for name, tables in dict.fromkeys(cases)
     }
     pool.shutdown(cancel_futures=True)
@@ -42,28 +54,28 @@ def results(request, spark):
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_query_returns_what_its_statement_says(request, results, name, tables):
     folder = request.getfixturevalue(tables)
-    assert_matches_sql(results[name, tables].result(), folder, STATEMENTS[name])
+    assert_matches_sql(results[name, tables].result().rows, folder, STATEMENTS[name])
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
 @pytest.mark.parametrize("tables", ["awkward_dir"])
 def test_query_without_a_statement_copes_with_awkward_rows(results, name, tables):
-    assert results[name, tables].result().collect()
+    assert results[name, tables].result().rows.collect()
 
 
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("tables", ["awkward_dir"])
 def test_plan_has_no_cross_join_and_no_row_by_row_python(results, name, tables, capsys):
-    results[name, tables].result().explain()
-    plan = capsys.readouterr().out
-    for operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan
+    outcome = results[name, tables].result()
+    outcome.rows.explain()
+    last_plan = capsys.readouterr().out
+    assert not outcome.unscalable_steps and not any(step in last_plan for step in UNSCALABLE)
 
 
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("tables", ["empty_dir"])
 def test_empty_tables_give_no_rows_or_counts_of_zero(results, name, tables):
-    result = results[name, tables].result()
+    result = results[name, tables].result().rows
     if name in COUNTS_OF_FIXED_LISTS:
         assert result.select(COUNTS_OF_FIXED_LISTS[name]).distinct().collect() == [(0,)]
     else:
