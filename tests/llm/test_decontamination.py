@@ -42,7 +42,10 @@ def assert_like_brute_force(spark, texts, items, window=10, gram=6):
 def test_every_span_of_ten_words_is_found_and_no_shorter_one(spark):
     item = prose(1, 40).split()
     cuts = [" ".join(item[at : at + n]) for at in range(31) for n in (9, 10, 17)]
-    texts = [f"{prose(n + 2, n % 7)} {cut.upper()}, {prose(n + 200, n % 3)}" for n, cut in enumerate(cuts)]
+    texts = [
+        f"{prose(n + 2, n % 7)} {cut.upper()}, {prose(n + 200, n % 3)}"
+        for n, cut in enumerate(cuts)
+    ]
     assert_like_brute_force(spark, texts, ["; ".join(item)])
 
 
