@@ -85,7 +85,7 @@ class Dimension(StoredTable):
         self.register()
 
     def replace(self, rows: DataFrame) -> None:
-        """Make `rows`, which may come from the table itself, its content, if they differ from it."""
+        """Make `rows`, which may come from the table itself, its content if they differ."""
         rows = storage.materialize(rows.select(*self.schema.names), self.name)
         surplus = rows.withColumn("surplus", F.lit(1)).union(self.read().select("*", F.lit(-1)))
         balance = surplus.groupBy(*self.schema.names).agg(F.sum("surplus").alias("surplus"))

@@ -216,11 +216,11 @@ def _session_totals() -> list[Column]:
 def _session_changes(pieces: DataFrame) -> DataFrame:
     """The sessions that fresh pieces start or extend, and the stored ones that they swallow."""
     dated = pieces.withColumn("day", F.to_date("first_ts"))
-    stored_starts = F.collect_list(F.when(~F.col("is_fresh"), F.col("first_ts")))
+    stored_starts = F.collect_list(F.when(~F.col("is_fresh"), F.col("first_ts"))).alias("starts")
     merged = (
         _numbered_sessions(dated, ["symbol", "day"], ["first_ts", "is_fresh"])
         .groupBy("symbol", "day", "session")
-        .agg(*_session_totals(), stored_starts.alias("starts"), F.bool_or("is_fresh").alias("changed"))
+        .agg(*_session_totals(), stored_starts, F.bool_or("is_fresh").alias("changed"))
         .where("changed")
         .withColumn("start", F.explode(F.array_union("starts", F.array("first_ts"))))
     )

@@ -288,7 +288,8 @@ def test_lake_and_warehouse_match_differ_or_lack_a_day(spark, tmp_path):
 
 def test_momentum_portfolios_compound_and_look_only_back(spark, tmp_path):
     fridays = ["01-03", "01-10", "01-31", "02-07", "02-14"]
-    closes = {1: [10, 10, 20, 40, 20], 2: [10, 10, 10, 50, None], 3: [10, 10, 5, 4, 8], 4: [None] * 4 + [1]}
+    closes = {1: [10, 10, 20, 40, 20], 2: [10, 10, 10, 50, None], 3: [10, 10, 5, 4, 8]}
+    closes[4] = [None, None, None, None, 1]
     facts = [
         fact(key, f"2025-{friday} 15:00", float(close))
         for key, own in closes.items()
