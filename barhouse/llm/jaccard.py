@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from barhouse.llm.count_tree import CountTreeJoin
 from barhouse.llm.shingles import shingle_profile, shingle_set
-from barhouse.llm.tables import staged, wrapped
+from barhouse.llm.tables import staged, staged_alone, wrapped
 from barhouse.operators.components import component_roots
 
 # By this share of a set, the screened part is longer than the part that a partner may lack.
@@ -78,8 +78,12 @@ class JaccardJoin:
 
     def deduplicate(self, documents: DataFrame) -> DataFrame:
         """One row of each component: of its least id, the longest text. Rows without ids stay."""
-        others = self.components(documents).where(F.col("doc_id") != F.col("component_id"))
-        others = staged(others.select("doc_id"), "duplicates")
+
+        def duplicates() -> DataFrame:
+            components = self.components(documents)
+            return components.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+
+        others = staged_alone(documents.sparkSession, duplicates, "duplicates")
         rows = wrapped(documents.where(F.col("doc_id").isNotNull()))
         first = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text_order")))
         text_order = F.struct(F.octet_length("row.text"), F.xxhash64("row.text"))

@@ -1,10 +1,12 @@
 """What the operators share in handling tables: staged results and added columns."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barhouse.session import default_settings
-from barhouse.sources.storage import materialize
+from barhouse.sources.storage import materialize, store, temporary_work, work_folder
 
 # A staged table is read from its files from then on, so the shuffles behind it can go. A hot key
 # of a join is dealt over several tasks even where the next step must shuffle again for that.
@@ -20,6 +22,13 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
+def staged_alone(spark: SparkSession, build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Like `staged`, and then give up the tables that `build` has staged on its way."""
+    path = f"{work_folder(spark, purpose)}/rows"
+    with temporary_work(), default_settings(spark, STAGING_SETTINGS):
+        return store(build(), path)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet table of a corpus folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
