@@ -60,17 +60,13 @@ class FileIndex:
         listed = listed.where(~F.col("path").rlike(self.rule.bookkeeping))
         if refused is not None:
             listed = listed.union(refused.select("path", F.lit(0), F.lit(0)))
-        stored = self.read()
-        files = listed.withColumn("is_present", F.lit(True)).join(
-            stored, LISTED_FILES.names, "full"
-        )
-        files = storage.materialize(files, "listed-files")
-        is_new, is_gone = F.col("status").isNull(), F.col("is_present").isNull()
-        if files.where(is_new | is_gone).isEmpty():
+        listed, stored = storage.materialize(listed, "listed-files"), self.read()
+        new = listed.join(stored, LISTED_FILES.names, "left_anti")
+        gone = stored.join(listed, LISTED_FILES.names, "left_anti").select(*LISTED_FILES.names)
+        if new.union(gone).isEmpty():
             return stored
-        new = self._described(files.where(is_new).select(*LISTED_FILES.names))
-        unchanged = files.where(~is_new & ~is_gone).select(*schemas.FILE_INDEX.names)
-        self._table().add_version(unchanged.union(new))
+        unchanged = stored.join(listed, LISTED_FILES.names, "left_semi")
+        self._table().add_version(unchanged.unionByName(self._described(new)))
         return self.read()
 
     def _described(self, files: DataFrame) -> DataFrame:

@@ -1,17 +1,19 @@
 """Making a job stop at a chosen step."""
 
 from contextlib import contextmanager
+from itertools import count
 
 import pytest
 
 
 @contextmanager
 def stopping_after(monkeypatch, owner, name):
-    """The block must call `owner.name`, and is stopped as soon as that call has done its work."""
-    step = getattr(owner, name)
+    """The block must call `owner.name`, and is stopped as soon as one call has done its work."""
+    step, calls = getattr(owner, name), count()
 
     def step_and_stop(*arguments):
-        step(*arguments)
+        if next(calls) == 0:
+            step(*arguments)
         raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):

@@ -1,16 +1,19 @@
 """Seeing the plans that a job runs, including those of its intermediate writes."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from barhouse.session import default_settings
+
 WAIT_MILLISECONDS = 120_000
 
 
 @contextmanager
 def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
-    """A list that holds, after the block, the physical plan of every execution during it."""
+    """A list that holds, after the block, every physical plan that the session ran during it."""
     context, store = spark.sparkContext._jsc.sc(), spark._jsparkSession.sharedState().statusStore()
 
     def latest() -> int:
@@ -19,8 +22,10 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
         return -1 if executions.isEmpty() else executions.last().executionId()
 
     plans: list[str] = []
-    before = latest()
-    yield plans
+    # Spark notes a session's settings with each execution, also in the streams that it starts.
+    before, marker = latest(), f"tests.marker.{uuid.uuid4().hex}"
+    with default_settings(spark, {marker: "true"}):
+        yield plans
     for execution in map(store.execution, range(before + 1, latest() + 1)):
-        if execution.isDefined():
+        if execution.isDefined() and execution.get().modifiedConfigs().contains(marker):
             plans.append(execution.get().physicalPlanDescription())

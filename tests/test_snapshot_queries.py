@@ -31,9 +31,10 @@ Outcome = namedtuple("Outcome", "rows unscalable_steps")
 
 
 def run(spark, name, folder):
-    """A query's result, and the unscalable operators in the plans that ran while it was built."""
-    with executed_plans(spark) as plans:
-        rows = QUERIES[name](spark, folder)
+    """A query's result, and the unscalable operators in the plans that it ran on the way."""
+    session = spark.newSession()
+    with executed_plans(session) as plans:
+        rows = QUERIES[name](session, folder)
     return Outcome(rows, [step for step in UNSCALABLE if any(step in plan for plan in plans)])
 
 
