@@ -1,9 +1,9 @@
 """For every stock, the stocks whose daily returns look most alike.
 
 K-means divides the return vectors into cells, and each stock searches them from the nearest on, in
-waves that double its depth. It stops once the farther half of the cells it has seen gave none of
-its neighbours. So a stock in a tight group is done after one wave, and a lone one searches as far
-as it must. Every reported similarity is the exact cosine.
+waves that double its depth. It stops once it has looked several times as deep as its deepest
+neighbour lay. So a stock in a tight group is done after one wave, and a lone one searches as far as
+it must. Every reported similarity is the exact cosine.
 """
 
 import logging
@@ -25,6 +25,8 @@ from barhouse.sources.storage import empty, materialize
 log = logging.getLogger(__name__)
 
 FIRST_WAVE_CELLS = 8
+# Looking only twice as deep misses a fifth of the neighbours where returns are pure noise.
+DEPTH_FACTOR = 4
 
 # `probe` counts how many cells were nearer to the stock than that of the neighbour.
 _FOUND = schemas.table(
@@ -46,7 +48,8 @@ def nearest_stocks(facts: DataFrame, n_neighbours: int = 5, min_days: int = 20)
         log.info("%d stocks search up to %d of %d cells", n_searching, depth, len(cells.centres))
         wave = _search(_probes(searching, cells, start, depth), members, n_neighbours)
         own = Window.partitionBy("instrument_key")
-        is_done = (F.count("*").over(own) == n_neighbours) & (F.max("probe").over(own) < depth // 2)
+        is_deep_enough = (F.max("probe").over(own) + 1) * DEPTH_FACTOR <= depth
+        is_done = (F.count("*").over(own) == n_neighbours) & is_deep_enough
         found = _best(found.union(wave), n_neighbours).withColumn("is_done", is_done)
         found = materialize(found, "neighbours")
         settled.append(found.where("is_done").select(*_FOUND.names))

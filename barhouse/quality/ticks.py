@@ -38,9 +38,9 @@ def with_tick_fault(
     median = (lower + upper) / 2
     stands_out = (price > max_ratio * median) | (median > max_ratio * price)
     is_spike = (size >= MIN_NEIGHBOURHOOD) & stands_out
-    verdict = {"reason": F.when(is_spike, "spike"), "local_median": F.when(is_spike, median)}
-    judged = near.withColumns(verdict).drop("neighbourhood")
-    return judged.unionByName(checked.where(F.col("reason").isNotNull()), allowMissingColumns=True)
+    findings = {"reason": F.when(is_spike, "spike"), "local_median": F.when(is_spike, median)}
+    examined = near.withColumns(findings).drop("neighbourhood")
+    return examined.unionByName(checked.where(F.col("reason").isNotNull()), allowMissingColumns=True)
 
 
 def screen_ticks(ticks: DataFrame, clean_path: str, quarantine_path: str) -> Screening:

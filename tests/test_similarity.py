@@ -140,6 +140,13 @@ def test_stocks_in_sectors_stop_early_and_find_their_neighbours(market, caplog):
     assert depth < n_cells and sum(wave[0] for wave in later) < n_stocks / 4
 
 
+def test_stocks_without_any_structure_search_deep_enough(spark, tmp_path):
+    closes = 100 * np.cumprod(1 + np.random.default_rng(7).normal(0, 0.01, (2_000, 50)), axis=1)
+    facts = [row for key, own in enumerate(closes) for row in daily_facts(key, list(own))]
+    noise = Snapshot(spark, write_snapshot(tmp_path, {"fact_market_data": facts}))
+    assert share_of_true_neighbours(nearest_stocks(noise["fact_market_data"]), noise.folder) >= 0.9
+
+
 def test_a_stock_searches_on_until_its_list_is_full(market):
     result = nearest_stocks(market["fact_market_data"], n_neighbours=500)
     n_stocks = len(all_cosines(market.folder))

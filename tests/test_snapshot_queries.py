@@ -1,5 +1,6 @@
 """Every snapshot query against its SQL statement, on sample, awkward and empty tables."""
 
+import os
 from collections import namedtuple
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
@@ -47,6 +48,7 @@ def results(request, spark):
     yield {
         (name, tables): pool.submit(run, spark, name, request.getfixturevalue(tables))
         for name, tables in dict.fromkeys(cases)
+        if tables != "sample_dir" or "TEST_DATA_DIR" in os.environ
     }
     pool.shutdown(cancel_futures=True)
 
