@@ -8,6 +8,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -111,7 +112,7 @@ class PieceEncoder:
         self._model = model
         self._cutter = SentencePieceProcessor(model_proto=model.serialized + _NO_NORMALISATION)
         self._end = np.array([self._cutter.eos_id()], np.int32)
-        self._ids_of_words = WordCache(self._cut_words)
+        self._ids_of_words = WordCache(partial(_cut_words, self._cutter))
 
     def ids(self, texts: Texts) -> list[np.ndarray]:
         """The ids of each text."""
@@ -123,10 +124,6 @@ class PieceEncoder:
         ids = self._cut(list(normals))
         return ids, list(map(self._project, ids, normals, origins))
 
-    def _cut_words(self, words: list[str]) -> pa.ListArray:
-        ids = self._cutter.encode(words, num_threads=1) if words else []
-        return pa.array(ids, pa.list_(pa.int32()))
-
     def _cut(self, normals: list[bytes]) -> list[np.ndarray]:
         batch = Texts.of(normals)
         starts_word = np.zeros(len(batch.data) + 1, np.bool_)
@@ -150,6 +147,10 @@ class PieceEncoder:
         return origins[offsets_of(widths)]
 
 
+def _cut_words(cutter: SentencePieceProcessor, words: list[str]) -> pa.ListArray:
+    return pa.array(cutter.encode(words, num_threads=1) if words else [], pa.list_(pa.int32()))
+
+
 def encode_pieces(documents: DataFrame, model: PieceModel, round_trip: bool = False) -> DataFrame:
     """Add the `ids` of each whole text, as the SentencePiece library gives them, and their spans.
 

@@ -4,6 +4,7 @@ The regularisation is that of Friedman, "Regularized Discriminant Analysis" (198
 class's moments over all labelled rows, and only those sums are collected.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.llm.tables import unwrapped, wrapped
-from barhouse.llm.text_statistics import STATISTICS, text_statistics
+from barhouse.llm.text_statistics import STATISTICS, measured, text_statistics
+from barhouse.llm.texts import Texts, map_texts
 
 # Keeps a statistic that never varied in training from deciding alone when it does.
 LEAST_VARIANCE = 1e-4
@@ -111,9 +113,8 @@ def score_quality(documents: DataFrame, model: Discriminant) -> DataFrame:
     other columns pass through unless they are named `score`. Nothing is shuffled.
     """
 
-    def probability(points: pa.Array) -> pa.Array:
-        matrix = points.flatten().to_numpy().reshape(-1, len(STATISTICS))
-        return pa.array(model.probability(matrix))
+    def scores(batches: Iterator[Texts]) -> Iterator[pa.Array]:
+        return (pa.array(model.probability(measured(texts))) for texts in batches)
 
-    score = F.arrow_udf(probability, "double")(text_statistics(F.col("row.text")))
+    score = map_texts(F.col("row.text"), scores, "double")
     return unwrapped(wrapped(documents), F.struct(score.alias("score")))

@@ -15,6 +15,14 @@ STAGING_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Let a session pass texts to Python a few megabytes at a time, unless it has its own limit."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def staged(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once into the cluster's shared folder, where they outlast any executor."""

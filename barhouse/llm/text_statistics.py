@@ -42,12 +42,13 @@ def text_statistics(text: Column) -> Column:
 
     def measure(batches: Iterator[Texts]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield lists(_measured(texts).ravel(), np.arange(len(texts) + 1) * len(STATISTICS))
+            yield lists(measured(texts).ravel(), np.arange(len(texts) + 1) * len(STATISTICS))
 
     return map_texts(text, measure, "array<double>")
 
 
-def _measured(texts: Texts) -> np.ndarray:
+def measured(texts: Texts) -> np.ndarray:
+    """A row of `text_statistics` for each text of a batch."""
     words = texts.words(NOT_SPACE)
     lengths, hashes, owners = words.ends - words.starts, words.hashes(), words.owners()
     histograms = np.array([np.bincount(np.frombuffer(t, np.uint8), minlength=256) for t in texts])

@@ -186,7 +186,9 @@ def map_texts(
     """
 
     def over_texts(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return compute(texts for array in arrays for texts in _batches(array))
+        yield from compute(texts for array in arrays for texts in _batches(array))
+        # A worker outlives its task, and would otherwise keep the most that it ever needed.
+        pa.default_memory_pool().release_unused()
 
     whole = F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
     return F.arrow_udf(over_texts, result_type)(whole)
