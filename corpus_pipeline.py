@@ -17,12 +17,13 @@ from barhouse.llm.jaccard import JaccardJoin
 from barhouse.llm.pieces import PieceModel, encode_pieces
 from barhouse.llm.quality import MIN_SCORE, fit_quality, is_held_out, score_quality
 from barhouse.llm.sanitisation import Sanitiser
-from barhouse.llm.tables import read_table, staged, wrapped
+from barhouse.llm.tables import read_table, staged, use_small_batches, wrapped
 from barhouse.session import start_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows whose texts the classifier rejects. Without any labels, all rows stay."""
+    use_small_batches(spark)
     labels = read_table(spark, sf_dir, "labels").where(~is_held_out(F.col("doc_id")))
     scored = score_quality(wrapped(docs).select("row", "row.text"), fit_quality(docs, labels))
     return scored.where(F.col("score") >= MIN_SCORE).select("row.*")
@@ -30,11 +31,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of similar texts. Texts without words are not similar."""
+    use_small_batches(spark)
     return JaccardJoin().deduplicate(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that share ten words in a row with the benchmark, or hold a shorter item."""
+    use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -51,6 +54,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's `doc_id`, its piece `ids`, and their `byte_offsets` in the text it came with."""
+    use_small_batches(spark)
     encoded = encode_pieces(docs.select("doc_id", "text"), PieceModel.load())
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
     return encoded.select("doc_id", n_tokens, "ids", "byte_offsets")
