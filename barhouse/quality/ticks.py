@@ -40,7 +40,8 @@ def with_tick_fault(
     is_spike = (size >= MIN_NEIGHBOURHOOD) & stands_out
     findings = {"reason": F.when(is_spike, "spike"), "local_median": F.when(is_spike, median)}
     examined = near.withColumns(findings).drop("neighbourhood")
-    return examined.unionByName(checked.where(F.col("reason").isNotNull()), allowMissingColumns=True)
+    unusable = checked.where(F.col("reason").isNotNull())
+    return examined.unionByName(unusable, allowMissingColumns=True)
 
 
 def screen_ticks(ticks: DataFrame, clean_path: str, quarantine_path: str) -> Screening:
