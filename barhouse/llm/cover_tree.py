@@ -16,8 +16,24 @@ BASE = 1.3
 LEAF_POINTS = 16
 SCORES_AT_ONCE = 1024**2
 # Bounds are computed in floating point, so they are widened by this share of their magnitude.
-_ROUNDING = 1e-6
-_NO_SCORE = np.iinfo(np.int64).min + 1
+ROUNDING = 1e-6
+NO_SCORE = np.iinfo(np.int64).min + 1
+
+
+def net(points: np.ndarray, reach: float, most: float = np.inf) -> tuple[list[int], np.ndarray]:
+    """Starting with the origin, add the farthest point as a centre until all are within reach.
+
+    Returns the points that were added, `most` at the most, and each point's nearest centre. The
+    origin is centre 0.
+    """
+    squares = np.square(points).sum(axis=1)
+    added, nearest, gaps = [], np.zeros(len(points), np.int64), squares.copy()
+    while len(added) < most and gaps[farthest := gaps.argmax()] > reach**2:
+        added.append(farthest)
+        distances = squares + squares[farthest] - 2 * (points @ points[farthest])
+        closer = distances < gaps
+        nearest[closer], gaps[closer] = len(added), distances[closer]
+    return added, nearest
 
 
 class CoverTree:
@@ -48,15 +64,9 @@ class CoverTree:
     def _divide(
         self, centre: int, start: int, members: np.ndarray, reach: float
     ) -> list[tuple[int, int, int]]:
-        """Add the farthest point as a centre until all are within reach; sort them by centre."""
-        points = self.points[members] - self.points[centre]
-        squares = np.square(points).sum(axis=1)
-        centres, nearest, gaps = [centre], np.zeros(len(members), np.int64), squares.copy()
-        while gaps[farthest := gaps.argmax()] > reach**2:
-            distances = squares + squares[farthest] - 2 * (points @ points[farthest])
-            closer = distances < gaps
-            nearest[closer], gaps[closer] = len(centres), distances[closer]
-            centres.append(members[farthest])
+        """Choose the centres that have all members within reach, and sort the members by them."""
+        added, nearest = net(self.points[members] - self.points[centre], reach)
+        centres = [centre, *members[added]]
         members[:] = members[np.argsort(nearest, kind="stable")]
         sizes = np.bincount(nearest)
         return list(zip(centres, start + offsets_of(sizes), sizes))
@@ -76,11 +86,18 @@ class CoverTree:
 class DualTreeSearch:
     """Finds for each integer query vector its `k` best data vectors of another id.
 
-    Equal scores go to the smaller id. Every inner product must fit 63 bits.
+    Equal scores go to the smaller id. Every inner product must fit 63 bits. `floors` are the k-th
+    scores that the queries are known to reach elsewhere; no lower score is a result.
     """
 
     def __init__(
-        self, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, data: np.ndarray, k: int
+        self,
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        ids: np.ndarray,
+        data: np.ndarray,
+        k: int,
+        floors: np.ndarray | int = NO_SCORE,
     ):
         self._query_ids, self._ids, self._k = query_ids, ids, k
         self._queries, self._data = CoverTree(queries), CoverTree(data)
@@ -88,8 +105,8 @@ class DualTreeSearch:
         # Doubles are faster, and exact as long as every partial sum is a small integer.
         floating = (self._queries.points, self._data.points)
         self._factors = floating if largest < 2**52 else (queries, data)
-        self._kth = np.full(len(queries), _NO_SCORE)
-        self._scores = np.full((len(queries), k), _NO_SCORE)
+        self._kth = np.full(len(queries), floors, np.int64)
+        self._scores = np.full((len(queries), k), NO_SCORE)
         self._best = np.zeros((len(queries), k), np.int64)
         self.n_scored = 0
 
@@ -98,9 +115,9 @@ class DualTreeSearch:
         root = np.zeros(1, np.int64)
         # A first descent along the most promising branches only sets the scores to beat.
         self._visit(root, root, greedy=True)
-        self._scores[:] = _NO_SCORE
+        self._scores[:] = NO_SCORE
         self._visit(root, root, greedy=False)
-        rows, places = np.nonzero(self._scores != _NO_SCORE)
+        rows, places = np.nonzero(self._scores != NO_SCORE)
         return self._query_ids[rows], self._best[rows, places], self._scores[rows, places]
 
     def _visit(self, groups: np.ndarray, siblings: np.ndarray, greedy: bool) -> None:
@@ -133,7 +150,7 @@ class DualTreeSearch:
         widest = np.outer(
             queries.norm[groups] + queries.radius[groups], data.norm[nodes] + data.radius[nodes]
         )
-        leeway = (1 + _ROUNDING) * widest - np.outer(queries.norm[groups], data.norm[nodes])
+        leeway = (1 + ROUNDING) * widest - np.outer(queries.norm[groups], data.norm[nodes])
         kth = self._kth[queries.members(groups)]
         worst = np.minimum.reduceat(kth, offsets_of(queries.size[groups])[:-1])
         return products + leeway >= worst[:, None]
@@ -143,7 +160,7 @@ class DualTreeSearch:
         k, ids = self._k, self._ids[points]
         scores = (self._factors[0][queries] @ self._factors[1][points].T).astype(np.int64)
         self.n_scored += scores.size
-        scores[self._query_ids[queries, None] == ids] = _NO_SCORE
+        scores[self._query_ids[queries, None] == ids] = NO_SCORE
         floor = self._kth[queries]
         if len(points) > k:
             floor = np.maximum(floor, np.partition(scores, -k, axis=1)[:, -k])

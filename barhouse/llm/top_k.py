@@ -1,4 +1,13 @@
-"""Exact top-k search by integer inner product, block against block with dual cover trees."""
+"""Exact top-k search by integer inner product, with dual cover trees.
+
+Spark runs the top of the traversal, and a task the rest for one pair of blocks:
+
+1. Queries and data are sorted together by direction and cut into blocks of alike vectors.
+2. A search of its own block gives each query a floor: a score that `k` rows are known to reach.
+3. Each block is covered by a few balls. Two blocks meet only if, for some pair of their balls, the
+   covering radii allow the worst floor among the ball's queries.
+4. Blocks that meet are searched by `cover_tree`, which hands on no score below a floor.
+"""
 
 import numpy as np
 import pyarrow as pa
@@ -6,11 +15,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barhouse.llm.cover_tree import DualTreeSearch
+from barhouse.llm.cover_tree import NO_SCORE, ROUNDING, DualTreeSearch, net
 from barhouse.llm.tables import staged
+from barhouse.operators.ranks import with_ranks
 
 # Below this squared length, the inner product of any two vectors fits a long.
 MAX_SQUARED_LENGTH = 9e18
+# These change only the work, never a result.
+DIRECTION_BITS, BALLS_PER_BLOCK = 48, 32
+
+_BALL = "block long, ball long, centre array<double>, norm double, radius double, floor long"
 
 
 def quantized(vector: Column, scale: int) -> Column:
@@ -26,9 +40,8 @@ def top_inner_products(
     """The `k` best rows of `data` for each of the `queries`; both have `vec_id` and `vector`.
 
     The result has `query_id`, `rank` from 1, `vec_id` and `score`. A query never finds its own id,
-    equal scores go to the smaller id, and a query with fewer candidates gets them all. Every block
-    of about `block_rows` queries meets every block of data in a task of its own, which hands on at
-    most `k` rows per query.
+    equal scores go to the smaller id, and a query with fewer candidates gets them all. A task
+    holds at most `block_rows` queries and as many rows of data, however many vectors are equal.
 
     A shorter vector counts as padded with zeros. Rows take no part if their id, their vector or a
     component is null, or if their scores could overflow. Of rows that share an id, the greatest
@@ -36,38 +49,122 @@ def top_inner_products(
     """
     if min(k, block_rows) < 1:
         raise ValueError("k and the block size must be positive")
-    queries, data = staged(_usable(queries), "queries"), staged(_usable(data), "vectors")
-    n_query_blocks, n_data_blocks = (1 + side.count() // block_rows for side in (queries, data))
+    best = _searched(tiles_to_search(queries, data, k, block_rows), ["query_block", "block"], k)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    ranked = best.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
 
-    def own_block(n_blocks: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks))
 
-    def all_blocks(n_blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1)))
+def tiles_to_search(queries: DataFrame, data: DataFrame, k: int, block_rows: int) -> DataFrame:
+    """The rows of both sides, once for each `query_block` and data `block` that must meet."""
+    asking = _usable(queries).withColumn("is_query", F.lit(True))
+    both = asking.union(_usable(data).withColumn("is_query", F.lit(False)))
+    direction = F.arrow_udf(_directions, "long")("vector")
+    both = both.withColumns({"direction": direction, "draw": F.xxhash64("vec_id")})
+    both = _in_blocks(staged(both, "vectors"), block_rows).withColumn("floor", F.lit(NO_SCORE))
+
+    floor = F.when(F.count("*") == k, F.min("score")).alias("floor")
+    floors = _searched(both, ["block"], k).groupBy(F.col("query_id").alias("vec_id")).agg(floor)
+    asking = both.where("is_query").drop("floor", "block").join(floors, "vec_id", "left")
+    asking = asking.withColumn("floor", F.coalesce("floor", F.lit(NO_SCORE)))
+    asking, asked = _in_blocks(staged(asking, "floors"), block_rows), both.where("not is_query")
+
+    pairs = staged(_live_pairs(_balls(asking), _balls(asked), k), "block-pairs")
+    asking = asking.withColumnRenamed("block", "query_block").join(pairs, "query_block")
+    return asking.unionByName(asked.join(pairs, "block"))
+
+
+def _directions(vectors: pa.Array) -> pa.Array:
+    """A number for each vector whose bits tell on which side of some fixed planes it lies."""
+    points = _padded(vectors)
+    planes = np.random.default_rng(0).standard_normal((points.shape[1], DIRECTION_BITS))
+    return pa.array((points @ planes > 0) @ (1 << np.arange(DIRECTION_BITS)))
+
+
+def _in_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
+    """Add each row's `block`. Rows of one direction fill as many blocks as they need."""
+    ranked = with_ranks(rows.withColumn("whole", F.lit(0)), ["whole"], ["direction", "draw"])
+    block = F.expr(f"(rank - 1) div {block_rows}").alias("block")
+    return staged(ranked.select(*rows.columns, block), "vector-blocks")
+
+
+def _balls(rows: DataFrame) -> DataFrame:
+    """The balls that cover each block, with the worst `floor` of the rows in each."""
+
+    def cover(block: pa.Table) -> pa.Table:
+        points, floors = _padded(block["vector"]).astype(np.float64), block["floor"].to_numpy()
+        added, nearest = net(points - points[0], 0, BALLS_PER_BLOCK - 1)
+        centres = points[[0, *added]]
+        distances = np.linalg.norm(points - centres[nearest], axis=1)
+        balls = [
+            {
+                "block": block["block"][0].as_py(),
+                "ball": ball,
+                "centre": centres[ball],
+                "norm": np.linalg.norm(centres[ball]),
+                "radius": distances[nearest == ball].max(),
+                "floor": floors[nearest == ball].min(),
+            }
+            for ball in np.unique(nearest)
+        ]
+        return pa.Table.from_pylist(balls)
+
+    return staged(rows.groupBy("block").applyInArrow(cover, _BALL), "balls")
+
+
+def _live_pairs(query_balls: DataFrame, data_balls: DataFrame, k: int) -> DataFrame:
+    """Each `query_block` and data `block` between which a score may be among a query's best.
+
+    The centres of the data balls are rows too. The best of them, one more than `k` as one may be
+    the query itself, raise the floor of queries whose own block had nothing good.
+    """
+    bounds, ball = _score_bounds(query_balls, data_balls), ["query_block", "query_ball"]
+    place = F.row_number().over(Window.partitionBy(*ball).orderBy(F.desc("least")))
+    assured = bounds.select(*ball, F.col("least").alias("assured"), place.alias("place"))
+    bounds = bounds.join(assured.where(F.col("place") == k + 1), ball, "left")
+    live = bounds.where(F.col("most") >= F.greatest("query_floor", "assured"))
+    return live.select("query_block", "block").distinct()
+
+
+def _score_bounds(query_balls: DataFrame, data_balls: DataFrame) -> DataFrame:
+    """The `most` that a ball's queries score in a data ball, and the `least` with its centre."""
+    last_block = data_balls.agg(F.max("block")).first()[0] or 0
+    asking = query_balls.toDF(*(f"query_{name}" for name in query_balls.columns))
+    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last_block)))
+    terms = F.zip_with("query_centre", "centre", lambda x, y: F.coalesce(x * y, F.lit(0.0)))
+    widest = (F.col("query_norm") + F.col("query_radius")) * (F.col("norm") + F.col("radius"))
+    bounds = {
+        "most": F.col("product") + (1 + ROUNDING) * widest - F.col("query_norm") * F.col("norm"),
+        "least": F.col("product") - ROUNDING * widest - F.col("query_radius") * F.col("norm"),
+    }
+    return (
+        _spread(asking, ["query_block", "query_ball"])
+        .withColumn("block", every_block)
+        .join(data_balls, "block")
+        .withColumn("product", F.aggregate(terms, F.lit(0.0), lambda total, term: total + term))
+        .withColumns(bounds)
+    )
 
-    asking = queries.select("*", F.lit(True), own_block(n_query_blocks), all_blocks(n_data_blocks))
-    asked = data.select("*", F.lit(False), all_blocks(n_query_blocks), own_block(n_data_blocks))
-    tiles = asking.union(asked).toDF("vec_id", "vector", "is_query", "query_block", "data_block")
+
+def _spread(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Blocks are small for the work that they cause, so Spark must not merge their partitions."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def _searched(tiles: DataFrame, keys: list[str], k: int) -> DataFrame:
+    """Each query's `k` best rows in every tile that it is in, as far as they reach its floor."""
 
     def search(tile: pa.Table) -> pa.Table:
         ids, is_query = tile["vec_id"].to_numpy(), tile["is_query"].to_numpy()
         found = [ids[:0]] * 3
         if is_query.any() and not is_query.all():
-            vectors = _padded(tile["vector"])
+            vectors, floors = _padded(tile["vector"]), tile["floor"].to_numpy()[is_query]
             sides = ids[is_query], vectors[is_query], ids[~is_query], vectors[~is_query]
-            found = DualTreeSearch(*sides, k).run()
+            found = DualTreeSearch(*sides, k, floors).run()
         return pa.table(list(found), ["query_id", "vec_id", "score"])
 
-    # Tiles are small for the work that they cause, so Spark must not merge their partitions.
-    n_partitions = int(data.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    best = (
-        tiles.repartition(n_partitions, "query_block", "data_block")
-        .groupBy("query_block", "data_block")
-        .applyInArrow(search, "query_id long, vec_id long, score long")
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = best.select("query_id", rank.alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    by_tile = _spread(tiles.drop("direction", "draw"), keys).groupBy(*keys)
+    return by_tile.applyInArrow(search, "query_id long, vec_id long, score long")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -77,7 +174,7 @@ def _usable(rows: DataFrame) -> DataFrame:
     return usable.groupBy("vec_id").agg(F.max("vector").alias("vector"))
 
 
-def _padded(vectors: pa.ChunkedArray) -> np.ndarray:
+def _padded(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     lengths = pc.list_value_length(vectors).to_numpy()
     matrix = np.zeros((len(lengths), lengths.max()), np.int64)
     matrix[np.arange(lengths.max()) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barhouse.llm.cover_tree import BASE, CoverTree, DualTreeSearch
-from barhouse.llm.top_k import quantized, top_inner_products
+from barhouse.llm.top_k import quantized, tiles_to_search, top_inner_products
 from tests.comparing import assert_same_rows
 
 
@@ -76,6 +76,31 @@ def test_blocks_change_nothing_and_odd_vectors_have_their_stated_results(spark):
     )
 
 
+def test_no_score_below_a_floor_is_handed_on():
+    points, ids = clustered(400, 4, 50), np.arange(400)
+    rows = list(zip(ids.tolist(), points.tolist()))
+    best = brute_force(rows, rows, 7)
+    floors = np.array([score for _, rank, _, score in best if rank == 3])
+    found = DualTreeSearch(ids, points, ids, points, 7, floors).run()
+    expected = [(query, i, score) for query, _, i, score in best if score >= floors[query]]
+    assert_same_rows(zip(*(column.tolist() for column in found)), expected)
+
+
+def test_distant_blocks_never_meet_and_a_third_of_equal_vectors_fills_many(spark):
+    points = clustered(1_200, 16, 10)
+    points[::3] = points[0]
+    rows = list(enumerate(points.tolist()))
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    queries = table.where("vec_id % 2 = 0")
+    tiles = tiles_to_search(queries, table, 3, block_rows=60)
+    sides = tiles.groupBy("query_block", "block", "is_query").count().collect()
+    assert max(side["count"] for side in sides) <= 60
+    assert len(sides) / 2 < 0.5 * (600 / 60) * (1_800 / 60)
+    assert_same_rows(
+        top_inner_products(queries, table, 3, block_rows=60), brute_force(rows[::2], rows, 3)
+    )
+
+
 def test_quantising_rounds_down_and_refuses_what_is_not_finite(spark):
     vectors = [[0.5, -0.01, 0.0], [1.0, None], [float("nan")], [float("-inf")], [1e30], None, []]
     table = spark.createDataFrame([(vector,) for vector in vectors], "v array<float>")
