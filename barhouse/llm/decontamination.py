@@ -2,8 +2,11 @@
 
 Winnowing (Schleimer, Wilkerson and Aiken, 2003) keeps the least k-gram hash of every window of
 words. Two texts that share a window therefore keep the same k-gram at the same place in it. So a
-join on fingerprints meets every shared window, and comparing the words around each hit makes the
-result exact.
+join on fingerprints meets every shared window, and extending each hit to the windows around it,
+which are compared word for word, makes the result exact.
+
+The benchmark's side of each join has one row per key. A phrase that many items and many documents
+hold, such as a task's instruction, thus costs their sum and not their product.
 """
 
 from collections.abc import Iterator
@@ -11,7 +14,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,13 +31,14 @@ from barhouse.llm.texts import (
 )
 from barhouse.operators.joins import join_lookup
 
+WINDOW_WORDS, GRAM_WORDS = 10, 6
 # The benchmark's fingerprints reach the tasks as a Bloom filter of 4 MiB, whatever their number.
 # More of them only let more fingerprints through to the join.
 FILTER_BITS = 25
 
 _PRINTED = (
-    "n_words long, prints array<struct<fingerprint long, width int, position int, gram string,"
-    " before array<string>, after array<string>>>"
+    "n_words long,"
+    " prints array<struct<fingerprint long, width int, first int, context array<string>>>"
 )
 
 
@@ -61,29 +64,73 @@ class _Winnowing:
         return np.flatnonzero(selected), (grams[selected] + np.uint64(self.width)).view(np.int64)
 
     def describe(self, words: Words, at: np.ndarray, fingerprints: np.ndarray) -> pa.StructArray:
-        """Fingerprints with their words and, nearest first, those that a window can reach."""
+        """Fingerprints with the `context` that their windows span, from word number `first` on."""
         owners = np.searchsorted(words.offsets, at, "right") - 1
-        reach, end = self.width - self.gram_words, at + self.gram_words
-        position = at - words.offsets[owners]
-
-        def runs(first: np.ndarray, lengths: np.ndarray, step: int = 1) -> pa.ListArray:
-            numbers = np.repeat(first, lengths) + step * ranges(0, lengths)
-            needed, places = np.unique(numbers, return_inverse=True)
-            chosen = Words(words.texts, words.starts[needed], words.ends[needed], words.offsets)
-            return lists(chosen.strings().take(places), offsets_of(lengths))
-
+        first = np.maximum(at + self.gram_words - self.width, words.offsets[owners])
+        lengths = np.minimum(at + self.width, words.offsets[owners + 1]) - first
+        needed, places = np.unique(ranges(first, lengths), return_inverse=True)
+        chosen = Words(words.texts, words.starts[needed], words.ends[needed], words.offsets)
         return structs(
             fingerprint=fingerprints,
             width=np.full(len(at), self.width, np.int32),
-            position=position.astype(np.int32),
-            gram=pc.binary_join(runs(at, np.full(len(at), self.gram_words)), " "),
-            before=runs(at - 1, np.minimum(position, reach), step=-1),
-            after=runs(end, np.minimum(words.offsets[owners + 1] - end, reach)),
+            first=(first - words.offsets[owners]).astype(np.int32),
+            context=lists(chosen.strings().take(places), offsets_of(lengths)),
+        )
+
+
+class _BenchmarkIndex:
+    """A benchmark's distinct fingerprints, and its distinct windows with their `holders`.
+
+    That is a hash of the set of items that hold the window, which most of an item's windows share.
+    """
+
+    def __init__(self, benchmark: DataFrame, window_words: int, gram_words: int):
+        if min(window_words, gram_words) < 1:
+            raise ValueError("windows and grams need at least one word")
+        schemes = [_Winnowing(n, min(n, gram_words)) for n in range(1, window_words + 1)]
+        printed = _fingerprinted(F.col("text"), schemes, None)
+        prints = staged(benchmark.select("item_id", F.inline(printed["prints"])), "item-prints")
+        self._fingerprints = staged(prints.select("fingerprint").distinct(), "item-fingerprints")
+        widths = {row.width for row in prints.select("width").distinct().collect()}
+        self._schemes = [scheme for scheme in schemes if scheme.width in widths | {window_words}]
+
+        self._held = _extended(prints).select("window", "item_id").distinct()
+        holders = F.bit_xor(F.xxhash64("item_id")).alias("holders")
+        self._windows = staged(self._held.groupBy("window").agg(holders), "item-windows")
+
+    def scan(self, documents: DataFrame) -> DataFrame:
+        """Each row's `row_id`, `doc_id`, `n_words`, and its `prints` that an item may have too."""
+        printed = _fingerprinted(F.col("text"), self._schemes, _bloom_filter(self._fingerprints))
+        scanned = documents.select("doc_id", printed.alias("printed")).select(
+            F.monotonically_increasing_id().alias("row_id"), "doc_id", "printed.*"
         )
+        return staged(scanned, "document-prints")
+
+    def hits(self, scanned: DataFrame) -> DataFrame:
+        """The `row_id`, the numbers of the `words` and the `holders` of each shared window."""
+        prints = scanned.select("row_id", F.inline("prints"))
+        met = join_lookup(prints, self._fingerprints, ["fingerprint"], "row_id", "left_semi")
+        shared = join_lookup(_extended(met), self._windows, ["window"], "row_id")
+        words = F.sequence("start", F.col("start") + F.col("width") - 1)
+        return shared.select("row_id", words.alias("words"), "holders")
+
+    def with_item_ids(self, rows: DataFrame) -> DataFrame:
+        """Add the sorted `item_ids` behind each row's set of `holders`, gathered once per set."""
+        members = self._held.join(self._windows, "window").select("holders", "item_id")
+        members = staged(members.distinct(), "window-holders")
+        rows = rows.withColumn("item_set", F.xxhash64(F.sort_array("holders")))
+        sets = rows.groupBy("item_set").agg(F.first("holders").alias("holders"))
+        sets = sets.withColumn("holders", F.explode("holders"))
+        listed = join_lookup(sets, members, ["holders"], "item_set").groupBy("item_set")
+        listed = listed.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        return join_lookup(rows, staged(listed, "item-sets"), ["item_set"], "row_id")
 
 
 def find_contamination(
-    documents: DataFrame, benchmark: DataFrame, window_words: int = 10, gram_words: int = 6
+    documents: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = WINDOW_WORDS,
+    gram_words: int = GRAM_WORDS,
 ) -> DataFrame:
     """For each document, the words that lie in a window of a `benchmark` item (`item_id`, `text`).
 
@@ -96,47 +143,37 @@ def find_contamination(
     also with a null or repeated id. Items that share an id count as one; an item without an id
     hits words but is not listed. Other columns are ignored.
     """
-    if min(window_words, gram_words) < 1:
-        raise ValueError("windows and grams need at least one word")
-    schemes = [_Winnowing(width, min(width, gram_words)) for width in range(1, window_words + 1)]
-    printed = _fingerprinted(F.col("text"), schemes, None)
-    item_prints = benchmark.select("item_id", F.inline(printed["prints"])).drop("position")
-    item_prints = staged(item_prints.distinct(), "benchmark-prints")
-
-    widths = {row.width for row in item_prints.select("width").distinct().collect()}
-    in_use = [scheme for scheme in schemes if scheme.width in widths | {window_words}]
-    printed = _fingerprinted(F.col("text"), in_use, _bloom_filter(item_prints))
-    scanned = documents.select("doc_id", printed.alias("printed")).select(
-        F.monotonically_increasing_id().alias("row_id"), "doc_id", "printed.*"
-    )
-    scanned = staged(scanned, "document-prints")
-
-    hits = _extended_hits(scanned.select("row_id", F.inline("prints")), item_prints)
-    found = hits.groupBy("row_id").agg(
-        F.collect_set("words").alias("words"), F.collect_set("item_id").alias("item_ids")
-    )
-    hit_words = F.array_sort(F.array_distinct(F.flatten("words")))
-    return (
-        scanned.join(found, "row_id", "left")
-        .withColumn("words", F.coalesce(hit_words, F.array()))
-        .select(
-            "doc_id",
-            "n_words",
-            F.size("words").cast("long").alias("n_hit"),
-            _runs(F.col("words")).alias("spans"),
-            F.coalesce(F.array_sort("item_ids"), F.array()).alias("item_ids"),
-        )
+    index = _BenchmarkIndex(benchmark, window_words, gram_words)
+    scanned = index.scan(documents)
+    words = F.sort_array(F.array_distinct(F.flatten(F.collect_set("words")))).alias("words")
+    holders = F.collect_set("holders").alias("holders")
+    found = index.hits(scanned).groupBy("row_id").agg(words, holders)
+    found = found.withColumns({"n_hit": F.size("words"), "spans": _runs(F.col("words"))})
+    found = index.with_item_ids(staged(found.drop("words"), "hit-documents"))
+    return scanned.join(found, "row_id", "left").select(
+        "doc_id",
+        "n_words",
+        F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+        F.coalesce("spans", F.array()).alias("spans"),
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
     )
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **sizes: int) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = WINDOW_WORDS,
+    gram_words: int = GRAM_WORDS,
+) -> DataFrame:
     """The rows, with all their columns, in which `find_contamination` finds no word hit.
 
     A row is judged by its own text, also where its id is null or repeated.
     """
     identity = F.struct(F.col("row.doc_id"), F.xxhash64("row.text")).alias("doc_id")
     rows = wrapped(documents).select("row", "row.text", identity)
-    leaks = find_contamination(rows, benchmark, **sizes).where(F.col("n_hit") > 0)
+    index = _BenchmarkIndex(benchmark, window_words, gram_words)
+    scanned = index.scan(rows)
+    leaks = scanned.join(index.hits(scanned).select("row_id").distinct(), "row_id")
     leaks = staged(leaks.select("doc_id").distinct(), "leaks")
     return rows.join(leaks, "doc_id", "left_anti").select("row.*")
 
@@ -188,20 +225,13 @@ def _may_hold(bloom: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
     return (bloom[bits >> 6] >> (bits & 63) & 1).all(axis=0)
 
 
-def _extended_hits(prints: DataFrame, item_prints: DataFrame) -> DataFrame:
-    """The `words` that a row shares with an item around a fingerprint, if they fill a window."""
-    theirs = item_prints.withColumnsRenamed({"before": "item_before", "after": "item_after"})
-    met = join_lookup(prints, theirs, ["fingerprint", "width", "gram"], spread_by="row_id")
-    gram_words = F.size(F.split("gram", " "))
-    first = F.col("position") - _common_prefix("before", "item_before")
-    last = F.col("position") + gram_words - 1 + _common_prefix("after", "item_after")
-    shared = met.select("row_id", "item_id", "width", F.sequence(first, last).alias("words"))
-    return shared.where(F.size("words") >= F.col("width"))
-
-
-def _common_prefix(ours: str, theirs: str) -> Column:
-    equal = F.zip_with(ours, theirs, lambda our, their: our.eqNullSafe(their))
-    return (F.array_position(F.array_append(equal, False), False) - 1).cast("int")
+def _extended(prints: DataFrame) -> DataFrame:
+    """A row for each `window` around a fingerprint, as text, with the word number of its `start`."""
+    shifts = F.explode(F.sequence(F.lit(0), F.size("context") - F.col("width")))
+    window = F.array_join(F.slice("context", F.col("shift") + 1, "width"), " ")
+    return prints.withColumn("shift", shifts).withColumns(
+        {"window": window, "start": F.col("first") + F.col("shift")}
+    )
 
 
 def _runs(numbers: Column) -> Column:

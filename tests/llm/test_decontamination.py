@@ -62,6 +62,16 @@ def test_a_full_filter_loses_nothing(spark, monkeypatch):
     assert_like_brute_force(spark, [prose(seed, 30) for seed in range(10, 30)], items)
 
 
+def test_a_phrase_of_many_items_and_many_documents_does_not_pair_them(spark):
+    instruction, n = prose(1, 30), 30_000
+    texts = [f"{instruction} document{number}" for number in range(n)] + [prose(2, 30)]
+    items = benchmark(spark, [f"{instruction} item{number}" for number in range(n)])
+    assert_same_rows(drop_contaminated(documents(spark, texts), items), [(n, texts[n])])
+    repeats = documents(spark, [f"{instruction} and " * 2_000])
+    (row,) = find_contamination(repeats, items).collect()
+    assert (row.n_hit, len(row.spans), row.item_ids) == (60_000, 2_000, list(range(n)))
+
+
 def test_rows_are_judged_by_their_own_whole_text(spark):
     leak, clean = prose(1, 12), prose(2, 200_000)
     rows = [
