@@ -19,6 +19,8 @@ from barhouse.sources.storage import writer
 
 # Only the number of groups is estimated from this.
 BYTES_PER_TOKEN = 3
+# A segment counts as this many tokens more, which bounds the number of tiny ones in a group.
+SEGMENT_TOKENS = 32
 ROW_GROUP_BYTES = 32 * 1024**2
 
 _SEQUENCE = (
@@ -108,8 +110,8 @@ class SequencePacker:
                 parts = [self._cut(ids.astype(self.dtype)) for ids in encoder.ids(texts)]
                 yield pa.array(parts, pa.list_(pa.binary()))
 
-        size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + BYTES_PER_TOKEN)
-        n_bytes = documents.agg(size).first()[0] or 0
+        size = F.coalesce(F.octet_length("text"), F.lit(0)) + BYTES_PER_TOKEN * SEGMENT_TOKENS
+        n_bytes = documents.agg(F.sum(size)).first()[0] or 0
         n_groups = 1 + n_bytes // (BYTES_PER_TOKEN * self.group_tokens)
         parts = map_texts(F.col("text"), encode, "array<binary>")
         segments = (
@@ -139,14 +141,14 @@ class SequencePacker:
     def _pack_partition(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pack group after group. One that repeated rows have swollen is packed in instalments."""
         held: list[dict] = []
-        n_bytes = n_sequences = 0
+        id_bytes, weight, n_sequences = self.dtype.itemsize, 0, 0
         for segment in (row for batch in batches for row in batch.to_pylist()):
             group_ended = bool(held) and segment["pack_group"] != held[0]["pack_group"]
-            if group_ended or n_bytes >= 4 * self.group_tokens * self.dtype.itemsize:
+            if group_ended or weight >= 4 * self.group_tokens:
                 yield (packed := self._sequences(held, n_sequences))
-                held, n_bytes, n_sequences = [], 0, 0 if group_ended else n_sequences + len(packed)
+                held, weight, n_sequences = [], 0, 0 if group_ended else n_sequences + len(packed)
             held.append(segment)
-            n_bytes += len(segment["ids"])
+            weight += len(segment["ids"]) // id_bytes + SEGMENT_TOKENS
         if held:
             yield self._sequences(held, n_sequences)
 

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from barhouse.llm.packing import SequencePacker, best_fit_decreasing
+from barhouse.llm.packing import SEGMENT_TOKENS, SequencePacker, best_fit_decreasing
 from barhouse.llm.queries import packed_sequences
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose
@@ -64,6 +64,13 @@ def test_a_flood_of_one_row_without_an_id_is_packed_in_instalments(spark, model)
     assert unpacked(packer, table) == {None: [model.processor().eos_id()] * 500}
 
 
+def test_a_group_holds_a_bounded_number_of_tiny_documents(spark, model):
+    packer = SequencePacker(model, 16, group_tokens=100 * SEGMENT_TOKENS)
+    groups = packer.pack(documents(spark, [""] * 3_000)).groupBy("pack_group").sum("n_tokens")
+    sizes = [n_documents for _, n_documents in groups.collect()]
+    assert sum(sizes) == 3_000 and max(sizes) < 150
+
+
 def test_the_query_loses_no_id_and_pads_little(spark, model, sample_dir, sample_texts):
     packer, table = SequencePacker(model), packed_sequences(spark, sample_dir).toArrow()
     expected = model.processor().encode(sample_texts, add_eos=True)
