@@ -19,11 +19,11 @@ def minute_closes(
     """One `close` per instrument and time, the greatest, with long histories cut into blocks."""
     closes = priced_facts(facts).select("instrument_key", "datetime", "close")
     hour = F.floor(epoch_seconds("datetime") / 3_600)
-    return (
-        series.with_blocks(closes, ["instrument_key"], hour, "datetime", block_rows, lead_in)
-        .groupBy(*BLOCK, "is_lead_in", "datetime")
-        .agg(F.max("close").alias("close"))
+    # Loads cut times to whole seconds, so an hour has 3,600 closes at most.
+    blocked = series.with_blocks(
+        closes, ["instrument_key"], hour, ["datetime"], block_rows, lead_in, whole_slots=True
     )
+    return blocked.groupBy(*BLOCK, "is_lead_in", "datetime").agg(F.max("close").alias("close"))
 
 
 def trailing_averages(facts: DataFrame, block_rows: int = series.BLOCK_ROWS) -> DataFrame:
@@ -74,14 +74,14 @@ def daily_volatility(facts: DataFrame) -> DataFrame:
 
 def vwap_so_far(ticks: DataFrame, block_rows: int = series.BLOCK_ROWS) -> DataFrame:
     """Each trade with its symbol's volume and volume-weighted price so far that day."""
-    symbol_day = ["symbol", "trade_date"]
+    symbol_day, order = ["symbol", "trade_date"], ["ts", "tick_id"]
     traded = ticks.where(is_price("price") & (F.col("size") > 0))
     traded = traded.withColumn("trade_date", F.to_date("ts"))
-    blocked = series.with_blocks(traded, symbol_day, epoch_seconds("ts"), "tick_id", block_rows)
+    blocked = series.with_blocks(traded, symbol_day, epoch_seconds("ts"), order, block_rows)
     running = series.with_running_sums(
         priced_ticks(blocked, "size", "trade_date", "block"),
         symbol_day,
-        order=["ts", "tick_id"],
+        order,
         sums={"day_volume": F.col("size"), "turnover": F.col("price") * F.col("size")},
     )
     vwap = (F.col("turnover") / F.col("day_volume")).alias("vwap")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barhouse.operators.joins import join_lookup
+from barhouse.operators.ranks import with_ranks
 from barhouse.sources.storage import materialize
 
 BLOCK_ROWS = 100_000
@@ -21,28 +22,51 @@ def with_blocks(
     rows: DataFrame,
     keys: Sequence[str],
     slot: Column,
-    identity: str,
+    order: Sequence[str],
     block_rows: int = BLOCK_ROWS,
     lead_in: int = 0,
+    whole_slots: bool = False,
 ) -> DataFrame:
     """Add `block`, which rises along a long series and is null throughout a short one.
 
-    `slot` is a coarse time, such as the hour or the second, that never falls along a series. Whole
-    slots are packed into blocks of about `block_rows` distinct values of `identity`. Slots are also
-    repeated in later blocks, marked `is_lead_in`, until each block starts with `lead_in` earlier
-    values. Short series are only counted; the join back has rows for the long ones alone.
+    `slot` is a coarse time, such as the hour or the second, that never falls along the `order` of a
+    series. Slots are packed into blocks of about `block_rows` distinct values of that order, and a
+    slot with more is divided unless `whole_slots` forbids it. Slots are also repeated in later
+    blocks, marked `is_lead_in`, until each block starts with `lead_in` earlier values. Short series
+    are only counted; the join back has rows for the long ones alone.
     """
     slotted = rows.withColumn("slot", slot)
     long_series = rows.groupBy(*keys).count().where(F.col("count") > block_rows).drop("count")
     long_series = materialize(long_series, "long-series")
-    long_rows = join_lookup(slotted, long_series, keys, "slot", "left_semi")
-    sizes = long_rows.groupBy(*keys, "slot").agg(F.count_distinct(identity).alias("size"))
+    long_rows = join_lookup(slotted, long_series, keys, order[-1], "left_semi")
+    sizes = long_rows.groupBy(*keys, "slot").agg(F.count_distinct(*order).alias("size"))
+    if not whole_slots:
+        slotted, sizes = _divided(slotted, materialize(sizes, "slots"), keys, order, block_rows)
     placements = materialize(_packed(sizes, keys, block_rows, lead_in), "blocks")
-    placed = join_lookup(slotted, placements, [*keys, "slot"], identity, "left")
+    placed = join_lookup(slotted, placements, [*keys, "slot"], order[-1], "left")
     is_lead_in = ~F.col("block").eqNullSafe(F.col("home"))
     return placed.withColumn("is_lead_in", is_lead_in).drop("slot", "home")
 
 
+def _divided(
+    slotted: DataFrame, sizes: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a finer `slot`: a crowded one is cut after every `block_rows` values."""
+    place, size = [*keys, "slot"], F.col("size")
+    crowded = sizes.where(size > block_rows).select(*place)
+    crowd = join_lookup(slotted, crowded, place, order[-1], "left_semi").select(*place, *order)
+    part = F.expr(f"(rank - 1) div {block_rows}").alias("part")
+    parts = with_ranks(crowd.distinct(), place, order).select(*crowd.columns, part)
+    parted = slotted.join(materialize(parts, "slot-parts"), crowd.columns, "left")
+
+    finer = F.struct("slot", F.coalesce("part", F.lit(0)).alias("part"))
+    every_part = F.explode(F.sequence(F.lit(0), F.expr(f"(size - 1) div {block_rows}")))
+    sizes = sizes.withColumn("part", every_part).withColumns(
+        {"slot": finer, "size": F.least(F.lit(block_rows), size - F.col("part") * block_rows)}
+    )
+    return parted.withColumn("slot", finer).drop("part"), sizes.drop("part")
+
+
 def _packed(sizes: DataFrame, keys: Sequence[str], block_rows: int, lead_in: int) -> DataFrame:
     """A row for each slot and `block` that needs it; `home` is the block that it belongs to."""
 
@@ -96,7 +120,7 @@ def with_neighbourhoods(
     The last `order` column tells the rows apart. A row is taken from the block in which its last
     neighbour is at home, where the lead-in supplies all the others.
     """
-    blocked = with_blocks(rows, keys, slot, order[-1], block_rows, lead_in=2 * reach)
+    blocked = with_blocks(rows, keys, slot, order, block_rows, lead_in=2 * reach)
     homes = split_series(blocked).where(~F.col("is_lead_in"))
     ends = materialize(homes.groupBy(*keys).agg(F.max("block").alias("last_block")), "last-blocks")
     in_block = Window.partitionBy(*keys, "block").orderBy(*order)

@@ -12,7 +12,7 @@ from barhouse.analytics.currencies import trades_in_dollars
 from barhouse.analytics.macd import macd
 from barhouse.functions.times import epoch_seconds
 from barhouse.operators.ranks import with_ranks
-from barhouse.operators.series import with_neighbourhoods
+from barhouse.operators.series import with_blocks, with_neighbourhoods
 from barhouse.sources.snapshot import Snapshot
 from tests.building import at, fact, tick, write_snapshot
 from tests.comparing import assert_matches_sql, assert_same_rows, sql_rows
@@ -53,6 +53,22 @@ def test_running_vwap_crosses_block_edges(skewed, block_rows):
     assert_matches_sql(result, skewed.folder, sql.RUNNING_VWAP)
 
 
+def test_a_crowded_second_is_divided_in_the_order_of_its_trades(spark, tmp_path):
+    opening = at("2025-01-06 09:00")
+    offsets = [0] * 200 + [0.5] * 100 + list(range(-20, 20))
+    random.Random(4).shuffle(offsets)
+    rows = [
+        tick(number, "1.T", opening + timedelta(seconds=offset), 100.0 + number % 7)
+        for number, offset in enumerate(offsets)
+    ]
+    tables = Snapshot(spark, write_snapshot(tmp_path, {"quote_ticks": rows + rows[:50]}))
+    ticks, order = tables["quote_ticks"], ["ts", "tick_id"]
+    blocked = with_blocks(ticks.distinct(), ["symbol"], epoch_seconds("ts"), order, block_rows=25)
+    blocks = [row.block for row in sorted(blocked.select(*order, "block").collect())]
+    assert blocks == sorted(blocks) and max(map(blocks.count, blocks)) < 50
+    assert_matches_sql(intraday.vwap_so_far(ticks, 25), tables.folder, sql.RUNNING_VWAP)
+
+
 @pytest.mark.parametrize("part_rows", [1, 10_000])
 def test_rates_reach_every_part_of_later_buckets_and_days(skewed, part_rows):
     result = trades_in_dollars(skewed["quote_ticks"], part_rows)
