@@ -105,8 +105,16 @@ class Sanitiser:
             return mutual > self.max_disclosure * F.log(n_documents / F.col("with_entity"))
 
         # A common term is dropped before it is counted, if even every mention would not suffice.
-        pairs = uses.join(frequencies, "term").join(mentions, "key")
+        paired = mentions.where(~F.col("is_deferred")).drop("is_deferred")
+        pairs = uses.join(frequencies, "term").join(paired, "key")
         pairs = staged(pairs.where(reveals(F.least("with_term", "with_entity"))), "co-occurrences")
+        looked_up = (
+            pairs.select("subject", "term", "with_term")
+            .distinct()
+            .join(mentions.where("is_deferred").drop("is_deferred"), "subject")
+            .join(uses, ["key", "term"])
+        )
+        pairs = pairs.unionByName(staged(looked_up, "deferred-co-occurrences"))
         evidence = pairs.groupBy("subject", "term", "with_term", "with_entity").agg(
             F.sum("n_rows").alias("with_both"), F.count("*").alias("n_texts")
         )
@@ -120,15 +128,24 @@ class Sanitiser:
 
         Entities that always occur together, as in copies of a directory, have the same statistics.
         They are one subject, so that they are paired with the terms only once.
+
+        Of a subject's texts, the one with the most entities `is_deferred`. Where evidence takes
+        several texts, that one is asked only for the terms that the others have brought up. So a
+        directory does not pair all its addresses with all its names.
         """
-        named = texts.select("key", "n_rows", F.explode("named").alias("entity"))
+        n_named = F.size("named").alias("n_named")
+        named = texts.select("key", "n_rows", n_named, F.explode("named").alias("entity"))
         entities = named.groupBy("entity").agg(
             F.bit_xor(F.xxhash64("key")).alias("subject"),
             F.sum("n_rows").alias("with_entity"),
             F.count("*").alias("n_texts"),
+            F.max(F.struct("n_named", "key"))["key"].alias("fullest"),
         )
         entities = staged(entities.where(F.col("n_texts") >= self.min_texts), "entities")
-        mentions = named.join(entities, "entity").select("key", "subject", "with_entity")
+        is_deferred = (F.col("key") == F.col("fullest")) & F.lit(self.min_texts > 1)
+        mentions = named.join(entities, "entity").select(
+            "key", "subject", "with_entity", is_deferred.alias("is_deferred")
+        )
         return staged(mentions.distinct(), "mentions")
 
     def _term_spans(self, texts: DataFrame, revealing: DataFrame) -> DataFrame:

@@ -88,6 +88,18 @@ def test_exact_copies_are_no_evidence_and_listed_entities_are_protected(spark):
     assert [row.sanitised for row in rows] == ["rare words about [NAME]"] * 3 + texts[3:]
 
 
+def test_a_directory_does_not_pair_every_address_with_every_name(spark):
+    entries = [f"member{number} u{number}@example.com" for number in range(20_000)]
+    rows = sanitised(spark, ["\n".join(entries), *entries])
+    hidden = ["mem* [EMAIL]"] * len(entries)
+    assert [row.sanitised for row in rows] == ["\n".join(hidden), *hidden]
+
+
+def test_one_text_is_evidence_where_no_more_is_asked(spark):
+    texts = ["the Quimby ann@example.com", *["the quick"] * 9]
+    assert sanitised(spark, texts, min_texts=1)[0].sanitised == "the qui* [EMAIL]"
+
+
 def test_hidden_terms_are_those_that_brute_force_finds(spark):
     draw = random.Random(2)
     terms = [prose(n % 110, 12, n_distinct=300).split() for n in range(120)]
