@@ -226,7 +226,7 @@ def _may_hold(bloom: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
 
 
 def _extended(prints: DataFrame) -> DataFrame:
-    """A row for each `window` around a fingerprint, as text, with the word number of its `start`."""
+    """Each `window` around a fingerprint, as text, with the word number of its `start`."""
     shifts = F.explode(F.sequence(F.lit(0), F.size("context") - F.col("width")))
     window = F.array_join(F.slice("context", F.col("shift") + 1, "width"), " ")
     return prints.withColumn("shift", shifts).withColumns(
