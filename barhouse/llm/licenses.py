@@ -19,6 +19,8 @@ from barhouse.llm.texts import ALPHANUMERIC, Texts, Words, map_texts
 
 # Every task gets a copy of the templates.
 MAX_TEMPLATE_CHARACTERS = 16 * 1024**2
+# A template is tried at no more than this many places in a stretch of text of its own length.
+PLACINGS_PER_LENGTH = 16
 
 # The no-break space, the copyright sign, and typographic spaces, dashes and quotation marks.
 _WIDE_PUNCTUATION = re.compile(rb"\xc2[\xa0\xa9\xab\xbb]|\xe2\x80[\x80-\xbf]")
@@ -58,10 +60,11 @@ class _Wording:
         longest = sorted(self.words, key=len, reverse=True)[: len(self.words) - self.needed + 1]
         self.keywords = set(required[:1] or longest)
         self.leeway = 2 + len(self.words) // 4
+        self.step = 1 + len(self.words) // PLACINGS_PER_LENGTH
 
     def match(self, window: list[str], first: int) -> _Match | None:
         """The alignment with a window of words, which starts at word `first`, if it is a match."""
-        if (Counter(window) & self.counts).total() < self.needed:
+        if len(window) < self.needed or (Counter(window) & self.counts).total() < self.needed:
             return None
         pairs = align(window, self.words)
         if len(pairs) < self.needed or not self.required <= {window[at] for at, _ in pairs}:
@@ -71,7 +74,11 @@ class _Wording:
 
 
 class LicenseScanner:
-    """Aligns each template with the words around every occurrence of one of its keywords."""
+    """Aligns each template with the words around every occurrence of one of its keywords.
+
+    The repeated keywords of a long template suggest nearly every start. Starts within one `step`
+    share a window that covers them all, so the work is linear in the text for any template.
+    """
 
     def __init__(self, templates: Sequence[Template], min_coverage: float):
         if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARACTERS:
@@ -105,13 +112,16 @@ class LicenseScanner:
 
     def _matches(self, words: list[str], seeds: list[int]) -> Iterator[_Match]:
         placings = {
-            (wording, at - place) for at in seeds for wording, place in self._uses[words[at]]
+            (wording, (at - place) // wording.step * wording.step)
+            for at in seeds
+            for wording, place in self._uses[words[at]]
         }
         matches = set()
         for wording, start in placings:
             # The tight window keeps words unique where notices follow each other closely.
             for leeway in (0, wording.leeway):
-                first, end = max(start - leeway, 0), start + len(wording.words) + leeway
+                first = max(start - leeway, 0)
+                end = start + wording.step - 1 + len(wording.words) + leeway
                 if match := wording.match(words[first:end], first):
                     matches.add(match)
                     if match.coverage == 1:

@@ -1,10 +1,12 @@
 """Patience alignment and license scans."""
 
 from itertools import combinations
+from unittest.mock import patch
 
 from hypothesis import given
 from hypothesis import strategies as st
 
+from barhouse.llm import licenses
 from barhouse.llm.license_templates import TEMPLATES, Template
 from barhouse.llm.licenses import LicenseScanner, scan_licenses
 from barhouse.llm.patience import align, longest_increasing
@@ -79,6 +81,23 @@ def test_own_templates_are_used():
     assert scan("only for use in this house", own) == [("House", 5 / 6, 0, 26)]
 
 
+def test_a_long_template_with_repeated_words_is_aligned_only_a_few_times():
+    terms = prose(4, 3_000, n_distinct=800)
+    text = f"{prose(1, 500)} {edited(terms, 1, 100)} {prose(2, 500)}"
+    with patch.object(licenses, "align", wraps=align) as aligned:
+        [(name, coverage, start, end)] = scan(text, [Template("Long", terms)])
+    assert name == "Long" and 0.95 < coverage < 1 and end - start > 0.95 * len(terms)
+    assert aligned.call_count <= 4 * licenses.PLACINGS_PER_LENGTH
+
+
+def test_licenses_that_follow_each_other_are_found_whole_wherever_they_start():
+    license_text = TEMPLATES[0].text
+    for n_before in range(12):
+        text = " ".join([prose(1, n_before), *[license_text] * 3])
+        found = [(name, coverage, text[start:end]) for name, coverage, start, end in scan(text)]
+        assert found == [("MIT", 1, license_text.rstrip("."))] * 3
+
+
 def test_odd_texts_have_no_license_and_the_end_of_a_long_one_is_read(spark):
     texts = [*ODD_TEXTS, prose(3, 300_000) + " Released under the MIT License"]
     rows = by_id(scan_licenses(documents(spark, texts)).drop("text"))
