@@ -1,5 +1,7 @@
 """Wordings of common licenses and notices, as their stewards publish them for reuse."""
 
+from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 
@@ -47,25 +49,56 @@ free to copy, modify, publish, use, compile, sell, or distribute this software,
 code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
 means."""
 
-_GNU_LICENSES = {
-    "GPL-2.0": ("", "2"),
-    "GPL-3.0": ("", "3"),
-    "LGPL-2.1": ("Lesser", "2.1"),
-    "LGPL-3.0": ("Lesser", "3"),
-    "AGPL-3.0": ("Affero", "3"),
-}
+_ARTISTIC = """The intent of this document is to state the conditions under which a Package may be
+copied, such that the Copyright Holder maintains some semblance of artistic control over the
+development of the package"""
+
+_GFDL = """Permission is granted to copy, distribute and/or modify this document under the terms of
+the GNU Free Documentation License, Version {version}"""
+
+# Each GNU license with the kind, version and date that its title gives.
+_GNU_LICENSES = (
+    ("GPL-1.0", "", "1", "February 1989"),
+    ("GPL-2.0", "", "2", "June 1991"),
+    ("GPL-3.0", "", "3", "29 June 2007"),
+    ("LGPL-2.0", "Library", "2", "June 1991"),
+    ("LGPL-2.0", "Lesser", "2", "June 1991"),
+    ("LGPL-2.1", "Lesser", "2.1", "February 1999"),
+    ("LGPL-3.0", "Lesser", "3", "29 June 2007"),
+    ("AGPL-3.0", "Affero", "3", "19 November 2007"),
+)
 _GNU_NOTICE = "licensed under the GNU {kind} General Public License, version {version}"
+_GNU_TITLE = "GNU {kind} General Public License, Version {version}, {date}"
 
+_COMMONS_CODES = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+# The spellings of each condition. One that went unread would make a license seem freer than it is.
 _COMMONS_TERMS = {
-    "BY": "Attribution",
-    "BY-SA": "Attribution-ShareAlike",
-    "BY-ND": "Attribution-NoDerivatives",
-    "BY-NC": "Attribution-NonCommercial",
-    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
-    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY": ("Attribution",),
+    "NC": ("NonCommercial", "Non-Commercial"),
+    "SA": ("ShareAlike", "Share Alike"),
+    "ND": ("NoDerivatives", "NoDerivs", "No Derivatives", "No Derivative Works"),
 }
+_COMMONS_EDITIONS = {"2.0": "Generic", "3.0": "Unported", "4.0": "International"}
 
-TEMPLATES = (
+
+def _gnu_wordings() -> Iterator[Template]:
+    """A text that only names one of these licenses lacks both "under" and the year."""
+    for name, kind, version, date in _GNU_LICENSES:
+        for text, mark in ((_GNU, "under"), (_GNU_NOTICE, "under"), (_GNU_TITLE, date[-4:])):
+            wording = text.format(kind=kind, version=version, date=date)
+            yield Template(name, wording, f"GNU {kind} {version} {mark}")
+
+
+def _commons_wordings() -> Iterator[Template]:
+    for code, (version, edition) in product(_COMMONS_CODES, _COMMONS_EDITIONS.items()):
+        name = f"CC-{code}-{version}"
+        yield Template(name, f"Licensed under CC {code} {version}", f"CC {code} {version}")
+        for title in map("-".join, product(*(_COMMONS_TERMS[term] for term in code.split("-")))):
+            notice = f"licensed under a Creative Commons {title} {version} {edition} License"
+            yield Template(name, notice, f"Commons {title} {version}")
+
+
+_WORDINGS = (
     Template("MIT", _MIT),
     Template("MIT", "Released under the MIT License", "MIT"),
     Template("ISC", _ISC),
@@ -73,25 +106,26 @@ TEMPLATES = (
     Template("BSD-3-Clause", f"{_BSD} {_BSD_THIRD_CLAUSE}", "endorse"),
     Template("Apache-2.0", _APACHE, "Apache"),
     Template("Apache-2.0", "Licensed under the Apache License, Version 2.0", "Apache 2"),
+    Template("Apache-2.0", "Apache License, Version 2.0, January 2004", "Apache 2 2004"),
+    Template("MPL-1.1", "is subject to the Mozilla Public License Version 1.1", "Mozilla 1"),
     Template("MPL-2.0", _MPL, "Mozilla"),
+    Template("Artistic-1.0", _ARTISTIC, "artistic"),
     Template("Unlicense", _UNLICENSE),
+    *_gnu_wordings(),
     *(
-        Template(name, text.format(kind=kind, version=version), f"GNU {kind} {version}")
-        for name, (kind, version) in _GNU_LICENSES.items()
-        for text in (_GNU, _GNU_NOTICE)
-    ),
-    *(
-        Template(f"CC-{code}-4.0", f"Licensed under CC {code} 4.0", f"CC {code} 4")
-        for code in _COMMONS_TERMS
+        Template(f"GFDL-{version}", _GFDL.format(version=version), f"GNU Documentation {version}")
+        for version in ("1.2", "1.3")
     ),
+    *_commons_wordings(),
+    Template("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication", "CC0"),
+    Template("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal", "CC0"),
+)
+
+TEMPLATES = (
+    *_WORDINGS,
     *(
-        Template(
-            f"CC-{code}-4.0",
-            f"licensed under a Creative Commons {terms} 4.0 International License",
-            f"Commons {terms} 4",
-        )
-        for code, terms in _COMMONS_TERMS.items()
+        Template(name, f"SPDX-License-Identifier: {name}", f"SPDX {name}")
+        for name in dict.fromkeys(wording.license for wording in _WORDINGS)
     ),
-    Template("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication", "CC0"),
     Template("All-Rights-Reserved", "All rights reserved", "reserved rights all"),
 )

@@ -3,6 +3,7 @@
 from itertools import combinations
 from unittest.mock import patch
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -69,6 +70,25 @@ def test_a_notice_of_another_license_is_no_match():
     assert scan("Released under the Example License. Some rights reserved.") == []
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("// SPDX-License-Identifier: MIT", ["MIT"]),
+        ("# SPDX-License-Identifier: LGPL-2.1-or-later", ["LGPL-2.1"]),
+        ("<!-- SPDX-License-Identifier: CC-BY-NC-SA-4.0 -->", ["CC-BY-NC-SA-4.0"]),
+        ("GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007", ["LGPL-3.0"]),
+        ("licensed under the GNU Library General Public License, version 2", ["LGPL-2.0"]),
+        ("licensed under the GNU Lesser General Public License, version 2", ["LGPL-2.0"]),
+        ("under a Creative Commons Attribution-NoDerivs 3.0 Unported License", ["CC-BY-ND-3.0"]),
+        ("under a Creative Commons Attribution-Share Alike 3.0 License", ["CC-BY-SA-3.0"]),
+        ("compare the GNU Affero General Public License, Version 3", []),
+        ("SPDX-License-Identifier: Example-1.0", []),
+    ],
+)
+def test_tags_titles_and_older_versions_are_named_and_mere_mentions_are_not(text, expected):
+    assert [match[0] for match in scan(text)] == expected
+
+
 def test_notices_are_all_found_where_they_follow_each_other():
     found = scan("© 2020 “All rights reserved” " * 50 + " ".join(NOTICES))
     assert sorted(match[0] for match in found) == sorted(
