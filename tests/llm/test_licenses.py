@@ -1,5 +1,6 @@
 """Patience alignment and license scans."""
 
+from functools import cache
 from itertools import combinations
 from unittest.mock import patch
 
@@ -24,8 +25,13 @@ NOTICES = {
 }
 
 
+@cache
+def scanner_of(templates):
+    return LicenseScanner(templates, 0.8)
+
+
 def scan(text, templates=TEMPLATES):
-    return LicenseScanner(templates, 0.8).scan(Texts.of([text.encode()]))[0]
+    return scanner_of(tuple(templates)).scan(Texts.of([text.encode()]))[0]
 
 
 def ascends(values):
