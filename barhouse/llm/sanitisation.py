@@ -30,19 +30,22 @@ class Sanitiser:
 
     Terms are runs of letters and digits outside entities, in lower case. One is hidden where it
     reveals more than the share `max_disclosure` of an entity in the same document, as measured
-    over all documents. That takes evidence from `min_texts` different texts with both. The term
-    gives way to its stem, or is removed if the stem reveals too much as well.
+    over all documents. The term gives way to its stem, or is removed if the stem reveals too much
+    as well.
+
+    Every entity is scored, however few texts name it. As counts overstate a pair that was rarely
+    seen, the n different texts with both count as n - `discount`, and their documents in
+    proportion. By default, a term and an entity that occur in just one text thus disclose too much
+    once the corpus has over 1,024 documents for each copy of it.
     """
 
     kinds: Sequence[Kind] = KINDS
     max_disclosure: float = 0.9
-    min_texts: int = 2
+    discount: float = 0.5
 
     def __post_init__(self) -> None:
-        if not (self.kinds and 0 <= self.max_disclosure < 1 and self.min_texts > 0):
-            raise ValueError(
-                "give kinds, a share from 0 to below 1, and a positive number of texts"
-            )
+        if not (self.kinds and 0 <= self.max_disclosure < 1 and 0 <= self.discount < 1):
+            raise ValueError("give kinds, and a share and a discount from 0 to below 1")
 
     def sanitise(self, documents: DataFrame) -> DataFrame:
         """Add the `spans` to hide in each whole text, and the `sanitised` text.
@@ -51,7 +54,7 @@ class Sanitiser:
         sorted by start and then in the order of the kinds; those of different kinds may overlap.
 
         A text without entities, such as a null or empty one, has no spans and stays as it is. Ids
-        play no part. Repeated rows stay and count as documents, but as one text for `min_texts`.
+        play no part. Repeated rows stay and count as documents, but as one text for `discount`.
         Other columns pass through unless a new one has their name. Of the rows, only those with
         entities are shuffled.
         """
@@ -84,30 +87,53 @@ class Sanitiser:
         )
         return unwrapped(both, F.struct("spans", "sanitised"))
 
+    def _reveals(self, with_both: Column, n_texts: Column, n_documents: int) -> Column:
+        """Whether `with_both` documents, of `n_texts` different texts, disclose too much.
+
+        More of either never makes this false, nor does a lower `with_term` or `with_entity`.
+        """
+        discounted = with_both * (1 - self.discount / n_texts)
+        mutual = F.log(discounted / F.col("with_term") * n_documents / F.col("with_entity"))
+        return mutual > self.max_disclosure * F.log(n_documents / F.col("with_entity"))
+
     def _revealing_terms(self, texts: DataFrame, others: DataFrame, n_documents: int) -> DataFrame:
-        """For the `key` of each text, every `term` or stem that reveals one of its entities."""
+        """For the `key` of each text, every `term` or stem that reveals one of its entities.
+
+        On the evidence of one text, a term that reveals any of its entities reveals the rarest.
+        Scoring that one settles all pairs that meet nowhere else, without forming them.
+        """
         mentions = self._mentions(texts)
-        uses = texts.join(mentions, "key", "left_semi").select(
-            "key", "n_rows", F.explode(_terms(F.col("text"))).alias("term")
-        )
-        candidates = uses.groupBy("term").count().where(F.col("count") >= self.min_texts)
+        uses = texts.select("key", "n_rows", F.explode_outer(_terms(F.col("text"))).alias("term"))
+        uses = staged(uses, "term-uses")
         frequencies = (
-            texts.select("text", "n_rows")
-            .union(others)
-            .select("n_rows", F.explode_outer(_terms(F.col("text"))).alias("term"))
+            others.select("n_rows", F.explode_outer(_terms(F.col("text"))).alias("term"))
+            .union(uses.select("n_rows", "term"))
             .groupBy("term")
             .agg(F.sum("n_rows").alias("with_term"))
         )
-        frequencies = staged(frequencies.join(candidates, "term").drop("count"), "term-counts")
-
-        def reveals(with_both: Column) -> Column:
-            mutual = F.log(with_both / F.col("with_term") * n_documents / F.col("with_entity"))
-            return mutual > self.max_disclosure * F.log(n_documents / F.col("with_entity"))
+        candidates = uses.select("term").distinct()
+        frequencies = staged(frequencies.join(candidates, "term"), "term-counts")
+
+        rarest = mentions.groupBy("key").agg(F.min("with_entity").alias("with_entity"))
+        alone = uses.join(frequencies, "term").join(rarest, "key")
+        alone = alone.where(self._reveals(F.col("n_rows"), F.lit(1), n_documents))
+        together = self._revealing_across_texts(mentions, uses, frequencies, n_documents)
+        return staged(alone.select("key", "term").union(together).distinct(), "terms-to-hide")
+
+    def _revealing_across_texts(
+        self, mentions: DataFrame, uses: DataFrame, frequencies: DataFrame, n_documents: int
+    ) -> DataFrame:
+        """Each `key` and `term` where the term reveals an entity that it meets in several texts."""
+        mentions = mentions.where("is_shared").drop("is_shared")
+        uses = uses.join(mentions, "key", "left_semi")
+        repeated = uses.groupBy("term").count().where(F.col("count") > 1)
+        frequencies = staged(frequencies.join(repeated, "term").drop("count"), "repeated-terms")
 
         # A common term is dropped before it is counted, if even every mention would not suffice.
+        at_most = F.least("with_term", "with_entity")
         paired = mentions.where(~F.col("is_deferred")).drop("is_deferred")
         pairs = uses.join(frequencies, "term").join(paired, "key")
-        pairs = staged(pairs.where(reveals(F.least("with_term", "with_entity"))), "co-occurrences")
+        pairs = staged(pairs.where(self._reveals(at_most, at_most, n_documents)), "co-occurrences")
         looked_up = (
             pairs.select("subject", "term", "with_term")
             .distinct()
@@ -118,10 +144,9 @@ class Sanitiser:
         evidence = pairs.groupBy("subject", "term", "with_term", "with_entity").agg(
             F.sum("n_rows").alias("with_both"), F.count("*").alias("n_texts")
         )
-        proven = evidence.where(reveals(F.col("with_both")) & (F.col("n_texts") >= self.min_texts))
+        proven = evidence.where(self._reveals(F.col("with_both"), F.col("n_texts"), n_documents))
         proven = staged(proven.select("subject", "term"), "revealing-terms")
-        found = pairs.join(proven, ["subject", "term"], "left_semi").select("key", "term")
-        return staged(found.distinct(), "terms-to-hide")
+        return pairs.join(proven, ["subject", "term"], "left_semi").select("key", "term")
 
     def _mentions(self, texts: DataFrame) -> DataFrame:
         """Which text names which `subject`, and `with_entity`, the number of documents that do.
@@ -129,22 +154,21 @@ class Sanitiser:
         Entities that always occur together, as in copies of a directory, have the same statistics.
         They are one subject, so that they are paired with the terms only once.
 
-        Of a subject's texts, the one with the most entities `is_deferred`. Where evidence takes
-        several texts, that one is asked only for the terms that the others have brought up. So a
-        directory does not pair all its addresses with all its names.
+        A subject `is_shared` if several texts name it. Of those, the one with the most entities
+        `is_deferred`: for evidence across texts, it is asked only for the terms that the others
+        have brought up. So a directory does not pair all its addresses with all its names.
         """
         n_named = F.size("named").alias("n_named")
         named = texts.select("key", "n_rows", n_named, F.explode("named").alias("entity"))
         entities = named.groupBy("entity").agg(
             F.bit_xor(F.xxhash64("key")).alias("subject"),
             F.sum("n_rows").alias("with_entity"),
-            F.count("*").alias("n_texts"),
+            (F.count("*") > 1).alias("is_shared"),
             F.max(F.struct("n_named", "key"))["key"].alias("fullest"),
         )
-        entities = staged(entities.where(F.col("n_texts") >= self.min_texts), "entities")
-        is_deferred = (F.col("key") == F.col("fullest")) & F.lit(self.min_texts > 1)
-        mentions = named.join(entities, "entity").select(
-            "key", "subject", "with_entity", is_deferred.alias("is_deferred")
+        is_deferred = F.col("key") == F.col("fullest")
+        mentions = named.join(staged(entities, "entities"), "entity").select(
+            "key", "subject", "with_entity", "is_shared", is_deferred.alias("is_deferred")
         )
         return staged(mentions.distinct(), "mentions")
 

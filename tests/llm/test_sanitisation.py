@@ -5,11 +5,13 @@ import math
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from barhouse.llm.personal_data import KINDS, entity_spans, listed
 from barhouse.llm.queries import personal_data_spans
 from barhouse.llm.sanitisation import Sanitiser
+from corpus_pipeline import hide_personal_data
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
 
@@ -97,7 +99,26 @@ def test_a_directory_does_not_pair_every_address_with_every_name(spark):
 
 def test_one_text_is_evidence_where_no_more_is_asked(spark):
     texts = ["the Quimby ann@example.com", *["the quick"] * 9]
-    assert sanitised(spark, texts, min_texts=1)[0].sanitised == "the qui* [EMAIL]"
+    assert sanitised(spark, texts, discount=0)[0].sanitised == "the qui* [EMAIL]"
+
+
+@pytest.mark.parametrize("n_copies", [1, 2])
+def test_an_entity_of_one_text_is_protected_and_weak_evidence_is_discounted(spark, n_copies):
+    # The token is made up for the test.
+    texts = ["the heron token 7f3a9c01 of ann@example.com"] * n_copies
+    texts += ["the heron", *["the token of"] * 2_000] * n_copies
+    rows = by_id(hide_personal_data(spark, documents(spark, texts), ""))
+    hidden = ["the heron token [REMOVED] of [EMAIL]"] * n_copies
+    assert [row.text for row in rows] == hidden + texts[n_copies:]
+    undiscounted = sanitised(spark, texts, discount=0)[0].sanitised
+    assert undiscounted == "the [REMOVED] token [REMOVED] of [EMAIL]"
+
+
+def test_a_directory_of_people_named_nowhere_else_is_protected(spark):
+    entries = [f"member{number} u{number}@example.com" for number in range(20_000)]
+    texts = ["\n".join([*entries, "desk@example.com"]), *["memo desk@example.com"] * 2_000]
+    hidden = "\n".join([*["mem* [EMAIL]"] * len(entries), "[EMAIL]"])
+    assert [row.sanitised for row in sanitised(spark, texts)] == [hidden, *["memo [EMAIL]"] * 2_000]
 
 
 def test_hidden_terms_are_those_that_brute_force_finds(spark):
@@ -111,9 +132,11 @@ def test_hidden_terms_are_those_that_brute_force_finds(spark):
         with_term = {n for n, own in enumerate(terms) if term in own}
         with_entity = {n for n, named in enumerate(entities) if entity in named}
         both = with_term & with_entity
-        mutual = math.log(len(both) * len(texts) / len(with_term) / len(with_entity))
+        n_texts = len({texts[n] for n in both})
+        discounted = len(both) * (n_texts - 0.5) / n_texts
+        mutual = math.log(discounted * len(texts) / len(with_term) / len(with_entity))
         content = math.log(len(texts) / len(with_entity))
-        return len({texts[n] for n in both}) >= 2 and mutual > 0.6 * content
+        return mutual > 0.6 * content
 
     rows = sanitised(spark, texts, max_disclosure=0.6)
     hidden = [[r.text[s.start : s.end] for s in r.spans if s.kind == "term"] for r in rows]
