@@ -1,7 +1,9 @@
 """Wordings of common licenses and notices, as their stewards publish them for reuse."""
 
 from collections.abc import Iterator
+from importlib.resources import files
 from itertools import product
+from string import punctuation, whitespace
 from typing import NamedTuple
 
 
@@ -20,10 +22,23 @@ distribute, sublicense, and/or sell copies of the Software, and to permit person
 Software is furnished to do so, subject to the following conditions: The above copyright notice and
 this permission notice shall be included in all copies or substantial portions of the Software."""
 
+_MIT_DISCLAIMER = """The software is provided "as is", without warranty of any kind, express or
+implied, including but not limited to the warranties of merchantability, fitness for a particular
+purpose and noninfringement. In no event shall the {parties} be liable for any claim, damages or
+other liability, whether in an action of contract, tort or otherwise, arising from, out of or in
+connection with the software or the use or other dealings in the software."""
+
 _ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or
 without fee is hereby granted, provided that the above copyright notice and this permission notice
 appear in all copies."""
 
+_ISC_DISCLAIMER = """The software is provided "as is" and the author disclaims all warranties with
+regard to this software including all implied warranties of merchantability and fitness. In no event
+shall the author be liable for any special, direct, indirect, or consequential damages or any
+damages whatsoever resulting from loss of use, data or profits, whether in an action of contract,
+negligence or other tortious action, arising out of or in connection with the use or performance of
+this software."""
+
 _BSD = """Redistribution and use in source and binary forms, with or without modification, are
 permitted provided that the following conditions are met: Redistributions of source code must retain
 the above copyright notice, this list of conditions and the following disclaimer. Redistributions in
@@ -34,6 +49,16 @@ _BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of
 may be used to endorse or promote products derived from this software without specific prior written
 permission."""
 
+_BSD_DISCLAIMER = """This software is provided by the copyright holders and contributors "as is" and
+any express or implied warranties, including, but not limited to, the implied warranties of
+merchantability and fitness for a particular purpose are disclaimed. In no event shall the copyright
+holder or contributors be liable for any direct, indirect, incidental, special, exemplary, or
+consequential damages (including, but not limited to, procurement of substitute goods or services;
+loss of use, data, or profits; or business interruption) however caused and on any theory of
+liability, whether in contract, strict liability, or tort (including negligence or otherwise)
+arising in any way out of the use of this software, even if advised of the possibility of such
+damage."""
+
 _APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this
 file except in compliance with the License. You may obtain a copy of the License at"""
 
@@ -41,6 +66,20 @@ _GNU = """This program is free software: you can redistribute it and/or modify i
 the GNU {kind} General Public License as published by the Free Software Foundation, either version
 {version} of the License, or (at your option) any later version."""
 
+_AFFERO_SECTION = """13. Remote Network Interaction; Use with the GNU General Public License.
+Notwithstanding any other provision of this License, if you modify the Program, your modified
+version must prominently offer all users interacting with it remotely through a computer network (if
+your version supports such interaction) an opportunity to receive the Corresponding Source of your
+version by providing access to the Corresponding Source from a network server at no charge, through
+some standard or customary means of facilitating copying of software. This Corresponding Source
+shall include the Corresponding Source for any work covered by version 3 of the GNU General Public
+License that is incorporated pursuant to the following paragraph. Notwithstanding any other
+provision of this License, you have permission to link or combine any covered work with a work
+licensed under version 3 of the GNU General Public License into a single combined work, and to
+convey the resulting work. The terms of this License will continue to apply to the part which is the
+covered work, but the work with which it is combined will remain governed by version 3 of the GNU
+General Public License."""
+
 _MPL = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a
 copy of the MPL was not distributed with this file, You can obtain one at"""
 
@@ -49,6 +88,12 @@ free to copy, modify, publish, use, compile, sell, or distribute this software,
 code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
 means."""
 
+_UNLICENSE_DEDICATION = """In jurisdictions that recognize copyright laws, the author or authors of
+this software dedicate any and all copyright interest in the software to the public domain. We make
+this dedication for the benefit of the public at large and to the detriment of our heirs and
+successors. We intend this dedication to be an overt act of relinquishment in perpetuity of all
+present and future rights to this software under copyright law."""
+
 _ARTISTIC = """The intent of this document is to state the conditions under which a Package may be
 copied, such that the Copyright Holder maintains some semblance of artistic control over the
 development of the package"""
@@ -80,6 +125,56 @@ _COMMONS_TERMS = {
 }
 _COMMONS_EDITIONS = {"2.0": "Generic", "3.0": "Unported", "4.0": "International"}
 
+# The licenses in `license_texts`, with the words that open their terms and those that follow them.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+_TERMS = {
+    "Apache-2.0": ("1. Definitions", _END_OF_TERMS),
+    "Artistic-1.0": ("Definitions:", "The End"),
+    "CC0-1.0": ("1. Copyright and Related Rights", None),
+    "GFDL-1.2": ("1. APPLICABILITY", "ADDENDUM:"),
+    "GFDL-1.3": ("1. APPLICABILITY", "ADDENDUM:"),
+    "GPL-1.0": ("0. This License", _END_OF_TERMS),
+    "GPL-2.0": ("0. This License", _END_OF_TERMS),
+    "GPL-3.0": ("0. Definitions", _END_OF_TERMS),
+    "LGPL-2.0": ("0. This License", _END_OF_TERMS),
+    "LGPL-2.1": ("0. This License", _END_OF_TERMS),
+    "LGPL-3.0": ("0. Additional Definitions", None),
+    "MPL-1.1": ("1. Definitions", "EXHIBIT A -"),
+    "MPL-2.0": ("1. Definitions", "Exhibit A -"),
+}
+# A whole Affero license would cover most of the GPL, but lacks this word of its preamble.
+_REQUIRED_IN_WHOLE = {"GPL-3.0": "manufacturer"}
+
+
+def _passage(text: str, opening: str = "", following: str | None = None) -> str:
+    end = text.index(following) if following else None
+    return text[text.index(opening) : end].strip(punctuation + whitespace)
+
+
+def _whole_texts() -> Iterator[Template]:
+    """Each license in full. The terms of a long one are also quoted without preamble or annex."""
+    disclaimer = _MIT_DISCLAIMER.format(parties="authors or copyright holders")
+    yield Template("MIT", f"{_MIT} {disclaimer}")
+    yield Template("ISC", f"{_ISC} {_ISC_DISCLAIMER}")
+    yield Template("BSD-2-Clause", f"{_BSD} {_BSD_DISCLAIMER}")
+    yield Template("BSD-3-Clause", f"{_BSD} {_BSD_THIRD_CLAUSE} {_BSD_DISCLAIMER}", "endorse")
+    disclaimer = _MIT_DISCLAIMER.format(parties="authors")
+    yield Template("Unlicense", f"{_UNLICENSE} {_UNLICENSE_DEDICATION} {disclaimer}")
+    for name, bounds in _TERMS.items():
+        text = (files(__package__) / "license_texts" / f"{name}.txt").read_text("utf-8")
+        terms = _passage(text, *bounds)
+        yield Template(name, _passage(text), _REQUIRED_IN_WHOLE.get(name, ""))
+        yield Template(name, terms)
+        if name == "GPL-3.0":
+            yield Template("AGPL-3.0", _affero_terms(terms))
+
+
+def _affero_terms(gpl_terms: str) -> str:
+    """They differ from those of the GPL in the license's name and in section 13."""
+    terms = gpl_terms.replace("GNU General", "GNU Affero General")
+    before, after = _passage(terms, following="13. Use with"), _passage(terms, "14. Revised")
+    return f"{before}. {_AFFERO_SECTION} {after}"
+
 
 def _gnu_wordings() -> Iterator[Template]:
     """A text that only names one of these licenses lacks both "under" and the year."""
@@ -123,6 +218,7 @@ _WORDINGS = (
 
 TEMPLATES = (
     *_WORDINGS,
+    *_whole_texts(),
     *(
         Template(name, f"SPDX-License-Identifier: {name}", f"SPDX {name}")
         for name in dict.fromkeys(wording.license for wording in _WORDINGS)

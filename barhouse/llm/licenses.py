@@ -62,9 +62,13 @@ class _Wording:
         self.leeway = 2 + len(self.words) // 4
         self.step = 1 + len(self.words) // PLACINGS_PER_LENGTH
 
+    def may_match(self, counts: Counter[str]) -> bool:
+        """Whether words with these counts, in the best order, would be enough for a match."""
+        return (self.counts & counts).total() >= self.needed
+
     def match(self, window: list[str], first: int) -> _Match | None:
         """The alignment with a window of words, which starts at word `first`, if it is a match."""
-        if len(window) < self.needed or (Counter(window) & self.counts).total() < self.needed:
+        if len(window) < self.needed or not self.may_match(Counter(window)):
             return None
         pairs = align(window, self.words)
         if len(pairs) < self.needed or not self.required <= {window[at] for at, _ in pairs}:
@@ -111,10 +115,15 @@ class LicenseScanner:
         return found
 
     def _matches(self, words: list[str], seeds: list[int]) -> Iterator[_Match]:
+        # Ordinary prose has some keywords of every long template, but too few of its other words.
+        counts, keywords = Counter(words), {words[at] for at in seeds}
+        suggested = {wording for keyword in keywords for wording, _ in self._uses[keyword]}
+        possible = {w for w in suggested if len(words) >= w.needed and w.may_match(counts)}
         placings = {
             (wording, (at - place) // wording.step * wording.step)
             for at in seeds
             for wording, place in self._uses[words[at]]
+            if wording in possible
         }
         matches = set()
         for wording, start in placings:

@@ -1,6 +1,7 @@
 """Patience alignment and license scans."""
 
 from functools import cache
+from importlib.resources import files
 from itertools import combinations
 from unittest.mock import patch
 
@@ -34,6 +35,10 @@ def scan(text, templates=TEMPLATES):
     return scanner_of(tuple(templates)).scan(Texts.of([text.encode()]))[0]
 
 
+def published(name):
+    return (files("barhouse.llm") / "license_texts" / f"{name}.txt").read_text("utf-8")
+
+
 def ascends(values):
     return all(a < b for a, b in zip(values, values[1:]))
 
@@ -72,6 +77,22 @@ def test_an_edited_license_is_found_with_less_coverage_and_half_of_one_is_not():
     assert scan(text[: len(text) // 2]) == scan(" ".join(reversed(text.split()))) == []
 
 
+@pytest.mark.parametrize(
+    ("name", "opening"), [("Apache-2.0", "1. Definitions"), ("GPL-2.0", "0. This License")]
+)
+def test_the_terms_of_a_license_are_found_without_its_title_and_appendix(name, opening):
+    text = published(name)
+    terms = text[text.index(opening) : text.index("END OF TERMS")]
+    assert [match[:2] for match in scan(terms)] == [(name, 1)]
+
+
+def test_coverage_measures_the_body_of_a_license_and_not_its_title():
+    text = published("Apache-2.0")
+    shortened = text[: text.index("3. Grant of Patent")] + text[text.index("4. Redistribution") :]
+    [(name, coverage, start, end)] = scan(shortened)
+    assert name == "Apache-2.0" and 0.85 < coverage < 0.95 and end - start > 0.95 * len(shortened)
+
+
 def test_a_notice_of_another_license_is_no_match():
     assert scan("Released under the Example License. Some rights reserved.") == []
 
