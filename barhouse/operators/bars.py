@@ -11,6 +11,7 @@ from barhouse import schemas
 from barhouse.functions.times import leading_time, period_start, time_text
 from barhouse.functions.values import is_price, lookup, total
 from barhouse.markets import DAILY_BARS, INTERVAL_MINUTES, checked_interval
+from barhouse.operators.partitions import TASK_ROWS, gather
 
 RAW_BAR_KEY = ["instrument_type", "symbol", "datetime"]
 
@@ -80,15 +81,35 @@ def with_periods(rows: DataFrame, time: str, intervals: Sequence[str]) -> DataFr
     return repeated.withColumn("bar_start", period_start(time, minutes))
 
 
-def resample(raw: DataFrame, intervals: Sequence[str] = ("5m", "1h")) -> DataFrame:
-    """Roll the lake's minute bars up to coarser ones, counting only each bar's latest revision."""
-    minutes = latest_revisions(timed_bars(raw.where(is_price(*schemas.PRICES))), RAW_BAR_KEY)
+def roll_up(
+    bars: DataFrame,
+    keys: Sequence[str],
+    intervals: Sequence[str],
+    totals: Sequence[Column],
+    n_rows: int,
+    task_rows: int = TASK_ROWS,
+) -> DataFrame:
+    """Each period's prices and `totals`, from up to `n_rows` bars, one per key and `datetime`.
+
+    Scattered bars hardly combine before a shuffle: a task would hold a partial result for almost
+    every bar and interval. No period crosses midnight, so each key's day is gathered first, and its
+    periods are finished in that task.
+    """
+    day = [*keys, "bar_date"]
+    days = gather(bars.withColumn("bar_date", F.to_date("datetime")), day, n_rows, task_rows)
     return (
-        with_periods(minutes, "datetime", intervals)
-        .groupBy("bar_interval", "instrument_type", "symbol", "bar_start")
-        .agg(
-            *combined_prices("datetime"),
-            total("volume").alias("volume"),
-            F.count("*").alias("n_bars"),
-        )
+        with_periods(days, "datetime", intervals)
+        .groupBy("bar_interval", *day, "bar_start")
+        .agg(*combined_prices("datetime"), *totals)
+        .drop("bar_date")
     )
+
+
+def resample(
+    raw: DataFrame, intervals: Sequence[str] = ("5m", "1h"), task_rows: int = TASK_ROWS
+) -> DataFrame:
+    """Roll the lake's minute bars up to coarser ones, counting only each bar's latest revision."""
+    minutes = latest_revisions(timed_bars(raw.where(is_price(*schemas.PRICES))), RAW_BAR_KEY)
+    totals = [total("volume").alias("volume"), F.count("*").alias("n_bars")]
+    keys = ["instrument_type", "symbol"]
+    return roll_up(minutes, keys, intervals, totals, raw.count(), task_rows)

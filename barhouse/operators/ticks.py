@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from barhouse.functions.times import period_start
 from barhouse.functions.values import is_price, lookup, total
 from barhouse.markets import INTERVAL_MINUTES, MINUTE_BARS
-from barhouse.operators.bars import combined_prices, with_periods
+from barhouse.operators.bars import roll_up
+from barhouse.operators.partitions import TASK_ROWS
 
 
 def tick_order(time: str = "ts") -> Column:
@@ -47,18 +48,12 @@ def ticks_to_bars(ticks: DataFrame) -> DataFrame:
     return periods.groupBy("bar_start", "symbol", "bar_interval").agg(*bar_of_ticks())
 
 
-def bars_at_all_intervals(ticks: DataFrame) -> DataFrame:
-    """Bars at every supported interval. The ticks are read once; the rest builds on minute bars."""
+def bars_at_all_intervals(ticks: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+    """Bars at every supported interval. Ticks make the minute bars; the rest builds on those."""
     distinct = priced_ticks(ticks, "size").withColumn("bar_interval", F.lit(MINUTE_BARS))
     minutes = ticks_to_bars(distinct)
     coarser = [interval for interval in INTERVAL_MINUTES if interval != MINUTE_BARS]
-    rolled_up = (
-        with_periods(minutes.withColumnRenamed("bar_start", "minute"), "minute", coarser)
-        .groupBy("bar_interval", "symbol", "bar_start")
-        .agg(
-            *combined_prices("minute"),
-            F.sum("volume").alias("volume"),
-            F.sum("n_ticks").alias("n_ticks"),
-        )
-    )
+    timed = minutes.withColumnRenamed("bar_start", "datetime")
+    totals = [F.sum("volume").alias("volume"), F.sum("n_ticks").alias("n_ticks")]
+    rolled_up = roll_up(timed, ["symbol"], coarser, totals, ticks.count(), task_rows)
     return rolled_up.unionByName(minutes)
