@@ -7,6 +7,7 @@ from barhouse.functions.times import epoch_micros, epoch_seconds
 from barhouse.functions.values import is_price
 from barhouse.operators import series
 from barhouse.operators.daily import KEY_AND_DAY, priced_facts
+from barhouse.operators.partitions import gather
 from barhouse.operators.ticks import priced_ticks
 
 BLOCK = ["instrument_key", "block"]
@@ -16,14 +17,19 @@ HOUR_MICROS = 3_600_000_000
 def minute_closes(
     facts: DataFrame, block_rows: int = series.BLOCK_ROWS, lead_in: int = 0
 ) -> DataFrame:
-    """One `close` per instrument and time, the greatest, with long histories cut into blocks."""
+    """One `close` per instrument and time, the greatest, with long histories cut into blocks.
+
+    There is a task for every `block_rows` facts, since each sort that follows holds all of its
+    task's rows, and several do so at once.
+    """
     closes = priced_facts(facts).select("instrument_key", "datetime", "close")
     hour = F.floor(epoch_seconds("datetime") / 3_600)
     # Loads cut times to whole seconds, so an hour has 3,600 closes at most.
     blocked = series.with_blocks(
         closes, ["instrument_key"], hour, ["datetime"], block_rows, lead_in, whole_slots=True
     )
-    return blocked.groupBy(*BLOCK, "is_lead_in", "datetime").agg(F.max("close").alias("close"))
+    greatest = blocked.groupBy(*BLOCK, "is_lead_in", "datetime").agg(F.max("close").alias("close"))
+    return gather(greatest, BLOCK, facts.count(), block_rows)
 
 
 def trailing_averages(facts: DataFrame, block_rows: int = series.BLOCK_ROWS) -> DataFrame:

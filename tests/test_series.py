@@ -1,6 +1,7 @@
 """Long series are cut into blocks; the results must equal those over the undivided series."""
 
 import random
+from collections import Counter
 from datetime import timedelta
 from itertools import accumulate, groupby
 
@@ -47,6 +48,19 @@ def test_moving_averages_cross_block_edges(skewed, block_rows):
     assert_matches_sql(result, skewed.folder, sql.MOVING_AVERAGES)
 
 
+@pytest.mark.parametrize("n_keys", [100, 400])
+def test_more_series_give_moving_averages_more_tasks_and_not_larger_ones(spark, tmp_path, n_keys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    times = [at("2025-01-06 09:45") + timedelta(minutes=minute) for minute in range(25)]
+    facts = [fact(key, time, 100.0 + time.minute % 7) for key in range(n_keys) for time in times]
+    tables = Snapshot(session, write_snapshot(tmp_path, {"fact_market_data": facts}))
+    result = intraday.trailing_averages(tables["fact_market_data"], block_rows=250)
+    placed = result.withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in placed).values()) <= 3 * 250
+    assert_matches_sql(result, tables.folder, sql.MOVING_AVERAGES)
+
+
 @pytest.mark.parametrize("block_rows", [1, 7])
 def test_running_vwap_crosses_block_edges(skewed, block_rows):
     result = intraday.vwap_so_far(skewed["quote_ticks"], block_rows)
